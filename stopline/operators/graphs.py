@@ -1,0 +1,63 @@
+"""Chains and clusters of any length, in a logarithmic number of passes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from stopline.operators.joins import lookup
+from stopline.sources.storage import materialize
+
+_HOPS_PER_PASS = 3
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """For ``(link, next_link, value)`` rows without cycles, the ``value`` at the end of each link's chain.
+
+    In every pass a link takes over the pointers of the links ahead of it, so its reach multiplies.
+    """
+    while True:
+        progress = Observation()
+        links = materialize(links.observe(progress, F.count("next_link").alias("unfinished")))
+        if not progress.get["unfinished"]:
+            return links.select("link", "value")
+        ahead = links.select(F.col("link").alias("next_link"), F.struct("next_link", "value").alias("ahead"))
+        for _ in range(_HOPS_PER_PASS):
+            reached = F.coalesce("ahead", F.struct("next_link", "value")).alias("reached")
+            links = links.join(ahead, "next_link", "left").select("link", reached).select("link", "reached.*")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For ``(node, peer)`` edges, ``(node, root)``: the lowest node of its component, if that is another.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). Both are a partial
+    aggregation and a join, so no node's neighbours are ever gathered in one place.
+    """
+    downward = edges.select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer"))
+    edges = materialize(downward.where("node != peer").distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("peer", "root")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's higher neighbours at the lowest of that node and its neighbours."""
+    lowest = _lowest_peers(edges).withColumnRenamed("node", "peer")
+    return lookup(edges, lowest, "peer").select("node", F.coalesce("lowest", "peer").alias("peer")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its lower neighbours at the lowest of them."""
+    mover = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
+    paired = lookup(edges, _lowest_peers(edges), "node", "inner")
+    return paired.select(mover.alias("node"), F.col("lowest").alias("peer")).distinct()
+
+
+def _lowest_peers(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("peer").alias("lowest"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at another has no further edge."""
+    ends = edges.selectExpr("stack(2, node, true, peer, false) as (node, points)")
+    return ends.groupBy("node").agg(F.expr("bool_or(points) and count(*) > 1 as tangled")).where("tangled").isEmpty()

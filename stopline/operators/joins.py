@@ -1,0 +1,36 @@
+"""Joins that stay fast when the other side is small and stay safe when it is not."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join facts, of which one key may hold a large share, to an aggregate with one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an
+    aggregate on the join key does not. Rebalancing it, which is cheap, lets the hot key be split.
+    """
+    return facts.join(table.hint("rebalance"), on, how)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare a narrow summary for a join: broadcast up to ``max_rows``, and shuffled beyond that.
+
+    Spark takes a summary of a large table to be large, and would shuffle the other side just in case.
+    """
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return table.hint("rebalance")
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

@@ -1,0 +1,128 @@
+"""Numbering, running totals, sessions and as-of joins that never put a whole key into one task.
+
+A window partitioned by camera would sort the busiest camera on a single core. These operators cut
+each key into chunks, work on the chunks in parallel, and connect them through one row per chunk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from stopline.functions.times import DAY, HOUR, floor_div, period
+from stopline.operators.joins import broadcast_if_small, lookup, union_all
+from stopline.sources.storage import materialize
+
+
+def up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def number_rows(
+    rows: DataFrame,
+    name: str,
+    *,
+    by: Sequence[str] = (),
+    order: Sequence[Column | str],
+    start: int = 1,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add consecutive numbers from ``start`` within each value of ``by``, null included.
+
+    The rows are sorted into even ranges and written, which fixes every row's place in its range. A
+    range then only needs to know how many rows of the same key lie in earlier ones.
+    """
+    keys = [*by, *order]
+    ranged = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    placed = materialize(
+        ranged.sortWithinPartitions(*keys).withColumns(
+            {
+                "_key": F.struct(*by) if by else F.lit(0),
+                "_range": F.spark_partition_id(),
+                "_place": F.monotonically_increasing_id(),
+            }
+        )
+    )
+    sizes = placed.groupBy("_key", "_range").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    earlier = F.sum("size").over(up_to_here(Window.partitionBy("_key").orderBy("_range"))) - F.col("size")
+    shifts = sizes.select("_key", "_range", (earlier - F.col("first")).alias("_shift"))
+    shifted = placed.join(broadcast_if_small(shifts), ["_key", "_range"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + start).alias(name))
+
+
+def running(
+    rows: DataFrame,
+    name: str,
+    combine: Callable[[str], Column],
+    value: Column,
+    *,
+    by: Sequence[str],
+    chunk: Column,
+    order: Sequence[Column | str],
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add the running ``F.sum``, ``F.min`` or ``F.max`` of ``value`` within ``by``, up to each row.
+
+    The row itself counts if ``inclusive``. ``chunk`` must never fall along ``order``. Each chunk is led
+    by an extra row that stands for all earlier chunks.
+    """
+    own = rows.withColumns({"_chunk": chunk, name: value, "_own": F.lit(True)})
+    totals = own.groupBy(*by, "_chunk").agg(combine(name).alias(name))
+    earlier = combine(name).over(before_here(Window.partitionBy(*by).orderBy("_chunk")))
+    leads = totals.withColumns({name: earlier, "_own": F.lit(False)})
+    in_chunk = Window.partitionBy(*by, "_chunk").orderBy("_own", *order)
+    so_far = combine(name).over(up_to_here(in_chunk) if inclusive else before_here(in_chunk))
+    return union_all([own, leads]).withColumn(name, so_far).where("_own").drop("_chunk", "_own")
+
+
+def label_sessions(spans: DataFrame, *, by: Sequence[str], gap: int, chunk: int = DAY) -> DataFrame:
+    """Add ``session_us``, the start of the session that each span belongs to.
+
+    Spans reach from ``first_us`` to ``last_us``, may overlap, and must not straddle a multiple of
+    ``chunk``. A session ends where more than ``gap`` microseconds pass without one.
+    """
+
+    def with_start(table: DataFrame, name: str, *keys: str) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy("first_us", "last_us")
+        silence = F.col("first_us") - F.max("last_us").over(before_here(timeline))
+        opening = table.withColumn(name, F.when(F.coalesce(silence > gap, F.lit(True)), F.col("first_us")))
+        return opening.withColumn(name, F.max(name).over(timeline))
+
+    chunked = spans.withColumns({"_key": F.struct(*by), "_chunk": floor_div(F.col("first_us"), chunk)})
+    local = with_start(chunked, "_piece", "_key", "_chunk")
+
+    # Only the pieces at the two ends of a chunk can go on in another.
+    pieces = local.groupBy("_key", "_chunk", "_piece").agg(F.max("last_us").alias("last_us"))
+    opens = F.col("_chunk") * chunk
+    at_ends = pieces.where((F.col("_piece") <= opens + gap) | (F.col("last_us") >= opens + (chunk - gap)))
+    joined = with_start(at_ends.withColumn("first_us", F.col("_piece")), "_joined", "_key")
+    piece = ["_key", "_chunk", "_piece"]
+    labelled = lookup(local, joined.select(*piece, "_joined"), piece)
+    return labelled.select(*spans.columns, F.coalesce("_joined", "_piece").alias("session_us"))
+
+
+def as_of(events: DataFrame, states: DataFrame, *, by: str, at: str, since: str, lane: Column) -> DataFrame:
+    """Add to each event the columns of the newest state of its key with ``since <= at``, or nulls.
+
+    Events are sorted in cells of one key, hour and ``lane``; the lane keeps cells small even if a
+    clock stands still or times are missing. A cell gets its hour's states and the last one before.
+    """
+    cell = [by, "_hour", "_lane"]
+    own = events.withColumns({"_hour": period(at, HOUR), "_lane": lane, "_at": F.col(at), "_own": F.lit(True)})
+    cells = own.select(cell).distinct()
+    state = F.struct(since, *states.drop(by, since).columns).alias("_state")
+    changes = states.select(by, period(since, HOUR).alias("_hour"), F.col(since).alias("_at"), state)
+
+    closing = changes.groupBy(by, "_hour").agg(F.max("_state").alias("_state"))
+    by_hour = up_to_here(Window.partitionBy(by).orderBy("_hour", F.col("_lane").isNull()))
+    opening = union_all([cells, closing]).withColumn("_state", F.max("_state").over(by_hour))
+    marks = [opening.where(F.col("_lane").isNotNull()), changes.join(cells, [by, "_hour"])]
+
+    newest = F.last("_state", ignorenulls=True).over(up_to_here(Window.partitionBy(cell).orderBy("_at", "_own")))
+    return union_all([own, *marks]).withColumn("_state", newest).where("_own").select(*events.columns, "_state.*")

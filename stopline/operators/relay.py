@@ -1,0 +1,112 @@
+"""Exact, parallel execution of a scan that carries state from each frame of a camera to the next.
+
+A camera's timeline is cut into chunks, which all run at once. Each chunk guesses the state it starts
+from by looking at the frames just before it. A join then compares every guess with the state that the
+previous chunk really left, and only chunks that guessed wrong run again. Road scenes forget their past
+quickly, so one or two passes settle a timeline of any length, with the result of a sequential scan.
+"""
+
+from __future__ import annotations
+
+from typing import Protocol
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+
+from stopline.functions.times import floor_div
+from stopline.operators.joins import union_all
+from stopline.operators.tasks import deal_out
+from stopline.sources.storage import materialize
+
+CHUNK_KEY = ["camera_id", "chunk"]
+_BOOKKEEPING = "camera_id string, chunk bigint, handover struct<taken: binary, left: binary>"
+
+
+class Scan(Protocol):
+    """Work on one camera's rows in order. States are bytes, equal if they lead to equal results."""
+
+    order: list[str]
+    gives: StructType
+
+    def guess(self, lead_in: pa.Table, until: int) -> bytes | None:
+        """The likely state when frame ``until`` begins, judged from the rows shortly before it."""
+
+    def run(self, rows: pa.Table, state: bytes | None, until: int) -> tuple[pa.Table, bytes | None]:
+        """The results for the rows and the state when frame ``until`` begins. None is a fresh start."""
+
+
+def relay(rows: DataFrame, scan: Scan, chunk_frames: int, lead_in_frames: int) -> DataFrame:
+    """Run a scan over rows with ``camera_id`` and ``seq``; the results also name their ``chunk``.
+
+    A state must lapse during a chunk without rows.
+    """
+    own, ahead = (floor_div(F.col("seq") + lead, chunk_frames) for lead in (0, lead_in_frames))
+    chunked = rows.withColumn("chunk", F.explode(F.sequence(own, ahead)))
+    fields = StructType.fromDDL(_BOOKKEEPING).fields + scan.gives.fields
+    schema = StructType([StructField(field.name, field.dataType) for field in fields])
+    leg = _Leg(scan, chunk_frames, to_arrow_schema(schema))
+
+    passes = [materialize(deal_out(chunked, *CHUNK_KEY).groupBy(CHUNK_KEY).applyInArrow(leg.first_run(), schema))]
+    while True:
+        results = union_all(result.withColumn("pass", F.lit(number)) for number, result in enumerate(passes))
+        handovers = results.where("handover is not null").select(*CHUNK_KEY, "pass", "handover")
+        if len(passes) > 1:
+            newest = F.max("pass").alias("pass"), F.max_by("handover", "pass").alias("handover")
+            handovers = handovers.groupBy(CHUNK_KEY).agg(*newest)
+        stale = _stale_chunks(handovers)
+        if stale.isEmpty():
+            break
+        seeds = materialize(_worth_running(stale))
+        again = deal_out(chunked.join(seeds, CHUNK_KEY, "left_semi"), *CHUNK_KEY).groupBy(CHUNK_KEY)
+        seeded = again.cogroup(deal_out(seeds, *CHUNK_KEY).groupBy(CHUNK_KEY))
+        passes.append(materialize(seeded.applyInArrow(leg.later_run(), schema)))
+    if len(passes) > 1:
+        results = results.join(handovers, [*CHUNK_KEY, "pass"], "left_semi")
+    return results.where("handover is null").drop("handover", "pass")
+
+
+def _stale_chunks(handovers: DataFrame) -> DataFrame:
+    """Chunks that started from something other than the ``state`` which the chunk before them left."""
+    offered = handovers.selectExpr("camera_id", "chunk + 1 as chunk", "handover.left as state")
+    return handovers.join(offered, CHUNK_KEY).where("handover.taken is distinct from state")
+
+
+def _worth_running(stale: DataFrame) -> DataFrame:
+    """Hold back chunks that are offered a wrong guess which a stale chunk merely passed through."""
+    misled = stale.where("handover.taken <=> handover.left").selectExpr("camera_id", "chunk + 1 as chunk")
+    return stale.join(misled, CHUNK_KEY, "left_anti").select(*CHUNK_KEY, "state")
+
+
+class _Leg:
+    """The work on one chunk: the scan's results, and one more row that records the handover."""
+
+    def __init__(self, scan: Scan, chunk_frames: int, schema: pa.Schema):
+        self.scan, self.chunk_frames, self.schema = scan, chunk_frames, schema
+
+    def first_run(self):
+        return lambda rows: self._run(rows, seed=None)
+
+    def later_run(self):
+        return lambda rows, seed: self._run(rows, seed)
+
+    def _run(self, rows: pa.Table, seed: pa.Table | None) -> pa.Table:
+        camera, chunk = rows["camera_id"][0], rows["chunk"][0]
+        start = chunk.as_py() * self.chunk_frames
+        rows = rows.drop_columns(CHUNK_KEY).sort_by([(name, "ascending") for name in self.scan.order])
+        early = pc.sum(pc.less(rows["seq"], start)).as_py()
+        if early == rows.num_rows:
+            return self.schema.empty_table()
+        if seed is not None:
+            taken = seed["state"][0].as_py()
+        else:
+            taken = self.scan.guess(rows[:early], start) if early else None
+        results, left = self.scan.run(rows[early:], taken, start + self.chunk_frames)
+        size = results.num_rows + 1
+        handover = pa.array([None] * results.num_rows + [(taken, left)], self.schema.field("handover").type)
+        padded = [pa.chunked_array([*column.chunks, pa.nulls(1, column.type)]) for column in results.columns]
+        columns = [pa.repeat(camera, size), pa.repeat(chunk, size), handover, *padded]
+        return pa.Table.from_arrays(columns, schema=self.schema).combine_chunks()

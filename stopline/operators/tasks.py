@@ -1,0 +1,64 @@
+"""Running a NumPy step on every row of a table, in Arrow batches small enough for pictures."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stopline.session import task_count
+from stopline.sources.storage import ship_package
+
+
+def expand_rows(
+    rows: DataFrame,
+    step: Callable[..., Iterable[tuple]],
+    *,
+    takes: Sequence[str],
+    reads: Sequence[str] = (),
+    gives: str,
+    batch_rows: int = 16,
+) -> DataFrame:
+    """Call ``step(*takes, *reads)`` on each row, and make a row of every tuple that it yields.
+
+    A new row has the columns in ``gives`` in place of those in ``takes``. All other columns are carried
+    along without being turned into Python objects.
+    """
+    ship_package(rows.sparkSession)
+    kept, given = rows.drop(*takes).schema, StructType.fromDDL(gives)
+    kept_names, given_fields = kept.names, to_arrow_schema(given)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, batch_rows) for batch in batches for at in range(0, batch.num_rows, batch_rows)):
+            arguments = zip(*(part[name].to_pylist() for name in (*takes, *reads)))
+            results = [(origin, *result) for origin, values in enumerate(arguments) for result in step(*values)]
+            if results:
+                origins, *columns = zip(*results)
+                carried = [part[name].take(pa.array(origins)) for name in kept_names]
+                made = [pa.array(values, field.type) for values, field in zip(columns, given_fields)]
+                yield pa.RecordBatch.from_arrays(carried + made, kept_names + given_fields.names)
+
+    return rows.mapInArrow(expand, StructType(kept.fields + given.fields))
+
+
+def deal_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition rows by key over all cores, for Python work that is heavy compared with their size."""
+    ship_package(rows.sparkSession)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def to_image(pixels: np.ndarray) -> tuple[int, int, int, bytes]:
+    """A picture or mask as a value of an image column."""
+    height, width = pixels.shape[:2]
+    if pixels.ndim == 3:
+        return height, width, 3, np.stack([pixels[..., plane] for plane in (2, 1, 0)], axis=2).tobytes()
+    return height, width, 1, (pixels * np.uint8(255) if pixels.dtype == bool else pixels).tobytes()
+
+
+def mask_levels(image: dict) -> np.ndarray:
+    """The levels in a value of a one-channel image column."""
+    return np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"])

@@ -1,0 +1,34 @@
+"""Comparing Spark results with DuckDB results, regardless of row order."""
+
+from __future__ import annotations
+
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stopline.schemas import TABLES
+
+
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            if (path := Path(data_dir, f"{name}.parquet")).exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return connection.execute(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names
+    actual_rows, expected_rows = _bag(actual), _bag(expected)
+    surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows
+    assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
+
+
+def _bag(table: pa.Table) -> Counter:
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    return Counter(map(repr, zip(*(column.to_pylist() for column in columns))))
