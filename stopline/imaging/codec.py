@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
+import math
 import struct
 import zlib
 
@@ -19,6 +21,9 @@ _JPEG_SIGNATURE = b"\xff\xd8\xff"
 _RGB8 = bytes([8, 2, 0, 0, 0])
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
+_PACKED_HEADER = struct.Struct(">cB3I")
+_ZSTD = pa.Codec("zstd")
+
 
 def decode(data: bytes | None) -> np.ndarray | None:
     """The picture in a complete 8-bit RGB PNG, or in a JPEG where Pillow is installed; else None."""
@@ -31,7 +36,12 @@ def measure(data: bytes | None) -> tuple[int, int] | None:
     if (rows := _png_rows(data)) is not None:
         return rows.shape[1] // 3, rows.shape[0]
     picture = _decode_jpeg(data)
-    return None if picture is None else (picture.shape[1], picture.shape[0])
+    return None if picture is None else size_of(picture)
+
+
+def size_of(picture: np.ndarray) -> tuple[int, int]:
+    """Width and height."""
+    return picture.shape[1], picture.shape[0]
 
 
 def encode(picture: np.ndarray) -> bytes:
@@ -41,22 +51,28 @@ def encode(picture: np.ndarray) -> bytes:
     rows = np.full((height, 1 + 3 * width), _UP, np.uint8)
     rows[0, 1:] = flat[0]
     np.subtract(flat[1:], flat[:-1], out=rows[1:, 1:])
-    chunks = b"IHDR" + struct.pack(">II", width, height) + _RGB8, b"IDAT" + zlib.compress(rows, 2), b"IEND"
+    chunks = b"IHDR" + struct.pack(">II", width, height) + _RGB8, b"IDAT" + zlib.compress(rows, 1), b"IEND"
     return _PNG_SIGNATURE + b"".join(
         struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
     )
 
 
 def pack(array: np.ndarray) -> bytes:
-    """Compress an array for a shuffle or a state store, many times faster than PNG."""
-    raw = np.ascontiguousarray(array).data.cast("B")
-    return struct.pack(">Q", len(raw)) + pa.compress(raw, "zstd", asbytes=True)
+    """Compress an array of two or three axes for a table or a state store, many times faster than PNG."""
+    header = _PACKED_HEADER.pack(array.dtype.char.encode(), array.ndim, *np.atleast_3d(array).shape)
+    return header + _ZSTD.compress(np.ascontiguousarray(array).data.cast("B"), asbytes=True)
 
 
-def unpack(data: bytes, shape: tuple[int, ...], dtype: type = np.uint8) -> np.ndarray:
+def unpack(data: bytes) -> np.ndarray:
     """The array that ``pack`` was given."""
-    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd")
-    return np.frombuffer(raw, dtype).reshape(shape)
+    kind, axes, *shape = _PACKED_HEADER.unpack_from(data)
+    raw = _ZSTD.decompress(data[_PACKED_HEADER.size :], math.prod(shape) * np.dtype(kind).itemsize)
+    return np.frombuffer(raw, kind).reshape(shape[:axes])
+
+
+def digest(array: np.ndarray) -> str:
+    """The SHA-256 of an array's bytes, row by row."""
+    return hashlib.sha256(np.ascontiguousarray(array)).hexdigest()
 
 
 def _decode_jpeg(data: bytes | None) -> np.ndarray | None:

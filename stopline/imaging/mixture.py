@@ -19,114 +19,94 @@ COMPLEXITY_PRIOR = 0.05
 DARKEST_SHADOW = 0.5
 
 _WEIGHT, _VARIANCE, _MEAN, _FIELDS = 0, 1, slice(2, 5), 5
+_COUNT_BYTES = 8
 
 
 class Mixture:
     """The background of a picture or of any fixed part of it; pixels never affect each other.
 
-    ``table`` is component x field x pixel, with each pixel's heaviest component first.
+    ``table`` is component x field x pixel. Each pixel keeps in front the component that took its last
+    colour. That one nearly always takes the next colour too, so most pixels need no look at the others.
     """
 
     def __init__(self, saved: bytes | None = None):
-        self.table = codec.unpack(saved, (COMPONENTS, _FIELDS, -1), np.float32).copy() if saved else None
+        self.frames = int.from_bytes(saved[:_COUNT_BYTES], "big") if saved else 0
+        self.table = codec.unpack(saved[_COUNT_BYTES:]) if saved else None
 
     def save(self) -> bytes | None:
-        return None if self.table is None else codec.pack(self.table)
+        return self.frames.to_bytes(_COUNT_BYTES, "big") + codec.pack(self.table) if self.frames else None
 
-    def learn(self, picture: np.ndarray, frame_no: int) -> np.ndarray:
-        """Classify the pixels of a camera's ``frame_no``-th frame, counted from 1, then learn from them."""
-        colour = picture.reshape(-1, 3).T.astype(np.float32, order="C")
+    def learn(self, picture: np.ndarray) -> np.ndarray:
+        """Classify the pixels of the next frame, then learn from them."""
+        colour = np.ascontiguousarray(picture.reshape(-1, 3).T).astype(np.float32)
+        mask = np.full(colour.shape[1], BACKGROUND, np.uint8)
         if self.table is None:
-            self.table = np.zeros((COMPONENTS, _FIELDS, colour.shape[1]), np.float32)
-        done = (frame_no - 1) * UPDATES_PER_FRAME
-        rates = [1 / min(2 * (done + update + 1), HISTORY) for update in range(UPDATES_PER_FRAME)]
-
-        # Most pixels show their heaviest component. Only the others need a look at the whole mixture.
-        offset = colour - self.table[0, _MEAN]
+            self.table = np.zeros((COMPONENTS, _FIELDS, len(mask)), np.float32)
+        front = self.table[0]
+        offset = colour - front[_MEAN]
         distance = _dot(offset, offset)
-        moving = np.flatnonzero(distance >= ABSORB_DISTANCE * self.table[0, _VARIANCE])
-        part, seen = self.table.take(moving, axis=2), colour.take(moving, axis=1)
-        _reinforce_heaviest(self.table, offset, distance, rates)
 
-        mask = np.full(colour.shape[1], BACKGROUND, np.uint8)
-        if len(moving):
-            mask[moving] = _classify(part, seen)
-            for rate in rates:
-                _update(part, seen, rate)
-            for field, values in zip(self.table.reshape(-1, len(mask)), part.reshape(-1, len(moving))):
-                field[moving] = values
+        unsure = np.flatnonzero((distance >= ABSORB_DISTANCE * front[_VARIANCE]) | (front[_WEIGHT] <= 0.5))
+        part, seen = self.table.take(unsure, axis=2), colour.take(unsure, axis=1)
+        offsets = seen - part[:, _MEAN]
+        distances = _dot(offsets, offsets)
+        mask[unsure] = _classify(part, seen, distances)
+
+        slot, is_new = _choose_component(part, distances)
+        chosen = np.take_along_axis(part, slot[None, None], axis=0)[0]
+        np.copyto(chosen[_WEIGHT], 0 if self.frames else 1, where=is_new)
+        np.copyto(chosen[_MEAN], seen, where=is_new)
+        self.table[slot, :, unsure] = part[0].T
+        front[:, unsure] = chosen
+        offset[:, unsure] = seen - chosen[_MEAN]
+
+        self._reinforce_front(offset, unsure[is_new])
         return mask.reshape(picture.shape[:2])
 
-
-def _classify(table: np.ndarray, colour: np.ndarray) -> np.ndarray:
-    background, shadow = np.zeros((2, colour.shape[1]), bool)
-    heavier = np.zeros(colour.shape[1], np.float32)
-    for component in table:
-        counts = (heavier < BACKGROUND_WEIGHT) & (component[_WEIGHT] > 0)
-        if not counts.any():
-            break
-        mean, limit = component[_MEAN], BACKGROUND_DISTANCE * component[_VARIANCE]
-        dimming = _dot(colour, mean) / np.maximum(_dot(mean, mean), 1e-6)
-        plain, dimmed = colour - mean, colour - dimming * mean
-        background |= counts & (_dot(plain, plain) < limit)
-        shadow |= counts & (DARKEST_SHADOW <= dimming) & (dimming <= 1) & (_dot(dimmed, dimmed) < limit * dimming**2)
-        heavier += component[_WEIGHT]
-    return np.where(background, BACKGROUND, np.where(shadow, SHADOW, FOREGROUND))
-
-
-def _reinforce_heaviest(table: np.ndarray, offset: np.ndarray, distance: np.ndarray, rates: list[float]) -> None:
-    """``_update`` at each rate, for pixels whose heaviest component absorbs the colour."""
-    weight, variance, remaining = table[:, _WEIGHT], table[0, _VARIANCE], np.float32(1)
-    for rate in rates:
-        _decay(weight, rate)
-        weight[0] += rate
-        step = rate / weight[0]
-        variance += step * (distance * remaining**2 - variance)
-        np.clip(variance, MIN_VARIANCE, MAX_VARIANCE, out=variance)
-        remaining = remaining * (1 - step)
-        _prune(weight, rate)
-    offset *= 1 - remaining
-    table[0, _MEAN] += offset
-
-
-def _update(table: np.ndarray, colour: np.ndarray, rate: float) -> None:
+    def _reinforce_front(self, offset: np.ndarray, new_pixels: np.ndarray) -> None:
+        """Move each front component towards the colour at ``offset`` from it, and let the others fade."""
+        weights, variance = self.table[:, _WEIGHT], self.table[0, _VARIANCE]
+        own, others = weights[0], weights[1:]
+        distance, remaining, kept, drained = _dot(offset, offset), 1.0, 1.0, 0.0
+        for update in range(1, UPDATES_PER_FRAME + 1):
+            rate = 1 / min(2 * (self.frames * UPDATES_PER_FRAME + update), HISTORY)
+            own *= 1 - rate
+            own += rate * (1 - COMPLEXITY_PRIOR)
+            step = rate / own
+            variance += step * (distance * remaining**2 - variance)
+            variance.clip(MIN_VARIANCE, MAX_VARIANCE, out=variance)
+            if update == 1:
+                variance[new_pixels] = INITIAL_VARIANCE
+            remaining = remaining * (1 - step)
+            kept, drained = kept * (1 - rate), drained * (1 - rate) + rate * COMPLEXITY_PRIOR
+        offset *= 1 - remaining
+        self.table[0, _MEAN] += offset
+        others *= kept
+        others -= drained
+        others.clip(0, 1, out=others)
+        weights *= 1 / weights.sum(axis=0)
+        self.frames += 1
+
+
+def _classify(table: np.ndarray, colour: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    weight, mean, limit = table[:, _WEIGHT], table[:, _MEAN], BACKGROUND_DISTANCE * table[:, _VARIANCE]
+    heavier = sum(other * (other > weight) for other in weight)
+    established = (heavier < BACKGROUND_WEIGHT) & (weight > 0)
+    likeness = _dot(colour, mean)
+    dimming = likeness / np.maximum(_dot(mean, mean), 1e-6)
+    tint = _dot(colour, colour) - dimming * likeness
+    is_plain = established & (distances < limit)
+    is_dimmed = established & (dimming >= DARKEST_SHADOW) & (dimming <= 1) & (tint < limit * dimming**2)
+    return np.where(is_plain.any(axis=0), BACKGROUND, np.where(is_dimmed.any(axis=0), SHADOW, FOREGROUND))
+
+
+def _choose_component(table: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The heaviest component that absorbs the colour, or else the lightest, which makes way for a new one."""
     weight = table[:, _WEIGHT]
-    in_use, unexplained = weight > 0, np.ones(colour.shape[1], bool)
-    _decay(weight, rate)
-    for component, used in zip(table, in_use):
-        offset, variance = colour - component[_MEAN], component[_VARIANCE]
-        distance = _dot(offset, offset)
-        absorbs = unexplained & used & (distance < ABSORB_DISTANCE * variance)
-        if absorbs.any():
-            unexplained &= ~absorbs
-            gain = absorbs * np.float32(rate)
-            component[_WEIGHT] += gain
-            step = gain / np.maximum(component[_WEIGHT], 1e-12)
-            component[_MEAN] += step * offset
-            np.clip(variance + step * (distance - variance), MIN_VARIANCE, MAX_VARIANCE, out=variance)
-    _prune(weight, rate)
-
-    pixel = np.flatnonzero(unexplained)
-    if len(pixel):
-        weight *= 1 - unexplained * np.float32(rate)
-        slot = (weight[:-1].take(pixel, axis=1) > 0).sum(axis=0)
-        for field, value in enumerate((np.where(slot, rate, 1), INITIAL_VARIANCE, *colour.take(pixel, axis=1))):
-            table[slot, field, pixel] = value
-    for slot in range(COMPONENTS - 1, 0, -1):
-        pixel = np.flatnonzero(weight[slot] > weight[slot - 1])
-        pair = table[slot - 1 : slot + 1]
-        pair[::-1, :, pixel] = pair.take(pixel, axis=2)
-
-
-def _decay(weight: np.ndarray, rate: float) -> None:
-    weight *= 1 - rate
-    weight -= rate * COMPLEXITY_PRIOR
-
-
-def _prune(weight: np.ndarray, rate: float) -> None:
-    weight *= weight >= rate * COMPLEXITY_PRIOR
-    weight *= 1 / np.maximum(weight.sum(axis=0), 1e-12)
+    absorbs = (distances < ABSORB_DISTANCE * table[:, _VARIANCE]) & (weight > 0)
+    return np.where(absorbs, weight, -weight).argmax(axis=0), ~absorbs.any(axis=0)
 
 
 def _dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->j", first, second)
+    """Products of colours, whose channels are the last axis but one."""
+    return np.einsum("...cp,...cp->...p", first, second)

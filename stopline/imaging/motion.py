@@ -6,14 +6,24 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from stopline.imaging import raster
-from stopline.settings import WORKING_SIZE
+from stopline.imaging import codec, raster
+from stopline.settings import FRAME_SIZE, WORKING_SIZE
 
 # Sides of the squares used on masks. Dilating twice by 3 is dilating once by 5.
 _MOTION_DILATION, _OPENING, _CLOSING = 5, 3, 11
 _FOREGROUND_ABOVE = 200
 
 
+def full_frame(data: bytes | None) -> np.ndarray | None:
+    """The pixels of a complete picture that has the size of a frame on the topic; else None."""
+    picture = codec.decode(data)
+    return picture if picture is not None and codec.size_of(picture) == FRAME_SIZE else None
+
+
+def is_full_frame(data: bytes | None) -> bool:
+    return codec.measure(data) == FRAME_SIZE
+
+
 def shrink(picture: np.ndarray, width: int) -> np.ndarray:
     """A picture at a smaller width, with its aspect ratio kept."""
     old_height, old_width = picture.shape[:2]
@@ -44,6 +54,11 @@ def clean_mask(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return solid, opened, raster.erode(raster.dilate(opened, _CLOSING), _CLOSING)
 
 
+def mask_levels(marked: np.ndarray) -> np.ndarray:
+    """A boolean mask as a picture: 255 where it is marked and 0 elsewhere."""
+    return marked.view(np.uint8) * np.uint8(255)
+
+
 def cut(picture: np.ndarray, box: Sequence[int], zoom: int = 1) -> np.ndarray | None:
     """The part of a box that lies inside the picture, enlarged; None if there is none."""
     x, y, w, h = box

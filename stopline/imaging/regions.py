@@ -18,6 +18,10 @@ class Region(NamedTuple):
     cx: int
     cy: int
 
+    @property
+    def box(self) -> tuple[int, int, int, int]:
+        return self.x, self.y, self.w, self.h
+
 
 def outer_regions(mask: np.ndarray) -> list[Region]:
     """The 8-connected regions of a boolean mask with their holes filled, ordered by y, x, w and h.

@@ -11,19 +11,20 @@ from stopline.operators.plate_reader import RecognizerLoader, fit_plate_reader,
 from stopline.operators.tickets import penalty_notices
 from stopline.sources.exports import read_export
 from stopline.sources.picture_files import write_picture_folder
-from stopline.sources.sinks import write_once, write_tables
+from stopline.sources.sinks import write_once, write_table, write_tables
 
 
 def import_documents(spark: SparkSession, export: str, target: str) -> DataFrame:
     """Load a JSON-lines export of a document store as ``typed_docs``. Broken lines go to ``unfit_rows``."""
     loaded = read_export(spark, export, "violation_docs")
-    return write_tables(target, unfit_rows=loaded.unfit, typed_docs=documents.typed_documents(loaded.rows))["typed_docs"]
+    typed = documents.typed_documents(loaded.rows)
+    return write_tables(target, unfit_rows=loaded.unfit, typed_docs=typed)["typed_docs"]
 
 
 def issue_notices(docs: DataFrame, target: str, ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Write ``notices`` for the given ids, or for all documents."""
     chosen = docs if ids is None else documents.lookup_violations(docs, ids)
-    return write_tables(target, notices=penalty_notices(chosen))["notices"]
+    return write_table(penalty_notices(chosen), target, "notices")
 
 
 def export_snapshots(docs: DataFrame, target: str, loose_files: bool = False) -> DataFrame:

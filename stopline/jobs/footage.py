@@ -7,15 +7,16 @@ import logging
 from pyspark.sql import DataFrame
 
 from stopline.jobs.registry import enter_detections
-from stopline.operators import detection, messages, signals
+from stopline.operators import detection, messages
 from stopline.operators.cameras import from_cameras
 from stopline.operators.edits import allocate_car_ids
 from stopline.operators.frames import ingest_frames
 from stopline.operators.plate_reader import RecognizerLoader
 from stopline.schemas import FILE_KEY
+from stopline.session import concurrently
 from stopline.sources.archive import archive_rejects
 from stopline.sources.doc_store import merge_documents
-from stopline.sources.sinks import write_once, write_tables
+from stopline.sources.sinks import write_once, write_table, write_tables
 from stopline.sources.storage import materialize
 from stopline.sources.streams import stamp_in_order
 from stopline.sources.tables import table_path
@@ -30,7 +31,7 @@ def publish_frames(files: DataFrame, target: str, partitions: int = 4, first_off
     a topic that has been read before, start at a ``first_offset`` above its last one.
     """
     frames, skipped = ingest_frames(files)
-    write_tables(target, skipped_files=skipped)
+    write_table(skipped, target, "skipped_files")
     records = messages.encode_frame_messages(frames, partitions, first_offset)
     return write_once(records, table_path(target, "frame_messages"), finish=stamp_in_order)
 
@@ -40,16 +41,15 @@ def record_footage(
 ) -> DataFrame:
     """Detect violations in recorded frames under the logged signals, and enter each into the registry.
 
-    Writes ``skipped_files``, ``car_images``, ``cars`` and ``violations`` in this order, so nothing ever
+    Writes ``skipped_files`` and ``car_images``, then ``cars`` and then ``violations``, so nothing ever
     points to something unwritten. Running it again with the same target doubles nothing.
     """
     frames, skipped = ingest_frames(from_cameras(files.drop("run_light"), cameras))
-    timed = frames.withColumnRenamed("captured_at", "ts")
-    lights = signals.signal_state_asof(timed, signals.red_phases(signal_changes)).withColumnRenamed("signal_light", "light")
-    hits = detection.detect_violations(timed, cameras, lights).withColumnRenamed("ts", "violation_time")
+    hits = detection.detect_violations(frames.withColumnRenamed("captured_at", "ts"), cameras, signal_changes)
     key = [*FILE_KEY, "hit_no"]
-    allocated = allocate_car_ids(materialize(hits), cars, order=key)
-    write_tables(target, skipped_files=skipped, car_images=allocated.selectExpr("camera_id", "car_image as file_name", "crop as content"))
+    allocated = allocate_car_ids(materialize(hits.withColumnRenamed("ts", "violation_time")), cars, order=key)
+    car_images = allocated.selectExpr("camera_id", "car_image as file_name", "crop as content")
+    write_tables(target, skipped_files=skipped, car_images=car_images)
     return enter_detections(allocated, cars, violations, target, key).drop("camera")
 
 
@@ -58,9 +58,17 @@ def archived_documents(
 ) -> DataFrame:
     """The documents that the live stream would give for archived records. Bad records go to ``rejects``."""
     parsed = messages.parse_frame_messages(records)
-    archive_rejects(materialize(messages.quarantine_frames(parsed, cameras).where("reason is not null")), rejects)
-    hits = detection.detect_violations(messages.ordered_frames(parsed, cameras), cameras)
-    return materialize(detection.hit_documents(hits, load_recognizer))
+
+    def detect() -> DataFrame:
+        frames = messages.in_arrival_order(messages.camera_pictures(parsed, cameras))
+        return materialize(detection.hit_documents(detection.detect_violations(frames, cameras), load_recognizer))
+
+    def quarantine() -> None:
+        rejected = messages.quarantine_frames(parsed, cameras).where("reason is not null").drop("picture")
+        archive_rejects(materialize(rejected), rejects)
+
+    docs, _ = concurrently(records.sparkSession, detect, quarantine)
+    return docs
 
 
 def backfill(

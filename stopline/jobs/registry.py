@@ -7,18 +7,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.functions.times import event_time
 from stopline.operators import cascade, edits
-from stopline.operators.joins import union_all
 from stopline.operators.registry import PARENTS, max_car_id
 from stopline.operators.tickets import latest_tickets
+from stopline.scaling.joins import union_all
 from stopline.schemas import REGISTRY_TABLES
+from stopline.session import concurrently
 from stopline.sources.exports import read_export
-from stopline.sources.sinks import read_upserted, write_tables, write_version
+from stopline.sources.sinks import read_upserted, write_table, write_tables, write_version
 from stopline.sources.storage import materialize
 from stopline.sources.tables import Registry
 
@@ -29,58 +31,80 @@ def load_exports(
     spark: SparkSession, exports: str, target: str, names: Sequence[str] = REGISTRY_TABLES, dialect: str = "json"
 ) -> dict[str, DataFrame]:
     """Load ``<exports>/<name>.<dialect>`` as typed tables. Lines that don't fit go to ``unfit_rows``."""
-    loaded = {name: read_export(spark, f"{exports}/{name}.{dialect}", name, dialect) for name in names}
+    reads = [partial(read_export, spark, f"{exports}/{name}.{dialect}", name, dialect) for name in names]
+    loaded = dict(zip(names, concurrently(spark, *reads)))
     unfit = union_all(load.unfit.withColumn("table_name", F.lit(name)) for name, load in loaded.items())
-    write_tables(target, unfit_rows=unfit)
+    write_table(unfit, target, "unfit_rows")
     return write_tables(target, **{name: load.rows for name, load in loaded.items()})
 
 
-def add_rows(submitted: DataFrame, target: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Append the submitted additions to the named tables. Those that break a key go to ``rejected_edits``."""
-    return write_tables(target, **_with_additions(tables, submitted, target))
+def add_rows(table: DataFrame, name: str, submitted: DataFrame, target: str) -> DataFrame:
+    """Append the submitted additions to the table ``name``. Those that break its key go to ``rejected_edits``."""
+    screened = materialize(edits.screen_additions(submitted, {name: table}))
+    added = edits.ADDERS[name](table, screened)
+    return write_tables(target, rejected_edits=edits.key_conflicts(screened), **{name: added})[name]
 
 
 def clear_violations(violations: DataFrame, submitted: DataFrame, target: str) -> tuple[DataFrame, int]:
     """Archive the violations that the edits name. Gives the new table and the number of rows matched."""
-    cleared = write_tables(target, violations=edits.clear_violations(violations, submitted))["violations"]
+    cleared = write_table(edits.clear_violations(violations, submitted), target, "violations")
     matched = cleared.where("matched").count()
     log.info("Cleared %d violations", matched)
     return cleared, matched
 
 
 def apply_edits(registry: Registry, submitted: DataFrame, target: str) -> Registry:
-    """Apply all edits: first the additions, then the clearings, then the deletions and re-keys."""
-    added = _with_additions(registry._asdict(), submitted, target)
-    cleared = edits.clear_violations(added["violations"], submitted).drop("matched")
-    moves = cascade.key_moves(submitted)
+    """Apply all edits: first the additions, then the clearings, then the deletions and re-keys.
+
+    Additions that break a key go to ``rejected_edits``. The violations are published last, after the
+    tables that they point to.
+    """
+    tables = registry._asdict()
+
+    def add() -> tuple[DataFrame, dict[str, DataFrame]]:
+        screened = materialize(edits.screen_additions(submitted, tables))
+        return screened, {name: edits.ADDERS[name](table, screened) for name, table in tables.items()}
+
+    (screened, added), moves = concurrently(submitted.sparkSession, add, lambda: cascade.key_moves(submitted))
     parents = {table: cascade.move_parents(added[table], moves, parent) for parent, (table, _) in PARENTS.items()}
-    return Registry(**write_tables(target, **parents, violations=cascade.cascade_changes(cleared, moves)))
+    written = write_tables(target, rejected_edits=edits.key_conflicts(screened), **parents)
+    cleared = edits.clear_violations(added["violations"], submitted).drop("matched")
+    violations = write_table(cascade.cascade_changes(cleared, moves), target, "violations")
+    return Registry(**{name: written[name] for name in parents}, violations=violations)
 
 
 def purge(registry: Registry, target: str) -> DataFrame:
     """Write a registry without cars and violations, and show each table's size before and after."""
-    emptied = registry._replace(cars=edits.purge_table(registry.cars), violations=edits.purge_table(registry.violations))
-    after = Registry(**write_tables(target, **emptied._asdict()))
-    return _sizes(registry, "before").join(_sizes(after, "after"), "table_name").select(
-        "table_name", "rows_before", "rows_after", "max_id_before", "max_id_after"
-    )
+    emptied = {"cars": edits.purge_table(registry.cars), "violations": edits.purge_table(registry.violations)}
+    after = Registry(**write_tables(target, **{**registry._asdict(), **emptied}))
+    sizes = _sizes(registry, "before").join(_sizes(after, "after"), "table_name")
+    return sizes.select("table_name", "rows_before", "rows_after", "max_id_before", "max_id_after")
 
 
-def enter_detections(allocated: DataFrame, cars: DataFrame, violations: DataFrame, target: str, key: Sequence[str]) -> DataFrame:
+def enter_detections(
+    allocated: DataFrame, cars: DataFrame, violations: DataFrame, target: str, key: Sequence[str]
+) -> DataFrame:
     """Write the next cars and then the next violations; give each detection's ``key`` with its new rows."""
-    written = write_tables(target, **edits.record_detections(cars, violations, allocated))
+    next_cars, next_violations = edits.record_detections(cars, violations, allocated)
+    stored_cars = write_table(next_cars, target, "cars").selectExpr("id as car", "car_image")
+    stored_violations = write_table(next_violations, target, "violations")
+
     # An old orphan may already point to a new car's id, so a violation is identified by all its columns.
-    entries = allocated.selectExpr(*key, "camera_id as camera", "car", "struct(camera_id as camera, rule_id, violation_time, false as cleared) as entry")
-    stored = written["violations"].selectExpr("car", "struct(camera, rule_id, violation_time, cleared) as entry")
-    confirmed = entries.join(stored, ["car", "entry"], "left_semi").join(written["cars"].selectExpr("id as car", "car_image"), "car")
-    return confirmed.select(*key, "camera", "car", "car_image", "entry.rule_id", "entry.violation_time", "entry.cleared")
+    entry = F.struct("camera", "rule_id", "violation_time", "cleared").alias("entry")
+    expected = edits.as_violations(allocated).select(*key, "car", entry)
+    confirmed = expected.join(stored_violations.select("car", entry), ["car", "entry"], "left_semi")
+    return confirmed.join(stored_cars, "car").select(
+        *key, "entry.camera", "car", "car_image", "entry.rule_id", "entry.violation_time", "entry.cleared"
+    )
 
 
-def record_documents(docs: DataFrame, cameras: DataFrame, cars: DataFrame, violations: DataFrame, target: str) -> DataFrame:
+def record_documents(
+    docs: DataFrame, cameras: DataFrame, cars: DataFrame, violations: DataFrame, target: str
+) -> DataFrame:
     """Enter a new car and violation for each document. Those of unknown cameras go to ``unknown_cameras``."""
     known = cameras.selectExpr("id as camera_id", "detector")
     detections = docs.select("violation_id", "camera_id", event_time(F.col("frame_time")).alias("violation_time"))
-    write_tables(target, unknown_cameras=detections.join(known, "camera_id", "left_anti"))
+    write_table(detections.join(known, "camera_id", "left_anti"), target, "unknown_cameras")
     allocated = edits.allocate_car_ids(detections.join(known, "camera_id"), cars, order=["camera_id", "violation_id"])
     return enter_detections(allocated, cars, violations, target, key=["violation_id"])
 
@@ -95,13 +119,10 @@ def read_tickets(spark: SparkSession, tickets: str) -> DataFrame:
     return read_upserted(spark, tickets, "car bigint, file_name string, ticket_text string", ["file_name"])
 
 
-def _with_additions(tables: dict[str, DataFrame], submitted: DataFrame, target: str) -> dict[str, DataFrame]:
-    screened = materialize(edits.screen_additions(submitted, tables))
-    write_tables(target, rejected_edits=edits.key_conflicts(screened))
-    return {name: edits.ADDERS[name](table, screened) for name, table in tables.items()}
-
-
 def _sizes(registry: Registry, moment: str) -> DataFrame:
-    counts = [table.selectExpr(f"'{name}' as table_name", "count(*) as n") for name, table in registry._asdict().items()]
-    figures = union_all([*counts, max_car_id(registry.cars).withColumn("table_name", F.lit("cars"))])
-    return figures.groupBy("table_name").agg(F.max("n").alias(f"rows_{moment}"), F.max("max_id").alias(f"max_id_{moment}"))
+    counts = [(name, table.groupBy().count()) for name, table in registry._asdict().items()]
+    figures = [*counts, ("cars", max_car_id(registry.cars))]
+    named = union_all(figure.withColumn("table_name", F.lit(name)) for name, figure in figures)
+    return named.groupBy("table_name").agg(
+        F.max("count").alias(f"rows_{moment}"), F.max("max_id").alias(f"max_id_{moment}")
+    )

@@ -8,85 +8,101 @@ frames, and a second shuffle puts the masks together again.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopline.imaging import codec
+from stopline.imaging import codec, motion
 from stopline.imaging.mixture import FOREGROUND, SHADOW, Mixture
-from stopline.operators.joins import broadcast_if_small, union_all
-from stopline.operators.tasks import deal_out, expand_rows, to_image
-from stopline.schemas import FRAME_KEY, IMAGE
+from stopline.scaling.joins import broadcast_if_small, union_all
+from stopline.scaling.tasks import deal_out, expand_rows
+from stopline.schemas import FRAME_KEY
 from stopline.session import task_count
-from stopline.settings import FRAME_SIZE
 from stopline.sources.storage import materialize
 
 EPOCH_FRAMES = 250_000
-_MIN_BANDS, _MAX_BANDS = 8, 240
-_WIDTH = FRAME_SIZE[0]
+MIN_BANDS, MAX_BANDS = 8, 240
+
+
+def cut_bands(frame: np.ndarray, bands: int) -> list[bytes]:
+    return [codec.pack(band) for band in np.array_split(frame, bands)]
+
+
+def join_bands(bands: Iterable[bytes]) -> np.ndarray:
+    return np.concatenate([codec.unpack(band) for band in bands])
 
 
 def subtract_background(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) -> DataFrame:
-    """Replace the ``picture`` of numbered full frames by a ``mask``: 0 background, 127 shadow, 255 foreground.
+    """Replace the ``picture`` of numbered frames by a packed ``mask``: 0 background, 127 shadow, 255 foreground.
 
-    The larger a camera's share of the frames, the more bands it gets. Long footage is learned in epochs
-    that hand their models on through the shared folder, which bounds what one task does or can lose.
+    Only full frames give a row, and ``frame_idx`` counts them per camera. The larger a camera's share of
+    the frames, the more bands it gets. Long footage is learned in epochs that hand their models on through
+    the shared folder, which bounds what one task does or can lose.
     """
-    spark = frames.sparkSession
     lengths = broadcast_if_small(frames.groupBy("camera_id").agg(F.max("seq").alias("length")))
     longest, total = lengths.agg(F.max("length"), F.sum("length")).first()
-    fair_share = f"ceil(length / {total or 1} * {spark.sparkContext.defaultParallelism})"
-    facts = F.struct(*frames.drop("picture").columns).alias("facts")
+    fair_share = F.ceil(F.col("length") / (total or 1) * task_count(frames.sparkSession))
     planned = frames.join(lengths, "camera_id").select(
-        *FRAME_KEY, facts, "picture", F.expr(f"least(greatest({fair_share}, {_MIN_BANDS}), {_MAX_BANDS}) as bands")
+        *FRAME_KEY,
+        F.struct(*frames.drop("picture").columns).alias("frame"),
+        "picture",
+        F.least(F.greatest(fair_share, F.lit(MIN_BANDS)), F.lit(MAX_BANDS)).alias("bands"),
     )
 
     epochs, learned, models = math.ceil((longest or 1) / epoch_frames), [], []
     for epoch in range(1, epochs + 1):
         last = epoch * epoch_frames
         due = planned.where(F.col("seq").between(last - epoch_frames + 1, last))
-        bands = expand_rows(due, _cut_bands, takes=["picture", "bands"], gives="band int, pixels binary, model binary")
-        # Unlike hashing, counting on from the camera never puts two of its bands into one task needlessly.
-        dealt = union_all([bands, *models]).repartitionById(task_count(spark), F.expr("(hash(camera_id) >> 1) + band"))
-        result = expand_rows(
-            dealt.sortWithinPartitions("camera_id", "band", "seq"),
-            _BandLearner(save_after=last if epoch < epochs else None),
-            takes=["pixels", "model"],
-            reads=["camera_id", "band", "seq"],
-            gives="levels binary, model binary",
-            batch_rows=64,
-        )
         if epoch < epochs:
-            result = materialize(result)
-            models = [result.where("model is not null").drop("levels")]
-        learned.append(result)
-
-    parts = F.sort_array(F.collect_list(F.struct("band", "levels")))["levels"].alias("parts")
-    whole = deal_out(union_all(learned), *FRAME_KEY).groupBy(FRAME_KEY).agg(F.first("facts").alias("facts"), parts)
-    gives = f"foreground_pixels int, shadow_pixels int, mask {IMAGE}"
-    return expand_rows(whole.select("facts.*", "parts"), _join_bands, takes=["parts"], gives=gives)
+            learned.append(materialize(_learn_bands(due, models, save_after=last)))
+            models = [learned[-1].where("model is not null").select(*FRAME_KEY, "band", "model")]
+        else:
+            learned.append(_learn_bands(due, models, save_after=None))
+    return _whole_masks(union_all(learned).where("levels is not null"))
+
+
+def _learn_bands(frames: DataFrame, models: list[DataFrame], save_after: int | None) -> DataFrame:
+    """The ``levels`` of each band's mask, and with frame ``save_after`` also the band's ``model``."""
+
+    def cut(picture: bytes | None, bands: int) -> Iterator[tuple]:
+        frame = motion.full_frame(picture)
+        for band, pixels in enumerate([None] * bands if frame is None else cut_bands(frame, bands)):
+            yield band, pixels, None
+
+    bands = expand_rows(frames, cut, takes=["picture", "bands"], gives="band int, pixels binary, model binary")
+    # Unlike hashing, counting on from the camera never puts two of its bands into one task needlessly.
+    task = F.shiftright(F.hash("camera_id"), 1) + F.col("band")
+    dealt = union_all([bands, *models]).repartitionById(task_count(frames.sparkSession), task)
+    return expand_rows(
+        dealt.sortWithinPartitions("camera_id", "band", "seq"),
+        _BandLearner(save_after),
+        takes=["pixels", "model"],
+        reads=["camera_id", "band", "seq"],
+        gives="frame_idx bigint, levels binary, model binary",
+    )
 
 
 class _BandLearner:
     """Learns bands that arrive sorted by camera, band and frame. A saved model precedes its band's frames."""
 
     def __init__(self, save_after: int | None):
-        self.save_after, self.owner, self.mixture = save_after, None, None
+        self.save_after, self.owner, self.mixture = save_after, None, Mixture()
 
-    def __call__(self, pixels: bytes | None, model: bytes | None, camera_id: str, band: int, seq: int):
-        if self.owner != (camera_id, band):
-            self.owner, self.mixture = (camera_id, band), Mixture(model)
-        if pixels is not None:
-            levels = self.mixture.learn(codec.unpack(pixels, (-1, _WIDTH, 3)), seq)
-            yield codec.pack(levels), self.mixture.save() if seq == self.save_after else None
+    def __call__(self, pixels: bytes | None, model: bytes | None, camera: str, band: int, seq: int) -> Iterator[tuple]:
+        if self.owner != (camera, band):
+            self.owner, self.mixture = (camera, band), Mixture(model)
+        levels = None if pixels is None else codec.pack(self.mixture.learn(codec.unpack(pixels)))
+        yield self.mixture.frames, levels, self.mixture.save() if seq == self.save_after else None
 
 
-def _cut_bands(picture: bytes, bands: int):
-    for band, pixels in enumerate(np.array_split(codec.decode(picture), bands)):
-        yield band, codec.pack(pixels), None
+def _whole_masks(bands: DataFrame) -> DataFrame:
+    def join(parts: list[bytes]) -> Iterator[tuple]:
+        levels = join_bands(parts)
+        yield np.count_nonzero(levels == FOREGROUND), np.count_nonzero(levels == SHADOW), codec.pack(levels)
 
-
-def _join_bands(parts: list[bytes]):
-    levels = np.concatenate([codec.unpack(part, (-1, _WIDTH)) for part in parts])
-    yield np.count_nonzero(levels == FOREGROUND), np.count_nonzero(levels == SHADOW), to_image(levels)
+    parts = F.sort_array(F.collect_list(F.struct("band", "levels")))["levels"].alias("parts")
+    gathered = deal_out(bands, *FRAME_KEY).groupBy(*FRAME_KEY, "frame", "frame_idx").agg(parts)
+    gives = "foreground_pixels int, shadow_pixels int, mask binary"
+    return expand_rows(gathered.select("frame.*", "frame_idx", "parts"), join, takes=["parts"], gives=gives)

@@ -11,69 +11,80 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from stopline.functions import rules
 from stopline.imaging import codec, motion
 from stopline.imaging.regions import Region, outer_regions
 from stopline.operators.cameras import attach_camera_config, camera_settings
-from stopline.operators.relay import relay
-from stopline.schemas import FRAME_KEY, SHAPE
-from stopline.settings import RED_LIGHT, WORKING_SIZE
-from stopline.sources.storage import ship_package
+from stopline.scaling.relay import relay
+from stopline.scaling.tasks import with_computed
+from stopline.schemas import SHAPE
+from stopline.settings import RED_LIGHT
 
-CHUNK_FRAMES = 1024
+CHUNK_FRAMES = 512
 _SAMPLED_FOR_GUESS = 9
 
 
-def packed_working_picture(picture: np.ndarray) -> bytes:
-    return codec.pack(motion.working_picture(picture))
+class Baseline:
+    """The packed working picture that a camera's next frame is compared with."""
 
+    def __init__(self, camera: dict, packed: bytes | None = None):
+        self.camera, self.packed = camera, packed
 
-def compare_with_baseline(working: bytes, baseline: bytes | None, camera: dict) -> tuple[list[Region], bytes]:
-    """The vehicles in a packed working picture, and the baseline for the next frame."""
-    if baseline is None:
-        return [], working
-    _, mask = motion.motion_mask(_levels(working), _levels(baseline), camera["diff_threshold"])
-    shapes = [(region, {**camera, **region._asdict()}.get) for region in outer_regions(mask)]
-    vehicles = [(region, fields) for region, fields in shapes if rules.is_vehicle(RED_LIGHT, fields)]
-    keeps = not camera["dynamic_baseline"] and any(rules.in_approach_zone(fields) for _, fields in vehicles)
-    return [region for region, _ in vehicles], baseline if keeps else working
+    def compare(self, working: bytes) -> tuple[np.ndarray, list[Region]]:
+        """The motion mask of the next packed working picture and the vehicles in it. The first has none."""
+        baseline = codec.unpack(self.packed or working)
+        _, mask = motion.motion_mask(codec.unpack(working), baseline, self.camera["diff_threshold"])
+        vehicles = [region for region in outer_regions(mask) if rules.is_vehicle(RED_LIGHT, self._fields(region))]
+        if self.camera["dynamic_baseline"] or not any(rules.in_approach_zone(self._fields(one)) for one in vehicles):
+            self.packed = working
+        return mask, vehicles
 
+    def _fields(self, region: Region) -> rules.Fields:
+        return {**self.camera, **region._asdict()}.get
 
-def red_light_blobs(frames: DataFrame, cameras: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
-    """The vehicle blobs in the numbered full frames of red-light cameras, measured in the working picture."""
 
-    def prepare(pictures: pa.Array) -> pa.Array:
-        return pa.array([packed_working_picture(codec.decode(data.as_py())) for data in pictures], pa.binary())
+def packed_working_picture(picture: bytes | None) -> bytes | None:
+    """What ``Baseline`` compares of an encoded frame; None if that is not a full frame."""
+    frame = motion.full_frame(picture)
+    return None if frame is None else codec.pack(motion.working_picture(frame))
+
 
-    ship_package(frames.sparkSession)
-    working = F.arrow_udf(prepare, "binary")("picture").alias("working")
-    prepared = attach_camera_config(frames, cameras, RED_LIGHT).select(*FRAME_KEY, camera_settings(), working)
-    return relay(prepared, _BaselineScan(), chunk_frames, chunk_frames // 8).drop("chunk")
+def red_light_blobs(frames: DataFrame, cameras: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Replace the ``picture`` of numbered red-light frames by their vehicles, measured in the working picture."""
+    watched = attach_camera_config(frames, cameras, RED_LIGHT).select(*frames.columns, camera_settings())
+    prepared = with_computed(watched, "working", BinaryType(), packed_working_picture, F.col("picture"))
+    scan = _BaselineScan(frames.drop("camera_id", "picture").schema)
+    return relay(prepared.drop("picture"), scan, chunk_frames, lead_in_frames=chunk_frames // 8).drop("chunk")
 
 
 class _BaselineScan:
-    """Scans one chunk. The state is the packed baseline."""
-
-    order = ["seq"]
+    """Scans one chunk and passes over frames without a working picture. The state is the packed baseline."""
 
-    def __init__(self):
-        self.gives = StructType.fromDDL(f"seq bigint, {SHAPE}")
+    def __init__(self, frame: StructType):
+        shape = StructType.fromDDL(SHAPE)
+        self.order, self.gives = ["seq"], StructType(frame.fields + shape.fields)
+        self.frame_columns, self.shape_schema = frame.names, to_arrow_schema(shape)
 
     def guess(self, lead_in: pa.Table, until: int) -> bytes | None:
         """Start from the median picture, which passing cars leave out, and take up the true baseline from there."""
-        sample = lead_in["working"][:: max(1, lead_in.num_rows // _SAMPLED_FOR_GUESS)]
-        road = np.median([_levels(data.as_py()) for data in sample], axis=0).astype(np.uint8)
-        return self.run(lead_in, codec.pack(road), until)[1]
-
-    def run(self, rows: pa.Table, state: bytes | None, until: int) -> tuple[pa.Table, bytes | None]:
-        camera, found = rows["camera"][0].as_py(), []
-        for seq, working in zip(rows["seq"].to_pylist(), rows["working"]):
-            vehicles, state = compare_with_baseline(working.as_py(), state, camera)
-            found += [{"seq": seq, "blob_idx": index, **region._asdict()} for index, region in enumerate(vehicles)]
-        return pa.Table.from_pylist(found, to_arrow_schema(self.gives)), state
-
-
-def _levels(packed: bytes) -> np.ndarray:
-    return codec.unpack(packed, WORKING_SIZE[::-1])
+        pictures = lead_in["working"].drop_null().to_pylist()
+        if not pictures:
+            return None
+        sample = [codec.unpack(picture) for picture in pictures[:: max(1, len(pictures) // _SAMPLED_FOR_GUESS)]]
+        baseline = Baseline(lead_in["camera"][0].as_py(), codec.pack(np.median(sample, axis=0).astype(np.uint8)))
+        for picture in pictures:
+            baseline.compare(picture)
+        return baseline.packed
+
+    def run(self, rows: pa.Table, state: bytes | None, start: int, until: int) -> tuple[pa.Table, bytes | None]:
+        baseline, origins, shapes = Baseline(rows["camera"][0].as_py(), state), [], []
+        for origin, working in enumerate(rows["working"]):
+            if working.is_valid:
+                _, vehicles = baseline.compare(working.as_py())
+                origins += [origin] * len(vehicles)
+                shapes += [{"blob_idx": index, **region._asdict()} for index, region in enumerate(vehicles)]
+        frames = rows.select(self.frame_columns).take(pa.array(origins, pa.int32()))
+        found = pa.Table.from_pylist(shapes, self.shape_schema)
+        return pa.Table.from_arrays(frames.columns + found.columns, self.gives.names), baseline.packed

@@ -29,6 +29,6 @@ def from_cameras(rows: DataFrame, cameras: DataFrame, *detectors: str) -> DataFr
     return rows.join(camera_config(cameras, *detectors), "camera_id", "left_semi")
 
 
-def camera_settings() -> Column:
-    """An attached configuration as one struct, for steps that run in Python."""
-    return F.struct("detector", *CAMERA_DEFAULTS).alias("camera")
+def camera_settings(*extra: str) -> Column:
+    """An attached configuration and any ``extra`` columns as one struct, for steps that run in Python."""
+    return F.struct("detector", *CAMERA_DEFAULTS, *extra).alias("camera")

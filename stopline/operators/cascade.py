@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.times import HOUR, period
-from stopline.operators.graphs import follow_chains
-from stopline.operators.joins import union_all
-from stopline.operators.ordering import running
 from stopline.operators.registry import PARENTS
+from stopline.scaling.graphs import follow_chains
+from stopline.scaling.joins import union_all
+from stopline.scaling.ordering import running
 from stopline.sources.storage import materialize
 
 

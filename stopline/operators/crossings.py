@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stopline.functions import rules
 from stopline.operators.cameras import attach_camera_config, camera_config
-from stopline.operators.joins import lookup
 from stopline.operators.shapes import filter_vehicle_blobs, red_light_hits, running_violation_count
-from stopline.operators.tracking import track_vehicles
+from stopline.operators.tracking import follow_vehicles
+from stopline.scaling.joins import lookup
 from stopline.schemas import BLOB_KEY, BOX, TRACK_KEY
 from stopline.settings import DIRECTION, RED, RED_LIGHT
 
@@ -81,7 +81,7 @@ def label_hits(hits: DataFrame) -> DataFrame:
 
 def label_violations(blobs: DataFrame, cameras: DataFrame) -> DataFrame:
     """The violations of both kinds in a table of blobs, labelled and counted per camera."""
-    points = track_vehicles(filter_vehicle_blobs(blobs.drop("light"), cameras, DIRECTION))
+    points = follow_vehicles(filter_vehicle_blobs(blobs.drop("light"), cameras, DIRECTION))
     columns = *BLOB_KEY, "ts", *BOX, "detector"
     hits = red_light_hits(blobs, cameras).select(*columns).union(wrong_direction_hits(points, cameras).select(*columns))
     return label_hits(running_violation_count(hits))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopline.functions.text import kilobytes_text, or_else
 from stopline.functions.times import HOUR, SECOND, event_millis, event_time, parse_iso, period
-from stopline.operators.ordering import number_rows
+from stopline.scaling.ordering import number_rows
 from stopline.settings import DIRECTION, RED_LIGHT, VIOLATION_TYPE
 
 FEED_LENGTH = 50

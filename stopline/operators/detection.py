@@ -1,4 +1,7 @@
-"""Both detectors over a table of numbered frames: from pixels to hits, evidence and documents."""
+"""Both detectors over a table of numbered frames: from pixels to hits, evidence and documents.
+
+Frames whose picture is not a full frame are passed over, as if they had never been sent.
+"""
 
 from __future__ import annotations
 
@@ -15,35 +18,41 @@ from stopline.operators.documents import to_violation_docs
 from stopline.operators.evidence import crop_evidence
 from stopline.operators.masks import clean_masks, extract_blobs
 from stopline.operators.plate_reader import RecognizerLoader, read_plates
-from stopline.operators.shapes import filter_vehicle_blobs, red_light_hits
-from stopline.operators.tracking import track_vehicles
+from stopline.operators.shapes import filter_vehicle_blobs, red_light_hits, stop_band_blobs
+from stopline.operators.signals import red_phases, with_red_phase
+from stopline.operators.tracking import follow_vehicles
 from stopline.schemas import BOX, FRAME_KEY, RECORD_KEY
-from stopline.settings import DIRECTION
+from stopline.session import concurrently
+from stopline.settings import DIRECTION, RED_LIGHT
 from stopline.sources.storage import materialize
 
 
-def detect_red_light(frames: DataFrame, cameras: DataFrame, lights: DataFrame | None = None) -> DataFrame:
-    """Hits at red-light cameras. A table of ``(camera_id, seq, light)`` overrides the frames' own light."""
-    lit = red_light_blobs(frames, cameras).join((frames if lights is None else lights).select(*FRAME_KEY, "light"), FRAME_KEY)
-    return _with_frame_facts(red_light_hits(lit, cameras), frames)
-
-
-def direction_blobs(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The moving shapes in the frames of direction cameras, without their shadows."""
-    watched = from_cameras(frames.select(*FRAME_KEY, "picture"), cameras, DIRECTION)
-    return extract_blobs(clean_masks(subtract_background(watched)).select(*FRAME_KEY, "mask"))
+def detect_red_light(frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None) -> DataFrame:
+    """Hits at red-light cameras under each frame's own ``light``, or else under the logged signal at its ``ts``."""
+    blobs = red_light_blobs(frames, cameras)
+    if signal_changes is None:
+        return _numbered(red_light_hits(blobs, cameras), frames, RED_LIGHT)
+    on_the_line = with_red_phase(stop_band_blobs(blobs, cameras), red_phases(signal_changes))
+    return _numbered(on_the_line.where("red_from is not null"), frames, RED_LIGHT)
 
 
 def detect_wrong_direction(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Hits at direction cameras."""
-    vehicles = filter_vehicle_blobs(materialize(direction_blobs(frames, cameras)), cameras, DIRECTION)
-    return _with_frame_facts(wrong_direction_hits(track_vehicles(vehicles), cameras), frames)
+    """Hits at direction cameras. Tracks age with every full frame, be it empty, and with no other."""
+    masks = clean_masks(subtract_background(from_cameras(frames, cameras, DIRECTION)))
+    frame = F.struct(*frames.drop("picture").columns).alias("frame")
+    blobs = extract_blobs(masks.select("camera_id", F.col("frame_idx").alias("seq"), frame, "mask"))
+    points = follow_vehicles(filter_vehicle_blobs(materialize(blobs), cameras, DIRECTION))
+    return _numbered(wrong_direction_hits(points, cameras).select("frame.*", *BOX), frames, DIRECTION)
 
 
-def detect_violations(frames: DataFrame, cameras: DataFrame, lights: DataFrame | None = None) -> DataFrame:
+def detect_violations(frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None) -> DataFrame:
     """The hits of both detectors, each with its evidence ``crop``."""
-    hits = detect_red_light(frames, cameras, lights).unionByName(detect_wrong_direction(frames, cameras))
-    return crop_evidence(frames, materialize(hits)).select(*hits.columns, "crop")
+    red_light, wrong_direction = concurrently(
+        frames.sparkSession,
+        lambda: materialize(detect_red_light(frames, cameras, signal_changes)),
+        lambda: materialize(detect_wrong_direction(frames, cameras)),
+    )
+    return crop_evidence(frames, red_light.union(wrong_direction)).select(*red_light.columns, "crop")
 
 
 def hit_documents(hits: DataFrame, load_recognizer: RecognizerLoader | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def hit_documents(hits: DataFrame, load_recognizer: RecognizerLoader | None = No
     return to_violation_docs(detections, identity)
 
 
-def _with_frame_facts(hits: DataFrame, frames: DataFrame) -> DataFrame:
-    """Number hits from left to right within their frame, and add the frame's columns but for its picture."""
+def _numbered(hits: DataFrame, frames: DataFrame, detector: str) -> DataFrame:
+    """Hits numbered from left to right within their frame, with the frame's columns but for its picture."""
     hit_no = F.row_number().over(Window.partitionBy(FRAME_KEY).orderBy(*BOX)) - 1
-    return hits.select(*FRAME_KEY, hit_no.alias("hit_no"), "detector", *BOX).join(frames.drop("picture"), FRAME_KEY)
+    return hits.select(*frames.drop("picture").columns, hit_no.alias("hit_no"), F.lit(detector).alias("detector"), *BOX)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopline.functions.text import is_base64, snapshot_name
 from stopline.functions.times import clock_text, event_time, iso_text, parse_iso
-from stopline.operators.ordering import number_rows
+from stopline.scaling.ordering import number_rows
 
 DETECTION_FIELDS = ["camera_id", "frame_time", "violation_type", "car_snapshot_base64", "license_plate"]
 _ID_DIGITS = 24

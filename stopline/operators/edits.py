@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stopline.functions import rules
 from stopline.functions.text import file_name, snapshot_name, typed_id, typed_number
-from stopline.operators.joins import lookup, union_all
-from stopline.operators.ordering import number_rows
 from stopline.operators.registry import max_car_id
+from stopline.scaling.joins import lookup, union_all
+from stopline.scaling.ordering import number_rows
 from stopline.schemas import VIOLATION_KEY
 
 _ADDITION_KIND = {"cameras": "add_camera", "road_rules": "add_rule", "cars": "add_car", "violations": "add_violation"}
@@ -97,13 +97,15 @@ def allocate_car_ids(detections: DataFrame, cars: DataFrame, order: list[str]) -
     return numbered.withColumns({"car_image": snapshot_name(F.col("car")), "rule_id": rules.rule_id(F.col("detector"))})
 
 
-def record_detections(cars: DataFrame, violations: DataFrame, allocated: DataFrame) -> dict[str, DataFrame]:
-    """The next ``cars`` and ``violations``, each with one more row per detection that has its car id."""
-    logged = allocated.selectExpr("camera_id as camera", *VIOLATION_KEY, "false as cleared")
-    return {
-        "cars": _with_new_cars(cars, allocated.selectExpr("car as id", "car_image")),
-        "violations": union_all([violations, logged]),
-    }
+def as_violations(allocated: DataFrame) -> DataFrame:
+    """Detections that have their car id, with the remaining columns of the violation log."""
+    return allocated.withColumns({"camera": F.col("camera_id"), "cleared": F.lit(False)})
+
+
+def record_detections(cars: DataFrame, violations: DataFrame, allocated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next cars and the next violations, each with one more row per detection that has its car id."""
+    logged = as_violations(allocated).select("camera", *VIOLATION_KEY, "cleared")
+    return _with_new_cars(cars, allocated.selectExpr("car as id", "car_image")), union_all([violations, logged])
 
 
 def refresh_car_counters(cars: DataFrame, violations: DataFrame) -> DataFrame:

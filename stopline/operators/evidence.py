@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion, raster
-from stopline.operators.tasks import deal_out, expand_rows
+from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import BOX, FRAME_KEY
 from stopline.settings import RED_LIGHT, RED_LIGHT_EVIDENCE_ZOOM, WORKING_SIZE
 
@@ -31,21 +31,26 @@ def crop_evidence(
 ) -> DataFrame:
     """Add to each hit, which has a box and a ``detector``, its ``crop`` as a PNG, with size and mean colour.
 
-    A frame is decoded once for all its hits. A box that lies outside the frame gives no row.
+    A frame is decoded once for all its hits. A hit gives no row if its box lies outside the picture, or if
+    that is not a full frame.
     """
 
-    def crop(data: bytes, frame_hits: list[dict]):
+    def crop(picture: bytes | None, frame_hits: list[dict]) -> Iterator[tuple]:
+        if (frame := motion.full_frame(picture)) is None:
+            return
         boxes = [[hit[side] for side in BOX] for hit in frame_hits]
-        for index, part in enumerate(cut_evidence(codec.decode(data), boxes, frame_hits[0]["detector"], red_light_width)):
+        for index, part in enumerate(cut_evidence(frame, boxes, frame_hits[0]["detector"], red_light_width)):
             if part is not None:
-                red, green, blue = part.mean(axis=0).mean(axis=0).tolist()
-                yield index, codec.encode(part), part.shape[1], len(part), blue, green, red
+                width, height = codec.size_of(part)
+                red, green, blue = (total / (width * height) for total in raster.channel_sums(part))
+                yield index, codec.encode(part), width, height, blue, green, red
 
     per_frame = hits.groupBy(*on).agg(F.collect_list(F.struct(*hits.columns)).alias("hits"))
-    wanted = deal_out(frames.select(*on, "picture").join(per_frame, list(on)), *on).select("picture", "hits")
-    gives = "index int, crop binary, crop_width int, crop_height int, mean_blue double, mean_green double, mean_red double"
+    wanted = deal_out(frames.join(per_frame, list(on)).select("picture", "hits"))
+    gives = """index int, crop binary, crop_width int, crop_height int,
+        mean_blue double, mean_green double, mean_red double"""
     crops = expand_rows(wanted, crop, takes=["picture"], reads=["hits"], gives=gives)
-    return crops.selectExpr("hits[index] as hit", "* except (hits, index)").selectExpr("hit.*", "* except (hit)")
+    return crops.withColumn("hit", F.get("hits", "index")).select("hit.*", *crops.drop("hits", "index").columns)
 
 
 def enlarged(crop: np.ndarray) -> np.ndarray:
@@ -59,11 +64,11 @@ def enlarged(crop: np.ndarray) -> np.ndarray:
 def enhance_plate_crops(crops: DataFrame) -> DataFrame:
     """Replace each complete ``crop`` by its ``enhanced`` PNG: enlarged, grey, and with raised local contrast."""
 
-    def enhance(data: bytes | None):
+    def enhance(data: bytes | None) -> Iterator[tuple]:
         if (crop := codec.decode(data)) is not None:
             levels = raster.grey(enlarged(crop))
             result = raster.equalise(levels)
-            yield codec.encode(result), levels.shape[1], len(levels), levels.mean(), result.mean(), result.std()
+            yield codec.encode(result), *codec.size_of(levels), levels.mean(), result.mean(), result.std()
 
     gives = "enhanced binary, width int, height int, grey_mean double, enhanced_mean double, enhanced_std double"
     return expand_rows(crops, enhance, takes=["crop"], gives=gives, batch_rows=256)

@@ -1,22 +1,24 @@
-"""Tables of frames. A frame's ``picture`` stays encoded until the task that needs its pixels."""
+"""Tables of frames.
+
+A frame's ``picture`` stays encoded until the task that needs its pixels. Pixels that go from one
+operator to the next are packed, which is lossless; ``as_image`` turns them into Spark's image struct.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion, raster
-from stopline.operators.ordering import number_rows
-from stopline.operators.tasks import expand_rows, to_image
+from stopline.scaling.ordering import number_rows
+from stopline.scaling.tasks import expand_rows
 from stopline.schemas import FILE_KEY, IMAGE
 from stopline.session import task_count
 from stopline.settings import CAMERA_DEFAULTS, FRAME_SIZE
-from stopline.sources.storage import ship_package
 
 _STOP_ROW = (CAMERA_DEFAULTS["stop_top"] + CAMERA_DEFAULTS["stop_bottom"]) // 2
 
@@ -28,16 +30,6 @@ class Ingested(NamedTuple):
     skipped: DataFrame
 
 
-def is_full_frame(table: DataFrame, picture: Column) -> Column:
-    """Whether a column of ``table`` holds a complete picture of the topic's frame size."""
-
-    def check(pictures: pa.Array) -> pa.Array:
-        return pa.array([codec.measure(data.as_py()) == FRAME_SIZE for data in pictures], pa.bool_())
-
-    ship_package(table.sparkSession)
-    return F.arrow_udf(check, "boolean")(picture)
-
-
 def number_frames(frames: DataFrame, order: Sequence[str], by: Sequence[str] = ("camera_id",)) -> DataFrame:
     """Add ``seq``, which counts a camera's frames from 1. The result is stored, in parts for all cores."""
     return number_rows(frames, "seq", by=by, order=order, ranges=task_count(frames.sparkSession))
@@ -46,17 +38,17 @@ def number_frames(frames: DataFrame, order: Sequence[str], by: Sequence[str] = (
 def ingest_frames(files: DataFrame, size: tuple[int, int] = FRAME_SIZE) -> Ingested:
     """Bring recorded picture files to one size, whatever their aspect ratio, and number them per camera."""
 
-    def fit(data: bytes | None):
+    def fit(data: bytes | None) -> Iterator[tuple]:
         picture = codec.decode(data)
         if picture is None:
             yield (None,)
-        elif picture.shape[1::-1] == size:
+        elif codec.size_of(picture) == size:
             yield (data,)
         else:
             yield (codec.encode(raster.resample(picture, *size, raster.linear)),)
 
     fitted = expand_rows(files, fit, takes=["file_bytes"], gives="picture binary").dropDuplicates(FILE_KEY)
-    marked = fitted.withColumn("usable", F.expr("picture is not null and frame_no is not null"))
+    marked = fitted.withColumn("usable", F.col("picture").isNotNull() & F.col("frame_no").isNotNull())
     numbered = number_frames(marked, order=["frame_no"], by=["usable", "camera_id"])
     return Ingested(numbered.where("usable").drop("usable"), numbered.where("not usable").select(FILE_KEY))
 
@@ -64,35 +56,57 @@ def ingest_frames(files: DataFrame, size: tuple[int, int] = FRAME_SIZE) -> Inges
 def measure_frames(frames: DataFrame) -> DataFrame:
     """Replace each complete ``picture`` by its size and the mean of all its levels."""
 
-    def measure(data: bytes | None):
+    def measure(data: bytes | None) -> Iterator[tuple]:
         if (picture := codec.decode(data)) is not None:
-            yield picture.shape[1], len(picture), picture.mean()
+            yield *codec.size_of(picture), sum(raster.channel_sums(picture)) / picture.size
 
     return expand_rows(frames, measure, takes=["picture"], gives="width int, height int, mean_level double")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Replace each ``picture`` by a raw ``image`` and its channel sums. Undecodable ones give no row."""
+    """Replace each complete ``picture`` by its packed ``pixels`` in blue, green, red order, with sums and digest."""
 
-    def decode(data: bytes | None):
+    def decode(data: bytes | None) -> Iterator[tuple]:
         if (picture := codec.decode(data)) is not None:
-            red, green, blue = picture.sum(axis=0, dtype=np.uint32).sum(axis=0).tolist()
-            yield to_image(picture), blue, green, red
+            pixels = raster.reversed_channels(picture)
+            yield *pixels.shape, *raster.channel_sums(pixels), codec.digest(pixels), codec.pack(pixels)
+
+    gives = """height int, width int, n_channels int, sum_blue bigint, sum_green bigint, sum_red bigint,
+        pixel_sha256 string, pixels binary"""
+    return expand_rows(frames, decode, takes=["picture"], gives=gives)
+
 
-    gives = f"image {IMAGE}, sum_blue bigint, sum_green bigint, sum_red bigint"
-    return expand_rows(frames, decode, takes=["picture"], gives=gives, batch_rows=4)
+def grey_frames(frames: DataFrame) -> DataFrame:
+    """Replace each full frame's ``picture`` by its packed ``grey`` levels. Other pictures give no row."""
+
+    def grey(data: bytes | None) -> Iterator[tuple]:
+        if (frame := motion.full_frame(data)) is not None:
+            yield (codec.pack(raster.grey(frame)),)
+
+    return expand_rows(frames, grey, takes=["picture"], gives="grey binary")
 
 
 def prepare_frames(frames: DataFrame) -> DataFrame:
-    """Replace each full frame's ``picture`` by the ``working`` image of red-light detection.
+    """Replace each full frame's ``picture`` by the packed ``working`` picture of red-light detection.
 
     Its brightness, contrast and the levels along the stop line come with it, to check a camera's view.
     """
 
-    def prepare(data: bytes | None):
-        if (picture := codec.decode(data)) is not None and picture.shape[1::-1] == FRAME_SIZE:
-            working = motion.working_picture(picture)
-            yield to_image(working), working.mean(), working.std(), working[_STOP_ROW].astype(np.int32)
+    def prepare(data: bytes | None) -> Iterator[tuple]:
+        if (frame := motion.full_frame(data)) is not None:
+            working = motion.working_picture(frame)
+            stop_row = working[_STOP_ROW].astype(np.int32)
+            yield *codec.size_of(working), working.mean(), working.std(), stop_row, codec.pack(working)
 
-    gives = f"working {IMAGE}, mean_grey double, std_grey double, stop_row array<int>"
+    gives = "width int, height int, mean_grey double, std_grey double, stop_row array<int>, working binary"
     return expand_rows(frames, prepare, takes=["picture"], gives=gives)
+
+
+def as_image(rows: DataFrame, column: str) -> DataFrame:
+    """Turn a column of packed pixels or masks into raw ones, in the struct of Spark's image source."""
+
+    def unpack(packed: bytes) -> Iterator[tuple]:
+        pixels = np.atleast_3d(codec.unpack(packed))
+        yield ((*pixels.shape, pixels.tobytes()),)
+
+    return expand_rows(rows, unpack, takes=[column], gives=f"{column} {IMAGE}", batch_rows=8)

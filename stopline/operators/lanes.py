@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stopline.operators.tasks import deal_out
+from stopline.scaling.tasks import deal_out
 
 _LANE = "camera_id string, lane_no int, centre_x double, n_blobs bigint, squared_error double"
 

@@ -1,73 +1,63 @@
-"""Masks of what moves in a frame, and the shapes in them."""
+"""Masks of what moves in a frame, and the shapes in them. Masks are packed, about a kilobyte each."""
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopline.functions.times import floor_div
-from stopline.imaging import codec, motion, raster
+from stopline.imaging import codec, motion
 from stopline.imaging.regions import outer_regions
 from stopline.operators.cameras import attach_camera_config
-from stopline.operators.tasks import deal_out, expand_rows, mask_levels, to_image
-from stopline.schemas import FRAME_KEY, IMAGE, SHAPE
+from stopline.scaling.tasks import deal_out, expand_rows
+from stopline.schemas import SHAPE
 from stopline.settings import RED_LIGHT
 
-_NEIGHBOURING_FRAMES = 16
-
-
-@lru_cache(maxsize=3)
-def grey_levels(picture: bytes) -> np.ndarray:
-    """A complete picture in grey. The last few are remembered, as neighbouring frames share baselines."""
-    return raster.grey(codec.decode(picture))
+_MASK = "mask_pixels int, mask_sha256 string, mask binary"
 
 
 def with_baselines(frames: DataFrame, dynamic: Column) -> DataFrame:
-    """Add the ``baseline`` picture: the previous frame where ``dynamic``, else the camera's first.
-
-    The first frame of a dynamic camera has none and is left out. Runs of frames stay together in the
-    result, so that a task decodes each picture about once.
-    """
-    earlier = frames.selectExpr("camera_id", "seq + 1 as seq", "picture as baseline")
-    first = frames.where("seq = 1").selectExpr("camera_id", "picture as baseline")
-    paired = frames.where(dynamic).join(earlier, FRAME_KEY).unionByName(frames.where(~dynamic).join(first, "camera_id"))
-    return deal_out(paired, "camera_id", floor_div(F.col("seq"), _NEIGHBOURING_FRAMES)).sortWithinPartitions(FRAME_KEY)
+    """Add to numbered ``grey`` frames their ``baseline``: the previous frame where ``dynamic``, else the first."""
+    wanting = frames.withColumn("baseline_seq", F.when(dynamic, F.col("seq") - 1).otherwise(1))
+    offered = frames.selectExpr("camera_id", "seq as baseline_seq", "grey as baseline")
+    return deal_out(wanting.join(offered, ["camera_id", "baseline_seq"]).drop("baseline_seq"))
 
 
 def motion_masks(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """For each numbered red-light frame but the first, the full-size ``mask`` of change from its baseline."""
+    """For each numbered ``grey`` red-light frame but the first, the ``mask`` of change from its baseline."""
 
-    def compare(picture: bytes, baseline: bytes, threshold: int):
-        changed, mask = motion.motion_mask(grey_levels(picture), grey_levels(baseline), threshold)
-        yield np.count_nonzero(changed), np.count_nonzero(mask), to_image(mask)
+    def compare(grey: bytes, baseline: bytes, threshold: int) -> Iterator[tuple]:
+        changed, mask = motion.motion_mask(codec.unpack(grey), codec.unpack(baseline), threshold)
+        yield np.count_nonzero(changed), *_mask_values(mask)
 
     paired = with_baselines(attach_camera_config(frames, cameras, RED_LIGHT), F.col("dynamic_baseline"))
-    return expand_rows(
-        paired.where("seq > 1").select(*frames.columns, "baseline", "diff_threshold"),
-        compare,
-        takes=["picture", "baseline", "diff_threshold"],
-        gives=f"changed_pixels int, mask_pixels int, mask {IMAGE}",
-    )
+    later = paired.where("seq > 1").select(*frames.columns, "baseline", "diff_threshold")
+    compared = ["grey", "baseline", "diff_threshold"]
+    return expand_rows(later, compare, takes=compared, gives=f"changed_pixels int, {_MASK}")
 
 
 def clean_masks(masks: DataFrame) -> DataFrame:
     """Drop the shadows from each foreground ``mask``, remove its specks and close its gaps."""
 
-    def clean(mask: dict):
-        stages = motion.clean_mask(mask_levels(mask))
-        yield *map(np.count_nonzero, stages), to_image(stages[-1])
+    def clean(mask: bytes) -> Iterator[tuple]:
+        solid, opened, closed = motion.clean_mask(codec.unpack(mask))
+        yield np.count_nonzero(solid), np.count_nonzero(opened), *_mask_values(closed)
 
-    return expand_rows(masks, clean, takes=["mask"], gives=f"raw_pixels int, opened_pixels int, mask_pixels int, mask {IMAGE}")
+    return expand_rows(masks, clean, takes=["mask"], gives=f"raw_pixels int, opened_pixels int, {_MASK}")
 
 
 def extract_blobs(masks: DataFrame) -> DataFrame:
     """Replace each ``mask`` by one row per outer region, with its box, outline area and centroid."""
 
-    def extract(mask: dict):
-        for index, region in enumerate(outer_regions(mask_levels(mask) > 0)):
+    def extract(mask: bytes) -> Iterator[tuple]:
+        for index, region in enumerate(outer_regions(codec.unpack(mask) > 0)):
             yield index, *region
 
     return expand_rows(masks, extract, takes=["mask"], gives=SHAPE)
+
+
+def _mask_values(marked: np.ndarray) -> tuple[int, str, bytes]:
+    levels = motion.mask_levels(marked)
+    return np.count_nonzero(levels), codec.digest(levels), codec.pack(levels)

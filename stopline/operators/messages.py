@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from stopline.functions import rules
-from stopline.functions.text import from_base64, or_else, to_base64
+from stopline.functions.text import from_base64, non_empty, or_else, to_base64
 from stopline.functions.times import DAY, SECOND, floor_div, period
+from stopline.imaging.motion import is_full_frame
 from stopline.operators.cameras import camera_config, from_cameras
-from stopline.operators.frames import is_full_frame, number_frames
-from stopline.operators.joins import broadcast_if_small
-from stopline.operators.ordering import label_sessions, running, up_to_here
+from stopline.operators.frames import number_frames
 from stopline.operators.shapes import frame_chunk
+from stopline.scaling.joins import broadcast_if_small
+from stopline.scaling.ordering import label_sessions, running, up_to_here
+from stopline.scaling.tasks import with_computed
 from stopline.schemas import RECORD_KEY
 from stopline.session import task_count
 from stopline.settings import DETECTORS, GREEN, RED_LIGHT
 
+ARRIVAL_ORDER = ["msg_offset", "msg_partition"]
+BAD_IMAGE = "bad_image"
 FEED_GAP = 5 * SECOND
 
 # The timestamp is read as a variant, so that text in its place does not spoil the rest of the message.
@@ -85,15 +90,14 @@ def message_pictures(parsed: DataFrame, *carried: str) -> DataFrame:
     return parsed.select(*RECORD_KEY, "camera_id", "frame_time", "light", *carried, picture)
 
 
-def usable_frames(parsed: DataFrame, cameras: DataFrame, *detectors: str) -> DataFrame:
-    """The distinct records that hold a full frame of a camera with one of the detectors, or any."""
-    pictures = message_pictures(from_cameras(parsed, cameras, *detectors))
-    return pictures.where(is_full_frame(pictures, F.col("picture"))).dropDuplicates(RECORD_KEY)
+def camera_pictures(parsed: DataFrame, cameras: DataFrame, *detectors: str) -> DataFrame:
+    """``message_pictures`` of the cameras that run one of the detectors, or any."""
+    return message_pictures(from_cameras(parsed, cameras, *detectors))
 
 
-def ordered_frames(parsed: DataFrame, cameras: DataFrame, *detectors: str) -> DataFrame:
-    """``usable_frames`` with ``seq``, which counts each camera's frames from 1 in order of arrival."""
-    return number_frames(usable_frames(parsed, cameras, *detectors), order=["msg_offset", "msg_partition"])
+def in_arrival_order(frames: DataFrame) -> DataFrame:
+    """The distinct records with ``seq``, which counts each camera's from 1 in the order of their offsets."""
+    return number_frames(frames.dropDuplicates(RECORD_KEY), order=ARRIVAL_ORDER)
 
 
 def route_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -110,22 +114,25 @@ def route_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def screen_envelopes(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add the ``picture`` bytes, and the ``reason`` against records that fail without a look at them."""
-    known = cameras.select(F.col("id").alias("camera_id"), F.col("detector").isin(*DETECTORS).eqNullSafe(True).alias("set_up"))
-    reason = """case
-        when not well_formed then 'bad_message'
-        when set_up is null then 'unknown_camera'
-        when not set_up then 'no_detector'
-        when frame_data is null or frame_data = '' then 'no_image'
-        when picture is null then 'bad_base64' end"""
-    joined = parsed.join(known, "camera_id", "left").withColumn("picture", from_base64(F.col("frame_data")))
-    return joined.withColumn("reason", F.expr(reason)).drop("set_up", "well_formed", "frame_data")
+    set_up = F.coalesce(F.col("detector").isin(*DETECTORS), F.lit(False)).alias("set_up")
+    joined = parsed.join(cameras.select(F.col("id").alias("camera_id"), set_up), "camera_id", "left")
+    reason = (
+        F.when(~F.col("well_formed"), "bad_message")
+        .when(F.col("set_up").isNull(), "unknown_camera")
+        .when(~F.col("set_up"), "no_detector")
+        .when(non_empty(F.col("frame_data")).isNull(), "no_image")
+        .when(F.col("picture").isNull(), "bad_base64")
+    )
+    opened = joined.withColumn("picture", from_base64(F.col("frame_data")))
+    return opened.withColumn("reason", reason).drop("set_up", "well_formed", "frame_data")
 
 
 def quarantine_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Add the ``reason`` why detection cannot use a record; it is null for those that it can."""
+    """Add the ``picture`` bytes, and the ``reason`` why detection cannot use a record, or null if it can."""
     screened = screen_envelopes(parsed, cameras)
-    decodes = is_full_frame(screened, F.when(F.col("reason").isNull(), F.col("picture")))
-    return screened.withColumn("reason", F.coalesce("reason", F.when(~decodes, "bad_image"))).drop("picture")
+    in_question = F.when(F.col("reason").isNull(), F.col("picture"))
+    checked = with_computed(screened, "decodes", BooleanType(), is_full_frame, in_question)
+    return checked.withColumn("reason", F.coalesce("reason", F.when(~F.col("decodes"), BAD_IMAGE))).drop("decodes")
 
 
 def arrivals(parsed: DataFrame) -> DataFrame:
@@ -135,8 +142,8 @@ def arrivals(parsed: DataFrame) -> DataFrame:
 
 def frame_counts(arrived: DataFrame, every: int = 30) -> DataFrame:
     """A progress mark at every ``every``-th record of each camera, and at its last, which holds its total."""
-    one, order = F.lit(1).cast("bigint"), ["msg_offset", "msg_partition"]
-    counted = running(arrived, "frames_sent", F.sum, one, by=["camera_id"], chunk=frame_chunk("msg_offset"), order=order)
+    one, chunk = F.lit(1).cast("bigint"), frame_chunk("msg_offset")
+    counted = running(arrived, "frames_sent", F.sum, one, by=["camera_id"], chunk=chunk, order=ARRIVAL_ORDER)
     totals = arrived.groupBy("camera_id").agg(F.count("*").alias("frames_sent"), F.lit(True).alias("last"))
     marked = counted.join(totals, ["camera_id", "frames_sent"], "left").selectExpr(
         "camera_id",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stopline.functions.text import clean_plate, non_empty
 from stopline.functions.times import DAY, HOUR, MINUTE, SECOND, event_millis, floor_div, utc_date
-from stopline.operators.joins import lookup, union_all
-from stopline.operators.ordering import label_sessions, up_to_here
+from stopline.scaling.joins import lookup, union_all
+from stopline.scaling.ordering import label_sessions, up_to_here
 
 _WEEK = 7 * DAY
 _SKETCH_BITS = 14

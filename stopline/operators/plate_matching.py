@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.text import clean_plate
-from stopline.operators.graphs import connected_components
-from stopline.operators.joins import lookup
 from stopline.operators.plates import registered_plates
+from stopline.scaling.graphs import connected_components
+from stopline.scaling.joins import lookup
 
 MIN_CLUSTERED_LENGTH = 8
 

@@ -14,7 +14,7 @@ from stopline.functions.text import from_base64, is_plate
 from stopline.imaging import codec, glyphs, raster
 from stopline.operators.evidence import enlarged
 from stopline.operators.plates import MIN_CONFIDENCE, credibility
-from stopline.operators.tasks import expand_rows
+from stopline.scaling.tasks import expand_rows
 
 log = logging.getLogger(__name__)
 

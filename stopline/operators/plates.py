@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.text import clean_plate, non_empty
-from stopline.operators.joins import lookup
+from stopline.scaling.joins import lookup
 from stopline.schemas import READING_KEY
 from stopline.sources.storage import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
-from stopline.operators.joins import union_all
+from stopline.scaling.joins import union_all
 
 _COLUMN = ["table_name", "column_name"]
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stopline.functions.text import in_folder, non_empty
 from stopline.functions.times import clock_text
-from stopline.operators.joins import lookup, union_all
-from stopline.operators.ordering import number_rows
+from stopline.scaling.joins import lookup, union_all
+from stopline.scaling.ordering import number_rows
 from stopline.sources.tables import Registry
 
 # Where pictures and videos lie, relative to the media root. The registry stores bare file names.

@@ -9,7 +9,7 @@ from stopline.functions import rules
 from stopline.functions.text import snapshot_name
 from stopline.functions.times import floor_div
 from stopline.operators.cameras import attach_camera_config, camera_config
-from stopline.operators.ordering import running
+from stopline.scaling.ordering import running
 from stopline.schemas import BLOB_KEY, FRAME_KEY
 from stopline.settings import RED_LIGHT
 

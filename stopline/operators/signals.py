@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopline.functions.times import HOUR, period
-from stopline.operators.ordering import as_of, running, up_to_here
 from stopline.operators.shapes import frame_chunk, stop_band_blobs
+from stopline.scaling.ordering import as_of, running, up_to_here
 from stopline.schemas import FRAME_KEY
 from stopline.settings import GREEN, RED
 from stopline.sources.storage import materialize

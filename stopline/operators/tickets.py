@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stopline.functions.text import kilobytes_text, non_empty, or_else, plain_decimal, right_aligned
 from stopline.functions.times import event_millis, seconds_text
 from stopline.operators.dashboard import is_red_light, short_id, with_camera_group
-from stopline.operators.joins import union_all
 from stopline.operators.registry import payable_violations
+from stopline.scaling.joins import union_all
 from stopline.sources.tables import Registry
 
 # The text ticket's layout.

@@ -8,81 +8,90 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopline.operators.joins import broadcast_if_small, lookup
-from stopline.operators.ordering import before_here
-from stopline.operators.relay import CHUNK_KEY, relay
 from stopline.operators.shapes import FRAMES_PER_CHUNK
+from stopline.scaling.joins import broadcast_if_small, lookup
+from stopline.scaling.ordering import before_here
+from stopline.scaling.relay import CHUNK_KEY, relay
 from stopline.schemas import BLOB_KEY, BOX, FRAME_KEY, TRACK_KEY
 from stopline.settings import MAX_TRACK_AGE
 
 POINT_FIELDS = ["seq", *BOX, "cx", "cy"]
-TRACK = "struct<track_id: bigint, seq: bigint, cx: int, cy: int, previous_cy: int, centre_y: double>"
-_LEAD_IN_FRAMES = 250
 
+# A live track at its latest point.
+TRACK = "struct<track_id: bigint, seq: bigint, cx: int, cy: int, previous_cy: int, centre_y: double>"
 
-class Track(NamedTuple):
-    """A live track at its latest point."""
-
-    track_id: int
-    seq: int
-    cx: int
-    cy: int
-    previous_cy: int | None
-    centre_y: float
+_PLACEMENT = "local_id bigint, p1 int, p2 int, previous_centre_y double"
+_LEAD_IN_FRAMES = 250
 
 
 class Tracker:
-    """One camera's live tracks, oldest first."""
+    """One camera's live tracks as ``TRACK`` tuples, oldest first."""
 
     def __init__(self, live: Iterable[Sequence] = (), next_id: int = 1):
-        self.live, self.next_id = [Track(*track) for track in live], next_id
+        self.live, self.next_id = [tuple(track) for track in live], next_id
 
     def expire(self, seq: int) -> None:
         """Forget the tracks that a blob of frame ``seq`` can no longer join."""
-        self.live = [track for track in self.live if seq - track.seq <= MAX_TRACK_AGE]
-
-    def place(self, seq: int, x: int, y: int, w: int, h: int, cx: int, cy: int) -> tuple:
-        """Track the next blob. Gives its track's id, last two ``cy`` values and last box-centre height."""
-        self.expire(seq)
-        for slot, (track_id, _, track_x, track_y, previous_cy, centre_y) in enumerate(self.live):
-            if -w <= track_x - x <= w and -h <= track_y - y <= h:
-                self.live[slot] = Track(track_id, seq, cx, cy, track_y, y + h / 2)
-                return track_id, track_y, previous_cy, centre_y
-        self.live.append(Track(self.next_id, seq, cx, cy, None, y + h / 2))
-        self.next_id += 1
-        return self.next_id - 1, None, None, None
-
-
-def track_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -> DataFrame:
-    """Give distinct vehicle blobs their ``track_id``, counted from 1 per camera.
-
-    Each point also gets its track's two previous ``cy`` values as ``p1`` and ``p2``, and the previous
-    box centre's height as ``previous_centre_y``, so line tests need no further sort. Even a camera that
-    never sees an empty road is tracked in parallel, ``chunk_frames`` frames to a task.
+        oldest = seq - MAX_TRACK_AGE
+        self.live = [track for track in self.live if track[1] >= oldest]
+
+    def follow(self, points: Iterable[Sequence[int]]) -> list[tuple]:
+        """Track the next blobs, given as ``POINT_FIELDS``.
+
+        Gives for each its track's id, that track's last two ``cy`` values and its last box-centre height.
+        """
+        placed, frame = [], None
+        for seq, x, y, w, h, cx, cy in points:
+            if seq != frame:
+                self.expire(frame := seq)
+            for slot, (track_id, _, track_x, track_y, previous_cy, centre_y) in enumerate(self.live):
+                if -w <= track_x - x <= w and -h <= track_y - y <= h:
+                    self.live[slot] = track_id, seq, cx, cy, track_y, y + h / 2
+                    placed.append((track_id, track_y, previous_cy, centre_y))
+                    break
+            else:
+                self.live.append((self.next_id, seq, cx, cy, None, y + h / 2))
+                placed.append((self.next_id, None, None, None))
+                self.next_id += 1
+        return placed
+
+
+def follow_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -> DataFrame:
+    """Add to distinct vehicle blobs where their track was before, which is all that line tests need.
+
+    ``p1`` and ``p2`` are the track's two previous ``cy`` values, and ``previous_centre_y`` is the height of
+    its previous box centre. Even a camera that never sees an empty road is followed in parallel,
+    ``chunk_frames`` frames to a task. A track's ``local_id`` holds only within its ``chunk``.
     """
     if chunk_frames <= MAX_TRACK_AGE:
         raise ValueError(f"A chunk must be longer than the {MAX_TRACK_AGE} frames that a track can go unseen")
     scan = _TrackScan(vehicles.drop("camera_id").schema)
-    points = relay(vehicles, scan, chunk_frames, min(_LEAD_IN_FRAMES, chunk_frames))
+    return relay(vehicles, scan, chunk_frames, min(_LEAD_IN_FRAMES, chunk_frames))
 
+
+def track_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -> DataFrame:
+    """``follow_vehicles`` with a ``track_id`` that counts each camera's tracks from 1."""
+    points = follow_vehicles(vehicles, chunk_frames)
+    local_id = F.col("local_id")
     lives_on = F.col("seq") >= (F.col("chunk") + 1) * chunk_frames - MAX_TRACK_AGE
     chunks = points.groupBy(CHUNK_KEY).agg(
-        F.greatest(F.max("local_id"), F.lit(0)).alias("opened"),
-        F.sort_array(F.collect_set(F.when(lives_on, F.col("local_id")))).alias("survivors"),
+        F.greatest(F.max(local_id), F.lit(0)).alias("opened"),
+        F.sort_array(F.collect_set(F.when(lives_on, local_id))).alias("survivors"),
     )
     ids = chunks.groupBy("camera_id").applyInArrow(
         _chain_ids, "camera_id string, chunk bigint, earlier_tracks bigint, inherited array<bigint>"
     )
-    track_id = "if(local_id > 0, earlier_tracks + local_id, element_at(inherited, int(local_id))) as track_id"
+    inherited_id = F.element_at("inherited", local_id.cast("int"))
+    track_id = F.when(local_id > 0, F.col("earlier_tracks") + local_id).otherwise(inherited_id).alias("track_id")
     named = points.join(broadcast_if_small(ids), CHUNK_KEY)
-    return named.selectExpr(*vehicles.columns, track_id, "p1", "p2", "previous_centre_y")
+    return named.select(*vehicles.columns, track_id, "p1", "p2", "previous_centre_y")
 
 
 def match_blobs_to_tracks(vehicles: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -124,26 +133,29 @@ def track_history(points: DataFrame) -> DataFrame:
 
 
 class _TrackScan:
-    """Tracks one chunk. Tracks it opens get local ids from 1; the n it inherits get -n to -1."""
+    """Tracks one chunk. Tracks it opens get local ids from 1; the n it inherits get -n to -1.
 
-    order = ["seq", "blob_idx"]
-    _ADDED = {"local_id": pa.int64(), "p1": pa.int32(), "p2": pa.int32(), "previous_centre_y": pa.float64()}
+    The state lists the live tracks without their ids, and with their frames counted from the chunk's edge.
+    """
 
     def __init__(self, blob: StructType):
-        added = StructType.fromDDL("local_id bigint, p1 int, p2 int, previous_centre_y double")
-        self.gives = StructType(blob.fields + added.fields)
+        placement = StructType.fromDDL(_PLACEMENT)
+        self.order, self.gives = ["seq", "blob_idx"], StructType(blob.fields + placement.fields)
+        self.placement = to_arrow_schema(placement)
 
     def guess(self, lead_in: pa.Table, until: int) -> bytes | None:
-        return self.run(lead_in, None, until)[1]
+        return self.run(lead_in, None, until, until)[1]
 
-    def run(self, rows: pa.Table, state: bytes | None, until: int) -> tuple[pa.Table, bytes | None]:
+    def run(self, rows: pa.Table, state: bytes | None, start: int, until: int) -> tuple[pa.Table, bytes | None]:
         inherited = json.loads(state or "[]")
-        tracker = Tracker((local_id, *track) for local_id, track in enumerate(inherited, -len(inherited)))
-        placed = map(tracker.place, *(rows[name].to_numpy().tolist() for name in POINT_FIELDS))
-        for (name, kind), values in zip(self._ADDED.items(), zip(*placed)):
-            rows = rows.append_column(name, pa.array(values, kind))
+        numbered = enumerate(inherited, -len(inherited))
+        tracker = Tracker((local_id, start + frame, *rest) for local_id, (frame, *rest) in numbered)
+        placed = tracker.follow(zip(*(rows[name].to_numpy().tolist() for name in POINT_FIELDS)))
+        for field, values in zip(self.placement, zip(*placed)):
+            rows = rows.append_column(field, pa.array(values, field.type))
         tracker.expire(until)
-        return rows, json.dumps([track[1:] for track in tracker.live]).encode() if tracker.live else None
+        left = [(seq - until, *rest) for _, seq, *rest in tracker.live]
+        return rows, json.dumps(left).encode() if left else None
 
 
 def _chain_ids(chunks: pa.Table) -> pa.Table:

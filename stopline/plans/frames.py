@@ -39,22 +39,20 @@ def frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, channel sums and digest of the raw pixels in each message."""
-    decoded = frames.decode_frames(_pictures(spark, data_dir))
-    size = "image.height", "image.width", "image.nChannels as n_channels"
-    content = "sum_blue", "sum_green", "sum_red", "sha2(image.data, 256) as pixel_sha256"
-    return decoded.selectExpr(*RECORD_KEY, "camera_id", *size, *content).distinct()
+    decoded = frames.decode_frames(_pictures(spark, data_dir).select(*RECORD_KEY, "camera_id", "picture"))
+    return decoded.drop("pixels").distinct()
 
 
 def prepare_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brightness, contrast and stop line of the working picture that red-light detection makes of each frame."""
-    prepared = frames.prepare_frames(_pictures(spark, data_dir))
-    return prepared.select(*RECORD_KEY, "working.width", "working.height", "mean_grey", "std_grey", "stop_row").distinct()
+    prepared = frames.prepare_frames(_pictures(spark, data_dir).select(*RECORD_KEY, "picture"))
+    return prepared.drop("working").distinct()
 
 
 def motion_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pixels of each red-light frame differ from its camera's baseline, and the mask's digest."""
-    described = "camera_id", "changed_pixels", "mask_pixels", "sha2(mask.data, 256) as mask_sha256"
-    return _motion_masks(spark, data_dir).selectExpr(*RECORD_KEY, *described)
+    described = "camera_id", "changed_pixels", "mask_pixels", "mask_sha256"
+    return _motion_masks(spark, data_dir).select(*RECORD_KEY, *described)
 
 
 def extract_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +64,7 @@ def extract_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def subtract_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreground and shadow in each frame of the direction cameras, against their learned backgrounds."""
     separated = background.subtract_background(_frames(spark, data_dir, DIRECTION))
-    return separated.selectExpr(*RECORD_KEY, "camera_id", "seq as frame_idx", "foreground_pixels", "shadow_pixels")
+    return separated.select(*RECORD_KEY, "camera_id", "frame_idx", "foreground_pixels", "shadow_pixels")
 
 
 def detect_red_light(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,8 @@ def detect_wrong_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_footage_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car and violation that each hit in the recorded footage gets in the registry."""
     tables = (read_table(spark, data_dir, name) for name in ("signal_changes", "cameras", "cars", "violations"))
-    return footage.record_footage(read_pictures(spark, data_dir, "frame_files"), *tables, scratch_path(spark, "registry"))
+    files = read_pictures(spark, data_dir, "frame_files")
+    return footage.record_footage(files, *tables, scratch_path(spark, "registry"))
 
 
 def _cameras(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +99,14 @@ def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_pictures(_parsed(spark, data_dir))
 
 
+def _camera_pictures(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
+    return messages.camera_pictures(_parsed(spark, data_dir), _cameras(spark, data_dir), detector)
+
+
 def _frames(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
-    return messages.ordered_frames(_parsed(spark, data_dir), _cameras(spark, data_dir), detector)
+    return messages.in_arrival_order(_camera_pictures(spark, data_dir, detector))
 
 
 def _motion_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return masks.motion_masks(_frames(spark, data_dir, RED_LIGHT), _cameras(spark, data_dir))
+    grey = messages.in_arrival_order(frames.grey_frames(_camera_pictures(spark, data_dir, RED_LIGHT)))
+    return masks.motion_masks(grey, _cameras(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopline.jobs import registry as jobs
 from stopline.operators import cascade, edits, registry, tickets
 from stopline.operators.registry import Search
-from stopline.sources.sinks import write_tables
+from stopline.sources.sinks import write_table
 from stopline.sources.storage import scratch_path
 from stopline.sources.tables import read_registry, read_table
 
@@ -124,19 +124,22 @@ def add_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clear_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations after the submitted clearings, with the rows that these matched."""
-    return jobs.clear_violations(read_table(spark, data_dir, "violations"), _edits(spark, data_dir), _target(spark))[0]
+    violations = read_table(spark, data_dir, "violations")
+    cleared, _ = jobs.clear_violations(violations, _edits(spark, data_dir), _target(spark))
+    return cleared
 
 
 def clear_all_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations after the whole log has been archived."""
     cleared = edits.clear_all_violations(read_table(spark, data_dir, "violations"))
-    return write_tables(_target(spark), violations=cleared)["violations"]
+    return write_table(cleared, _target(spark), "violations")
 
 
 def cascade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations after the submitted deletions and re-keys of cameras, cars and rules."""
-    moved = cascade.cascade_changes(read_table(spark, data_dir, "violations"), cascade.key_moves(_edits(spark, data_dir)))
-    return write_tables(_target(spark), violations=moved)["violations"]
+    moves = cascade.key_moves(_edits(spark, data_dir))
+    moved = cascade.cascade_changes(read_table(spark, data_dir, "violations"), moves)
+    return write_table(moved, _target(spark), "violations")
 
 
 def apply_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def apply_registry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_car_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's number of violations and first sighting, brought up to date."""
     cars = edits.refresh_car_counters(read_table(spark, data_dir, "cars"), read_table(spark, data_dir, "violations"))
-    return write_tables(_target(spark), cars=cars)["cars"].select("id", "first_sighted", "num_rules_broken")
+    return write_table(cars, _target(spark), "cars").select("id", "first_sighted", "num_rules_broken")
 
 
 def purge_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +174,4 @@ def _target(spark: SparkSession) -> str:
 
 
 def _with_additions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return jobs.add_rows(_edits(spark, data_dir), _target(spark), **{name: read_table(spark, data_dir, name)})[name]
+    return jobs.add_rows(read_table(spark, data_dir, name), name, _edits(spark, data_dir), _target(spark))

@@ -203,7 +203,8 @@ UNION ALL SELECT 'cameras', count(*), count(*), NULL, NULL FROM cameras
 UNION ALL SELECT 'road_rules', count(*), count(*), NULL, NULL FROM road_rules"""
 
 RECORD_DETECTIONS = f"""
-SELECT violation_id, camera_id AS camera, ({MAX_CAR_ID}) + row_number() OVER (ORDER BY camera_id, violation_id) AS car,
-       'car_' || car || '.png' AS car_image, (CASE detector WHEN 'direction' THEN 3 ELSE 1 END)::BIGINT AS rule_id,
+SELECT violation_id, camera_id AS camera, car, 'car_' || car || '.png' AS car_image,
+       (CASE detector WHEN 'direction' THEN 3 ELSE 1 END)::BIGINT AS rule_id,
        epoch_ms({FRAME_MILLIS}) AS violation_time, false AS cleared
-FROM violation_docs JOIN cameras ON id = camera_id"""
+FROM (SELECT *, ({MAX_CAR_ID}) + row_number() OVER (ORDER BY camera_id, violation_id) AS car
+      FROM violation_docs JOIN cameras ON id = camera_id)"""

@@ -44,7 +44,8 @@ def signal_state_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_phase_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's red phases according to the signal log, with the stop-band hits within each."""
-    return signals.red_phase_violations(_red_phases(spark, data_dir), _blobs(spark, data_dir), _cameras(spark, data_dir))
+    phases = _red_phases(spark, data_dir)
+    return signals.red_phase_violations(phases, _blobs(spark, data_dir), _cameras(spark, data_dir))
 
 
 def track_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,14 @@ def line_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrong_direction_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that go the wrong way, with the box for their evidence picture."""
-    return crossings.wrong_direction_violations(_track_points(spark, data_dir, DIRECTION, "ts"), _cameras(spark, data_dir))
+    points = _track_points(spark, data_dir, DIRECTION, "ts")
+    return crossings.wrong_direction_violations(points, _cameras(spark, data_dir))
 
 
 def direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legal and wrong-way crossings at each direction camera."""
-    return crossings.direction_counts(_track_points(spark, data_dir, DIRECTION), _cameras(spark, data_dir))
+    points = tracking.follow_vehicles(_vehicles(spark, data_dir, DIRECTION))
+    return crossings.direction_counts(points, _cameras(spark, data_dir))
 
 
 def tracked_red_light_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,10 @@ def _red_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.red_phases(read_table(spark, data_dir, "signal_changes"))
 
 
-def _track_points(spark: SparkSession, data_dir: str, detector: str, *carried: str) -> DataFrame:
+def _vehicles(spark: SparkSession, data_dir: str, detector: str, *carried: str) -> DataFrame:
     blobs = _blobs(spark, data_dir).select(*BLOB_KEY, *BOX, "area", "cx", "cy", *carried)
-    vehicles = shapes.filter_vehicle_blobs(blobs, _cameras(spark, data_dir), detector)
-    return tracking.track_vehicles(vehicles.drop("area", "detector"))
+    return shapes.filter_vehicle_blobs(blobs, _cameras(spark, data_dir), detector).drop("area", "detector")
+
+
+def _track_points(spark: SparkSession, data_dir: str, detector: str, *carried: str) -> DataFrame:
+    return tracking.track_vehicles(_vehicles(spark, data_dir, detector, *carried))

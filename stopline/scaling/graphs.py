@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stopline.operators.joins import lookup
+from stopline.scaling.joins import lookup
 from stopline.sources.storage import materialize
 
 _HOPS_PER_PASS = 3

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopline.functions.times import DAY, HOUR, floor_div, period
-from stopline.operators.joins import broadcast_if_small, lookup, union_all
+from stopline.scaling.joins import broadcast_if_small, lookup, union_all
 from stopline.sources.storage import materialize
 
 

@@ -1,9 +1,12 @@
-"""Starting a session, and sizing work to it."""
+"""Starting a session, and keeping its cores busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings, but the jobs run best with them.
@@ -34,3 +37,13 @@ def task_count(spark: SparkSession) -> int:
     are minutes of work. Such stages therefore ask for this number of partitions explicitly.
     """
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that each can use the cores that the others leave idle.
+
+    Gives their results in order. If one fails, its error is raised after the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

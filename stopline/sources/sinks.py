@@ -11,10 +11,12 @@ import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stopline.session import concurrently
 from stopline.sources.storage import Location
 from stopline.sources.tables import table_path
 
@@ -31,7 +33,8 @@ def write_once(table: DataFrame, path: str, finish: Callable[[Location], None] |
     if target.exists():
         log.warning("%s is already published and is kept as it is", path)
     else:
-        draft = Location(spark, posixpath.join(posixpath.dirname(target.path.rstrip("/")), f"_draft-{uuid.uuid4().hex}"))
+        parent = posixpath.dirname(target.path.rstrip("/"))
+        draft = Location(spark, posixpath.join(parent, f"_draft-{uuid.uuid4().hex}"))
         table.write.parquet(draft.path)
         if finish:
             finish(draft)
@@ -39,9 +42,16 @@ def write_once(table: DataFrame, path: str, finish: Callable[[Location], None] |
     return spark.read.schema(table.schema).parquet(target.path)
 
 
+def write_table(table: DataFrame, target: str, name: str) -> DataFrame:
+    """Publish one table in a folder of tables, and read it back."""
+    return write_once(table, table_path(target, name))
+
+
 def write_tables(target: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Publish tables in a folder, one after another in the order given, and read them back."""
-    return {name: write_once(table, table_path(target, name)) for name, table in tables.items()}
+    """Publish tables in a folder, all at the same time, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, table, target, name) for name, table in tables.items()]
+    return dict(zip(tables, concurrently(spark, *writes)))
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str) -> int:
@@ -81,14 +91,17 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_version(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Publish rows as one numbered version of a table; by default the one after its newest."""
     if version is None:
-        version = max(_versions(rows.sparkSession, path), default=-1) + 1
-    return write_once(rows, f"{path}/version={version}")
+        version = _newest(rows.sparkSession, path) + 1
+    return write_once(rows, _version_path(path, version))
+
 
+def has_version(spark: SparkSession, path: str, version: int) -> bool:
+    return Location(spark, _version_path(path, version)).exists()
 
-def read_newest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """A table whose every version replaces the one before: its newest, or its newest below ``before``."""
-    versions = [version for version in _versions(spark, path) if before is None or version < before]
-    return read_appended(spark, f"{path}/version={max(versions, default=-1)}", schema)
+
+def read_version(spark: SparkSession, path: str, schema: str, version: int | None = None) -> DataFrame:
+    """One version of a table, by default its newest. A version that was never written is empty."""
+    return read_appended(spark, _version_path(path, _newest(spark, path) if version is None else version), schema)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
@@ -98,8 +111,12 @@ def read_upserted(spark: SparkSession, path: str, schema: str, key: Sequence[str
     return changes.groupBy(*key).agg(F.max_by(row, "version").alias("newest")).select("newest.*")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return [int(name.removeprefix("version=")) for name in Location(spark, path).names("version=*")]
+def _version_path(path: str, version: int) -> str:
+    return f"{path}/version={version}"
+
+
+def _newest(spark: SparkSession, path: str) -> int:
+    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=*")), default=-1)
 
 
 def _day_folder(column: str, value: date | None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from importlib.resources.abc import Traversable
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
@@ -90,15 +92,16 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, resources.files("stopline"), "stopline")
-    target = Location(spark, scratch_path(spark, "stopline") + ".zip")
-    target.write(content.getvalue())
-    context.addPyFile(target.uri())
-    _shipped_to.add(context.applicationId)
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_modules(archive, resources.files("stopline"), "stopline")
+        target = Location(spark, scratch_path(spark, "stopline") + ".zip")
+        target.write(content.getvalue())
+        context.addPyFile(target.uri())
+        _shipped_to.add(context.applicationId)
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
@@ -111,8 +114,9 @@ def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
 
 @cache
 def _fallback_folder(context: SparkContext) -> str:
+    """The shared folder of a session that names none. Only on a single machine can it be a temporary one."""
     if folder := context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix="stopline-")

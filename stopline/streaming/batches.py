@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stopline.sources.storage import cached
+from stopline.sources.sinks import has_version, write_version
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -28,15 +28,12 @@ def each_batch(
     return resumable(stream, checkpoint, every).outputMode(mode).foreachBatch(handle).start()
 
 
-def computed_once(handle: BatchHandler) -> BatchHandler:
-    """Compute each batch in full before ``handle`` sees it.
+def publish_batch(rows: DataFrame, batch_id: int, target: str) -> None:
+    """Publish what a stateful stream made of a batch as that batch's version of a table.
 
-    The handler may then read it often, or not at all as on a replay, and keyed state still advances once.
+    A batch that is repeated after it was published is still computed, because its state has to advance.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
-            handle(batch, batch_id)
-
-    return handle_cached
+    if has_version(rows.sparkSession, target, batch_id):
+        rows.write.format("noop").mode("append").save()
+    else:
+        write_version(rows, target, batch_id)

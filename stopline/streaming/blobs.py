@@ -7,6 +7,7 @@ do. A task holds one camera's rows of one micro-batch, and state holds only its
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from stopline.schemas import BLOB_KEY, BOX, TRACK_KEY
 from stopline.settings import DIRECTION, RED_LIGHT
 from stopline.sources.sinks import read_appended, read_upserted, write_version
 from stopline.sources.storage import ship_package
-from stopline.streaming.batches import computed_once, each_batch, resumable
+from stopline.streaming.batches import each_batch, publish_batch, resumable
 
 _SHAPE = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int, detector string"
 _VIOLATION_STATE = f"last_seq bigint, violations bigint, tracks array<{TRACK}>"
@@ -85,8 +86,7 @@ def start_track_table(
     changes = points.groupBy("camera_id").applyInPandasWithState(
         _follow_tracks, _TRACK_ROW, _TRACK_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    upsert = computed_once(lambda batch, batch_id: write_version(batch.hint("rebalance"), target, batch_id))
-    return each_batch(changes, upsert, checkpoint, every, mode="update")
+    return each_batch(changes, partial(publish_batch, target=target), checkpoint, every, mode="update")
 
 
 def read_track_table(spark: SparkSession, target: str) -> DataFrame:
@@ -125,37 +125,37 @@ def _in_order(batches: Iterator[pd.DataFrame], last_seq: int | None) -> tuple[pd
     return rows, seq <= last_seq, max(last_seq, int(seq[-1]))
 
 
-def _points(rows: pd.DataFrame, late: np.ndarray) -> Iterator[tuple[int, tuple]]:
-    """The position and the tracker's arguments of each row that is due for tracking."""
-    due = np.flatnonzero(rows.tracked.to_numpy() & ~late)
-    return zip(due, zip(*(rows[name].to_numpy()[due].tolist() for name in POINT_FIELDS)))
+def _points(rows: pd.DataFrame, due: np.ndarray) -> list[tuple]:
+    """The tracker's input for the rows at the positions ``due``."""
+    return list(zip(*(rows[name].to_numpy()[due].tolist() for name in POINT_FIELDS)))
 
 
 def _find_violations(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, violations, tracks = state.get if state.exists else (None, 0, [])
     rows, late, last_seq = _in_order(batches, last_seq)
     tracker, hit, line = Tracker(tracks), rows.hit.to_numpy() & ~late, rows.down_line.iloc[0].item()
-    for position, point in _points(rows, late):
-        _, p1, p2, _ = tracker.place(*point)
-        hit[position] = p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get)
-    state.update((last_seq, violations + int(hit.sum()), list(map(tuple, tracker.live))))
+    due = np.flatnonzero(rows.tracked.to_numpy() & ~late)
+    for position, (_, p1, p2, _) in zip(due.tolist(), tracker.follow(_points(rows, due))):
+        if p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get):
+            hit[position] = True
+    state.update((last_seq, violations + int(hit.sum()), tracker.live))
     if (reported := hit | late).any():
-        columns = [*BLOB_KEY, *BOX, "detector", "micros"]
-        yield rows.loc[reported, columns].assign(running_count=violations + hit.cumsum()[reported], late=late[reported])
+        shapes = rows.loc[reported, [*BLOB_KEY, *BOX, "detector", "micros"]]
+        yield shapes.assign(running_count=violations + hit.cumsum()[reported], late=late[reported])
 
 
 def _follow_tracks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, next_id, tracks, extents = state.get if state.exists else (None, 1, [], [])
     rows, late, last_seq = _in_order(batches, last_seq)
-    tracker = Tracker(tracks, next_id)
-    known = {track.track_id: (*extent, track.seq, track.cx, track.cy) for track, extent in zip(tracker.live, extents)}
-    for _, (seq, *box, cx, cy) in _points(rows, late):
-        track_id = tracker.place(seq, *box, cx, cy)[0]
+    tracker, points = Tracker(tracks, next_id), _points(rows, np.flatnonzero(rows.tracked.to_numpy() & ~late))
+    known = {track_id: (*extent, seq, cx, cy) for (track_id, seq, cx, cy, *_), extent in zip(tracks, extents)}
+    for (seq, *_, cx, cy), (track_id, *_) in zip(points, tracker.follow(points)):
         first_seq, n_points, *_ = known.get(track_id, (seq, 0))
         known[track_id] = first_seq, n_points + 1, seq, cx, cy
     tracker.expire(last_seq)
-    live = [track.track_id for track in tracker.live]
-    state.update((last_seq, tracker.next_id, list(map(tuple, tracker.live)), [known[track_id][:2] for track_id in live]))
+    live = [track_id for track_id, *_ in tracker.live]
+    state.update((last_seq, tracker.next_id, tracker.live, [known[track_id][:2] for track_id in live]))
     if known:
+        changed = [(*key, track_id, *row, track_id not in live) for track_id, row in known.items()]
         columns = [*TRACK_KEY, "first_seq", "n_points", "last_seq", "last_x", "last_y", "ended"]
-        yield pd.DataFrame([(*key, track_id, *row, track_id not in live) for track_id, row in known.items()], columns=columns)
+        yield pd.DataFrame(changed, columns=columns)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopline.operators.dashboard import FEED_LENGTH, headline_figures, hourly_violations, recent_violations, type_counts
+from stopline.operators.dashboard import (
+    FEED_LENGTH,
+    headline_figures,
+    hourly_violations,
+    recent_violations,
+    type_counts,
+)
 from stopline.operators.documents import DETECTION_FIELDS, to_violation_docs
 from stopline.operators.plate_matching import plate_counts
 from stopline.sources.doc_store import merge_documents
-from stopline.sources.sinks import read_newest, read_upserted, write_version
-from stopline.streaming.batches import computed_once, each_batch
+from stopline.sources.sinks import read_upserted, read_version, write_version
+from stopline.sources.storage import cached
+from stopline.streaming.batches import each_batch, publish_batch
 
 DASHBOARD_REFRESH = "5 seconds"
 WATCH_LIST_SHARE = 0.002
@@ -24,19 +33,26 @@ _PLATE_SUMMARY = "plate string, n_docs bigint, n_seen bigint, max_error bigint"
 
 def start_document_store(detections: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Store one document per detection, however often and however late it is replayed."""
-    docs = to_violation_docs(detections.select(DETECTION_FIELDS))
-    return each_batch(docs, computed_once(lambda batch, _: merge_documents(batch, store)), checkpoint, every)
+
+    def merge(docs: DataFrame, _: int) -> None:
+        with cached(docs):
+            merge_documents(docs, store)
+
+    return each_batch(to_violation_docs(detections.select(DETECTION_FIELDS)), merge, checkpoint, every)
 
 
 def start_live_stats(docs: DataFrame, target: str, checkpoint: str, every: str | None = DASHBOARD_REFRESH) -> StreamingQuery:
     """Publish the headline figures after every batch. State is one row per camera."""
-    publish = computed_once(lambda counts, batch_id: write_version(headline_figures(counts), target, batch_id))
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        publish_batch(headline_figures(counts), batch_id, target)
+
     return each_batch(type_counts(docs, "camera_id"), publish, checkpoint, every, mode="complete")
 
 
 def read_live_stats(spark: SparkSession, target: str) -> DataFrame:
     """The newest figures; zeros before the first batch."""
-    figures = read_newest(spark, target, f"{_TYPE_COUNTS}, cameras_active bigint")
+    figures = read_version(spark, target, f"{_TYPE_COUNTS}, cameras_active bigint")
     return figures.selectExpr(*(f"coalesce(max({name}), 0) as {name}" for name in figures.columns))
 
 
@@ -46,14 +62,14 @@ def start_live_feed(
     """Publish the newest documents after every batch. The last feed is all the state there is."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        before = read_newest(batch.sparkSession, target, _FEED, before=batch_id).drop("feed_rank")
+        before = read_version(batch.sparkSession, target, _FEED, batch_id - 1).drop("feed_rank")
         write_version(recent_violations(before.union(batch.select(before.columns)), limit), target, batch_id)
 
     return each_batch(docs.drop("car_snapshot_base64"), publish, checkpoint, every)
 
 
 def read_live_feed(spark: SparkSession, target: str) -> DataFrame:
-    return read_newest(spark, target, _FEED)
+    return read_version(spark, target, _FEED)
 
 
 def start_hourly_violations(
@@ -64,7 +80,7 @@ def start_hourly_violations(
     There is no watermark, so that a document counts however late it is. State grows by one small row
     per camera group and hour, whatever the traffic.
     """
-    upsert = computed_once(lambda batch, batch_id: write_version(batch.hint("rebalance"), target, batch_id))
+    upsert = partial(publish_batch, target=target)
     return each_batch(hourly_violations(docs, cameras), upsert, checkpoint, every, mode="update")
 
 
@@ -82,7 +98,7 @@ def start_frequent_plates(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = read_newest(batch.sparkSession, target, _PLATE_SUMMARY, before=batch_id)
+        before = read_version(batch.sparkSession, target, _PLATE_SUMMARY, batch_id - 1)
         both = before.unionByName(plate_counts(batch), allowMissingColumns=True)
         seen, error = both.selectExpr(
             "coalesce(max(n_seen), 0) + coalesce(sum(n_docs) filter (where n_seen is null), 0)", "coalesce(max(max_error), 0)"
@@ -97,5 +113,5 @@ def start_frequent_plates(
 
 def read_frequent_plates(spark: SparkSession, target: str, share: float = WATCH_LIST_SHARE) -> DataFrame:
     """The watch list: every plate that may be on at least ``share`` of the documents with a plate."""
-    summary = read_newest(spark, target, _PLATE_SUMMARY)
+    summary = read_version(spark, target, _PLATE_SUMMARY)
     return summary.where((F.col("n_docs") + F.col("max_error")) / F.col("n_seen") >= share).select("plate", "n_docs")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopline.functions.times import utc_date
-from stopline.operators.messages import arrivals, feed_sessions, feed_spans, parse_frame_messages, quarantine_frames
-from stopline.operators.tasks import deal_out
+from stopline.operators.messages import feed_sessions, feed_spans, parse_frame_messages, quarantine_frames
+from stopline.scaling.tasks import deal_out
 from stopline.schemas import RECORD_KEY
+from stopline.session import concurrently
 from stopline.sources.archive import archive_records, archive_rejects
 from stopline.sources.sinks import append_new, read_appended
+from stopline.sources.storage import cached
 from stopline.sources.streams import kafka_address
-from stopline.streaming.batches import computed_once, each_batch
+from stopline.streaming.batches import each_batch
 
 
 def start_archive(records: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -31,21 +33,28 @@ def start_quarantine(
     """Split the topic into an archive of usable records and a table of the others with their reasons."""
 
     def split(screened: DataFrame, _: int) -> None:
-        archive_rejects(screened, rejects)
-        archive_records(screened.where("reason is null"), accepted)
+        with cached(screened):
+            screened.count()
+            concurrently(
+                screened.sparkSession,
+                lambda: archive_rejects(screened, rejects),
+                lambda: archive_records(screened.where("reason is null"), accepted),
+            )
 
-    screened = quarantine_frames(parse_frame_messages(deal_out(records)), cameras)
-    return each_batch(screened, computed_once(split), checkpoint, every)
+    judged = quarantine_frames(parse_frame_messages(deal_out(records)), cameras)
+    return each_batch(judged.select(*records.columns, "camera_id", "reason"), split, checkpoint, every)
 
 
 def start_feed_watch(records: DataFrame, ledger: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep a narrow ledger of which camera was heard when, for ``read_feed_sessions``."""
 
     def note(batch: DataFrame, _: int) -> None:
-        append_new(arrivals(batch).withColumn("arrival_date", utc_date("arrived_at")), ledger, RECORD_KEY, "arrival_date")
+        with cached(batch):
+            append_new(batch, ledger, RECORD_KEY, "arrival_date")
 
-    heard = parse_frame_messages(records).select(*RECORD_KEY, "camera_id", "arrived_at")
-    return each_batch(heard, computed_once(note), checkpoint, every)
+    heard = parse_frame_messages(records).where("camera_id is not null")
+    dated = heard.select(*RECORD_KEY, "camera_id", "arrived_at", utc_date("arrived_at").alias("arrival_date"))
+    return each_batch(dated, note, checkpoint, every)
 
 
 def read_feed_sessions(spark: SparkSession, ledger: str, since: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
