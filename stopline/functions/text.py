@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_PLATE_LENGTH, MAX_PLATE_LENGTH = 3, 15
+_PLATE_LENGTHS = range(MIN_PLATE_LENGTH, MAX_PLATE_LENGTH + 1)
 _PLATE = rf"\A[A-Z0-9]{{{MIN_PLATE_LENGTH},{MAX_PLATE_LENGTH}}}\z"
 
 
@@ -24,8 +25,9 @@ def or_else(text: Column, default: str) -> Column:
 def clean_plate(text: Column) -> Column:
     """Upper-case a reading and keep A-Z and 0-9; null unless 3 to 15 characters remain."""
     # Under a Turkish default locale, ``upper`` alone may turn i into a dotted capital, which would be lost.
-    capitals = F.upper(F.translate(text, "i", "I"))
-    return non_empty(F.regexp_extract(F.regexp_replace(capitals, "[^A-Z0-9]+", ""), _PLATE, 0))
+    capitals = F.upper(F.replace(text, F.lit("i"), F.lit("I")))
+    cleaned = F.regexp_replace(capitals, "[^A-Z0-9]+", "")
+    return F.when(is_plate(text), text).when(F.length(cleaned).isin(*_PLATE_LENGTHS), cleaned)
 
 
 def is_plate(text: Column) -> Column:

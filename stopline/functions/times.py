@@ -52,10 +52,9 @@ def iso_text(time: Column) -> Column:
 
 def clock_text(time: Column) -> Column:
     """Like ``Thu Mar  6 08:05:09 2025``."""
-    day, space = utc_date(time), F.lit(" ")
-    day_of_month = _padded(F.dayofmonth(day), 2, " ")
-    year = F.year(day).cast("string")
-    return F.concat(F.dayname(day), space, F.monthname(day), space, day_of_month, space, _time_of_day(time), space, year)
+    day = utc_date(time)
+    date = F.dayname(day), F.monthname(day), _padded(F.dayofmonth(day), 2, " ")
+    return F.when(time.isNotNull(), F.concat_ws(" ", *date, _time_of_day(time), F.year(day).cast("string")))
 
 
 def seconds_text(millis: Column) -> Column:
@@ -64,9 +63,9 @@ def seconds_text(millis: Column) -> Column:
 
 
 def _time_of_day(time: Column) -> Column:
-    seconds = F.pmod(period(time, SECOND), F.lit(DAY // SECOND))
-    on_first_day = F.expr("timestamp_ntz '1970-01-01'") + F.make_dt_interval(secs=seconds)
-    return F.substring(on_first_day.cast("string"), 12, 8)
+    micros = F.pmod(F.unix_micros(time), F.lit(DAY))
+    hours, minutes, seconds = (_padded(F.floor(micros / unit) % 60, 2) for unit in (HOUR, MINUTE, SECOND))
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
 def _padded(number: Column, width: int, fill: str = "0") -> Column:

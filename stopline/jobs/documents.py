@@ -44,7 +44,8 @@ def export_snapshots(docs: DataFrame, target: str, loose_files: bool = False) ->
 
 def fill_plates(docs: DataFrame, readings: DataFrame, target: str) -> DataFrame:
     """Write ``violation_docs`` with missing plates filled in. Crops without a document go to ``unmatched_crops``."""
-    strays = readings.select("crop_id").distinct().join(docs.selectExpr("violation_id as crop_id"), "crop_id", "left_anti")
+    stored = docs.selectExpr("violation_id as crop_id")
+    strays = readings.select("crop_id").distinct().join(stored, "crop_id", "left_anti")
     merged = plates.merge_plate_readings(docs, plates.best_plate(readings))
     return write_tables(target, unmatched_crops=strays, violation_docs=merged)["violation_docs"]
 

@@ -46,7 +46,8 @@ def lookup_violations(docs: DataFrame, ids: Sequence[str] | DataFrame) -> DataFr
 def get_snapshots(docs: DataFrame) -> DataFrame:
     """The decoded ``content`` of every snapshot that is present and valid base64."""
     text = F.col("car_snapshot_base64")
-    return docs.where((text != "") & is_base64(text)).select("violation_id", "camera_id", F.unbase64(text).alias("content"))
+    decodable = docs.where((text != "") & is_base64(text))
+    return decodable.select("violation_id", "camera_id", F.unbase64(text).alias("content"))
 
 
 def undecodable_snapshots(docs: DataFrame) -> DataFrame:

@@ -173,9 +173,9 @@ def feed_sessions(spans: DataFrame, gap: int = FEED_GAP) -> DataFrame:
         .groupBy("camera_id", "session_us")
         .agg(F.max("last_us").alias("last_us"), F.sum("n_frames").alias("n_frames"))
     )
-    day = floor_div(F.col("session_us"), DAY)
+    end, day = F.col("last_us"), floor_div(F.col("session_us"), DAY)
     linked = running(
-        sessions, "heard_us", F.max, F.col("last_us"), by=["camera_id"], chunk=day, order=["session_us"], inclusive=False
+        sessions, "heard_us", F.max, end, by=["camera_id"], chunk=day, order=["session_us"], inclusive=False
     )
     return linked.selectExpr(
         "camera_id",

@@ -29,7 +29,9 @@ def violation_incidents(docs: DataFrame, gap: int = SECOND) -> DataFrame:
     extent = F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
     cells = sightings.groupBy("place", "cell").agg(F.min("first.at").alias("first_us"), F.max("last").alias("last_us"))
     sessions = label_sessions(cells, by=["place"], gap=gap, chunk=gap * 100_000).select("place", "cell", "session_us")
-    per_plate = lookup(sightings, sessions, ["place", "cell"], "inner").groupBy("place", "session_us", "plate").agg(*extent)
+    labelled = lookup(sightings, sessions, ["place", "cell"], "inner")
+
+    per_plate = labelled.groupBy("place", "session_us", "plate").agg(*extent)
     commonest = F.min(F.when(F.col("plate").isNotNull(), F.struct(-F.col("n"), "plate")))["plate"]
     return (
         per_plate.groupBy("place", "session_us")

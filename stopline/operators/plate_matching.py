@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopline.functions.text import clean_plate
 from stopline.operators.plates import registered_plates
 from stopline.scaling.graphs import connected_components
 from stopline.scaling.joins import lookup
+from stopline.sources.storage import materialize
 
 MIN_CLUSTERED_LENGTH = 8
 
@@ -36,18 +37,19 @@ def match_plates_to_owners(docs: DataFrame, cars: DataFrame) -> DataFrame:
 def fuzzy_plate_match(docs: DataFrame, cars: DataFrame) -> DataFrame:
     """For each unregistered plate, every registered one that is one insertion, deletion or change away."""
     registered = registered_plates(cars).drop("car_owner")
-    strangers = plate_counts(docs).join(registered, "plate", "left_anti").withColumn("pattern", _one_edit_patterns())
-    candidates = registered.withColumn("pattern", _one_edit_patterns()).withColumnRenamed("plate", "registered_plate")
+    strangers = _one_edit_patterns(plate_counts(docs).join(registered, "plate", "left_anti"))
+    candidates = _one_edit_patterns(registered).withColumnRenamed("plate", "registered_plate")
     suggestions = F.collect_set(F.struct("registered_plate", "n_docs", "n_cars", "car")).alias("suggestions")
-    grouped = strangers.join(candidates, "pattern").groupBy("plate").agg(suggestions)
+    # Spark's size estimate overlooks that every plate has become some twenty rows, so rule out a broadcast.
+    grouped = strangers.join(candidates.hint("merge"), "pattern").groupBy("plate").agg(suggestions)
     return grouped.selectExpr("plate", "inline(suggestions)", "bigint(size(suggestions)) as n_suggestions")
 
 
 def plate_identity_clusters(docs: DataFrame, min_length: int = MIN_CLUSTERED_LENGTH) -> DataFrame:
     """Group plates that chains of single misreadings connect, under their most frequent spelling."""
-    plates = plate_counts(docs).where(F.length("plate") >= min_length)
-    alike = plates.select("plate", _one_edit_patterns().alias("pattern")).groupBy("pattern")
-    edges = alike.agg(F.collect_list("plate").alias("all")).selectExpr("explode(all) as node", "array_min(all) as peer")
+    plates = materialize(plate_counts(docs).where(F.length("plate") >= min_length))
+    lowest_alike = F.min("plate").over(Window.partitionBy("pattern"))
+    edges = _one_edit_patterns(plates).select(F.col("plate").alias("node"), lowest_alike.alias("peer"))
     roots = connected_components(edges).withColumnRenamed("node", "plate")
     members = plates.join(roots, "plate", "left").withColumn("root", F.coalesce("root", "plate"))
     clusters = members.groupBy("root").agg(
@@ -58,13 +60,13 @@ def plate_identity_clusters(docs: DataFrame, min_length: int = MIN_CLUSTERED_LEN
     return lookup(members, clusters, "root", "inner").drop("root")
 
 
-def _one_edit_patterns() -> Column:
-    """A row for each way to put a ``?`` on one of the plate's characters or between two of them.
+def _one_edit_patterns(plates: DataFrame) -> DataFrame:
+    """A row with a ``pattern`` for each way to put a ``?`` on one of the plate's characters or between two.
 
     Two different plates share a pattern exactly if they are one edit apart, so no candidate needs
     checking. A pattern fits at most 37 plates, one per character and one without, so none can be hot,
     and a plate has fewer than 1,200 neighbours.
     """
-    covered = "transform(sequence(1, length(plate)), at -> overlay(plate, '?', at, 1))"
-    inserted = "transform(sequence(1, length(plate) + 1), at -> overlay(plate, '?', at, 0))"
-    return F.explode(F.expr(f"concat({covered}, {inserted})"))
+    spot = F.col("spot")
+    spots = plates.withColumn("spot", F.explode(F.sequence(F.lit(0), 2 * F.length("plate"))))
+    return spots.withColumn("pattern", F.overlay("plate", F.lit("?"), F.shiftright(spot, 1) + 1, spot % 2)).drop("spot")

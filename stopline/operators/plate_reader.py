@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -38,7 +38,7 @@ def read_plates(crops: DataFrame, load: RecognizerLoader, min_confidence: float
     the crop is no complete picture.
     """
     gives = "attempt int, readings array<struct<raw_text: string, confidence: double>>, read_error string"
-    read = expand_rows(crops, _Reading(load), takes=[], reads=["crop"], gives=gives, batch_rows=256)
+    read = expand_rows(crops, _Reading(load), reads=["crop"], gives=gives, batch_rows=256)
     ranked = F.transform("readings", lambda one, pos: credibility(one.raw_text, one.confidence, pos, min_confidence))
     return read.withColumn("best", F.array_min(ranked)).selectExpr(
         *crops.columns, "best.plate as read_plate", "-best.doubt as confidence", "attempt", "read_error"
@@ -52,12 +52,13 @@ def fit_plate_reader(crops: DataFrame) -> DataFrame:
     too few to move a mean.
     """
 
-    def samples(data: bytes | None, plate: str):
+    def samples(data: bytes | None, plate: str) -> Iterator[tuple]:
         if (crop := codec.decode(data)) is not None and len(cells := glyphs.cut_glyphs(crop)) == len(plate):
             yield from zip(plate, cells)
 
     labelled = crops.where(is_plate(F.col("license_plate"))).select("crop", "license_plate")
-    cells = expand_rows(labelled, samples, takes=labelled.columns, gives="glyph string, ink array<double>", batch_rows=256)
+    gives = "glyph string, ink array<double>"
+    cells = expand_rows(labelled, samples, takes=labelled.columns, gives=gives, batch_rows=256)
     means = ", ".join(f"round(avg(ink[{dot}]), 6)" for dot in range(glyphs.GLYPH_DOTS))
     return cells.groupBy("glyph").agg(F.count("*").alias("n_cells"), F.expr(f"array({means}) as template"))
 
@@ -93,7 +94,7 @@ class _Reading:
             log.exception("The plate recogniser could not be loaded")
             return None
 
-    def __call__(self, data: bytes | None):
+    def __call__(self, data: bytes | None) -> Iterator[tuple]:
         crop = codec.decode(data)
         if crop is None:
             yield None, None, None

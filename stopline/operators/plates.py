@@ -65,20 +65,26 @@ def registered_plates(cars: DataFrame) -> DataFrame:
     )
 
 
-def plate_threshold_sweep(readings: DataFrame, cars: DataFrame, percents: Sequence[int] = range(0, 100, 10)) -> DataFrame:
+def plate_threshold_sweep(
+    readings: DataFrame, cars: DataFrame, percents: Sequence[int] = range(0, 100, 10)
+) -> DataFrame:
     """For each confidence limit, how many crops get a plate and how many of those are registered.
 
     A crop's best reading is the same under every limit that it passes, so it is chosen only once.
     """
     best = best_plate(readings, min(percents) / 100)
     judged = lookup(best, registered_plates(cars).select("plate", "n_cars"), "plate")
-    tallies = [
-        f"""named_struct('threshold_pct', {percent:d}, 'n_crops', count(*),
-            'n_read', count_if(confidence >= {percent:d} / 100),
-            'n_registered', count_if(confidence >= {percent:d} / 100 and n_cars > 0))"""
-        for percent in percents
-    ]
-    return judged.selectExpr(f"array({', '.join(tallies)}) as tallies").select(F.inline("tallies"))
+
+    def tally(percent: int) -> Column:
+        passes = F.col("confidence") >= percent / 100
+        return F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            F.count("*").alias("n_crops"),
+            F.count_if(passes).alias("n_read"),
+            F.count_if(passes & F.col("n_cars").isNotNull()).alias("n_registered"),
+        )
+
+    return judged.agg(F.array(*map(tally, percents)).alias("tallies")).select(F.inline("tallies"))
 
 
 def label_readings(readings: DataFrame, cars: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def apply_calibration(readings: DataFrame, model: DataFrame) -> DataFrame:
 def _calibration_features() -> list[Column]:
     return [
         F.length("plate"),
-        F.expr(f"greatest(least(pos, {_DISTINCT_POSITIONS - 1}), 0)"),
-        F.expr(f"int(confidence * {_CONFIDENCE_STEPS})"),
-        F.expr("int(attempt > 1)"),
+        F.greatest(F.least("pos", F.lit(_DISTINCT_POSITIONS - 1)), F.lit(0)),
+        (F.col("confidence") * _CONFIDENCE_STEPS).cast("int"),
+        (F.col("attempt") > 1).cast("int"),
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
@@ -15,10 +15,7 @@ _COLUMN = ["table_name", "column_name"]
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column, its rows, nulls, empty texts and exact number of different values."""
-    cells = union_all(
-        table.selectExpr(*map(_as_text, table.schema)).unpivot([], None, "column_name", "value").withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    )
+    cells = union_all(_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
     counts = cells.groupBy(*_COLUMN, "value").count().groupBy(_COLUMN)
     profiled = counts.agg(
         F.expr("sum(count) as n_rows"),
@@ -31,7 +28,14 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(profiled, _COLUMN, "left").fillna(0)
 
 
-def _as_text(field: StructField) -> str:
-    """SQL for a column as text that is equal exactly where the values are."""
-    forms = {TimestampType(): "unix_micros({})", DoubleType(): "{} + 0.0D"}
-    return f"string({forms.get(field.dataType, '{}').format(field.name)}) as {field.name}"
+def _cells(table: DataFrame) -> DataFrame:
+    """A table as one ``(column_name, value)`` row per cell."""
+    texts = [_comparable(field).cast("string").alias(field.name) for field in table.schema]
+    return table.select(texts).unpivot([], None, "column_name", "value")
+
+
+def _comparable(field: StructField) -> Column:
+    """A column in a form whose text is equal exactly where the values are, in any time zone and for -0.0 too."""
+    if field.dataType == TimestampType():
+        return F.unix_micros(field.name)
+    return F.col(field.name) + 0.0 if field.dataType == DoubleType() else F.col(field.name)

@@ -145,8 +145,11 @@ def with_parent_flags(registry: Registry) -> DataFrame:
 
 def orphan_violations(registry: Registry) -> DataFrame:
     """Violations that point to a camera, car or rule that doesn't exist. A null key points nowhere."""
-    missing = [f"{column} is not null and not has_{parent} as missing_{parent}" for parent, (_, column) in PARENTS.items()]
-    flagged = with_parent_flags(registry).selectExpr(*registry.violations.columns, *missing)
+    missing = [
+        (F.col(column).isNotNull() & ~F.col(f"has_{parent}")).alias(f"missing_{parent}")
+        for parent, (_, column) in PARENTS.items()
+    ]
+    flagged = with_parent_flags(registry).select(*registry.violations.columns, *missing)
     return flagged.where("missing_camera or missing_car or missing_rule")
 
 

@@ -75,7 +75,9 @@ def frame_tallies(blobs: DataFrame, cameras: DataFrame) -> DataFrame:
     """Frames and red-light hits per camera, registered or not."""
     hit = F.when(F.col("detector").isNotNull() & rules.runs_red_light(), F.col("blob_idx")).alias("hit")
     marked = blobs.join(camera_config(cameras, RED_LIGHT), "camera_id", "left").select(*FRAME_KEY, hit).distinct()
-    return marked.groupBy("camera_id").agg(F.count_distinct("seq").alias("n_frames"), F.count("hit").alias("n_violations"))
+    return marked.groupBy("camera_id").agg(
+        F.count_distinct("seq").alias("n_frames"), F.count("hit").alias("n_violations")
+    )
 
 
 def blob_area_quantiles(blobs: DataFrame, cameras: DataFrame) -> DataFrame:

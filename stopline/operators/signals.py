@@ -19,10 +19,10 @@ def red_phases(changes: DataFrame) -> DataFrame:
     Every signal starts green. ``red`` and ``green`` set it, ``toggle`` flips it, and anything else is
     ignored. Of several changes at one instant, only the state after the last one counts.
     """
-    known = changes.where("signal_action in ('red', 'green', 'toggle')")
-    actions = known.selectExpr(
-        "camera_id", "changed_at", "change_id", "signal_action != 'toggle' as resets", "int(signal_action != 'green') as flips"
-    ).distinct()
+    action = F.col("signal_action")
+    effect = (action != "toggle").alias("resets"), (action != "green").cast("int").alias("flips")
+    known = changes.where(action.isin("red", "green", "toggle"))
+    actions = known.select("camera_id", "changed_at", "change_id", *effect).distinct()
     hour = ["camera_id", "hour"]
     in_hour = Window.partitionBy(hour).orderBy("changed_at", "change_id")
     instants = (
@@ -54,7 +54,8 @@ def with_red_phase(rows: DataFrame, phases: DataFrame) -> DataFrame:
 def signal_state_asof(rows: DataFrame, phases: DataFrame) -> DataFrame:
     """Per frame, its earliest ``ts`` and the ``signal_light`` then. A frame without a time is green."""
     frames = with_red_phase(rows.groupBy(FRAME_KEY).agg(F.min("ts").alias("ts")), phases)
-    return frames.select(*FRAME_KEY, "ts", F.when(F.col("red_from").isNull(), GREEN).otherwise(RED).alias("signal_light"))
+    light = F.when(F.col("red_from").isNull(), GREEN).otherwise(RED)
+    return frames.select(*FRAME_KEY, "ts", light.alias("signal_light"))
 
 
 def red_phase_violations(phases: DataFrame, blobs: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def ticket_text(license_number: Column, rule_name: Column, fine_text: Column) ->
 
 def text_tickets(violations: DataFrame, cars: DataFrame, road_rules: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``ticket_text`` to each violation whose ``car`` and ``rule_id`` exist."""
-    fines = road_rules.select(F.col("id").alias("rule_id"), "rule_name", plain_decimal(F.col("fine")).alias("fine_text"))
+    fine_text = plain_decimal(F.col("fine")).alias("fine_text")
+    fines = road_rules.select(F.col("id").alias("rule_id"), "rule_name", fine_text)
     joined = violations.join(cars.selectExpr("id as car", "license_number"), "car").join(fines, "rule_id")
     return joined.select(
         *violations.columns,

@@ -18,7 +18,8 @@ RECENT_VIOLATION_CARDS = f"""
 SELECT violation_id, feed_rank, right(violation_id, 8) AS short_id, detected_at,
        coalesce(nullif(camera_id, ''), '—') AS camera_text, coalesce(nullif(violation_type, ''), '—') AS type_text,
        CASE violation_type WHEN 'Red Light Crossing' THEN 'red-light' ELSE 'wrong-dir' END AS type_class,
-       coalesce(nullif(license_plate, ''), 'Not detected') AS plate_text, coalesce(snapshot_size > 0, false) AS has_image,
+       coalesce(nullif(license_plate, ''), 'Not detected') AS plate_text,
+       coalesce(snapshot_size > 0, false) AS has_image,
        coalesce(printf('%.1f KB', round(nullif(snapshot_size, 0) * 10 / 1024) / 10), '—') AS size_text
 FROM ({RECENT_VIOLATIONS})"""
 
@@ -43,9 +44,11 @@ LOOKUP_VIOLATIONS = "SELECT * FROM violation_docs WHERE violation_id IN (SELECT
 EXPORT_SNAPSHOTS = """
 SELECT violation_id, camera_id,
        'car_' || (row_number() OVER (PARTITION BY camera_id ORDER BY violation_id) - 1) || '.png' AS file_name,
-       octet_length(from_base64(car_snapshot_base64)) AS n_bytes, sha256(from_base64(car_snapshot_base64)) AS content_sha256
+       octet_length(from_base64(car_snapshot_base64)) AS n_bytes,
+       sha256(from_base64(car_snapshot_base64)) AS content_sha256
 FROM violation_docs
-WHERE regexp_full_match(car_snapshot_base64, '([A-Za-z0-9+/]{4})*[A-Za-z0-9+/]{2}([A-Za-z0-9+/]{2}|[A-Za-z0-9+/]=|==)')"""
+WHERE regexp_full_match(car_snapshot_base64,
+                        '([A-Za-z0-9+/]{4})*[A-Za-z0-9+/]{2}([A-Za-z0-9+/]{2}|[A-Za-z0-9+/]=|==)')"""
 
 NORMALIZE_TIMES = f"""
 SELECT violation_id, epoch_ms(ms) AS event_time, ms AS epoch_ms,
@@ -73,9 +76,11 @@ WITH seen AS (
     SELECT DISTINCT {cleaned("license_plate")} AS plate, camera_id, ms FROM {TIMED_DOCS}
     WHERE plate IS NOT NULL AND camera_id IS NOT NULL AND ms IS NOT NULL),
 offences AS (
-    SELECT *, count(*) OVER (PARTITION BY plate ORDER BY ms RANGE BETWEEN CURRENT ROW AND 604800000 FOLLOWING) AS in_week
+    SELECT *,
+           count(*) OVER (PARTITION BY plate ORDER BY ms RANGE BETWEEN CURRENT ROW AND 604800000 FOLLOWING) AS in_week
     FROM seen s
-    WHERE NOT EXISTS (FROM seen e WHERE e.plate = s.plate AND e.camera_id = s.camera_id AND s.ms - e.ms BETWEEN 1 AND 1000))
+    WHERE NOT EXISTS (FROM seen e
+                      WHERE e.plate = s.plate AND e.camera_id = s.camera_id AND s.ms - e.ms BETWEEN 1 AND 1000))
 SELECT plate, count(*) AS n_offences, count(DISTINCT camera_id) AS n_cameras, epoch_ms(min(ms)) AS first_time,
        epoch_ms(max(ms)) AS last_time, max(in_week) AS max_in_week
 FROM offences GROUP BY plate HAVING count(*) >= 2"""

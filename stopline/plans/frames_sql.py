@@ -9,7 +9,8 @@ PARSE_FRAME_MESSAGES = f"""
 SELECT msg_partition, msg_offset, camera_id,
        CASE WHEN json_type(message, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN (message ->> 'timestamp')::DOUBLE END AS frame_time,
-       coalesce(nullif(message ->> 'light', ''), 'Green') AS light, length(message ->> 'frame_data')::INTEGER AS data_length
+       coalesce(nullif(message ->> 'light', ''), 'Green') AS light,
+       length(message ->> 'frame_data')::INTEGER AS data_length
 FROM {MESSAGES}"""
 
 ROUTE_FRAMES = f"""
@@ -22,5 +23,6 @@ FROM {MESSAGES} LEFT JOIN cameras ON id = camera_id WHERE camera_id IS NOT NULL"
 
 FRAME_COUNTS = f"""
 SELECT camera_id, row_number() OVER (PARTITION BY camera_id ORDER BY msg_offset, msg_partition) AS frames_sent,
-       msg_offset, arrived_at, frames_sent % 30 = 0 AS is_mark, frames_sent = count(*) OVER (PARTITION BY camera_id) AS is_last
+       msg_offset, arrived_at, frames_sent % 30 = 0 AS is_mark,
+       frames_sent = count(*) OVER (PARTITION BY camera_id) AS is_last
 FROM {MESSAGES} WHERE camera_id IS NOT NULL QUALIFY is_mark OR is_last"""

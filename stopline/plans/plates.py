@@ -36,7 +36,8 @@ def plate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_plate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each reading is a registered plate. A quarter of the crops is held out as ``test``."""
     labelled = plates.label_readings(_readings(spark, data_dir), _cars(spark, data_dir))
-    split = materialize(labelled.withColumn("split", F.when(F.col("crop_id").rlike(r"[0-3]\z"), "test").otherwise("train")))
+    held_out = F.col("crop_id").rlike(r"[0-3]\z")
+    split = materialize(labelled.withColumn("split", F.when(held_out, "test").otherwise("train")))
     scored = plates.apply_calibration(split, plates.fit_calibration(split.where("split = 'train'")))
     return scored.select("crop_id", "attempt", "pos", "split", "registered", "probability")
 
@@ -75,7 +76,8 @@ def train_plate_reader(spark: SparkSession, data_dir: str, model: str | None = N
     load = jobs.train_plate_reader(crops.where(~held_out), model or scratch_path(spark, "plate-reader"))
     labelled = is_plate(label) & F.col("attempt").isNotNull()
     split = F.when(labelled & held_out, "test").when(labelled, "train").otherwise("unlabelled")
-    return plate_reader.read_plates(crops, load).select("violation_id", split.alias("split"), "read_plate", "confidence")
+    read = plate_reader.read_plates(crops, load)
+    return read.select("violation_id", split.alias("split"), "read_plate", "confidence")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ _REGISTERED = f"""(
     FROM cars WHERE plate IS NOT NULL GROUP BY 1)"""
 
 _STORED = f"""(
-    SELECT {cleaned("license_plate")} AS plate, count(*) AS n_docs FROM violation_docs WHERE plate IS NOT NULL GROUP BY 1)"""
+    SELECT {cleaned("license_plate")} AS plate, count(*) AS n_docs
+    FROM violation_docs WHERE plate IS NOT NULL GROUP BY 1)"""
 
 CLEAN_PLATES = f"SELECT crop_id, attempt, pos, plate FROM {_READINGS}"
 
@@ -53,8 +54,10 @@ FROM strangers s JOIN registered r ON levenshtein(s.plate, r.plate) = 1"""
 
 PLATE_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE plates AS MATERIALIZED (FROM {_STORED} WHERE length(plate) >= 8),
-links AS MATERIALIZED (SELECT a.plate AS one, b.plate AS other FROM plates a JOIN plates b ON levenshtein(a.plate, b.plate) = 1),
-reach(origin, plate) AS (SELECT plate, plate FROM plates UNION SELECT origin, other FROM reach JOIN links ON one = plate)
+links AS MATERIALIZED (
+    SELECT a.plate AS one, b.plate AS other FROM plates a JOIN plates b ON levenshtein(a.plate, b.plate) = 1),
+reach(origin, plate) AS (
+    SELECT plate, plate FROM plates UNION SELECT origin, other FROM reach JOIN links ON one = plate)
 SELECT origin AS plate, max(n_docs) FILTER (plate = origin) AS n_docs,
        first(plate ORDER BY n_docs DESC, plate) AS canonical_plate, count(*) AS cluster_plates,
        sum(n_docs)::BIGINT AS cluster_docs

@@ -167,7 +167,8 @@ def _fates(parent: str, column: str) -> str:
 def _moved(table: str, key: str, parent: str, column: str) -> str:
     return f"""(
     SELECT t.* REPLACE (coalesce(new_key, {key}) AS {key})
-    FROM {table} t LEFT JOIN {_fates(parent, column)} ON old_key = {key} WHERE old_key IS NULL OR new_key IS NOT NULL)"""
+    FROM {table} t LEFT JOIN {_fates(parent, column)} ON old_key = {key}
+    WHERE old_key IS NULL OR new_key IS NOT NULL)"""
 
 
 def _cascaded(violations: str) -> str:

@@ -31,7 +31,8 @@ FROM ({_blobs_of("red_light")}) GROUP BY 1, 2"""
 
 _SIGNAL_STATES = """
 numbered AS (
-    SELECT *, count(*) FILTER (signal_action <> 'toggle') OVER (PARTITION BY camera_id ORDER BY changed_at, change_id) AS n_sets
+    SELECT *, count(*) FILTER (signal_action <> 'toggle')
+                  OVER (PARTITION BY camera_id ORDER BY changed_at, change_id) AS n_sets
     FROM (SELECT DISTINCT * FROM signal_changes WHERE signal_action IN ('red', 'green', 'toggle'))),
 states AS (
     SELECT camera_id, changed_at,
@@ -49,9 +50,11 @@ RED_PHASE_VIOLATIONS = f"""
 WITH {_SIGNAL_STATES},
 switches AS (FROM states QUALIFY red <> lag(red, 1, false) OVER (PARTITION BY camera_id ORDER BY changed_at)),
 phases AS (
-    SELECT camera_id, changed_at AS red_from, lead(changed_at) OVER (PARTITION BY camera_id ORDER BY changed_at) AS red_until
+    SELECT camera_id, changed_at AS red_from,
+           lead(changed_at) OVER (PARTITION BY camera_id ORDER BY changed_at) AS red_until
     FROM switches QUALIFY red)
-SELECT p.camera_id, red_from, red_until, count(ts) AS n_hits, count(ts) FILTER (light IS DISTINCT FROM 'Red') AS n_disputed,
+SELECT p.camera_id, red_from, red_until, count(ts) AS n_hits,
+       count(ts) FILTER (light IS DISTINCT FROM 'Red') AS n_disputed,
        epoch_us(min(ts)) - epoch_us(red_from) AS first_hit_us
 FROM phases p LEFT JOIN ({_STOP_BAND}) b
   ON b.camera_id = p.camera_id AND ts >= red_from AND ts < coalesce(red_until, 'infinity')
@@ -113,9 +116,10 @@ SELECT id AS camera_id, count(DISTINCT track_id) AS n_tracks, count(*) FILTER ({
 FROM cameras LEFT JOIN {TRACK_POINTS} p ON p.camera_id = id WHERE cameras.detector = 'direction' GROUP BY id"""
 
 TRACKED_RED_LIGHT_CROSSINGS = f"""
-SELECT camera_id, track_id, min(seq) AS first_seq, count(*) FILTER (hit) AS n_band_hits, count(*) FILTER (jump) AS n_jumps,
-       n_band_hits = 0 AS missed_by_band
-FROM (SELECT *, {_IN_BAND} AS hit, centre_y <= 145 AND previous_y >= 150 OR previous_y <= 145 AND centre_y >= 150 AS jump
+SELECT camera_id, track_id, min(seq) AS first_seq, count(*) FILTER (hit) AS n_band_hits,
+       count(*) FILTER (jump) AS n_jumps, n_band_hits = 0 AS missed_by_band
+FROM (SELECT *, {_IN_BAND} AS hit,
+             centre_y <= 145 AND previous_y >= 150 OR previous_y <= 145 AND centre_y >= 150 AS jump
       FROM {_tracked(RED_LIGHT_VEHICLES)})
 WHERE light = 'Red' AND {_IN_LANES} AND (hit OR jump) GROUP BY 1, 2"""
 

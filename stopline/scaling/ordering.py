@@ -114,7 +114,8 @@ def as_of(events: DataFrame, states: DataFrame, *, by: str, at: str, since: str,
     clock stands still or times are missing. A cell gets its hour's states and the last one before.
     """
     cell = [by, "_hour", "_lane"]
-    own = events.withColumns({"_hour": period(at, HOUR), "_lane": lane, "_at": F.col(at), "_own": F.lit(True)})
+    placed = materialize(events.withColumns({"_hour": period(at, HOUR), "_lane": lane}))
+    own = placed.withColumns({"_at": F.col(at), "_own": F.lit(True)})
     cells = own.select(cell).distinct()
     state = F.struct(since, *states.drop(by, since).columns).alias("_state")
     changes = states.select(by, period(since, HOUR).alias("_hour"), F.col(since).alias("_at"), state)

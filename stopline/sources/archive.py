@@ -10,6 +10,7 @@ from stopline.schemas import RECORD_KEY, TABLES
 from stopline.sources.sinks import append_new, read_appended
 
 _RECORD = ["msg_key", "msg_value", *RECORD_KEY, "arrived_at"]
+_ARCHIVED = f"{TABLES['frame_messages']}, arrival_date date"
 
 
 def archive_records(records: DataFrame, archive: str, *extra: str) -> int:
@@ -24,11 +25,11 @@ def archive_rejects(screened: DataFrame, rejects: str) -> int:
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return read_appended(spark, archive, f"{TABLES['frame_messages']}, arrival_date date")
+    return read_appended(spark, archive, _ARCHIVED)
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    return read_appended(spark, rejects, f"{TABLES['frame_messages']}, camera_id string, reason string, arrival_date date")
+    return read_appended(spark, rejects, f"{_ARCHIVED}, camera_id string, reason string")
 
 
 def archive_contents(spark: SparkSession, archive: str) -> DataFrame:

@@ -23,13 +23,17 @@ def kafka_address(address: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """The Parquet files below a folder as a stream of table ``name``, oldest file first."""
     reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(str(folder))
 
 
-def read_frame_stream(spark: SparkSession, source: str, batch_limit: int = DEFAULT_BATCH_LIMIT, **kafka_options: str) -> DataFrame:
+def read_frame_stream(
+    spark: SparkSession, source: str, batch_limit: int = DEFAULT_BATCH_LIMIT, **kafka_options: str
+) -> DataFrame:
     """Topic records from a ``kafka://`` address or a folder, at most ``batch_limit`` records or files at a time.
 
     A new query starts at the end of a Kafka topic. Kafka needs Spark's connector on the class path.
@@ -43,7 +47,11 @@ def read_frame_stream(spark: SparkSession, source: str, batch_limit: int = DEFAU
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     return records.selectExpr(
-        "key as msg_key", "value as msg_value", "partition as msg_partition", "offset as msg_offset", "timestamp as arrived_at"
+        "key as msg_key",
+        "value as msg_value",
+        "partition as msg_partition",
+        "offset as msg_offset",
+        "timestamp as arrived_at",
     )
 
 

@@ -36,21 +36,33 @@ def read_table(spark: SparkSession, folder: str, name: str, later: Sequence[str]
     """
     paths = (table_path(version, name) for version in reversed(later))
     path = next((path for path in paths if Location(spark, path).exists()), table_path(folder, name))
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return read_path(spark, path, name)
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, under the declared schema of table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(str(path))
 
 
 def read_pictures(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose pictures are about to be decoded, dealt out if its scan alone would leave cores idle."""
-    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, table_path(folder, name)).size() < cores * _FULL_TASK_BYTES
-    return table.repartition(cores) if is_small else table
+    """A table whose pictures are about to be decoded."""
+    return for_decoding(read_table(spark, folder, name), table_path(folder, name))
+
+
+def for_decoding(table: DataFrame, path: str) -> DataFrame:
+    """A table of pictures that lies at ``path``, dealt out if its scan alone would leave cores idle."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if Location(spark, path).size() < cores * _FULL_TASK_BYTES else table
 
 
 def read_registry(spark: SparkSession, folder: str, later: Sequence[str] = ()) -> Registry:
     return Registry(*(read_table(spark, folder, name, later) for name in Registry._fields))
 
 
-def read_database_table(spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_database_table(
+    spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """A table from a JDBC database, cast to its declared schema.
 
     ``options`` go to Spark's JDBC source: ``dbtable`` to rename things, ``partitionColumn`` and its

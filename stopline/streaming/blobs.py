@@ -34,6 +34,9 @@ _TRACK_ROW = """camera_id string, track_id bigint, first_seq bigint, last_seq bi
 _TRACK_STATE = f"""last_seq bigint, next_id bigint, tracks array<{TRACK}>,
     extents array<struct<first_seq: bigint, n_points: bigint>>"""
 
+# Stands for a missing time, because pandas would round whole numbers in a column that has nulls.
+_NO_TIME = -(2**63)
+
 
 def start_blob_violations(
     blobs: DataFrame, cameras: DataFrame, target: str, checkpoint: str, every: str | None = None
@@ -52,19 +55,18 @@ def start_blob_violations(
         "cy",
         "detector",
         "down_line",
-        # As text, a time passes through pandas exactly, nulls and all.
-        F.unix_micros("ts").cast("string").alias("micros"),
+        F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)).alias("micros"),
         ((detector == RED_LIGHT) & rules.runs_red_light()).eqNullSafe(True).alias("hit"),
         ((detector == DIRECTION) & rules.is_vehicle(DIRECTION)).alias("tracked"),
     )
     found = judged.groupBy("camera_id").applyInPandasWithState(
         _find_violations,
-        f"{_SHAPE}, micros string, running_count bigint, late boolean",
+        f"{_SHAPE}, micros bigint, running_count bigint, late boolean",
         _VIOLATION_STATE,
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    timed = found.withColumn("ts", F.timestamp_micros(F.col("micros").cast("bigint"))).drop("micros")
+    timed = found.withColumn("ts", F.timestamp_micros(F.nullif("micros", F.lit(_NO_TIME)))).drop("micros")
     return resumable(timed, checkpoint, every).format("parquet").start(str(target))
 
 
@@ -108,7 +110,9 @@ def read_batch_summary(spark: SparkSession, batch_log: str) -> DataFrame:
     """The log's totals per camera, which reconcile to the input."""
     entries = read_appended(spark, batch_log, "camera_id string, n_frames bigint, n_violations bigint")
     return entries.groupBy("camera_id").agg(
-        F.sum("n_frames").alias("n_frames"), F.sum("n_violations").alias("n_violations"), F.count("*").alias("n_batches")
+        F.sum("n_frames").alias("n_frames"),
+        F.sum("n_violations").alias("n_violations"),
+        F.count("*").alias("n_batches"),
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopline.operators import watch_list
 from stopline.operators.dashboard import (
     FEED_LENGTH,
     headline_figures,
@@ -16,22 +16,22 @@ from stopline.operators.dashboard import (
     type_counts,
 )
 from stopline.operators.documents import DETECTION_FIELDS, to_violation_docs
-from stopline.operators.plate_matching import plate_counts
 from stopline.sources.doc_store import merge_documents
 from stopline.sources.sinks import read_upserted, read_version, write_version
 from stopline.sources.storage import cached
 from stopline.streaming.batches import each_batch, publish_batch
 
 DASHBOARD_REFRESH = "5 seconds"
-WATCH_LIST_SHARE = 0.002
 
 _TYPE_COUNTS = "total bigint, red_light bigint, wrong_direction bigint"
+_HOURLY_COUNTS = f"hour_start timestamp, cam_group string, {_TYPE_COUNTS}"
 _FEED = """violation_id string, feed_rank int, camera_id string, violation_type string, frame_time double,
     detected_at string, snapshot_size bigint, license_plate string"""
-_PLATE_SUMMARY = "plate string, n_docs bigint, n_seen bigint, max_error bigint"
 
 
-def start_document_store(detections: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_document_store(
+    detections: DataFrame, store: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Store one document per detection, however often and however late it is replayed."""
 
     def merge(docs: DataFrame, _: int) -> None:
@@ -41,7 +41,9 @@ def start_document_store(detections: DataFrame, store: str, checkpoint: str, eve
     return each_batch(to_violation_docs(detections.select(DETECTION_FIELDS)), merge, checkpoint, every)
 
 
-def start_live_stats(docs: DataFrame, target: str, checkpoint: str, every: str | None = DASHBOARD_REFRESH) -> StreamingQuery:
+def start_live_stats(
+    docs: DataFrame, target: str, checkpoint: str, every: str | None = DASHBOARD_REFRESH
+) -> StreamingQuery:
     """Publish the headline figures after every batch. State is one row per camera."""
 
     def publish(counts: DataFrame, batch_id: int) -> None:
@@ -85,33 +87,21 @@ def start_hourly_violations(
 
 
 def read_hourly_violations(spark: SparkSession, target: str) -> DataFrame:
-    return read_upserted(spark, target, f"hour_start timestamp, cam_group string, {_TYPE_COUNTS}", ["hour_start", "cam_group"])
+    return read_upserted(spark, target, _HOURLY_COUNTS, ["hour_start", "cam_group"])
 
 
 def start_frequent_plates(
-    docs: DataFrame, target: str, checkpoint: str, every: str | None = None, counters: int = 5000
+    docs: DataFrame, target: str, checkpoint: str, every: str | None = None, counters: int = watch_list.COUNTERS
 ) -> StreamingQuery:
-    """Keep a Misra-Gries summary of the stream's plates, merged batch by batch (Agarwal et al. 2012).
+    """Publish a summary of the stream's plates after every batch. The last summary is all the state there is."""
 
-    It holds ``counters`` plates however many there are, and undercounts none by more than the number of
-    documents divided by ``counters``.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        before = read_version(batch.sparkSession, target, _PLATE_SUMMARY, batch_id - 1)
-        both = before.unionByName(plate_counts(batch), allowMissingColumns=True)
-        seen, error = both.selectExpr(
-            "coalesce(max(n_seen), 0) + coalesce(sum(n_docs) filter (where n_seen is null), 0)", "coalesce(max(max_error), 0)"
-        ).first()
-        top = both.groupBy("plate").agg(F.sum("n_docs").alias("n")).orderBy(F.desc("n"), "plate").limit(counters)
-        floor = f"if(count(*) over () = {counters:d}, min(n) over (), 0)"
-        summary = top.selectExpr("plate", f"n - {floor} as n_docs", f"bigint({seen}) as n_seen", f"{error} + {floor} as max_error")
-        write_version(summary, target, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = read_version(batch.sparkSession, target, watch_list.SUMMARY, batch_id - 1)
+        write_version(watch_list.add_to_summary(before, batch, counters), target, batch_id)
 
-    return each_batch(docs.select("license_plate"), merge, checkpoint, every)
+    return each_batch(docs.select("license_plate"), publish, checkpoint, every)
 
 
-def read_frequent_plates(spark: SparkSession, target: str, share: float = WATCH_LIST_SHARE) -> DataFrame:
-    """The watch list: every plate that may be on at least ``share`` of the documents with a plate."""
-    summary = read_version(spark, target, _PLATE_SUMMARY)
-    return summary.where((F.col("n_docs") + F.col("max_error")) / F.col("n_seen") >= share).select("plate", "n_docs")
+def read_frequent_plates(spark: SparkSession, target: str, share: float = watch_list.SHARE) -> DataFrame:
+    """The watch list as it stands."""
+    return watch_list.frequent_plates(read_version(spark, target, watch_list.SUMMARY), share)

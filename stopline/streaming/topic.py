@@ -63,7 +63,9 @@ def read_feed_sessions(spark: SparkSession, ledger: str, since: str | None = Non
     return feed_sessions(feed_spans(heard if since is None else heard.where(F.col("arrival_date") >= since)))
 
 
-def start_kafka_forwarding(records: DataFrame, address: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_kafka_forwarding(
+    records: DataFrame, address: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Send a stream of records to a ``kafka://`` address, keeping each camera's in order. Delivery is at least once."""
     if not (parsed := kafka_address(address)):
         raise ValueError(f"Expected kafka://servers/topic but got {address}")
