@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stopline.cli.inputs import beside, frame_files, recognizer_loader, registry_table, registry_tables
 from stopline.jobs import documents as document_jobs
 from stopline.jobs import footage as footage_jobs
 from stopline.jobs import registry as registry_jobs
+from stopline.operators import plate_reader
 from stopline.operators.edits import clear_all_violations, refresh_car_counters
-from stopline.operators.plate_reader import snapshot_crops
 from stopline.schemas import REGISTRY_TABLES
 from stopline.sources.sinks import write_table, write_tables
 from stopline.sources.tables import for_decoding, read_database_table, read_path
@@ -120,8 +120,20 @@ def fill_plates(spark: SparkSession, *, store: str, readings: str, target: str)
 
 def train_plate_reader(spark: SparkSession, *, store: str, model: str) -> None:
     """Learn a plate reader from the stored snapshots and their plates."""
-    docs = for_decoding(read_path(spark, store, "violation_docs"), store)
-    document_jobs.train_plate_reader(snapshot_crops(docs), model)
+    document_jobs.train_plate_reader(_stored_crops(spark, store), model)
+
+
+def read_plates(
+    spark: SparkSession, *, store: str, target: str, model: str | None = None, recognizer: str | None = None
+) -> None:
+    """Read the plate on every stored snapshot into <target>/plates.parquet."""
+    if not (load := recognizer_loader(spark, model, recognizer)):
+        raise SystemExit("read-plates needs --model or --recognizer")
+    write_table(plate_reader.read_plates(_stored_crops(spark, store), load).drop("crop"), target, "plates")
+
+
+def _stored_crops(spark: SparkSession, store: str) -> DataFrame:
+    return plate_reader.snapshot_crops(for_decoding(read_path(spark, store, "violation_docs"), store))
 
 
 COMMANDS = [
@@ -140,4 +152,5 @@ COMMANDS = [
     export_snapshots,
     fill_plates,
     train_plate_reader,
+    read_plates,
 ]

@@ -45,6 +45,8 @@ OPTIONS = {
     "license_part": {"help": "only licences that contain this text"},
     "between": {"type": int, "nargs": 2, "metavar": "MILLIS", "help": "only these epoch times, both included"},
     "limit": {"type": int, "help": "how many documents; 0 means all"},
+    "view": {"choices": sorted(reports.VIEWS), "help": "what kind of table it is"},
+    "table": {"help": "the folder that the job writes to"},
     "name": {"choices": sorted(reports.QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "tables": {"help": "a folder that holds each table as <name>.parquet"},
 }

@@ -7,12 +7,18 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from stopline.cli.inputs import registry_table, registry_tables
+from stopline.jobs.registry import read_tickets
 from stopline.operators import dashboard
 from stopline.operators import registry as details
 from stopline.operators.documents import lookup_violations
 from stopline.plans import documents, frames, plates, shapes
 from stopline.plans import registry as registry_plans
+from stopline.sources.archive import archive_contents, read_rejects
 from stopline.sources.tables import read_path
+from stopline.streaming.blobs import read_batch_summary, read_blob_violations, read_late_blobs, read_track_table
+from stopline.streaming.documents import read_frequent_plates, read_hourly_violations, read_live_feed, read_live_stats
+from stopline.streaming.frames import read_batch_log
+from stopline.streaming.topic import read_feed_sessions
 
 QUERIES = {
     name: function
@@ -21,6 +27,23 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The tables that jobs keep up, each with the way to read it as it stands.
+VIEWS = {
+    "archive": archive_contents,
+    "batches": read_batch_log,
+    "feed": read_live_feed,
+    "feed-sessions": read_feed_sessions,
+    "hours": read_hourly_violations,
+    "late-shapes": read_late_blobs,
+    "plates": read_frequent_plates,
+    "rejects": read_rejects,
+    "shape-totals": read_batch_summary,
+    "shape-violations": read_blob_violations,
+    "stats": read_live_stats,
+    "tickets": read_tickets,
+    "tracks": read_track_table,
+}
+
 
 def stats(spark: SparkSession, *, store: str) -> DataFrame:
     """Show the dashboard's headline figures."""
@@ -67,6 +90,11 @@ def cameras(spark: SparkSession, *, registry: list[str], group: str | None = Non
     return details.camera_directory(listed, groups, group)
 
 
+def show(spark: SparkSession, *, view: str, table: str) -> DataFrame:
+    """Show a table that a job keeps up, as it stands."""
+    return VIEWS[view](spark, table)
+
+
 def query(spark: SparkSession, *, name: str, tables: str) -> DataFrame:
     """Run any ready-made query on a folder of tables."""
     return QUERIES[name](spark, tables)
@@ -76,4 +104,4 @@ def _details(spark: SparkSession, registry: list[str]) -> DataFrame:
     return details.violation_details(registry_tables(spark, registry))
 
 
-COMMANDS = [stats, feed, lookup, open_violations, archived_violations, search, cameras, query]
+COMMANDS = [stats, feed, lookup, open_violations, archived_violations, search, cameras, show, query]

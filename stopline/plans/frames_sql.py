@@ -2,8 +2,8 @@
 
 MESSAGES = """(
     SELECT *, message ->> 'camera_id' AS camera_id
-    FROM (SELECT *, CASE WHEN try(json_type(decode(msg_value))) = 'OBJECT' THEN decode(msg_value) END AS message
-          FROM (SELECT DISTINCT * FROM frame_messages)))"""
+    FROM (SELECT *, CASE WHEN try(json_type(content)) = 'OBJECT' THEN content END AS message
+          FROM (SELECT DISTINCT *, try(decode(msg_value)) AS content FROM frame_messages)))"""
 
 PARSE_FRAME_MESSAGES = f"""
 SELECT msg_partition, msg_offset, camera_id,

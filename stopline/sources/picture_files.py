@@ -15,12 +15,13 @@ from stopline.sources.storage import Location
 def read_picture_folder(spark: SparkSession, folder: str, light: str | None = None) -> DataFrame:
     """Files at ``<folder>/<camera>/<name>`` as rows of ``frame_files``.
 
-    The last number in a name is the frame's number, and the file's modification time is its time.
+    The last number before a name's extension is the frame's number, and the file's modification time its time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    without_extension = F.regexp_replace("path", r"\.[^./]*\z", "")
     return files.select(
         F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1).alias("camera_id"),
-        F.regexp_extract("path", r"(\d+)[^\d/]*\z", 1).try_cast("bigint").alias("frame_no"),
+        F.regexp_extract(without_extension, r"(\d+)[^\d/]*\z", 1).try_cast("bigint").alias("frame_no"),
         F.col("modificationTime").alias("captured_at"),
         F.lit(light).cast("string").alias("run_light"),
         F.col("content").alias("file_bytes"),

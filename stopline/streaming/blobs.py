@@ -96,19 +96,19 @@ def read_track_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_batch_summary(
-    blobs: DataFrame, cameras: DataFrame, batch_log: str, checkpoint: str, every: str | None = None
+    blobs: DataFrame, cameras: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Log each camera's frames and red-light hits in every batch. A replayed batch is logged once."""
 
     def note(batch: DataFrame, batch_id: int) -> None:
-        write_version(frame_tallies(batch, cameras), batch_log, batch_id)
+        write_version(frame_tallies(batch, cameras), target, batch_id)
 
     return each_batch(blobs, note, checkpoint, every)
 
 
-def read_batch_summary(spark: SparkSession, batch_log: str) -> DataFrame:
+def read_batch_summary(spark: SparkSession, target: str) -> DataFrame:
     """The log's totals per camera, which reconcile to the input."""
-    entries = read_appended(spark, batch_log, "camera_id string, n_frames bigint, n_violations bigint")
+    entries = read_appended(spark, target, "camera_id string, n_frames bigint, n_violations bigint")
     return entries.groupBy("camera_id").agg(
         F.sum("n_frames").alias("n_frames"),
         F.sum("n_violations").alias("n_violations"),

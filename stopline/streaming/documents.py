@@ -30,13 +30,13 @@ _FEED = """violation_id string, feed_rank int, camera_id string, violation_type
 
 
 def start_document_store(
-    detections: DataFrame, store: str, checkpoint: str, every: str | None = None
+    detections: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Store one document per detection, however often and however late it is replayed."""
 
     def merge(docs: DataFrame, _: int) -> None:
         with cached(docs):
-            merge_documents(docs, store)
+            merge_documents(docs, target)
 
     return each_batch(to_violation_docs(detections.select(DETECTION_FIELDS)), merge, checkpoint, every)
 

@@ -22,9 +22,9 @@ from stopline.sources.streams import kafka_address
 from stopline.streaming.batches import each_batch
 
 
-def start_archive(records: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_archive(records: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Archive every record exactly once and unchanged, so that footage can be replayed later."""
-    return each_batch(records, lambda batch, _: archive_records(batch, archive), checkpoint, every)
+    return each_batch(records, lambda batch, _: archive_records(batch, target), checkpoint, every)
 
 
 def start_quarantine(
@@ -45,21 +45,21 @@ def start_quarantine(
     return each_batch(judged.select(*records.columns, "camera_id", "reason"), split, checkpoint, every)
 
 
-def start_feed_watch(records: DataFrame, ledger: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_feed_watch(records: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep a narrow ledger of which camera was heard when, for ``read_feed_sessions``."""
 
     def note(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            append_new(batch, ledger, RECORD_KEY, "arrival_date")
+            append_new(batch, target, RECORD_KEY, "arrival_date")
 
     heard = parse_frame_messages(records).where("camera_id is not null")
     dated = heard.select(*RECORD_KEY, "camera_id", "arrived_at", utc_date("arrived_at").alias("arrival_date"))
     return each_batch(dated, note, checkpoint, every)
 
 
-def read_feed_sessions(spark: SparkSession, ledger: str, since: str | None = None) -> DataFrame:
+def read_feed_sessions(spark: SparkSession, target: str, since: str | None = None) -> DataFrame:
     """The feeds' sessions as they stand, from the date ``since`` on. A late record mends the gap it falls in."""
-    heard = read_appended(spark, ledger, "camera_id string, arrived_at timestamp, arrival_date date")
+    heard = read_appended(spark, target, "camera_id string, arrived_at timestamp, arrival_date date")
     return feed_sessions(feed_spans(heard if since is None else heard.where(F.col("arrival_date") >= since)))
 
 
