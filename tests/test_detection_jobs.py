@@ -98,12 +98,12 @@ def test_a_violation_is_kept_when_the_recogniser_fails(spark, tmp_path):
 def test_recorded_footage_enters_the_registry_under_the_logged_signals(spark, tmp_path):
     files, expected = [{"camera_id": "still", "frame_no": 99}], []
     for camera in CAMERAS:
-        sent = scenes.footage().get(camera["id"], [])
-        for number, picture in enumerate(sent):
-            doubled = scenes.png(picture.repeat(2, axis=1))
-            files.append({"camera_id": camera["id"], "frame_no": number, "captured_at": at(number), "file_bytes": doubled})
-        is_red = [camera["id"] == "still" and 4 <= number < 10 for number in range(len(sent))]
-        frames = [{"no": n, "pixels": picture, "light": "Red" if is_red[n] else "Green"} for n, picture in enumerate(sent)]
+        frames = []
+        for no, picture in enumerate(scenes.footage().get(camera["id"], [])):
+            widened = scenes.png(picture.repeat(2, axis=1))
+            files.append({"camera_id": camera["id"], "frame_no": no, "captured_at": at(no), "file_bytes": widened})
+            light = "Red" if camera["id"] == "still" and 4 <= no < 10 else "Green"
+            frames.append({"no": no, "pixels": picture, "light": light})
         rule = 3 if camera.get("detector") == "direction" else 1
         expected += [(camera["id"], frame["no"], hit_no, rule) for frame, hit_no, _ in plain.hits(frames, camera)]
     changes = [

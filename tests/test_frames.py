@@ -184,7 +184,7 @@ def test_publishing_keys_orders_and_reports(spark, tmp_path):
         {"camera_id": "b", "frame_no": 1},
     ]
     published = publish_frames(table(spark, "frame_files", files), str(tmp_path), first_offset=100)
-    sent = [(offset, key, json.loads(value)) for offset, key, value in rows(published, "msg_offset", "msg_key", "msg_value")]
+    sent = sorted((row.msg_offset, row.msg_key, json.loads(row.msg_value)) for row in published.collect())
     assert [(offset, key, fields["timestamp"], fields["light"]) for offset, key, fields in sent] == [
         (100, b"a", None, "Green"),
         (101, b"a", at(0.25).timestamp(), "Red"),

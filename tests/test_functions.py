@@ -44,8 +44,9 @@ def test_base64_is_strict_and_on_one_line(check):
 
 
 def test_numbers_typed_into_forms(check):
-    check(text.typed_id, "string", {" 007 ": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "-1", "1.0", "\t1", ""]))
-    check(text.typed_number, "string", {" -7.50": -7.5, "3": 3.0} | dict.fromkeys(["1e3", ".5", "1.", "NaN", "４", None]))
+    no_ids, no_numbers = ["9" * 19, "-1", "1.0", "\t1", ""], ["1e3", ".5", "1.", "NaN", "４", None]
+    check(text.typed_id, "string", {" 007 ": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(no_ids))
+    check(text.typed_number, "string", {" -7.50": -7.5, "3": 3.0} | dict.fromkeys(no_numbers))
 
 
 def test_sizes_round_their_halves_as_asked(check):

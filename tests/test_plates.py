@@ -91,7 +91,8 @@ def test_enhanced_crops(spark, tiny_dir):
 
 
 def test_calibration_labels_the_usable_readings(spark, awkward_dir):
-    exact = f"""SELECT DISTINCT crop_id, attempt, pos, if(crop_id[-1] IN ('0', '1', '2', '3'), 'test', 'train') AS split,
+    exact = f"""SELECT DISTINCT crop_id, attempt, pos,
+               if(crop_id[-1] IN ('0', '1', '2', '3'), 'test', 'train') AS split,
                EXISTS (FROM cars WHERE {cleaned("license_number")} = plate) AS registered
         FROM (SELECT *, {cleaned("raw_text")} AS plate FROM ocr_candidates)
         WHERE plate IS NOT NULL AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)"""

@@ -108,7 +108,8 @@ def test_relay_is_exact_and_takes_few_passes_when_every_guess_fails(spark, monke
             return pa.table({"seq": chunk["seq"], "mark": pa.array(marks, pa.binary())}), state
 
     marks, seqs = {0: b"first", 801: b"second", 1210: b"third"}, [*range(1000), *range(1200, 1240)]
-    frames = spark.createDataFrame([("a", seq, marks.get(seq)) for seq in seqs], "camera_id string, seq long, mark binary")
+    marked = [("a", seq, marks.get(seq)) for seq in seqs]
+    frames = spark.createDataFrame(marked, "camera_id string, seq bigint, mark binary")
     repairs, seeds = [], relay._seeds
     monkeypatch.setattr(relay, "_seeds", lambda stale: repairs.append(stale) or seeds(stale))
 

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from stopline.cli.inputs import registry_table
 from stopline.operators import crossings, lanes, shapes, tracking
 from stopline.plans import shapes as queries
 from stopline.plans.shapes_sql import DIRECTION_VEHICLES, RED_LIGHT_VEHICLES
@@ -27,10 +28,12 @@ def test_the_stop_band_excludes_its_limits_and_keeps_halves(spark, cameras):
     assert rows(shapes.red_light_violations(blobs, cameras), "seq", "snapshot_no") == [(1, 0), (2, 1), (5, 2), (6, 3)]
 
 
-def test_a_camera_can_have_a_stop_line_of_its_own(spark, cameras):
-    moved = cameras.selectExpr("*", "if(id = 'still', 300, null) as stop_top", "if(id = 'still', 310, null) stop_bottom")
+def test_a_camera_can_have_a_stop_line_of_its_own(spark, cameras, tmp_path):
+    own = spark.createDataFrame([("still", 300, 310)], "id string, stop_top int, stop_bottom int")
+    cameras.join(own, "id", "left").write.parquet(f"{tmp_path}/cameras.parquet")
     blobs = table(spark, "blobs", [blob(camera, y, 200, y) for camera in ("still", "lively") for y in (147, 305)])
-    assert rows(shapes.red_light_hits(blobs, moved), "camera_id", "cy") == [("lively", 147), ("still", 305)]
+    hits = shapes.red_light_hits(blobs, registry_table(spark, [str(tmp_path)], "cameras"))
+    assert rows(hits, "camera_id", "cy") == [("lively", 147), ("still", 305)]
 
 
 def test_crossings_show_one_point_late_and_every_time(spark):

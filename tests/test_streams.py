@@ -146,6 +146,7 @@ def test_a_late_record_mends_the_gap_between_two_sessions(spark, on_records):
 def test_quarantine_gives_each_bad_record_its_first_reason(spark, tmp_path):
     # The broken records are made up for this test.
     frame = scenes.as_text(scenes.png(scenes.scene()))
+    unusable = map(scenes.as_text, scenes.unusable_pictures())
     cases = [
         (None, "bad_message"),
         (b'[{"camera_id": "still"}]', "bad_message"),
@@ -157,7 +158,7 @@ def test_quarantine_gives_each_bad_record_its_first_reason(spark, tmp_path):
         ({"camera_id": "still"}, "no_image"),
         ({"camera_id": "still", "frame_data": ""}, "no_image"),
         ({"camera_id": "still", "frame_data": f"{frame}\n"}, "bad_base64"),
-        *(({"camera_id": "ramp", "frame_data": scenes.as_text(bad)}, "bad_image") for bad in scenes.unusable_pictures()),
+        *(({"camera_id": "ramp", "frame_data": text}, "bad_image") for text in unusable),
         ({"camera_id": "still", "frame_data": frame, "timestamp": "noon", "light": 7}, None),
     ]
     records = [scenes.record(offset, value) for offset, (value, _) in enumerate(cases)]
