@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stopline.jobs.documents import load_plate_reader
 from stopline.operators.plate_reader import RecognizerLoader
 from stopline.sources.picture_files import read_picture_folder
-from stopline.sources.tables import Registry, for_decoding, read_path, read_registry, read_table
+from stopline.sources.tables import Registry, for_decoding, read_cameras, read_path, read_table
 
 
 def registry_tables(spark: SparkSession, versions: Sequence[str]) -> Registry:
-    return read_registry(spark, versions[0], later=versions[1:])
+    return Registry(*(registry_table(spark, versions, name) for name in Registry._fields))
 
 
 def registry_table(spark: SparkSession, versions: Sequence[str], name: str) -> DataFrame:
-    return read_table(spark, versions[0], name, later=versions[1:])
+    first, *later = versions
+    return read_cameras(spark, first, later) if name == "cameras" else read_table(spark, first, name, later)
 
 
 def frame_files(spark: SparkSession, footage: str, pictures: bool, light: str | None = None) -> DataFrame:

@@ -110,9 +110,11 @@ def _png_rows(data: bytes | None) -> np.ndarray | None:
 
 
 def _unfilter(rows: np.ndarray) -> np.ndarray:
-    pixels = rows[:, 1:].copy()
-    above = np.zeros_like(pixels[0])
-    for kind, row in zip(rows[:, 0].tolist(), pixels):
+    differs_from_above = (rows[:, 0] != _UP) | (rows[:, 1:].max(axis=1) > 0)
+    differs_from_above[0] = True
+    distinct = rows[differs_from_above]
+    pixels, above = distinct[:, 1:], np.zeros_like(rows[0, 1:])
+    for kind, row in zip(distinct[:, 0].tolist(), pixels):
         if kind == _UP:
             row += above
         elif kind == _SUB:
@@ -120,7 +122,7 @@ def _unfilter(rows: np.ndarray) -> np.ndarray:
         elif kind != _NONE:
             row[:] = _unpredict(kind, row.tolist(), above.tolist())
         above = row
-    return pixels.reshape(len(rows), -1, 3)
+    return pixels[differs_from_above.cumsum() - 1].reshape(len(rows), -1, 3)
 
 
 def _unpredict(kind: int, row: list[int], above: list[int]) -> list[int]:

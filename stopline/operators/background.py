@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion
 from stopline.imaging.mixture import FOREGROUND, SHADOW, Mixture
+from stopline.imaging.regions import Region, outer_regions
 from stopline.scaling.joins import broadcast_if_small, union_all
 from stopline.scaling.tasks import deal_out, expand_rows
-from stopline.schemas import FRAME_KEY
+from stopline.schemas import FRAME_KEY, SHAPE
 from stopline.session import task_count
 from stopline.sources.storage import materialize
 
@@ -30,16 +31,41 @@ def cut_bands(frame: np.ndarray, bands: int) -> list[bytes]:
     return [codec.pack(band) for band in np.array_split(frame, bands)]
 
 
-def join_bands(bands: Iterable[bytes]) -> np.ndarray:
-    return np.concatenate([codec.unpack(band) for band in bands])
+def foreground_regions(mask_bands: Iterable[bytes]) -> list[Region]:
+    """The shapes in the packed bands of a mask, once it is rid of shadows, specks and gaps."""
+    *_, cleaned = motion.clean_mask(_joined(mask_bands))
+    return outer_regions(cleaned)
 
 
 def subtract_background(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) -> DataFrame:
     """Replace the ``picture`` of numbered frames by a packed ``mask``: 0 background, 127 shadow, 255 foreground.
 
-    Only full frames give a row, and ``frame_idx`` counts them per camera. The larger a camera's share of
-    the frames, the more bands it gets. Long footage is learned in epochs that hand their models on through
-    the shared folder, which bounds what one task does or can lose.
+    Only full frames give a row, and ``frame_idx`` counts them per camera.
+    """
+
+    def join(mask_bands: list[bytes]) -> Iterator[tuple]:
+        levels = _joined(mask_bands)
+        yield np.count_nonzero(levels == FOREGROUND), np.count_nonzero(levels == SHADOW), codec.pack(levels)
+
+    gives = "foreground_pixels int, shadow_pixels int, mask binary"
+    return expand_rows(_banded_masks(frames, epoch_frames), join, takes=["mask_bands"], gives=gives)
+
+
+def foreground_blobs(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) -> DataFrame:
+    """What ``subtract_background``, ``clean_masks`` and ``extract_blobs`` give in turn, without the masks between."""
+
+    def extract(mask_bands: list[bytes]) -> Iterator[tuple]:
+        for index, region in enumerate(foreground_regions(mask_bands)):
+            yield index, *region
+
+    return expand_rows(_banded_masks(frames, epoch_frames), extract, takes=["mask_bands"], gives=SHAPE)
+
+
+def _banded_masks(frames: DataFrame, epoch_frames: int) -> DataFrame:
+    """Each full frame with its ``frame_idx`` and its ``mask_bands`` from top to bottom.
+
+    The larger a camera's share of the frames, the more bands it gets. Long footage is learned in epochs
+    that hand their models on through the shared folder, which bounds what one task does or can lose.
     """
     lengths = broadcast_if_small(frames.groupBy("camera_id").agg(F.max("seq").alias("length")))
     longest, total = lengths.agg(F.max("length"), F.sum("length")).first()
@@ -60,7 +86,10 @@ def subtract_background(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) ->
             models = [learned[-1].where("model is not null").select(*FRAME_KEY, "band", "model")]
         else:
             learned.append(_learn_bands(due, models, save_after=None))
-    return _whole_masks(union_all(learned).where("levels is not null"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("band", "levels")))["levels"].alias("mask_bands")
+    masks = deal_out(union_all(learned).where("levels is not null"), *FRAME_KEY)
+    return masks.groupBy(*FRAME_KEY, "frame", "frame_idx").agg(in_order).select("frame.*", "frame_idx", "mask_bands")
 
 
 def _learn_bands(frames: DataFrame, models: list[DataFrame], save_after: int | None) -> DataFrame:
@@ -97,12 +126,5 @@ class _BandLearner:
         yield self.mixture.frames, levels, self.mixture.save() if seq == self.save_after else None
 
 
-def _whole_masks(bands: DataFrame) -> DataFrame:
-    def join(parts: list[bytes]) -> Iterator[tuple]:
-        levels = join_bands(parts)
-        yield np.count_nonzero(levels == FOREGROUND), np.count_nonzero(levels == SHADOW), codec.pack(levels)
-
-    parts = F.sort_array(F.collect_list(F.struct("band", "levels")))["levels"].alias("parts")
-    gathered = deal_out(bands, *FRAME_KEY).groupBy(*FRAME_KEY, "frame", "frame_idx").agg(parts)
-    gives = "foreground_pixels int, shadow_pixels int, mask binary"
-    return expand_rows(gathered.select("frame.*", "frame_idx", "parts"), join, takes=["parts"], gives=gives)
+def _joined(bands: Iterable[bytes]) -> np.ndarray:
+    return np.concatenate([codec.unpack(band) for band in bands])

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from stopline.functions import rules
 from stopline.functions.text import to_base64
-from stopline.operators.background import subtract_background
+from stopline.operators.background import foreground_blobs
 from stopline.operators.baselines import red_light_blobs
 from stopline.operators.cameras import from_cameras
 from stopline.operators.crossings import wrong_direction_hits
 from stopline.operators.documents import to_violation_docs
 from stopline.operators.evidence import crop_evidence
-from stopline.operators.masks import clean_masks, extract_blobs
 from stopline.operators.plate_reader import RecognizerLoader, read_plates
 from stopline.operators.shapes import filter_vehicle_blobs, red_light_hits, stop_band_blobs
 from stopline.operators.signals import red_phases, with_red_phase
@@ -38,11 +37,10 @@ def detect_red_light(frames: DataFrame, cameras: DataFrame, signal_changes: Data
 
 def detect_wrong_direction(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """Hits at direction cameras. Tracks age with every full frame, be it empty, and with no other."""
-    masks = clean_masks(subtract_background(from_cameras(frames, cameras, DIRECTION)))
-    frame = F.struct(*frames.drop("picture").columns).alias("frame")
-    blobs = extract_blobs(masks.select("camera_id", F.col("frame_idx").alias("seq"), frame, "mask"))
-    points = follow_vehicles(filter_vehicle_blobs(materialize(blobs), cameras, DIRECTION))
-    return _numbered(wrong_direction_hits(points, cameras).select("frame.*", *BOX), frames, DIRECTION)
+    blobs = materialize(foreground_blobs(from_cameras(frames, cameras, DIRECTION)))
+    recounted = blobs.withColumns({"sent_seq": F.col("seq"), "seq": F.col("frame_idx")})
+    hits = wrong_direction_hits(follow_vehicles(filter_vehicle_blobs(recounted, cameras, DIRECTION)), cameras)
+    return _numbered(hits.withColumn("seq", F.col("sent_seq")), frames, DIRECTION)
 
 
 def detect_violations(frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None) -> DataFrame:

@@ -57,29 +57,15 @@ def offences(docs: DataFrame, gap: int = SECOND) -> DataFrame:
 
 
 def repeat_offenders(docs: DataFrame) -> DataFrame:
-    """Plates with at least two offences, and the most they committed within any 168 hours.
-
-    Every offence raises its plate's tally and lowers it again a week later. The tally's peak is found
-    per day first, so the most notorious plate is spread over as many tasks as it has days.
-    """
-    steps = offences(docs).selectExpr("plate", "camera_id", f"stack(2, at, 1, at + {_WEEK + 1}, -1) as (at, step)")
-    within_day = up_to_here(Window.partitionBy("plate", "day").orderBy("at", "step"))
-    offence_time = F.when(F.col("step") > 0, F.timestamp_micros("at"))
-    days = (
-        steps.withColumn("day", floor_div(F.col("at"), DAY))
-        .withColumn("rise", F.sum("step").over(within_day))
-        .groupBy("plate", "day")
-        .agg(F.sum("step").alias("change"), F.max("rise").alias("rise"))
-    )
-    opening = F.sum("change").over(up_to_here(Window.partitionBy("plate").orderBy("day"))) - F.col("change")
-    peaks = days.withColumn("peak", opening + F.col("rise")).groupBy("plate").agg(F.max("peak").alias("max_in_week"))
-    totals = steps.groupBy("plate").agg(
-        F.count(offence_time).alias("n_offences"),
+    """Plates with at least two offences, and the most they committed within any 168 hours."""
+    committed = offences(docs)
+    totals = committed.groupBy("plate").agg(
+        F.count("*").alias("n_offences"),
         F.count_distinct("camera_id").alias("n_cameras"),
-        F.min(offence_time).alias("first_time"),
-        F.max(offence_time).alias("last_time"),
+        F.timestamp_micros(F.min("at")).alias("first_time"),
+        F.timestamp_micros(F.max("at")).alias("last_time"),
     )
-    return totals.where("n_offences >= 2").join(peaks, "plate")
+    return totals.where("n_offences >= 2").join(_worst_weeks(committed), "plate")
 
 
 def approx_distinct_plates(docs: DataFrame) -> DataFrame:
@@ -130,6 +116,23 @@ def reconcile_stores(docs: DataFrame, violations: DataFrame, tolerance: int = 2
     )
 
 
+def _worst_weeks(committed: DataFrame) -> DataFrame:
+    """Each plate's ``max_in_week``: the peak of a tally that every offence raises, and lowers a week later.
+
+    The peak is found per hour first, so the most notorious plate is spread over as many tasks as it has hours.
+    """
+    steps = committed.selectExpr("plate", f"stack(2, at, 1, at + {_WEEK + 1}, -1) as (at, step)")
+    within_hour = up_to_here(Window.partitionBy("plate", "hour").orderBy("at", "step"))
+    hours = (
+        steps.withColumn("hour", floor_div(F.col("at"), HOUR))
+        .withColumn("rise", F.sum("step").over(within_hour))
+        .groupBy("plate", "hour")
+        .agg(F.sum("step").alias("change"), F.max("rise").alias("rise"))
+    )
+    opening = F.sum("change").over(up_to_here(Window.partitionBy("plate").orderBy("hour"))) - F.col("change")
+    return hours.withColumn("peak", opening + F.col("rise")).groupBy("plate").agg(F.max("peak").alias("max_in_week"))
+
+
 def _frame_micros() -> Column:
     return event_millis(F.col("frame_time")) * 1000
 

@@ -73,10 +73,12 @@ def zone_occupancy(blobs: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def frame_tallies(blobs: DataFrame, cameras: DataFrame) -> DataFrame:
     """Frames and red-light hits per camera, registered or not."""
-    hit = F.when(F.col("detector").isNotNull() & rules.runs_red_light(), F.col("blob_idx")).alias("hit")
-    marked = blobs.join(camera_config(cameras, RED_LIGHT), "camera_id", "left").select(*FRAME_KEY, hit).distinct()
+    # Every row stands for its frame with a null, and a hit also for itself, so one shuffle drops all repeats.
+    frame, is_hit = F.lit(None).cast("int"), F.col("detector").isNotNull() & rules.runs_red_light()
+    marks = F.explode(F.when(is_hit, F.array(frame, "blob_idx")).otherwise(F.array(frame))).alias("hit")
+    marked = blobs.join(camera_config(cameras, RED_LIGHT), "camera_id", "left").select(*FRAME_KEY, marks).distinct()
     return marked.groupBy("camera_id").agg(
-        F.count_distinct("seq").alias("n_frames"), F.count("hit").alias("n_violations")
+        F.count_if(F.col("hit").isNull()).alias("n_frames"), F.count("hit").alias("n_violations")
     )
 
 

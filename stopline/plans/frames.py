@@ -9,7 +9,7 @@ from stopline.operators import background, detection, frames, masks, messages
 from stopline.schemas import BOX, RECORD_KEY
 from stopline.settings import DIRECTION, RED_LIGHT
 from stopline.sources.storage import scratch_path
-from stopline.sources.tables import read_pictures, read_table
+from stopline.sources.tables import read_cameras, read_pictures, read_table
 
 
 def publish_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_frame_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's detector, settings and rule, or that it has no route."""
-    return messages.route_frames(_parsed(spark, data_dir), _cameras(spark, data_dir))
+    return messages.route_frames(_parsed(spark, data_dir), read_cameras(spark, data_dir))
 
 
 def frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,31 +63,28 @@ def extract_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtract_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreground and shadow in each frame of the direction cameras, against their learned backgrounds."""
-    separated = background.subtract_background(_frames(spark, data_dir, DIRECTION))
+    numbered, _ = _frames_and_cameras(spark, data_dir, DIRECTION)
+    separated = background.subtract_background(numbered)
     return separated.select(*RECORD_KEY, "camera_id", "frame_idx", "foreground_pixels", "shadow_pixels")
 
 
 def detect_red_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars on the stop line under a red light, found from pixels."""
-    hits = detection.detect_red_light(_frames(spark, data_dir, RED_LIGHT), _cameras(spark, data_dir))
+    hits = detection.detect_red_light(*_frames_and_cameras(spark, data_dir, RED_LIGHT))
     return hits.select(*RECORD_KEY, "hit_no", "camera_id", *BOX)
 
 
 def detect_wrong_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that go the wrong way, found from pixels."""
-    hits = detection.detect_wrong_direction(_frames(spark, data_dir, DIRECTION), _cameras(spark, data_dir))
+    hits = detection.detect_wrong_direction(*_frames_and_cameras(spark, data_dir, DIRECTION))
     return hits.select(*RECORD_KEY, "hit_no", "camera_id", *BOX)
 
 
 def record_footage_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car and violation that each hit in the recorded footage gets in the registry."""
-    tables = (read_table(spark, data_dir, name) for name in ("signal_changes", "cameras", "cars", "violations"))
-    files = read_pictures(spark, data_dir, "frame_files")
-    return footage.record_footage(files, *tables, scratch_path(spark, "registry"))
-
-
-def _cameras(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cameras")
+    changes, cars, violations = (read_table(spark, data_dir, name) for name in ("signal_changes", "cars", "violations"))
+    files, cameras = read_pictures(spark, data_dir, "frame_files"), read_cameras(spark, data_dir)
+    return footage.record_footage(files, changes, cameras, cars, violations, scratch_path(spark, "registry"))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +96,12 @@ def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_pictures(_parsed(spark, data_dir))
 
 
-def _camera_pictures(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
-    return messages.camera_pictures(_parsed(spark, data_dir), _cameras(spark, data_dir), detector)
-
-
-def _frames(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
-    return messages.in_arrival_order(_camera_pictures(spark, data_dir, detector))
+def _frames_and_cameras(spark: SparkSession, data_dir: str, detector: str) -> tuple[DataFrame, DataFrame]:
+    cameras = read_cameras(spark, data_dir)
+    return messages.in_arrival_order(messages.camera_pictures(_parsed(spark, data_dir), cameras, detector)), cameras
 
 
 def _motion_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    grey = messages.in_arrival_order(frames.grey_frames(_camera_pictures(spark, data_dir, RED_LIGHT)))
-    return masks.motion_masks(grey, _cameras(spark, data_dir))
+    cameras = read_cameras(spark, data_dir)
+    grey = frames.grey_frames(messages.camera_pictures(_parsed(spark, data_dir), cameras, RED_LIGHT))
+    return masks.motion_masks(messages.in_arrival_order(grey), cameras)

@@ -7,107 +7,104 @@ from pyspark.sql import DataFrame, SparkSession
 from stopline.operators import crossings, lanes, shapes, signals, tracking
 from stopline.schemas import BLOB_KEY, BOX
 from stopline.settings import DIRECTION, RED_LIGHT
-from stopline.sources.tables import read_table
+from stopline.sources.tables import read_cameras, read_table
 
 
 def filter_vehicle_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes that are the size of a vehicle for their camera's detector."""
-    vehicles = shapes.filter_vehicle_blobs(_blobs(spark, data_dir).select(*BLOB_KEY, "area"), _cameras(spark, data_dir))
-    return vehicles.select(*BLOB_KEY, "detector", "area")
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    return shapes.filter_vehicle_blobs(blobs.select(*BLOB_KEY, "area"), cameras).select(*BLOB_KEY, "detector", "area")
 
 
 def red_light_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle centred in the stop band under a red light, with its snapshot's number."""
-    return shapes.red_light_violations(_blobs(spark, data_dir), _cameras(spark, data_dir))
+    return shapes.red_light_violations(*_blobs_and_cameras(spark, data_dir))
 
 
 def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each frame, whether a vehicle is in the approach zone, and so whether the baseline is renewed."""
-    return shapes.zone_occupancy(_blobs(spark, data_dir), _cameras(spark, data_dir))
+    return shapes.zone_occupancy(*_blobs_and_cameras(spark, data_dir))
 
 
 def blob_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of each camera's shapes, to check that its area limits suit its view."""
-    return shapes.blob_area_quantiles(_blobs(spark, data_dir), _cameras(spark, data_dir))
+    return shapes.blob_area_quantiles(*_blobs_and_cameras(spark, data_dir))
 
 
 def learn_lane_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each camera's four lanes lie, learned from its traffic."""
-    blobs = _blobs(spark, data_dir).select(*BLOB_KEY, "area", "cx")
-    return lanes.learn_lane_centres(shapes.filter_vehicle_blobs(blobs, _cameras(spark, data_dir)))
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    return lanes.learn_lane_centres(shapes.filter_vehicle_blobs(blobs.select(*BLOB_KEY, "area", "cx"), cameras))
 
 
 def signal_state_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame with the light that the operators had set for its camera at that moment."""
-    return signals.signal_state_asof(_blobs(spark, data_dir), _red_phases(spark, data_dir))
+    return signals.signal_state_asof(read_table(spark, data_dir, "blobs"), _red_phases(spark, data_dir))
 
 
 def red_phase_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's red phases according to the signal log, with the stop-band hits within each."""
-    phases = _red_phases(spark, data_dir)
-    return signals.red_phase_violations(phases, _blobs(spark, data_dir), _cameras(spark, data_dir))
+    return signals.red_phase_violations(_red_phases(spark, data_dir), *_blobs_and_cameras(spark, data_dir))
 
 
 def track_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle shape of the direction cameras with the track that it belongs to."""
-    return _track_points(spark, data_dir, DIRECTION).select(*BLOB_KEY, "track_id", "cx", "cy")
+    points = tracking.track_vehicles(_vehicles(*_blobs_and_cameras(spark, data_dir), DIRECTION))
+    return points.select(*BLOB_KEY, "track_id", "cx", "cy")
 
 
 def expire_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that have ended, with where and when each began and stopped."""
-    return tracking.expire_tracks(_track_points(spark, data_dir, DIRECTION), _blobs(spark, data_dir))
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    return tracking.expire_tracks(tracking.track_vehicles(_vehicles(blobs, cameras, DIRECTION)), blobs)
 
 
 def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track point with the path that led to it."""
-    return tracking.track_history(_track_points(spark, data_dir, DIRECTION))
+    return tracking.track_history(tracking.track_vehicles(_vehicles(*_blobs_and_cameras(spark, data_dir), DIRECTION)))
 
 
 def line_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where tracks cross the upper tripwire going up or the lower one going down."""
-    crossed = crossings.line_crossings(_track_points(spark, data_dir, DIRECTION), _cameras(spark, data_dir))
-    return crossed.select(*BLOB_KEY, "track_id", "direction", "p1", "p2")
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    points = tracking.track_vehicles(_vehicles(blobs, cameras, DIRECTION))
+    return crossings.line_crossings(points, cameras).select(*BLOB_KEY, "track_id", "direction", "p1", "p2")
 
 
 def wrong_direction_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that go the wrong way, with the box for their evidence picture."""
-    points = _track_points(spark, data_dir, DIRECTION, "ts")
-    return crossings.wrong_direction_violations(points, _cameras(spark, data_dir))
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    points = tracking.track_vehicles(_vehicles(blobs, cameras, DIRECTION, "ts"))
+    return crossings.wrong_direction_violations(points, cameras)
 
 
 def direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legal and wrong-way crossings at each direction camera."""
-    points = tracking.follow_vehicles(_vehicles(spark, data_dir, DIRECTION))
-    return crossings.direction_counts(points, _cameras(spark, data_dir))
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    return crossings.direction_counts(tracking.follow_vehicles(_vehicles(blobs, cameras, DIRECTION)), cameras)
 
 
 def tracked_red_light_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each red-light runner once, including fast cars that jump the stop band between two frames."""
-    points = _track_points(spark, data_dir, RED_LIGHT, "light")
-    return crossings.tracked_red_light_crossings(points, _cameras(spark, data_dir))
+    blobs, cameras = _blobs_and_cameras(spark, data_dir)
+    points = tracking.track_vehicles(_vehicles(blobs, cameras, RED_LIGHT, "light"))
+    return crossings.tracked_red_light_crossings(points, cameras)
 
 
 def label_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations that both detectors' rules find, labelled and counted per camera."""
-    return crossings.label_violations(_blobs(spark, data_dir), _cameras(spark, data_dir))
+    return crossings.label_violations(*_blobs_and_cameras(spark, data_dir))
 
 
-def _blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "blobs")
-
-
-def _cameras(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cameras")
+def _blobs_and_cameras(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "blobs"), read_cameras(spark, data_dir)
 
 
 def _red_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.red_phases(read_table(spark, data_dir, "signal_changes"))
 
 
-def _vehicles(spark: SparkSession, data_dir: str, detector: str, *carried: str) -> DataFrame:
-    blobs = _blobs(spark, data_dir).select(*BLOB_KEY, *BOX, "area", "cx", "cy", *carried)
-    return shapes.filter_vehicle_blobs(blobs, _cameras(spark, data_dir), detector).drop("area", "detector")
-
-
-def _track_points(spark: SparkSession, data_dir: str, detector: str, *carried: str) -> DataFrame:
-    return tracking.track_vehicles(_vehicles(spark, data_dir, detector, *carried))
+def _vehicles(blobs: DataFrame, cameras: DataFrame, detector: str, *carried: str) -> DataFrame:
+    """A detector's vehicles, with only the columns that tracking reads and those to be ``carried`` through it."""
+    narrow = blobs.select(*BLOB_KEY, *BOX, "area", "cx", "cy", *carried)
+    return shapes.filter_vehicle_blobs(narrow, cameras, detector).drop("area", "detector")

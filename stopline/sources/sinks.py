@@ -6,6 +6,7 @@ Each assumes one writer per table.
 from __future__ import annotations
 
 import logging
+import math
 import posixpath
 import secrets
 import uuid
@@ -22,6 +23,8 @@ from stopline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_FILE = 10_000
+
 
 def write_once(table: DataFrame, path: str, finish: Callable[[Location], None] | None = None) -> DataFrame:
     """Publish a table under ``path`` in one step, unless it is there already, and read it back.
@@ -58,27 +61,29 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str) -> int:
     """Append the rows whose key a table laid out by day does not hold yet, and count them.
 
     Copies of a row must fall on the same day. Only the keys stored for the days and key range at hand
-    are read, so the cost does not grow with the table and no state has to remember old keys. ``rows``
-    is read up to three times; persist it if it is costly.
+    are read, so no state has to remember old keys and older days cost nothing. ``rows`` is read up to
+    three times; persist it if it is costly.
     """
     spark, key = rows.sparkSession, list(key)
-    fresh = rows.dropDuplicates(key)
     ranges = [F.struct(F.min(column), F.max(column)) for column in key]
-    days, *bounds = rows.agg(F.collect_set(F.struct(day)), *ranges).first()
-    if not days:
+    count, days, *bounds = rows.agg(F.count("*"), F.collect_set(F.struct(day)), *ranges).first()
+    if not count:
         return 0
+
+    fresh = rows.dropDuplicates(key)
     touched = {_day_folder(day, value) for (value,) in days}.intersection(Location(spark, path).names(f"{day}=*"))
     if touched:
         stored = spark.read.schema(rows.select(key).schema).parquet(*(f"{path}/{folder}" for folder in touched))
         for column, (low, high) in zip(key, bounds):
             stored = stored.where(F.col(column).between(low, high))
         fresh = fresh.join(stored.join(rows.select(key).distinct(), key, "left_semi"), key, "left_anti")
-    added = Observation()
-    counted = fresh.select(rows.columns).hint("rebalance", day).observe(added, F.count("*").alias("rows"))
-    # Under an attempt number of its own, a write cannot adopt the unfinished files of one that crashed.
-    writer = counted.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, "append", day)
-    return added.get["rows"]
+
+    # Few files per day, and none too large. A stateful stream runs without adaptive execution to size them.
+    if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        gathered = fresh.hint("rebalance", day)
+    else:
+        gathered = fresh.repartition(day, F.pmod(F.hash(*key), F.lit(math.ceil(count / _ROWS_PER_FILE))))
+    return _append(gathered.select(rows.columns), path, day)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -111,6 +116,17 @@ def read_upserted(spark: SparkSession, path: str, schema: str, key: Sequence[str
     return changes.groupBy(*key).agg(F.max_by(row, "version").alias("newest")).select("newest.*")
 
 
+def _append(rows: DataFrame, path: str, day: str) -> int:
+    options = {
+        # Under an attempt number of its own, a write cannot adopt the unfinished files of one that crashed.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    added = Observation()
+    rows.observe(added, F.count("*").alias("rows")).write.options(**options).parquet(path, "append", partitionBy=day)
+    return added.get["rows"]
+
+
 def _version_path(path: str, version: int) -> str:
     return f"{path}/version={version}"
 

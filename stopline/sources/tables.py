@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.schemas import TABLES
+from stopline.settings import CAMERA_DEFAULTS
 from stopline.sources.storage import Location
 
 _FULL_TASK_BYTES = 4 << 20
@@ -34,9 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str, later: Sequence[str]
     Jobs write only the tables they change. Pass their targets in ``later``, oldest first, to get the
     newest version of the table.
     """
-    paths = (table_path(version, name) for version in reversed(later))
-    path = next((path for path in paths if Location(spark, path).exists()), table_path(folder, name))
-    return read_path(spark, path, name)
+    return read_path(spark, _newest_path(spark, folder, name, later), name)
+
+
+def read_cameras(spark: SparkSession, folder: str, later: Sequence[str] = ()) -> DataFrame:
+    """The cameras, with those optional columns for detector settings that their table has."""
+    path, declared = _newest_path(spark, folder, "cameras", later), StructType.fromDDL(TABLES["cameras"])
+    optional = CAMERA_DEFAULTS.keys() - declared.names
+    settings = [field for field in spark.read.parquet(path).schema if field.name in optional]
+    return spark.read.schema(StructType(declared.fields + settings)).parquet(path)
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -80,3 +87,8 @@ def conform(table: DataFrame, name: str) -> DataFrame:
             for field in StructType.fromDDL(TABLES[name])
         ]
     )
+
+
+def _newest_path(spark: SparkSession, folder: str, name: str, later: Sequence[str]) -> str:
+    paths = (table_path(version, name) for version in reversed(later))
+    return next((path for path in paths if Location(spark, path).exists()), table_path(folder, name))

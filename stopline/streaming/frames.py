@@ -33,7 +33,7 @@ from stopline.functions import rules
 from stopline.imaging import codec, motion
 from stopline.imaging.mixture import Mixture
 from stopline.imaging.regions import Region, outer_regions
-from stopline.operators.background import MIN_BANDS, cut_bands, join_bands
+from stopline.operators.background import MIN_BANDS, cut_bands, foreground_regions
 from stopline.operators.baselines import Baseline
 from stopline.operators.cameras import camera_config, camera_settings
 from stopline.operators.detection import hit_documents
@@ -208,8 +208,7 @@ def _red_light_hits(mask: bytes, facts: dict) -> list[Region]:
 
 
 def _direction_hits(bands: list[dict], facts: dict, tracker: Tracker) -> list[Region]:
-    *_, cleaned = motion.clean_mask(join_bands(band["mask"] for band in bands))
-    regions, seq = outer_regions(cleaned), bands[0]["frame_idx"]
+    regions, seq = foreground_regions(band["mask"] for band in bands), bands[0]["frame_idx"]
     vehicles = [region for region in regions if rules.is_vehicle(DIRECTION, {**facts, "area": region.area}.get)]
     tracker.expire(seq)
     placed = tracker.follow((seq, *vehicle.box, vehicle.cx, vehicle.cy) for vehicle in vehicles)

@@ -14,8 +14,9 @@ from stopline.imaging.regions import outer_regions
 from tests.support import plain, scenes
 
 sides, seeds = st.integers(1, 40), st.integers(0, 10_000)
-pictures = st.builds(scenes.noise, sides, sides, seeds)
-masks = st.builds(lambda picture, level: picture[..., 0] < level, pictures, st.integers(0, 255))
+noise = st.builds(scenes.noise, sides, sides, seeds)
+pictures = noise | noise.map(lambda picture: picture.repeat(1 + picture[:, 0, 0] % 5, axis=0))
+masks = st.builds(lambda picture, level: picture[..., 0] < level, noise, st.integers(0, 255))
 
 
 @given(pictures, st.lists(st.integers(0, 4), min_size=1, max_size=5))
