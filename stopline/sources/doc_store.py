@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from stopline.functions.times import event_time, utc_date
 from stopline.schemas import TABLES
-from stopline.sources.sinks import append_new, read_appended
+from stopline.sources.sinks import append_new, day_folders, read_appended
 
 # Documents that came from the frame topic also say which hit of which record they are.
 _STORED = f"{TABLES['violation_docs']}, msg_partition int, msg_offset bigint, hit_no int, event_date date"
 
 
-def merge_documents(docs: DataFrame, store: str) -> int:
-    """Insert the documents whose id is not stored yet, and count them. Stored ones never change."""
+def stored_days(spark: SparkSession, store: str) -> set[str]:
+    return day_folders(spark, store, "event_date")
+
+
+def merge_documents(docs: DataFrame, store: str, look_in: set[str] | None = None) -> int:
+    """Insert the documents whose id is not stored yet, and count them. Stored ones never change.
+
+    Ids are looked for on all days, or only on the ``stored_days`` given as ``look_in``.
+    """
     dated = docs.withColumn("event_date", utc_date(event_time(F.col("frame_time"))))
-    return append_new(dated, store, key=["violation_id"], day="event_date")
+    return append_new(dated, store, ["violation_id"], "event_date", look_in)
 
 
 def read_documents(spark: SparkSession, store: str) -> DataFrame:

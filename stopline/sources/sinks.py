@@ -57,12 +57,18 @@ def write_tables(target: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str) -> int:
+def day_folders(spark: SparkSession, path: str, day: str) -> set[str]:
+    """The names of the folders that a table laid out by the column ``day`` has so far."""
+    return set(Location(spark, path).names(f"{day}=*"))
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str, look_in: set[str] | None = None) -> int:
     """Append the rows whose key a table laid out by day does not hold yet, and count them.
 
     Copies of a row must fall on the same day. Only the keys stored for the days and key range at hand
-    are read, so no state has to remember old keys and older days cost nothing. ``rows`` is read up to
-    three times; persist it if it is costly.
+    are read, so no state has to remember old keys and older days cost nothing. A caller who knows which
+    ``day_folders`` alone can hold copies names them in ``look_in``. ``rows`` is read up to three times;
+    persist it if it is costly.
     """
     spark, key = rows.sparkSession, list(key)
     ranges = [F.struct(F.min(column), F.max(column)) for column in key]
@@ -71,8 +77,8 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str) -> int:
         return 0
 
     fresh = rows.dropDuplicates(key)
-    touched = {_day_folder(day, value) for (value,) in days}.intersection(Location(spark, path).names(f"{day}=*"))
-    if touched:
+    folders = day_folders(spark, path, day) if look_in is None else look_in
+    if touched := folders & {_day_folder(day, value) for (value,) in days}:
         stored = spark.read.schema(rows.select(key).schema).parquet(*(f"{path}/{folder}" for folder in touched))
         for column, (low, high) in zip(key, bounds):
             stored = stored.where(F.col(column).between(low, high))

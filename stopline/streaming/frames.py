@@ -1,69 +1,28 @@
-"""The main job: from the live frame stream to stored violation documents.
-
-Every micro-batch takes three steps, so that even one very busy camera keeps many cores at work:
-
-1. Records are screened, decoded and cut into parts, on any core. A red-light frame gives its working
-   picture, a direction frame its horizontal bands.
-2. Each part of each camera has its own background in Spark's state store, and becomes a mask.
-3. Each camera's masks are searched for hits, which is quick. The few live tracks that this step needs go
-   from one batch to the next in a small table inside the checkpoint.
-
-A task holds one camera's share of one batch at most, so the batch limit bounds its memory. Long backlogs
-are better given to the backfill job, which gives the same documents.
-"""
+"""The main job: from the live frame stream to stored violation documents."""
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from stopline.functions import rules
-from stopline.imaging import codec, motion
-from stopline.imaging.mixture import Mixture
-from stopline.imaging.regions import Region, outer_regions
-from stopline.operators.background import MIN_BANDS, cut_bands, foreground_regions
-from stopline.operators.baselines import Baseline
-from stopline.operators.cameras import camera_config, camera_settings
+
 from stopline.operators.detection import hit_documents
-from stopline.operators.evidence import cut_evidence
-from stopline.operators.messages import ARRIVAL_ORDER, BAD_IMAGE, parse_frame_messages, screen_envelopes
 from stopline.operators.plate_reader import RecognizerLoader
-from stopline.operators.tracking import Tracker
-from stopline.scaling.tasks import deal_out, expand_rows
-from stopline.schemas import RECORD_KEY
+from stopline.scaling.tasks import deal_out
 from stopline.session import concurrently
-from stopline.settings import DIRECTION, RED, RED_LIGHT
 from stopline.sources.archive import archive_rejects
-from stopline.sources.doc_store import merge_documents
+from stopline.sources.doc_store import merge_documents, stored_days
 from stopline.sources.sinks import read_appended, read_version, write_version
 from stopline.sources.storage import cached
 from stopline.streaming.batches import each_batch
+from stopline.streaming.detectors import LIVE_TRACKS, cut_parts, find_hits, mask_parts, records_of
 
 log = logging.getLogger(__name__)
 
-# The facts are a frame's light and time and its camera's settings. As JSON they pass through pandas unchanged.
-_MASKED_PART = """msg_key binary, msg_value binary, msg_partition int, msg_offset bigint, arrived_us bigint,
-    camera_id string, facts string, reason string, part int, picture binary, frame_idx bigint, mask binary"""
-_FINDING = """camera_id string, msg_partition int, msg_offset bigint, frame_time double, detector string, hit_no int,
-    crop binary, tracks string"""
-_LIVE_TRACKS = "camera_id string, tracks string"
 _BATCH_LOG = "n_frames bigint, n_rejected bigint, n_redelivered bigint, n_violations bigint, version bigint"
 
-# Rejected records need no state. They pass the keyed step in this many groups.
-_REJECT_GROUPS = 61
-
 
 def start_frame_violations(
     records: DataFrame,
@@ -76,31 +35,35 @@ def start_frame_violations(
     load_recognizer: RecognizerLoader | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store a document for every violation, set bad records aside, and log what each batch did."""
+    """Store a document for every violation, set bad records aside, and log what each batch did.
+
+    Batches must bring each partition's records in the order of their offsets, as Kafka does. A record at
+    or below an offset that its camera has passed counts as redelivered. A long backlog is better given to
+    the backfill job, which gives the same documents.
+    """
     live_tracks = f"{checkpoint}/live_tracks"
+    # One run never finds a hit twice, so only what was stored before it can hold one of its documents.
+    earlier_days = stored_days(records.sparkSession, store)
 
     def store_hits(hits: DataFrame) -> None:
-        with cached(hit_documents(hits, load_recognizer)) as docs:
-            merge_documents(docs, store)
+        with cached(hit_documents(deal_out(hits) if load_recognizer else hits, load_recognizer)) as docs:
+            merge_documents(docs, store, look_in=earlier_days)
 
     def deliver(parts: DataFrame, batch_id: int) -> None:
         spark = parts.sparkSession
-        tracks = read_version(spark, live_tracks, _LIVE_TRACKS, batch_id - 1)
-        with cached(parts), cached(_find_hits(parts, tracks)) as findings:
-            hits = findings.where("crop is not null")
+        tracks = read_version(spark, live_tracks, LIVE_TRACKS, batch_id - 1)
+        with cached(parts), cached(find_hits(parts, tracks)) as findings:
+            hits, next_tracks = findings.where("crop is not null"), findings.select(tracks.columns).dropna()
             n_violations = hits.count()
             counts, _, _ = concurrently(
                 spark,
-                lambda: _set_rejects_aside(parts, rejects),
+                lambda: _set_rejects_aside(records_of(parts), rejects),
                 lambda: store_hits(hits) if n_violations else None,
-                lambda: write_version(findings.select(tracks.columns).dropna().coalesce(1), live_tracks, batch_id),
+                lambda: write_version(next_tracks.repartition(1), live_tracks, batch_id),
             )
-        figures = {**counts.asDict(), "n_violations": n_violations}
-        entry = [F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()]
-        write_version(spark.range(1, numPartitions=1).select(entry), batch_log, batch_id)
-        log.info("Batch %d: %d frames, %d violations", batch_id, counts.n_frames, n_violations)
+        _log_batch(spark, batch_log, batch_id, **counts.asDict(), n_violations=n_violations)
 
-    return each_batch(_mask_parts(_cut_parts(records, cameras)), deliver, checkpoint, every)
+    return each_batch(mask_parts(cut_parts(records, cameras)), deliver, checkpoint, every)
 
 
 def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
@@ -108,120 +71,8 @@ def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
     return read_appended(spark, batch_log, _BATCH_LOG).withColumnRenamed("version", "batch_id")
 
 
-def _cut_parts(records: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The packed ``pixels`` of each frame's parts. Part 0 keeps the ``picture``, or a reject's original bytes."""
-
-    def cut(value: bytes | None, picture: bytes | None, reason: str | None, detector: str | None) -> Iterator[tuple]:
-        frame = None if reason else motion.full_frame(picture)
-        if frame is None:
-            yield value, reason or BAD_IMAGE, 0, None, None
-        elif detector == RED_LIGHT:
-            yield None, None, 0, picture, codec.pack(motion.working_picture(frame))
-        else:
-            for part, pixels in enumerate(cut_bands(frame, MIN_BANDS)):
-                yield None, None, part, None if part else picture, pixels
-
-    screened = screen_envelopes(parse_frame_messages(deal_out(records)), cameras)
-    configured = screened.join(camera_config(cameras), "camera_id", "left").select(
-        *screened.drop("arrived_at", "light", "frame_time").columns,
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.to_json(camera_settings("light", "frame_time"), {"ignoreNullFields": "false"}).alias("facts"),
-        "detector",
-    )
-    gives = "msg_value binary, reason string, part int, picture binary, pixels binary"
-    return expand_rows(configured, cut, takes=["msg_value", "picture", "reason"], reads=["detector"], gives=gives)
-
-
-def _mask_parts(parts: DataFrame) -> DataFrame:
-    """Replace ``pixels`` by their packed ``mask``. Rejected and redelivered records get none."""
-    watched_part = F.concat_ws("/", "detector", "part", "camera_id")
-    reject_group = F.pmod("msg_offset", F.lit(_REJECT_GROUPS)).cast("string")
-    keyed = parts.withColumn("owner", F.when(F.col("reason").isNull(), watched_part).otherwise(reject_group))
-    return keyed.groupBy("owner").applyInPandasWithState(
-        _mask_part, _MASKED_PART, "offsets map<int, bigint>, background binary", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _mask_part(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(batches).sort_values(ARRIVAL_ORDER)
-    masks, numbers = [None] * len(rows), [0] * len(rows)
-    if rows.reason.iloc[0] is None:
-        passed, saved = state.get if state.exists else ({}, None)
-        background = _Background(json.loads(rows.facts.iloc[0]), saved)
-        for position, (partition, offset, pixels) in enumerate(zip(rows.msg_partition, rows.msg_offset, rows.pixels)):
-            if partition not in passed or offset > passed[partition]:
-                passed[partition] = offset
-                masks[position], numbers[position] = background.separate(pixels)
-        state.update((passed, background.save()))
-    yield rows.drop(columns=["owner", "detector", "pixels"]).assign(frame_idx=numbers, mask=masks)
-
-
-class _Background:
-    """A red-light camera's baseline, or the mixture for one band of a direction camera."""
-
-    def __init__(self, camera: dict, saved: bytes | None):
-        self.model = Baseline(camera, saved) if camera["detector"] == RED_LIGHT else Mixture(saved)
-
-    def separate(self, pixels: bytes) -> tuple[bytes, int]:
-        """The packed mask for the next frame, and the frame's number where tracks need it."""
-        if isinstance(self.model, Baseline):
-            return codec.pack(self.model.compare(pixels)[0]), 0
-        return codec.pack(self.model.learn(codec.unpack(pixels))), self.model.frames
-
-    def save(self) -> bytes | None:
-        return self.model.packed if isinstance(self.model, Baseline) else self.model.save()
-
-
-def _find_hits(parts: DataFrame, tracks: DataFrame) -> DataFrame:
-    """A row with its ``crop`` for each hit in a timed frame, and one with each camera's live ``tracks``."""
-    schema = StructType.fromDDL(_FINDING)
-    arrow_schema = to_arrow_schema(schema)
-
-    def search(key: tuple, masked: pa.Table, handed_on: pa.Table) -> pa.Table:
-        tracker, found = Tracker(json.loads(handed_on["tracks"][0].as_py()) if handed_on.num_rows else ()), []
-        in_order = sorted(masked.to_pylist(), key=itemgetter(*ARRIVAL_ORDER, "part"))
-        for _, frame_parts in groupby(in_order, key=itemgetter(*RECORD_KEY)):
-            found += _frame_findings(list(frame_parts), tracker)
-        if tracker.live:
-            found.append({"camera_id": key[0].as_py(), "tracks": json.dumps(tracker.live)})
-        return pa.Table.from_pylist(found, arrow_schema)
-
-    masks = parts.where("mask is not null").drop("msg_key", "msg_value", "arrived_us", "reason")
-    by_camera = [deal_out(table, "camera_id").groupBy("camera_id") for table in (masks, tracks)]
-    return by_camera[0].cogroup(by_camera[1]).applyInArrow(search, schema)
-
-
-def _frame_findings(parts: list[dict], tracker: Tracker) -> list[dict]:
-    lead, facts = parts[0], json.loads(parts[0]["facts"])
-    detector = facts["detector"]
-    hits = _red_light_hits(lead["mask"], facts) if detector == RED_LIGHT else _direction_hits(parts, facts, tracker)
-    if not hits or facts["frame_time"] is None:
-        return []
-    frame = {**lead, "detector": detector, "frame_time": float(facts["frame_time"])}
-    crops = cut_evidence(codec.decode(lead["picture"]), sorted(hit.box for hit in hits), detector)
-    return [{**frame, "hit_no": hit_no, "crop": codec.encode(crop)} for hit_no, crop in enumerate(crops)]
-
-
-def _red_light_hits(mask: bytes, facts: dict) -> list[Region]:
-    regions = outer_regions(codec.unpack(mask)) if facts["light"] == RED else []
-    return [region for region in regions if rules.runs_red_light({**facts, **region._asdict()}.get)]
-
-
-def _direction_hits(bands: list[dict], facts: dict, tracker: Tracker) -> list[Region]:
-    regions, seq = foreground_regions(band["mask"] for band in bands), bands[0]["frame_idx"]
-    vehicles = [region for region in regions if rules.is_vehicle(DIRECTION, {**facts, "area": region.area}.get)]
-    tracker.expire(seq)
-    placed = tracker.follow((seq, *vehicle.box, vehicle.cx, vehicle.cy) for vehicle in vehicles)
-    return [
-        vehicle
-        for vehicle, (_, p1, p2, _) in zip(vehicles, placed)
-        if p2 is not None and rules.crossed_down({**facts, "p1": p1, "p2": p2}.get)
-    ]
-
-
-def _set_rejects_aside(parts: DataFrame, rejects: str) -> Row:
-    """Archive a batch's rejected records, and count its records by what became of them."""
-    records = parts.where("part = 0").withColumn("arrived_at", F.timestamp_micros("arrived_us"))
+def _set_rejects_aside(records: DataFrame, rejects: str) -> Row:
+    """Archive a batch's rejected records, and count all its records by what became of them."""
     counts = records.agg(
         F.count("mask").alias("n_frames"),
         F.count("reason").alias("n_rejected"),
@@ -230,3 +81,9 @@ def _set_rejects_aside(parts: DataFrame, rejects: str) -> Row:
     if counts.n_rejected:
         archive_rejects(records, rejects)
     return counts
+
+
+def _log_batch(spark: SparkSession, batch_log: str, batch_id: int, **figures: int) -> None:
+    entry = [F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()]
+    write_version(spark.range(1, numPartitions=1).select(entry), batch_log, batch_id)
+    log.info("Batch %d: %d frames, %d violations", batch_id, figures["n_frames"], figures["n_violations"])
