@@ -142,8 +142,8 @@ def _screen(edits: DataFrame, name: str, table: DataFrame) -> DataFrame:
         .when(F.col("taken"), "exists")
         .when(F.col("earliest") != F.col("edit_id"), "repeated")
     )
-    judged = lookup(keyed, claims.join(taken, parts, "left"), parts).withColumn("reason", reason)
-    return judged.selectExpr(*edits.columns, "reason", "if(reason = 'repeated', earliest, null) as winner_edit_id")
+    checked = lookup(keyed, claims.join(taken, parts, "left"), parts).withColumn("reason", reason)
+    return checked.selectExpr(*edits.columns, "reason", "if(reason = 'repeated', earliest, null) as winner_edit_id")
 
 
 def _accepted(screened: DataFrame, table: str) -> DataFrame:

@@ -73,7 +73,7 @@ def plate_threshold_sweep(
     A crop's best reading is the same under every limit that it passes, so it is chosen only once.
     """
     best = best_plate(readings, min(percents) / 100)
-    judged = lookup(best, registered_plates(cars).select("plate", "n_cars"), "plate")
+    checked = lookup(best, registered_plates(cars).select("plate", "n_cars"), "plate")
 
     def tally(percent: int) -> Column:
         passes = F.col("confidence") >= percent / 100
@@ -84,7 +84,7 @@ def plate_threshold_sweep(
             F.count_if(passes & F.col("n_cars").isNotNull()).alias("n_registered"),
         )
 
-    return judged.agg(F.array(*map(tally, percents)).alias("tallies")).select(F.inline("tallies"))
+    return checked.agg(F.array(*map(tally, percents)).alias("tallies")).select(F.inline("tallies"))
 
 
 def label_readings(readings: DataFrame, cars: DataFrame) -> DataFrame:

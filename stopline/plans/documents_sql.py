@@ -89,11 +89,11 @@ RECONCILE_STORES = f"""
 WITH both_stores AS (
     SELECT camera_id, ms * 1000 AS us, true AS is_doc FROM {TIMED_DOCS}
     UNION ALL SELECT camera, epoch_us(violation_time), false FROM violations),
-judged AS (
+compared AS (
     SELECT *, NOT EXISTS (FROM both_stores o WHERE o.camera_id = r.camera_id AND o.is_doc <> r.is_doc
                           AND o.us BETWEEN r.us - 2000000 AND r.us + 2000000) AS alone
     FROM both_stores r WHERE camera_id IS NOT NULL AND us IS NOT NULL)
 SELECT camera_id, make_timestamp(us)::DATE AS event_date, count(*) FILTER (is_doc) AS n_docs,
        count(*) FILTER (NOT is_doc) AS n_registry, count(*) FILTER (is_doc AND alone) AS docs_only,
        count(*) FILTER (NOT is_doc AND alone) AS registry_only
-FROM judged GROUP BY 1, 2"""
+FROM compared GROUP BY 1, 2"""

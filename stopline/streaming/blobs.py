@@ -48,7 +48,7 @@ def start_blob_violations(
     """
     ship_package(blobs.sparkSession)
     detector = F.col("detector")
-    judged = attach_camera_config(blobs, cameras).select(
+    checked = attach_camera_config(blobs, cameras).select(
         *BLOB_KEY,
         *BOX,
         "cx",
@@ -59,7 +59,7 @@ def start_blob_violations(
         ((detector == RED_LIGHT) & rules.runs_red_light()).eqNullSafe(True).alias("hit"),
         ((detector == DIRECTION) & rules.is_vehicle(DIRECTION)).alias("tracked"),
     )
-    found = judged.groupBy("camera_id").applyInPandasWithState(
+    found = checked.groupBy("camera_id").applyInPandasWithState(
         _find_violations,
         f"{_SHAPE}, micros bigint, running_count bigint, late boolean",
         _VIOLATION_STATE,
@@ -120,45 +120,52 @@ def _read_found(spark: SparkSession, target: str) -> DataFrame:
     return read_appended(spark, target, f"{_SHAPE}, ts timestamp, running_count bigint, late boolean")
 
 
-def _in_order(batches: Iterator[pd.DataFrame], last_seq: int | None) -> tuple[pd.DataFrame, np.ndarray, int]:
-    """A camera's distinct rows in order, which of them are late, and its newest frame."""
-    rows = pd.concat(batches).drop_duplicates(["seq", "blob_idx"]).sort_values(["seq", "blob_idx"])
-    seq = rows.seq.to_numpy()
-    if last_seq is None:
-        return rows, np.zeros(len(seq), bool), int(seq[-1])
-    return rows, seq <= last_seq, max(last_seq, int(seq[-1]))
+class _CameraBatch:
+    """One camera's distinct rows of a micro-batch, in order, as NumPy ``columns``."""
 
+    def __init__(self, parts: Iterator[pd.DataFrame], last_seq: int | None):
+        rows = pd.concat(parts)
+        seq, blob_idx = rows.seq.to_numpy(), rows.blob_idx.to_numpy()
+        order = np.lexsort((blob_idx, seq))
+        distinct = order[np.append(True, (np.diff(seq[order]) != 0) | (np.diff(blob_idx[order]) != 0))]
+        self.columns = {name: values.to_numpy()[distinct] for name, values in rows.items()}
 
-def _points(rows: pd.DataFrame, due: np.ndarray) -> list[tuple]:
-    """The tracker's input for the rows at the positions ``due``."""
-    return list(zip(*(rows[name].to_numpy()[due].tolist() for name in POINT_FIELDS)))
+        finished = int(seq.min()) - 1 if last_seq is None else last_seq
+        self.last_seq = max(finished, int(seq.max()))
+        self.late = self.columns["seq"] <= finished
+        self.to_track = self.columns["tracked"] & ~self.late
 
+    def points(self) -> Iterator[tuple]:
+        """The tracker's input for the rows that are ``to_track``."""
+        return zip(*(self.columns[name][self.to_track].tolist() for name in POINT_FIELDS))
 
-def _find_violations(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+
+def _find_violations(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, violations, tracks = state.get if state.exists else (None, 0, [])
-    rows, late, last_seq = _in_order(batches, last_seq)
-    tracker, hit, line = Tracker(tracks), rows.hit.to_numpy() & ~late, rows.down_line.iloc[0].item()
-    due = np.flatnonzero(rows.tracked.to_numpy() & ~late)
-    for position, (_, p1, p2, _) in zip(due.tolist(), tracker.follow(_points(rows, due))):
-        if p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get):
-            hit[position] = True
-    state.update((last_seq, violations + int(hit.sum()), tracker.live))
-    if (reported := hit | late).any():
-        shapes = rows.loc[reported, [*BLOB_KEY, *BOX, "detector", "micros"]]
-        yield shapes.assign(running_count=violations + hit.cumsum()[reported], late=late[reported])
-
-
-def _follow_tracks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    batch, tracker = _CameraBatch(parts, last_seq), Tracker(tracks)
+    hit = batch.columns["hit"] & ~batch.late
+    if placed := tracker.follow(batch.points()):
+        _, p1, p2, _ = np.array(placed, float).T
+        hit[batch.to_track] = rules.crossed_down({"p1": p1, "p2": p2, "down_line": batch.columns["down_line"][0]}.get)
+    state.update((batch.last_seq, violations + int(hit.sum()), tracker.live))
+
+    if (reported := hit | batch.late).any():
+        shapes = {name: batch.columns[name] for name in (*BLOB_KEY, *BOX, "detector", "micros")}
+        verdicts = {"running_count": violations + hit.cumsum(), "late": batch.late}
+        yield pd.DataFrame({name: values[reported] for name, values in (shapes | verdicts).items()})
+
+
+def _follow_tracks(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, next_id, tracks, extents = state.get if state.exists else (None, 1, [], [])
-    rows, late, last_seq = _in_order(batches, last_seq)
-    tracker, points = Tracker(tracks, next_id), _points(rows, np.flatnonzero(rows.tracked.to_numpy() & ~late))
+    batch, tracker = _CameraBatch(parts, last_seq), Tracker(tracks, next_id)
     known = {track_id: (*extent, seq, cx, cy) for (track_id, seq, cx, cy, *_), extent in zip(tracks, extents)}
-    for (seq, *_, cx, cy), (track_id, *_) in zip(points, tracker.follow(points)):
-        first_seq, n_points, *_ = known.get(track_id, (seq, 0))
+    for (seq, _, _, _, _, cx, cy), (track_id, _, _, _) in zip(batch.points(), tracker.follow(batch.points())):
+        first_seq, n_points = known[track_id][:2] if track_id in known else (seq, 0)
         known[track_id] = first_seq, n_points + 1, seq, cx, cy
-    tracker.expire(last_seq)
+    tracker.expire(batch.last_seq)
     live = [track_id for track_id, *_ in tracker.live]
-    state.update((last_seq, tracker.next_id, tracker.live, [known[track_id][:2] for track_id in live]))
+    state.update((batch.last_seq, tracker.next_id, tracker.live, [known[track_id][:2] for track_id in live]))
+
     if known:
         changed = [(*key, track_id, *row, track_id not in live) for track_id, row in known.items()]
         columns = [*TRACK_KEY, "first_seq", "n_points", "last_seq", "last_x", "last_y", "ended"]

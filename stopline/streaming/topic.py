@@ -41,8 +41,8 @@ def start_quarantine(
                 lambda: archive_records(screened.where("reason is null"), accepted),
             )
 
-    judged = quarantine_frames(parse_frame_messages(deal_out(records)), cameras)
-    return each_batch(judged.select(*records.columns, "camera_id", "reason"), split, checkpoint, every)
+    checked = quarantine_frames(parse_frame_messages(deal_out(records)), cameras)
+    return each_batch(checked.select(*records.columns, "camera_id", "reason"), split, checkpoint, every)
 
 
 def start_feed_watch(records: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
