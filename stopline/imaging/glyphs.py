@@ -18,6 +18,9 @@ _SPARE_WIDTH = 2 * MARGIN + GLYPH_WIDTH - PITCH
 _DEPTHS = (0.25, 0.12, 0.4, 0.03)
 _CLEARLY_A_PLATE, _POSSIBLY_A_PLATE = 0.65, 0.25
 
+# The share of a dot's ink that ends up in each neighbouring row and column when a picture is shrunk.
+_BLEED = 0.2
+
 
 def cut_glyphs(picture: np.ndarray) -> np.ndarray:
     """One row of ink values per character, with mean 0 and length 1; no rows if there is no plate."""
@@ -40,6 +43,16 @@ def normalised(cells: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True).clip(1e-6)
 
 
+def softened(cells: np.ndarray) -> np.ndarray:
+    """Cells as they look in a picture that has less than one pixel per dot, such as red-light evidence."""
+
+    def bleeding(size: int) -> np.ndarray:
+        return (1 - 2 * _BLEED) * np.eye(size) + _BLEED * (np.eye(size, k=1) + np.eye(size, k=-1))
+
+    ink = (cells - cells.min(axis=1, keepdims=True)).reshape(-1, GLYPH_HEIGHT, GLYPH_WIDTH)
+    return normalised((bleeding(GLYPH_HEIGHT) @ ink @ bleeding(GLYPH_WIDTH)).reshape(cells.shape))
+
+
 def _panel(levels: np.ndarray, region: Region) -> np.ndarray:
     """A region's pixels, with each side moved to the steepest step in brightness near it."""
     rows, columns = slice(region.y, region.y + region.h), slice(region.x, region.x + region.w)

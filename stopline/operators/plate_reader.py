@@ -67,14 +67,16 @@ def template_reader(model: DataFrame) -> RecognizerLoader:
     """A loader for ``read_plates`` from the result of ``fit_plate_reader``, which has 36 rows at most."""
     rows = sorted(model.select("glyph", "n_cells", "template").collect())
     alphabet = np.array([row.glyph for row in rows])
-    templates = glyphs.normalised(np.reshape([row.template for row in rows], (-1, glyphs.GLYPH_DOTS)))
+    sharp = glyphs.normalised(np.reshape([row.template for row in rows], (-1, glyphs.GLYPH_DOTS)))
+    soft = glyphs.softened(sharp)
     # A character that occurs only as a misreading gets the template of the true one; the prior parts them.
     prior = _PRIOR_WEIGHT * np.log([row.n_cells for row in rows])
 
     def recognise(picture: np.ndarray) -> list[tuple[str, float]]:
-        likeness = glyphs.cut_glyphs(picture) @ templates.T
-        if not likeness.size:
+        cells = glyphs.cut_glyphs(picture)
+        if not (len(cells) and len(alphabet)):
             return []
+        likeness = max(cells @ sharp.T, cells @ soft.T, key=lambda scores: scores.max(axis=1).sum())
         return [("".join(alphabet[(likeness + prior).argmax(axis=1)]), round(float(likeness.max(axis=1).min()), 4))]
 
     return lambda: recognise

@@ -7,10 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from stopline.jobs.documents import load_plate_reader
-from stopline.operators.plate_reader import read_plates
+from stopline.jobs.documents import load_plate_reader, train_plate_reader
+from stopline.operators.plate_reader import read_plates, snapshot_crops
 from stopline.plans import plates as queries
 from stopline.plans.shared_sql import cleaned
+from stopline.sources.tables import read_table
 from tests.support import plain, scenes
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows
 from tests.support.tables import load_rows
@@ -78,6 +79,20 @@ def test_the_trained_reader_reads_held_out_plates_and_can_be_loaded_again(spark,
     assert_same_rows(again.drop("attempt", "read_error"), result.drop("split"))
 
 
+def test_the_trained_reader_copes_with_plates_as_small_as_in_red_light_evidence(spark, sample_dir, tmp_path):
+    shrunk = []
+    for doc in load_rows(sample_dir, "violation_docs"):
+        if re.fullmatch("[A-Z0-9]+[01]", doc["license_plate"] or "") and (crop := snapshot(doc)) is not None:
+            height, width = (round(side * 500 / 640) for side in crop.shape[:2])
+            small = plain.resize(crop, width, height, plain.area_weights)
+            zoomed = plain.resize(small, 4 * width, 4 * height, plain.linear_weights)
+            shrunk.append((doc["license_plate"], scenes.png(zoomed)))
+    others = read_table(spark, sample_dir, "violation_docs").where("right(license_plate, 1) not in ('0', '1')")
+    load = train_plate_reader(snapshot_crops(others), f"{tmp_path}/reader")
+    read = read_plates(spark.createDataFrame(shrunk, "label string, crop binary"), load).collect()
+    assert np.mean([row.read_plate == row.label for row in read]) >= 0.65
+
+
 def test_enhanced_crops(spark, tiny_dir):
     expected = {}
     for doc in load_rows(tiny_dir, "violation_docs"):
