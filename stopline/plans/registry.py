@@ -14,7 +14,7 @@ from stopline.operators import cascade, edits, registry, tickets
 from stopline.operators.registry import Search
 from stopline.sources.sinks import write_table
 from stopline.sources.storage import scratch_path
-from stopline.sources.tables import read_registry, read_table
+from stopline.sources.tables import read_cameras, read_registry, read_table
 
 # The fortnight from 10 March 2025, in epoch milliseconds.
 _FORTNIGHT = (1_741_564_800_000, 1_742_774_400_000)
@@ -161,8 +161,8 @@ def purge_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new car and violation that each stored document gets when it is entered into the registry."""
-    tables = (read_table(spark, data_dir, name) for name in ("violation_docs", "cameras", "cars", "violations"))
-    return jobs.record_documents(*tables, _target(spark))
+    docs, cars, violations = (read_table(spark, data_dir, name) for name in ("violation_docs", "cars", "violations"))
+    return jobs.record_documents(docs, read_cameras(spark, data_dir), cars, violations, _target(spark))
 
 
 def _edits(spark: SparkSession, data_dir: str) -> DataFrame:

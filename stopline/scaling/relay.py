@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopline.functions.times import floor_div
-from stopline.scaling.joins import union_all
+from stopline.scaling.joins import broadcast_if_small, union_all
 from stopline.scaling.tasks import deal_out
 from stopline.sources.storage import materialize
 
@@ -63,13 +63,14 @@ def relay(rows: DataFrame, scan: Scan, chunk_frames: int, lead_in_frames: int) -
     handovers = _handovers(passes[0])
     while not (stale := _stale_chunks(handovers)).isEmpty():
         seeds = materialize(_seeds(stale).join(handovers, CHUNK_KEY, "left_semi"))
-        again = rows.withColumn("chunk", own).join(seeds, CHUNK_KEY, "left_semi")
+        again = rows.withColumn("chunk", own).join(broadcast_if_small(seeds.select(CHUNK_KEY)), CHUNK_KEY)
         repaired = _by_chunk(again).cogroup(_by_chunk(seeds)).applyInArrow(from_seed, schema)
         passes.append(materialize(repaired).withColumn("pass", F.lit(len(passes))))
         handovers = materialize(handovers.join(seeds, CHUNK_KEY, "left_anti").union(_handovers(passes[-1])))
     results = union_all(passes)
     if len(passes) > 1:
-        results = results.join(handovers, [*CHUNK_KEY, "pass"], "left_semi")
+        final = handovers.drop("handover")
+        results = results.join(broadcast_if_small(final), final.columns)
     return results.where("handover is null").drop("handover", "pass")
 
 
