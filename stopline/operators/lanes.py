@@ -42,16 +42,18 @@ def learn_lane_centres(vehicles: DataFrame, lanes: int = 4) -> DataFrame:
 
 def _best_cuts(value: np.ndarray, weight: np.ndarray, groups: int) -> np.ndarray:
     """Where each group starts in the optimal k-means of sorted values, found by dynamic programming."""
-    value = value - value.mean()
-    sums = (np.append(0, np.cumsum(weight * value**power)) for power in range(3))
-    size, total, squares = (running[None, :] - running[:, None] for running in sums)
-    cost = np.where(size > 0, squares - total**2 / size.clip(1), np.inf)
-    least, choices = cost[0], []
-    for _ in range(groups - 1):
-        extended = least[:, None] + cost
-        choices.append(extended.argmin(axis=0))
-        least = extended.min(axis=0)
+    centred = value - value.mean()
+    running = np.array([np.append(0, np.cumsum(weight * centred**power)) for power in range(3)])
+
+    # least[g, n] is the least error of the first n values in g groups, and start[g, n] is where the last begins.
+    least = np.full((groups + 1, len(value) + 1), np.inf)
+    least[0, 0], start = 0, np.zeros(least.shape, int)
+    for end in range(1, len(value) + 1):
+        size, total, squares = running[:, end, None] - running[:, :end]
+        errors = least[:-1, :end] + (squares - total**2 / size)
+        least[1:, end], start[1:, end] = errors.min(axis=1), errors.argmin(axis=1)
+
     cuts = [len(value)]
-    for choice in reversed(choices):
-        cuts.append(choice[cuts[-1]])
-    return np.array([0, *cuts[:0:-1]])
+    for group in range(groups, 0, -1):
+        cuts.insert(0, start[group, cuts[0]])
+    return np.array(cuts[:-1])

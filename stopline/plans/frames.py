@@ -46,7 +46,7 @@ def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brightness, contrast and stop line of the working picture that red-light detection makes of each frame."""
     prepared = frames.prepare_frames(_pictures(spark, data_dir).select(*RECORD_KEY, "picture"))
-    return prepared.drop("working").distinct()
+    return prepared.drop("working").dropDuplicates(RECORD_KEY)
 
 
 def motion_masks(spark: SparkSession, data_dir: str) -> DataFrame:

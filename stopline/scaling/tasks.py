@@ -1,4 +1,4 @@
-"""Running a NumPy step on every row of a table, in Arrow batches small enough for pictures."""
+"""Handing rows to steps that run in Python inside tasks, by way of Arrow."""
 
 from __future__ import annotations
 
@@ -59,6 +59,24 @@ def expand_rows(
     return rows.mapInArrow(expand, StructType(kept.fields + given.fields))
 
 
+def bundle_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Condense each Arrow batch to one row per key, whose other columns are arrays over its distinct rows.
+
+    This is a partial aggregation that needs no state, so a stream can have it ahead of its keyed step.
+    """
+    ship_package(rows.sparkSession)
+    others = rows.drop(key).columns
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by([key, *others], use_threads=False).aggregate([])
+            lists = distinct.group_by(key, use_threads=False).aggregate([(name, "list") for name in others])
+            yield from lists.rename_columns([key, *others]).to_batches()
+
+    arrays = [F.array(name).alias(name) for name in others]
+    return rows.mapInArrow(bundle, rows.select(key, *arrays).schema.toNullable())
+
+
 def deal_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Spread rows over all cores, by key or else in turn, for Python work that is heavy for their size."""
     ship_package(rows.sparkSession)

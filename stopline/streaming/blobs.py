@@ -1,7 +1,8 @@
 """Live jobs on a stream of shapes, for sites that run their own object detector.
 
 Batches must bring each camera's frames in order and never split a frame; within a batch any order will
-do. A task holds one camera's rows of one micro-batch, and state holds only its live tracks.
+do. The rules are applied and copies are dropped before the shuffle, which then carries a few bundles of
+columns per camera. A task holds one camera's bundles of one batch, and state holds only its live tracks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,13 +22,13 @@ from stopline.operators.cameras import attach_camera_config
 from stopline.operators.crossings import label_hits
 from stopline.operators.shapes import frame_tallies
 from stopline.operators.tracking import POINT_FIELDS, TRACK, Tracker
+from stopline.scaling.tasks import bundle_rows
 from stopline.schemas import BLOB_KEY, BOX, TRACK_KEY
 from stopline.settings import DIRECTION, RED_LIGHT
 from stopline.sources.sinks import read_appended, read_upserted, write_version
-from stopline.sources.storage import ship_package
 from stopline.streaming.batches import each_batch, publish_batch, resumable
 
-_SHAPE = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int, detector string"
+_REPORTED = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int, running_count bigint, late boolean"
 _VIOLATION_STATE = f"last_seq bigint, violations bigint, tracks array<{TRACK}>"
 _TRACK_ROW = """camera_id string, track_id bigint, first_seq bigint, last_seq bigint, n_points bigint,
     last_x int, last_y int, ended boolean"""
@@ -46,52 +47,52 @@ def start_blob_violations(
     Rows at or before their camera's last finished frame are repeats or came too late to be tracked. They
     are set aside in the same table, marked ``late``.
     """
-    ship_package(blobs.sparkSession)
     detector = F.col("detector")
     checked = attach_camera_config(blobs, cameras).select(
-        *BLOB_KEY,
-        *BOX,
-        "cx",
-        "cy",
-        "detector",
+        "camera_id",
+        "blob_idx",
+        *POINT_FIELDS,
         "down_line",
         F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)).alias("micros"),
-        ((detector == RED_LIGHT) & rules.runs_red_light()).eqNullSafe(True).alias("hit"),
+        F.coalesce((detector == RED_LIGHT) & rules.runs_red_light(), F.lit(False)).alias("hit"),
         ((detector == DIRECTION) & rules.is_vehicle(DIRECTION)).alias("tracked"),
     )
-    found = checked.groupBy("camera_id").applyInPandasWithState(
-        _find_violations,
-        f"{_SHAPE}, micros bigint, running_count bigint, late boolean",
-        _VIOLATION_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    columns = f"{_REPORTED}, micros bigint, tracked boolean"
+    found = _by_camera(checked).applyInPandasWithState(
+        _find_violations, columns, _VIOLATION_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    timed = found.withColumn("ts", F.timestamp_micros(F.nullif("micros", F.lit(_NO_TIME)))).drop("micros")
-    return resumable(timed, checkpoint, every).format("parquet").start(str(target))
+    reported = found.select(
+        *found.drop("micros", "tracked").columns,
+        F.timestamp_micros(F.nullif("micros", F.lit(_NO_TIME))).alias("ts"),
+        F.when(~F.col("late"), F.when(F.col("tracked"), DIRECTION).otherwise(RED_LIGHT)).alias("detector"),
+    )
+    return resumable(reported, checkpoint, every).format("parquet").start(str(target))
 
 
 def read_blob_violations(spark: SparkSession, target: str) -> DataFrame:
-    return label_hits(_read_found(spark, target).where("not late"))
+    """The violations found so far, labelled and counted per camera."""
+    return label_hits(_read_reported(spark, target).where("not late"))
 
 
 def read_late_blobs(spark: SparkSession, target: str) -> DataFrame:
-    return _read_found(spark, target).where("late").select(*BLOB_KEY, "ts", *BOX)
+    """The rows that were set aside."""
+    return _read_reported(spark, target).where("late").select(*BLOB_KEY, "ts", *BOX)
 
 
 def start_track_table(
     blobs: DataFrame, cameras: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the tracks of direction cameras into ``target`` as they grow and when they end."""
-    ship_package(blobs.sparkSession)
     watched = attach_camera_config(blobs, cameras, DIRECTION)
     points = watched.select("camera_id", "blob_idx", *POINT_FIELDS, rules.is_vehicle(DIRECTION).alias("tracked"))
-    changes = points.groupBy("camera_id").applyInPandasWithState(
+    changes = _by_camera(points).applyInPandasWithState(
         _follow_tracks, _TRACK_ROW, _TRACK_STATE, "update", GroupStateTimeout.NoTimeout
     )
     return each_batch(changes, partial(publish_batch, target=target), checkpoint, every, mode="update")
 
 
 def read_track_table(spark: SparkSession, target: str) -> DataFrame:
+    """Every track as it stands, live or ended."""
     return read_upserted(spark, target, _TRACK_ROW, TRACK_KEY)
 
 
@@ -116,19 +117,24 @@ def read_batch_summary(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _read_found(spark: SparkSession, target: str) -> DataFrame:
-    return read_appended(spark, target, f"{_SHAPE}, ts timestamp, running_count bigint, late boolean")
+def _read_reported(spark: SparkSession, target: str) -> DataFrame:
+    return read_appended(spark, target, f"{_REPORTED}, ts timestamp, detector string")
+
+
+def _by_camera(blobs: DataFrame) -> GroupedData:
+    return bundle_rows(blobs, "camera_id").groupBy("camera_id")
 
 
 class _CameraBatch:
     """One camera's distinct rows of a micro-batch, in order, as NumPy ``columns``."""
 
-    def __init__(self, parts: Iterator[pd.DataFrame], last_seq: int | None):
-        rows = pd.concat(parts)
-        seq, blob_idx = rows.seq.to_numpy(), rows.blob_idx.to_numpy()
+    def __init__(self, bundles: Iterator[pd.DataFrame], last_seq: int | None):
+        parts = pd.concat(bundles).drop(columns="camera_id")
+        columns = {name: np.concatenate(pieces.to_numpy()) for name, pieces in parts.items()}
+        seq, blob_idx = columns["seq"], columns["blob_idx"]
         order = np.lexsort((blob_idx, seq))
         distinct = order[np.append(True, (np.diff(seq[order]) != 0) | (np.diff(blob_idx[order]) != 0))]
-        self.columns = {name: values.to_numpy()[distinct] for name, values in rows.items()}
+        self.columns = {name: values[distinct] for name, values in columns.items()}
 
         finished = int(seq.min()) - 1 if last_seq is None else last_seq
         self.last_seq = max(finished, int(seq.max()))
@@ -140,9 +146,9 @@ class _CameraBatch:
         return zip(*(self.columns[name][self.to_track].tolist() for name in POINT_FIELDS))
 
 
-def _find_violations(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _find_violations(key: tuple, bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, violations, tracks = state.get if state.exists else (None, 0, [])
-    batch, tracker = _CameraBatch(parts, last_seq), Tracker(tracks)
+    batch, tracker = _CameraBatch(bundles, last_seq), Tracker(tracks)
     hit = batch.columns["hit"] & ~batch.late
     if placed := tracker.follow(batch.points()):
         _, p1, p2, _ = np.array(placed, float).T
@@ -150,14 +156,14 @@ def _find_violations(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     state.update((batch.last_seq, violations + int(hit.sum()), tracker.live))
 
     if (reported := hit | batch.late).any():
-        shapes = {name: batch.columns[name] for name in (*BLOB_KEY, *BOX, "detector", "micros")}
-        verdicts = {"running_count": violations + hit.cumsum(), "late": batch.late}
-        yield pd.DataFrame({name: values[reported] for name, values in (shapes | verdicts).items()})
+        shapes = {name: batch.columns[name][reported] for name in ("seq", "blob_idx", *BOX, "micros", "tracked")}
+        verdicts = {"running_count": violations + hit.cumsum()[reported], "late": batch.late[reported]}
+        yield pd.DataFrame({"camera_id": key[0], **shapes, **verdicts})
 
 
-def _follow_tracks(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_tracks(key: tuple, bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_seq, next_id, tracks, extents = state.get if state.exists else (None, 1, [], [])
-    batch, tracker = _CameraBatch(parts, last_seq), Tracker(tracks, next_id)
+    batch, tracker = _CameraBatch(bundles, last_seq), Tracker(tracks, next_id)
     known = {track_id: (*extent, seq, cx, cy) for (track_id, seq, cx, cy, *_), extent in zip(tracks, extents)}
     for (seq, _, _, _, _, cx, cy), (track_id, _, _, _) in zip(batch.points(), tracker.follow(batch.points())):
         first_seq, n_points = known[track_id][:2] if track_id in known else (seq, 0)

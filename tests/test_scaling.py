@@ -13,6 +13,7 @@ from stopline.scaling import relay
 from stopline.scaling.graphs import connected_components, follow_chains
 from stopline.scaling.joins import broadcast_if_small, lookup
 from stopline.scaling.ordering import before_here, label_sessions, number_rows, running, up_to_here
+from stopline.scaling.tasks import bundle_rows
 from stopline.session import concurrently
 from tests.support.compare import assert_same_rows, configured, final_plan, rows
 
@@ -89,6 +90,12 @@ def test_a_table_is_broadcast_only_up_to_its_bound(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+def test_bundles_hold_each_batch_without_its_copies(spark):
+    copies = spark.range(3000, numPartitions=2).selectExpr("nullif(id % 2, 0) as key", "id % 4 as a", "-(id % 4) as b")
+    bundles = [(key, sorted(zip(a, b))) for key, a, b in rows(bundle_rows(copies, "key"))]
+    assert bundles == [(None, [(0, 0), (2, -2)])] * 2 + [(1, [(1, -1), (3, -3)])] * 2
+
+
 def test_concurrent_actions_give_their_results_in_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
