@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopline.cli.inputs import beside, frame_files, recognizer_loader, registry_table, registry_tables
+from stopline.cli.inputs import frame_files, recognizer_loader, registry_table, registry_tables, rejects_beside
 from stopline.jobs import documents as document_jobs
 from stopline.jobs import footage as footage_jobs
 from stopline.jobs import registry as registry_jobs
@@ -43,7 +43,7 @@ def backfill(
         for_decoding(read_path(spark, archive, "frame_messages"), archive),
         registry_table(spark, registry, "cameras"),
         store,
-        rejects or beside(store, "rejects"),
+        rejects or rejects_beside(store),
         recognizer_loader(spark, model, recognizer),
     )
 

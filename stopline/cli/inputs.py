@@ -14,15 +14,18 @@ from stopline.sources.tables import Registry, for_decoding, read_cameras, read_p
 
 
 def registry_tables(spark: SparkSession, versions: Sequence[str]) -> Registry:
+    """The newest version of each registry table."""
     return Registry(*(registry_table(spark, versions, name) for name in Registry._fields))
 
 
 def registry_table(spark: SparkSession, versions: Sequence[str], name: str) -> DataFrame:
+    """A table from the last of the folders that has it."""
     first, *later = versions
     return read_cameras(spark, first, later) if name == "cameras" else read_table(spark, first, name, later)
 
 
 def frame_files(spark: SparkSession, footage: str, pictures: bool, light: str | None = None) -> DataFrame:
+    """Recorded frames from a table, or from a folder of picture files."""
     if pictures:
         return read_picture_folder(spark, footage, light)
     return for_decoding(read_path(spark, footage, "frame_files"), footage)
@@ -35,5 +38,6 @@ def recognizer_loader(spark: SparkSession, model: str | None, recognizer: str |
     return load_plate_reader(spark, model) if model else None
 
 
-def beside(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}_{name}"
+def rejects_beside(store: str) -> str:
+    """Where rejected records go unless a place is named."""
+    return f"{store.rstrip('/')}_rejects"

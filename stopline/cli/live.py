@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stopline.cli.inputs import beside, recognizer_loader, registry_table
+from stopline.cli.inputs import recognizer_loader, registry_table, rejects_beside
 from stopline.sources.streams import DEFAULT_BATCH_LIMIT, read_frame_stream, read_table_stream
 from stopline.streaming import blobs, documents, frames, topic
 from stopline.streaming.documents import DASHBOARD_REFRESH
@@ -27,13 +27,13 @@ def detect_frames(
     model: str | None = None,
     recognizer: str | None = None,
 ) -> StreamingQuery:
-    """Turn the frame stream into stored violation documents with evidence and plates."""
+    """Turn the frame stream into stored violation documents, and log each batch in <checkpoint>/batch_log."""
     return frames.start_frame_violations(
         read_frame_stream(spark, source, batch_limit),
         registry_table(spark, registry, "cameras"),
         store=store,
-        rejects=rejects or beside(store, "rejects"),
-        batch_log=beside(store, "batches"),
+        rejects=rejects or rejects_beside(store),
+        batch_log=f"{checkpoint}/batch_log",
         checkpoint=checkpoint,
         load_recognizer=recognizer_loader(spark, model, recognizer),
         every=every,

@@ -53,6 +53,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per command function."""
     parser = argparse.ArgumentParser(prog="stopline", description="Road-camera analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*live.COMMANDS, *batch.COMMANDS, *reports.COMMANDS):
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in the given session or a new one."""
     arguments = vars(build_parser().parse_args(argv))
     command, output, rows = arguments.pop("command"), arguments.pop("output", None), arguments.pop("rows", None)
     if arguments.get("every") == "once":

@@ -19,33 +19,40 @@ Fields = Callable[[str], Any]
 
 
 def box_centre(get: Fields = F.col) -> tuple[Any, Any]:
+    """The middle of a shape's box, with halves kept. It is not the centroid."""
     return get("x") + get("w") / 2, get("y") + get("h") / 2
 
 
 def is_too_small(get: Fields = F.col) -> Column | bool:
+    """The shape is smaller than a vehicle for its camera's detector."""
     at_red_light = (get("detector") == RED_LIGHT) & (get("area") < get("red_light_min_area"))
     return at_red_light | (get("detector") == DIRECTION) & (get("area") <= get("direction_min_area"))
 
 
 def is_too_large(get: Fields = F.col) -> Column | bool:
+    """The shape is larger than a vehicle. Only direction cameras have an upper limit."""
     return (get("detector") == DIRECTION) & (get("area") >= get("direction_max_area"))
 
 
 def is_vehicle(detector: str, get: Fields = F.col) -> Column | bool:
+    """The shape has the area of a vehicle for the given detector."""
     if detector == RED_LIGHT:
         return get("area") >= get("red_light_min_area")
     return _inside(get("area"), get("direction_min_area"), get("direction_max_area"))
 
 
 def in_watched_lanes(get: Fields = F.col) -> Column | bool:
+    """The box is centred between the two ends of the stop line."""
     return _inside(box_centre(get)[0], get("stop_left"), get("stop_right"))
 
 
 def in_stop_band(get: Fields = F.col) -> Column | bool:
+    """The box is centred on the stop line, limits excluded."""
     return in_watched_lanes(get) & _inside(box_centre(get)[1], get("stop_top"), get("stop_bottom"))
 
 
 def in_approach_zone(get: Fields = F.col) -> Column | bool:
+    """The box is centred near the stop line, where it keeps the baseline from being renewed."""
     top, bottom = get("stop_top") - get("approach_margin"), get("stop_bottom") + get("approach_margin")
     return in_watched_lanes(get) & _inside(box_centre(get)[1], top, bottom)
 
@@ -66,10 +73,12 @@ def crossed_down(get: Fields = F.col) -> Column | bool:
 
 
 def violation_type(detector: Column) -> Column:
+    """What documents call a detector's hits."""
     return F.when(detector == DIRECTION, VIOLATION_TYPE[DIRECTION]).otherwise(VIOLATION_TYPE[RED_LIGHT])
 
 
 def rule_id(detector: Column) -> Column:
+    """The rule of the registry that a detector's hits break."""
     return F.when(detector == DIRECTION, RULE_ID[DIRECTION]).otherwise(RULE_ID[RED_LIGHT]).cast("bigint")
 
 

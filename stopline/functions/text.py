@@ -56,10 +56,12 @@ def file_name(path: Column) -> Column:
 
 
 def in_folder(folder: str, name: Column) -> Column:
+    """The path of a file name within a folder."""
     return F.concat(F.lit(f"{folder}/"), name)
 
 
 def snapshot_name(number: Column) -> Column:
+    """The file name of a numbered evidence picture."""
     return F.concat(F.lit("car_"), number.cast("string"), F.lit(".png"))
 
 

@@ -31,6 +31,7 @@ def event_millis(epoch_seconds: Column) -> Column:
 
 
 def event_time(epoch_seconds: Column) -> Column:
+    """``event_millis`` as a timestamp."""
     return F.timestamp_millis(event_millis(epoch_seconds))
 
 
@@ -40,6 +41,7 @@ def parse_iso(text: Column) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(period(time, DAY).cast("int"))
 
 

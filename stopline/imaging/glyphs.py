@@ -39,6 +39,7 @@ def cut_glyphs(picture: np.ndarray) -> np.ndarray:
 
 
 def normalised(cells: np.ndarray) -> np.ndarray:
+    """Cells with mean 0 and length 1, so that their products are correlations."""
     centred = cells - cells.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True).clip(1e-6)
 

@@ -34,6 +34,7 @@ class Mixture:
         self.table = codec.unpack(saved[_COUNT_BYTES:]) if saved else None
 
     def save(self) -> bytes | None:
+        """All that a new ``Mixture`` needs to go on from here; None before the first frame."""
         return self.frames.to_bytes(_COUNT_BYTES, "big") + codec.pack(self.table) if self.frames else None
 
     def learn(self, picture: np.ndarray) -> np.ndarray:

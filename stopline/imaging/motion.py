@@ -21,6 +21,7 @@ def full_frame(data: bytes | None) -> np.ndarray | None:
 
 
 def is_full_frame(data: bytes | None) -> bool:
+    """Whether ``full_frame`` would give pixels."""
     return codec.measure(data) == FRAME_SIZE
 
 

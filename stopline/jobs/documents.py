@@ -5,19 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopline.operators import documents, plates
 from stopline.operators.plate_reader import RecognizerLoader, fit_plate_reader, template_reader
 from stopline.operators.tickets import penalty_notices
+from stopline.schemas import TABLES
 from stopline.sources.exports import read_export
 from stopline.sources.picture_files import write_picture_folder
 from stopline.sources.sinks import write_once, write_table, write_tables
 
 
 def import_documents(spark: SparkSession, export: str, target: str) -> DataFrame:
-    """Load a JSON-lines export of a document store as ``typed_docs``. Broken lines go to ``unfit_rows``."""
-    loaded = read_export(spark, export, "violation_docs")
-    typed = documents.typed_documents(loaded.rows)
+    """Load a JSON-lines export of a document store as ``typed_docs``. Broken lines go to ``unfit_rows``.
+
+    An export from a document database may give the id as ``_id`` and the frame's time as ``timestamp``.
+    """
+    loaded = read_export(spark, export, f"{TABLES['violation_docs']}, _id string, timestamp double")
+    own_names = {
+        "violation_id": F.coalesce("violation_id", F.get_json_object("_id", "$.$oid"), "_id"),
+        "frame_time": F.coalesce("frame_time", "timestamp"),
+    }
+    typed = documents.typed_documents(loaded.rows.withColumns(own_names).drop("_id", "timestamp"))
     return write_tables(target, unfit_rows=loaded.unfit, typed_docs=typed)["typed_docs"]
 
 

@@ -17,7 +17,7 @@ from stopline.operators import cascade, edits
 from stopline.operators.registry import PARENTS, max_car_id
 from stopline.operators.tickets import latest_tickets
 from stopline.scaling.joins import union_all
-from stopline.schemas import REGISTRY_TABLES
+from stopline.schemas import REGISTRY_TABLES, TABLES
 from stopline.session import concurrently
 from stopline.sources.exports import read_export
 from stopline.sources.sinks import read_upserted, write_table, write_tables, write_version
@@ -31,7 +31,7 @@ def load_exports(
     spark: SparkSession, exports: str, target: str, names: Sequence[str] = REGISTRY_TABLES, dialect: str = "json"
 ) -> dict[str, DataFrame]:
     """Load ``<exports>/<name>.<dialect>`` as typed tables. Lines that don't fit go to ``unfit_rows``."""
-    reads = [partial(read_export, spark, f"{exports}/{name}.{dialect}", name, dialect) for name in names]
+    reads = [partial(read_export, spark, f"{exports}/{name}.{dialect}", TABLES[name], dialect) for name in names]
     loaded = dict(zip(names, concurrently(spark, *reads)))
     unfit = union_all(load.unfit.withColumn("table_name", F.lit(name)) for name, load in loaded.items())
     write_table(unfit, target, "unfit_rows")
@@ -116,6 +116,7 @@ def export_tickets(registry: Registry, tickets: str) -> DataFrame:
 
 
 def read_tickets(spark: SparkSession, tickets: str) -> DataFrame:
+    """Each car's newest ticket."""
     return read_upserted(spark, tickets, "car bigint, file_name string, ticket_text string", ["file_name"])
 
 

@@ -28,6 +28,7 @@ MIN_BANDS, MAX_BANDS = 8, 240
 
 
 def cut_bands(frame: np.ndarray, bands: int) -> list[bytes]:
+    """A frame's packed horizontal bands, from top to bottom."""
     return [codec.pack(band) for band in np.array_split(frame, bands)]
 
 

@@ -16,10 +16,12 @@ _NOTHING = "—"
 
 
 def is_red_light() -> Column:
+    """Whether a document's type is exactly that of red-light hits; null if it has none."""
     return F.col("violation_type") == VIOLATION_TYPE[RED_LIGHT]
 
 
 def short_id() -> Column:
+    """The end of a document's id, by which people refer to it."""
     return F.right("violation_id", F.lit(8)).alias("short_id")
 
 
@@ -44,6 +46,7 @@ def headline_figures(camera_counts: DataFrame) -> DataFrame:
 
 
 def violation_stats(docs: DataFrame) -> DataFrame:
+    """One row with the documents in total and by type, and the cameras that have any."""
     return headline_figures(type_counts(docs, "camera_id"))
 
 

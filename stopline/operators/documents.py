@@ -51,6 +51,7 @@ def get_snapshots(docs: DataFrame) -> DataFrame:
 
 
 def undecodable_snapshots(docs: DataFrame) -> DataFrame:
+    """The documents whose snapshot is present but not base64."""
     return docs.where(~is_base64(F.col("car_snapshot_base64"))).select("violation_id", "camera_id")
 
 

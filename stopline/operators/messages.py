@@ -30,6 +30,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def default_light(light: Column) -> Column:
+    """A message without a light counts as green. Any other text is kept as it is."""
     return or_else(light, GREEN)
 
 

@@ -165,11 +165,13 @@ def camera_details(cameras: DataFrame, violations: DataFrame) -> DataFrame:
 
 
 def list_cameras(cameras: DataFrame, group: str | None = None) -> DataFrame:
+    """All cameras, or those of one group, with location and feed."""
     chosen = cameras if group is None else cameras.where(F.col("cam_group") == group)
     return chosen.selectExpr("cam_group as group_name", "id as camera_id", "cam_location", "feed")
 
 
 def list_camera_groups(camera_groups: DataFrame) -> DataFrame:
+    """The distinct names of the groups."""
     return camera_groups.select("group_name").dropna().distinct()
 
 
@@ -190,6 +192,7 @@ def license_completion(cars: DataFrame, typed: Sequence[str] = ("",)) -> DataFra
 
 
 def distinct_car_colors(cars: DataFrame) -> DataFrame:
+    """The cars per colour, compared exactly. Null and the empty text are colours too."""
     return cars.groupBy("color").agg(F.count("*").alias("n_cars"))
 
 

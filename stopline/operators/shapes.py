@@ -18,6 +18,7 @@ FRAMES_PER_CHUNK = 65_536
 
 
 def frame_chunk(frame_number: str = "seq") -> Column:
+    """The number of the chunk of its camera's timeline that a frame falls in."""
     return floor_div(F.col(frame_number), FRAMES_PER_CHUNK)
 
 

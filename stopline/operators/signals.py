@@ -19,25 +19,8 @@ def red_phases(changes: DataFrame) -> DataFrame:
     Every signal starts green. ``red`` and ``green`` set it, ``toggle`` flips it, and anything else is
     ignored. Of several changes at one instant, only the state after the last one counts.
     """
-    action = F.col("signal_action")
-    effect = (action != "toggle").alias("resets"), (action != "green").cast("int").alias("flips")
-    known = changes.where(action.isin("red", "green", "toggle"))
-    actions = known.select("camera_id", "changed_at", "change_id", *effect).distinct()
-    hour = ["camera_id", "hour"]
-    in_hour = Window.partitionBy(hour).orderBy("changed_at", "change_id")
-    instants = (
-        _combined(actions.withColumn("hour", period("changed_at", HOUR)), in_hour)
-        .withColumn("next_at", F.lead("changed_at").over(in_hour))
-        .where("next_at is distinct from changed_at")
-    )
-
-    # A whole hour acts like a single change, so the same step gives the state that each hour opens with.
-    by_hour = Window.partitionBy("camera_id").orderBy("hour")
-    hours = _combined(instants.where("next_at is null"), by_hour)
-    openings = hours.select(*hour, F.lag("flips", default=0).over(by_hour).alias("opening"))
-    states = instants.join(openings, hour).selectExpr(*hour, "changed_at", "flips != if(resets, 0, opening) as red")
-
-    turns_green = F.when(~F.col("red"), F.col("changed_at"))
+    # Walking back in time, every state learns of the next green. Red states that share it are one phase.
+    states, turns_green = _signal_states(changes), F.when(~F.col("red"), F.col("changed_at"))
     ends = running(
         states, "red_until", F.min, turns_green, by=["camera_id"], chunk=-F.col("hour"), order=[F.desc("changed_at")]
     )
@@ -72,6 +55,28 @@ def red_phase_violations(phases: DataFrame, blobs: DataFrame, cameras: DataFrame
     )
 
 
+def _signal_states(changes: DataFrame) -> DataFrame:
+    """For each instant with changes, its ``hour`` and whether the camera's light is ``red`` afterwards."""
+    action = F.col("signal_action")
+    effect = (action != "toggle").alias("resets"), (action != "green").cast("int").alias("flips")
+    known = changes.where(action.isin("red", "green", "toggle"))
+    actions = known.select("camera_id", "changed_at", "change_id", *effect).distinct()
+
+    hour = ["camera_id", "hour"]
+    in_hour = Window.partitionBy(hour).orderBy("changed_at", "change_id")
+    instants = (
+        _combined(actions.withColumn("hour", period("changed_at", HOUR)), in_hour)
+        .withColumn("next_at", F.lead("changed_at").over(in_hour))
+        .where("next_at is distinct from changed_at")
+    )
+
+    # A whole hour acts like a single change, so the same step gives the state that each hour opens with.
+    by_hour = Window.partitionBy("camera_id").orderBy("hour")
+    hours = _combined(instants.where("next_at is null"), by_hour)
+    openings = hours.select(*hour, F.lag("flips", default=0).over(by_hour).alias("opening"))
+    return instants.join(openings, hour).selectExpr(*hour, "changed_at", "flips != if(resets, 0, opening) as red")
+
+
 def _combined(actions: DataFrame, order: WindowSpec) -> DataFrame:
     """Replace each action by the effect of all actions up to it.
 

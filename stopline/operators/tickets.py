@@ -21,6 +21,8 @@ _LABEL_WIDTH, _VALUE_WIDTH = 36, 35
 
 
 class Penalty(NamedTuple):
+    """What one kind of violation costs, and how its notice describes it."""
+
     fine: int
     description: str
 

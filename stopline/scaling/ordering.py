@@ -17,10 +17,12 @@ from stopline.sources.storage import materialize
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
+    """The rows of a window from its first to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before_here(window: WindowSpec) -> WindowSpec:
+    """The rows of a window before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -120,6 +122,7 @@ def as_of(events: DataFrame, states: DataFrame, *, by: str, at: str, since: str,
     state = F.struct(since, *states.drop(by, since).columns).alias("_state")
     changes = states.select(by, period(since, HOUR).alias("_hour"), F.col(since).alias("_at"), state)
 
+    # A cell opens with the newest state of all earlier hours. Sorting cells first keeps out their own hour's.
     closing = changes.groupBy(by, "_hour").agg(F.max("_state").alias("_state"))
     by_hour = up_to_here(Window.partitionBy(by).orderBy("_hour", F.col("_lane").isNull()))
     opening = union_all([cells, closing]).withColumn("_state", F.max("_state").over(by_hour))

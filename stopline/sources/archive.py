@@ -25,10 +25,12 @@ def archive_rejects(screened: DataFrame, rejects: str) -> int:
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """All archived records. A filter on ``arrival_date`` reads only those days."""
     return read_appended(spark, archive, _ARCHIVED)
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """All rejected records, with the camera that they name and their ``reason``."""
     return read_appended(spark, rejects, f"{_ARCHIVED}, camera_id string, reason string")
 
 

@@ -14,6 +14,7 @@ _STORED = f"{TABLES['violation_docs']}, msg_partition int, msg_offset bigint, hi
 
 
 def stored_days(spark: SparkSession, store: str) -> set[str]:
+    """The folders of the days that have documents so far."""
     return day_folders(spark, store, "event_date")
 
 

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.schemas import TABLES
 from stopline.sources.storage import materialize
 
 _UNFIT = "_unfit_line"
@@ -37,12 +36,13 @@ class Loaded(NamedTuple):
 
 
 def write_export(table: DataFrame, path: str, dialect: str = "json") -> None:
+    """Write a table as text. JSON leaves out null fields."""
     table.write.format(dialect).options(**DIALECTS[dialect], **_TIMES).save(path)
 
 
-def read_export(spark: SparkSession, path: str, name: str, dialect: str = "json") -> Loaded:
-    """Parse an export once, under the declared schema of table ``name``. Absent fields become null."""
-    reader = spark.read.format(dialect).schema(f"{TABLES[name]}, {_UNFIT} string")
+def read_export(spark: SparkSession, path: str, schema: str, dialect: str = "json") -> Loaded:
+    """Parse an export once, under a declared schema. Absent fields become null."""
+    reader = spark.read.format(dialect).schema(f"{schema}, {_UNFIT} string")
     parsed = materialize(reader.options(**DIALECTS[dialect], columnNameOfCorruptRecord=_UNFIT).load(path))
     line = F.col(_UNFIT)
     return Loaded(parsed.where(line.isNull()).drop(_UNFIT), parsed.where(line.isNotNull()).select(line.alias("line")))

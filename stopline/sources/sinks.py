@@ -1,6 +1,7 @@
 """Three ways to write Parquet that are safe to repeat after a crash. None deletes or overwrites anything.
 
-Each assumes one writer per table.
+``write_once`` publishes a whole table, ``append_new`` adds rows by key, and ``write_version`` keeps numbered
+versions. Each assumes one writer per table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def write_once(table: DataFrame, path: str, finish: Callable[[Location], None] |
     """
     spark, target = table.sparkSession, Location(table.sparkSession, path)
     if target.exists():
+        if not target.names("part-"):
+            raise FileExistsError(f"{path} exists, but is not a table that an earlier run published")
         log.warning("%s is already published and is kept as it is", path)
     else:
         parent = posixpath.dirname(target.path.rstrip("/"))
@@ -59,7 +62,7 @@ def write_tables(target: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def day_folders(spark: SparkSession, path: str, day: str) -> set[str]:
     """The names of the folders that a table laid out by the column ``day`` has so far."""
-    return set(Location(spark, path).names(f"{day}=*"))
+    return set(Location(spark, path).names(f"{day}="))
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str, look_in: set[str] | None = None) -> int:
@@ -107,6 +110,7 @@ def write_version(rows: DataFrame, path: str, version: int | None = None) -> Dat
 
 
 def has_version(spark: SparkSession, path: str, version: int) -> bool:
+    """Whether that version of a table has been published."""
     return Location(spark, _version_path(path, version)).exists()
 
 
@@ -138,7 +142,7 @@ def _version_path(path: str, version: int) -> str:
 
 
 def _newest(spark: SparkSession, path: str) -> int:
-    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=*")), default=-1)
+    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=")), default=-1)
 
 
 def _day_folder(column: str, value: date | None) -> str:

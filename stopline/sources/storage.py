@@ -41,9 +41,10 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """Sorted names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / pattern)._handle) or [])
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names in the folder that start with ``prefix``; none if the folder does not exist."""
+        entries = self._system.listStatus(self._handle) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)

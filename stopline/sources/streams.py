@@ -46,6 +46,7 @@ def read_frame_stream(
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as rows of ``frame_messages``."""
     return records.selectExpr(
         "key as msg_key",
         "value as msg_value",
@@ -57,5 +58,5 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 def stamp_in_order(folder: Location) -> None:
     """Give the files of a sorted table rising modification times, the order in which a stream reads them."""
-    for millis, name in enumerate(folder.names("part-*"), time.time_ns() // 1_000_000):
+    for millis, name in enumerate(folder.names("part-"), time.time_ns() // 1_000_000):
         (folder / name).set_modified(millis)

@@ -27,6 +27,7 @@ class Registry(NamedTuple):
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables holds the table ``name``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
@@ -69,6 +70,7 @@ def for_decoding(table: DataFrame, path: str) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, folder: str, later: Sequence[str] = ()) -> Registry:
+    """The four linked tables of the registry, each as ``read_table`` gives it."""
     return Registry(*(read_table(spark, folder, name, later) for name in Registry._fields))
 
 

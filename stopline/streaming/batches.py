@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopline.sources.sinks import has_version, write_version
+from stopline.sources.storage import Location
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -28,12 +29,24 @@ def each_batch(
     return resumable(stream, checkpoint, every).outputMode(mode).foreachBatch(handle).start()
 
 
-def publish_batch(rows: DataFrame, batch_id: int, target: str) -> None:
-    """Publish what a stateful stream made of a batch as that batch's version of a table.
-
-    A batch that is repeated after it was published is still computed, because its state has to advance.
-    """
-    if has_version(rows.sparkSession, target, batch_id):
-        rows.write.format("noop").mode("append").save()
-    else:
-        write_version(rows, target, batch_id)
+def publish_each_batch(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
+    make: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+) -> StreamingQuery:
+    """Start publishing each micro-batch, or what ``make`` turns it into, as a numbered version of ``target``."""
+    spark = stream.sparkSession
+    if has_version(spark, target, 0) and not Location(spark, f"{checkpoint}/offsets").exists():
+        raise FileExistsError(f"{target} holds the batches of another checkpoint than {checkpoint}")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if has_version(spark, target, batch_id):
+            # A repeated batch is not written again, but keyed state only advances if it is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write_version(make(batch, batch_id), target, batch_id)
+
+    return each_batch(stream, publish, checkpoint, every, mode)

@@ -8,7 +8,6 @@ columns per camera. A task holds one camera's bundles of one batch, and state ho
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,8 @@ from stopline.operators.tracking import POINT_FIELDS, TRACK, Tracker
 from stopline.scaling.tasks import bundle_rows
 from stopline.schemas import BLOB_KEY, BOX, TRACK_KEY
 from stopline.settings import DIRECTION, RED_LIGHT
-from stopline.sources.sinks import read_appended, read_upserted, write_version
-from stopline.streaming.batches import each_batch, publish_batch, resumable
+from stopline.sources.sinks import read_appended, read_upserted
+from stopline.streaming.batches import publish_each_batch, resumable
 
 _REPORTED = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int, running_count bigint, late boolean"
 _VIOLATION_STATE = f"last_seq bigint, violations bigint, tracks array<{TRACK}>"
@@ -88,7 +87,7 @@ def start_track_table(
     changes = _by_camera(points).applyInPandasWithState(
         _follow_tracks, _TRACK_ROW, _TRACK_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    return each_batch(changes, partial(publish_batch, target=target), checkpoint, every, mode="update")
+    return publish_each_batch(changes, target, checkpoint, every, mode="update")
 
 
 def read_track_table(spark: SparkSession, target: str) -> DataFrame:
@@ -100,11 +99,7 @@ def start_batch_summary(
     blobs: DataFrame, cameras: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Log each camera's frames and red-light hits in every batch. A replayed batch is logged once."""
-
-    def note(batch: DataFrame, batch_id: int) -> None:
-        write_version(frame_tallies(batch, cameras), target, batch_id)
-
-    return each_batch(blobs, note, checkpoint, every)
+    return publish_each_batch(blobs, target, checkpoint, every, make=lambda batch, _: frame_tallies(batch, cameras))
 
 
 def read_batch_summary(spark: SparkSession, target: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +15,9 @@ from stopline.operators.dashboard import (
 )
 from stopline.operators.documents import DETECTION_FIELDS, to_violation_docs
 from stopline.sources.doc_store import merge_documents
-from stopline.sources.sinks import read_upserted, read_version, write_version
+from stopline.sources.sinks import read_upserted, read_version
 from stopline.sources.storage import cached
-from stopline.streaming.batches import each_batch, publish_batch
+from stopline.streaming.batches import each_batch, publish_each_batch
 
 DASHBOARD_REFRESH = "5 seconds"
 
@@ -45,11 +43,8 @@ def start_live_stats(
     docs: DataFrame, target: str, checkpoint: str, every: str | None = DASHBOARD_REFRESH
 ) -> StreamingQuery:
     """Publish the headline figures after every batch. State is one row per camera."""
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        publish_batch(headline_figures(counts), batch_id, target)
-
-    return each_batch(type_counts(docs, "camera_id"), publish, checkpoint, every, mode="complete")
+    counts = type_counts(docs, "camera_id")
+    return publish_each_batch(counts, target, checkpoint, every, "complete", lambda totals, _: headline_figures(totals))
 
 
 def read_live_stats(spark: SparkSession, target: str) -> DataFrame:
@@ -63,14 +58,15 @@ def start_live_feed(
 ) -> StreamingQuery:
     """Publish the newest documents after every batch. The last feed is all the state there is."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def next_feed(batch: DataFrame, batch_id: int) -> DataFrame:
         before = read_version(batch.sparkSession, target, _FEED, batch_id - 1).drop("feed_rank")
-        write_version(recent_violations(before.union(batch.select(before.columns)), limit), target, batch_id)
+        return recent_violations(before.union(batch.select(before.columns)), limit)
 
-    return each_batch(docs.drop("car_snapshot_base64"), publish, checkpoint, every)
+    return publish_each_batch(docs.drop("car_snapshot_base64"), target, checkpoint, every, make=next_feed)
 
 
 def read_live_feed(spark: SparkSession, target: str) -> DataFrame:
+    """The newest feed; empty before the first batch."""
     return read_version(spark, target, _FEED)
 
 
@@ -82,11 +78,11 @@ def start_hourly_violations(
     There is no watermark, so that a document counts however late it is. State grows by one small row
     per camera group and hour, whatever the traffic.
     """
-    upsert = partial(publish_batch, target=target)
-    return each_batch(hourly_violations(docs, cameras), upsert, checkpoint, every, mode="update")
+    return publish_each_batch(hourly_violations(docs, cameras), target, checkpoint, every, mode="update")
 
 
 def read_hourly_violations(spark: SparkSession, target: str) -> DataFrame:
+    """The counts per camera group and hour as they stand."""
     return read_upserted(spark, target, _HOURLY_COUNTS, ["hour_start", "cam_group"])
 
 
@@ -95,11 +91,11 @@ def start_frequent_plates(
 ) -> StreamingQuery:
     """Publish a summary of the stream's plates after every batch. The last summary is all the state there is."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def next_summary(batch: DataFrame, batch_id: int) -> DataFrame:
         before = read_version(batch.sparkSession, target, watch_list.SUMMARY, batch_id - 1)
-        write_version(watch_list.add_to_summary(before, batch, counters), target, batch_id)
+        return watch_list.add_to_summary(before, batch, counters)
 
-    return each_batch(docs.select("license_plate"), publish, checkpoint, every)
+    return publish_each_batch(docs.select("license_plate"), target, checkpoint, every, make=next_summary)
 
 
 def read_frequent_plates(spark: SparkSession, target: str, share: float = watch_list.SHARE) -> DataFrame:

@@ -61,3 +61,9 @@ def test_an_export_may_lack_fields_and_hold_broken_lines(spark, tmp_path):
     typed = jobs.import_documents(spark, f"{tmp_path}/export.json", str(tmp_path))
     assert rows(typed, "violation_id", "detected_at", "license_plate", "size_ok") == [("a", None, None, False)]
     assert rows(spark.read.parquet(f"{tmp_path}/unfit_rows.parquet")) == [(lines[1],)]
+
+
+def test_an_export_from_a_document_database_has_its_own_field_names(spark, tmp_path):
+    Path(tmp_path, "export.json").write_text('{"_id": {"$oid": "0a1b"}, "timestamp": 1.5}\n{"_id": "2c3d"}')
+    typed = jobs.import_documents(spark, f"{tmp_path}/export.json", str(tmp_path))
+    assert rows(typed, "violation_id", "frame_time") == [("0a1b", 1.5), ("2c3d", None)]

@@ -44,6 +44,12 @@ def test_the_store_is_pruned_by_date(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     "name", ["open_violations", "fuzzy_plate_match", "reconcile_stores", "key_conflicts", "red_light_violations"]
 )
-def test_no_join_insists_on_a_broadcast_or_compares_all_pairs(spark, tiny_dir, name):
+def test_no_join_insists_on_a_broadcast_or_compares_all_pairs(spark, tiny_dir, monkeypatch, name):
+    monkeypatch.setattr("stopline.sources.tables._MAX_BROADCAST_BYTES", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Broadcast|Cartesian", final_plan(QUERIES[name](spark, tiny_dir)))
+
+
+def test_a_small_camera_table_is_always_broadcast(spark, tiny_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "SortMergeJoin" not in final_plan(QUERIES["red_light_violations"](spark, tiny_dir))

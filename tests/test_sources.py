@@ -54,6 +54,11 @@ def test_a_table_is_published_whole_or_not_at_all_and_only_once(spark, tmp_path)
     assert [sinks.write_once(spark.range(n), f"{tmp_path}/table").count() for n in (3, 5)] == [3, 3]
 
 
+def test_a_folder_that_is_no_published_table_is_neither_kept_nor_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        sinks.write_once(spark.range(3), str(tmp_path))
+
+
 def test_appending_adds_only_new_keys_and_ignores_what_a_crash_left(spark, tmp_path):
     def append(*keys):
         dated = [(key, date(2025, 3, key) if key % 3 else None) for key in keys]

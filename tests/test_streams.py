@@ -59,6 +59,9 @@ def test_live_stats(spark, awkward_dir, on_docs, tmp_path):
     target = on_docs(documents.start_live_stats)
     assert_matches_sql(documents.read_live_stats(spark, target), documents_sql.VIOLATION_STATS, awkward_dir)
     assert rows(spark.read.parquet(target), "version", "total") == [(0, 133), (1, 266), (2, 400)]
+    (inbox,) = on_docs.args
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        documents.start_live_stats(inbox.deliver(), target, f"{tmp_path}/new checkpoint")
 
 
 def test_live_feed(spark, awkward_dir, on_docs):
