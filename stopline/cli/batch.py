@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopline.cli.inputs import frame_files, recognizer_loader, registry_table, registry_tables, rejects_beside
+from stopline.cli.inputs import (
+    cameras_in,
+    frame_files,
+    recognizer_loader,
+    registry_table,
+    registry_tables,
+    rejects_beside,
+)
 from stopline.jobs import documents as document_jobs
 from stopline.jobs import footage as footage_jobs
 from stopline.jobs import registry as registry_jobs
@@ -41,7 +48,7 @@ def backfill(
     """Run detection over archived frames and add the documents that the store lacks."""
     footage_jobs.backfill(
         for_decoding(read_path(spark, archive, "frame_messages"), archive),
-        registry_table(spark, registry, "cameras"),
+        cameras_in(spark, registry),
         store,
         rejects or rejects_beside(store),
         recognizer_loader(spark, model, recognizer),
@@ -52,15 +59,16 @@ def record_footage(
     spark: SparkSession, *, footage: str, signals: str, registry: list[str], target: str, pictures: bool = False
 ) -> None:
     """Detect violations in recorded footage and enter a car, a violation and a picture for each."""
-    cameras, _, cars, violations = registry_tables(spark, registry)
+    cameras, tables = cameras_in(spark, registry), registry_tables(spark, registry)
     files, changes = frame_files(spark, footage, pictures), read_path(spark, signals, "signal_changes")
-    footage_jobs.record_footage(files, changes, cameras, cars, violations, target)
+    footage_jobs.record_footage(files, changes, cameras, tables.cars, tables.violations, target)
 
 
 def record_documents(spark: SparkSession, *, store: str, registry: list[str], target: str) -> None:
     """Enter a car and a violation into the registry for each stored document."""
-    cameras, _, cars, violations = registry_tables(spark, registry)
-    registry_jobs.record_documents(read_path(spark, store, "violation_docs"), cameras, cars, violations, target)
+    cameras, tables = cameras_in(spark, registry), registry_tables(spark, registry)
+    docs = read_path(spark, store, "violation_docs")
+    registry_jobs.record_documents(docs, cameras, tables.cars, tables.violations, target)
 
 
 def load_registry(spark: SparkSession, *, exports: str, target: str, dialect: str = "json") -> None:

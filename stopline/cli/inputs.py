@@ -21,7 +21,14 @@ def registry_tables(spark: SparkSession, versions: Sequence[str]) -> Registry:
 def registry_table(spark: SparkSession, versions: Sequence[str], name: str) -> DataFrame:
     """A table from the last of the folders that has it."""
     first, *later = versions
-    return read_cameras(spark, first, later) if name == "cameras" else read_table(spark, first, name, later)
+    if name == "cameras":
+        return read_cameras(spark, first, later, for_joins=False)
+    return read_table(spark, first, name, later)
+
+
+def cameras_in(spark: SparkSession, versions: Sequence[str]) -> DataFrame:
+    """The newest cameras, for joining to frames, shapes or documents."""
+    return read_cameras(spark, versions[0], versions[1:])
 
 
 def frame_files(spark: SparkSession, footage: str, pictures: bool, light: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stopline.cli.inputs import recognizer_loader, registry_table, rejects_beside
+from stopline.cli.inputs import cameras_in, recognizer_loader, rejects_beside
 from stopline.sources.streams import DEFAULT_BATCH_LIMIT, read_frame_stream, read_table_stream
 from stopline.streaming import blobs, documents, frames, topic
 from stopline.streaming.documents import DASHBOARD_REFRESH
@@ -30,7 +30,7 @@ def detect_frames(
     """Turn the frame stream into stored violation documents, and log each batch in <checkpoint>/batch_log."""
     return frames.start_frame_violations(
         read_frame_stream(spark, source, batch_limit),
-        registry_table(spark, registry, "cameras"),
+        cameras_in(spark, registry),
         store=store,
         rejects=rejects or rejects_beside(store),
         batch_log=f"{checkpoint}/batch_log",
@@ -64,7 +64,7 @@ def quarantine_frames(
     every: str | None = None,
 ) -> StreamingQuery:
     """Split the frame stream into <target>/accepted and <target>/rejects."""
-    records, cameras = read_frame_stream(spark, source, batch_limit), registry_table(spark, registry, "cameras")
+    records, cameras = read_frame_stream(spark, source, batch_limit), cameras_in(spark, registry)
     return topic.start_quarantine(records, cameras, f"{target}/accepted", f"{target}/rejects", checkpoint, every)
 
 
@@ -134,7 +134,7 @@ def count_hours(
     spark: SparkSession, *, store: str, registry: list[str], target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly violation counts per camera group."""
-    cameras = registry_table(spark, registry, "cameras")
+    cameras = cameras_in(spark, registry)
     return documents.start_hourly_violations(_new_documents(spark, store), cameras, target, checkpoint, every)
 
 
@@ -146,7 +146,7 @@ def watch_plates(
 
 
 def _shapes_and_cameras(spark: SparkSession, source: str, registry: list[str]) -> tuple[DataFrame, DataFrame]:
-    return read_table_stream(spark, source, "blobs"), registry_table(spark, registry, "cameras")
+    return read_table_stream(spark, source, "blobs"), cameras_in(spark, registry)
 
 
 def _new_documents(spark: SparkSession, store: str) -> DataFrame:

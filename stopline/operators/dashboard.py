@@ -14,6 +14,9 @@ FEED_LENGTH = 50
 LATENCY_GOAL = 2 * SECOND
 _NOTHING = "—"
 
+# The longest feed that one task ranks.
+_MAX_TOP_K = 100_000
+
 
 def is_red_light() -> Column:
     """Whether a document's type is exactly that of red-light hits; null if it has none."""
@@ -61,11 +64,12 @@ def recent_violations(docs: DataFrame, limit: int = FEED_LENGTH) -> DataFrame:
     """The newest documents by processing time, with ``feed_rank`` and without snapshots; 0 means all."""
     listed = docs.drop("car_snapshot_base64")
     newest_first = [F.desc_nulls_last("detected_at"), F.asc("violation_id")]
-    if limit:
+    if 0 < limit <= _MAX_TOP_K:
         top = listed.orderBy(newest_first).limit(limit)
         ranked = top.withColumn("feed_rank", F.row_number().over(Window.orderBy(newest_first)))
     else:
         ranked = number_rows(listed, "feed_rank", order=newest_first)
+        ranked = ranked.where(F.col("feed_rank") <= limit) if limit else ranked
     return ranked.select("violation_id", F.col("feed_rank").cast("int"), *listed.drop("violation_id").columns)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings, but the jobs run best with them.
@@ -21,13 +21,27 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "stopline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, and ``settings`` on top of them."""
+    """A session with the recommended settings, and ``settings`` on top of them.
+
+    On one machine, shuffles get a partition per core unless that is set. Spark's default of 200 would make
+    a stream commit 200 parts of its state with every batch.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if on_one_machine(spark.sparkContext) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def on_one_machine(context: SparkContext) -> bool:
+    """Whether the application runs under a local master and not on a cluster."""
+    return context.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -36,7 +50,9 @@ def task_count(spark: SparkSession) -> int:
     Spark merges shuffle partitions by their size in bytes, but a few megabytes of compressed pictures
     are minutes of work. Such stages therefore ask for this number of partitions explicitly.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return min(wanted, 2 * cores) if on_one_machine(spark.sparkContext) else wanted
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -16,6 +16,8 @@ from importlib.resources.abc import Traversable
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from stopline.session import on_one_machine
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -118,6 +120,6 @@ def _fallback_folder(context: SparkContext) -> str:
     """The shared folder of a session that names none. Only on a single machine can it be a temporary one."""
     if folder := context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not on_one_machine(context):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix="stopline-")

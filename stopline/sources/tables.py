@@ -40,16 +40,16 @@ def read_table(spark: SparkSession, folder: str, name: str, later: Sequence[str]
     return read_path(spark, _newest_path(spark, folder, name, later), name)
 
 
-def read_cameras(spark: SparkSession, folder: str, later: Sequence[str] = ()) -> DataFrame:
-    """The cameras for detection, with those optional columns for settings that their table has.
+def read_cameras(spark: SparkSession, folder: str, later: Sequence[str] = (), for_joins: bool = True) -> DataFrame:
+    """The cameras, with those optional columns for detector settings that their table has.
 
-    Up to a few megabytes they are marked for broadcast, so that no join with them gathers frames by camera.
+    ``for_joins`` marks up to a few megabytes of them for broadcast, so that no join gathers frames by camera.
     """
     path, declared = _newest_path(spark, folder, "cameras", later), StructType.fromDDL(TABLES["cameras"])
     optional = CAMERA_DEFAULTS.keys() - declared.names
     settings = [field for field in spark.read.parquet(path).schema if field.name in optional]
     cameras = spark.read.schema(StructType(declared.fields + settings)).parquet(path)
-    return F.broadcast(cameras) if Location(spark, path).size() <= _MAX_BROADCAST_BYTES else cameras
+    return F.broadcast(cameras) if for_joins and Location(spark, path).size() <= _MAX_BROADCAST_BYTES else cameras
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:

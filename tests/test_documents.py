@@ -19,7 +19,7 @@ def test_equal_detections_and_no_others_share_an_id(spark):
     assert rows(to_violation_docs(detections).groupBy("violation_id").count(), "count") == [(2,)] * 6
 
 
-@pytest.mark.parametrize(("limit", "shown"), [(7, 7), (0, 400), (1000, 400)])
+@pytest.mark.parametrize(("limit", "shown"), [(7, 7), (0, 400), (1000, 400), (10**9, 400)])
 def test_the_feed_takes_any_limit(spark, awkward_dir, limit, shown):
     expected = documents_sql.RECENT_VIOLATION_CARDS.replace("<= 50", f"<= {shown}")
     assert_matches_sql(documents.recent_violation_cards(spark, awkward_dir, limit), expected, awkward_dir)
