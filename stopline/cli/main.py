@@ -47,7 +47,7 @@ OPTIONS = {
     "limit": {"type": int, "help": "how many documents; 0 means all"},
     "view": {"choices": sorted(reports.VIEWS), "help": "what kind of table it is"},
     "table": {"help": "the folder that the job writes to"},
-    "name": {"choices": sorted(reports.QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(reports.QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "tables": {"help": "a folder that holds each table as <name>.parquet"},
 }
 
@@ -60,6 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(command)
         options = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
         _add_options(options, command)
+        if command is reports.query:
+            options.formatter_class = argparse.RawDescriptionHelpFormatter
+            options.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in reports.QUERIES.items())
         if command in reports.COMMANDS:
             options.add_argument("--output", help="write the whole result here as Parquet instead of showing it")
             options.add_argument("--rows", type=int, default=50, help="how many rows to show")

@@ -19,7 +19,7 @@ except ImportError:
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _JPEG_SIGNATURE = b"\xff\xd8\xff"
 _RGB8 = bytes([8, 2, 0, 0, 0])
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = range(1, 5)
 
 _PACKED_HEADER = struct.Struct(">cB3I")
 _ZSTD = pa.Codec("zstd")
@@ -28,7 +28,9 @@ _ZSTD = pa.Codec("zstd")
 def decode(data: bytes | None) -> np.ndarray | None:
     """The picture in a complete 8-bit RGB PNG, or in a JPEG where Pillow is installed; else None."""
     rows = _png_rows(data)
-    return _decode_jpeg(data) if rows is None else _unfilter(rows)
+    if rows is None:
+        return _decode_jpeg(data)
+    return _unfilter_by_rows(rows) if rows[:, 0].max() < _AVERAGE else _unfilter_by_diagonals(rows)
 
 
 def measure(data: bytes | None) -> tuple[int, int] | None:
@@ -109,7 +111,8 @@ def _png_rows(data: bytes | None) -> np.ndarray | None:
     return rows if rows[:, 0].max() <= _PAETH else None
 
 
-def _unfilter(rows: np.ndarray) -> np.ndarray:
+def _unfilter_by_rows(rows: np.ndarray) -> np.ndarray:
+    """Undo the filters that look only to the left or only upwards."""
     differs_from_above = (rows[:, 0] != _UP) | (rows[:, 1:].max(axis=1) > 0)
     differs_from_above[0] = True
     distinct = rows[differs_from_above]
@@ -119,20 +122,19 @@ def _unfilter(rows: np.ndarray) -> np.ndarray:
             row += above
         elif kind == _SUB:
             row[:] = row.reshape(-1, 3).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind != _NONE:
-            row[:] = _unpredict(kind, row.tolist(), above.tolist())
         above = row
     return pixels[differs_from_above.cumsum() - 1].reshape(len(rows), -1, 3)
 
 
-def _unpredict(kind: int, row: list[int], above: list[int]) -> list[int]:
-    """Undo the two filters in which every byte depends on the finished byte to its left."""
-    done = [0, 0, 0]
-    for value, up, corner in zip(row, above, [0, 0, 0] + above):
-        left = done[-3]
-        if kind == _AVERAGE:
-            guess = (left + up) // 2
-        else:
-            guess = min(left, up, corner, key=lambda near, aim=left + up - corner: abs(aim - near))
-        done.append((value + guess) & 255)
-    return done[3:]
+def _unfilter_by_diagonals(rows: np.ndarray) -> np.ndarray:
+    """Undo any filters. A pixel needs its left and upper neighbours, so a whole diagonal can be done at once."""
+    height, width = len(rows), rows.shape[1] // 3
+    pixels = np.pad(rows[:, 1:].reshape(height, width, 3), ((1, 0), (1, 0), (0, 0))).astype(np.int16)
+    for diagonal in range(2, height + width + 1):
+        y = np.arange(max(1, diagonal - width), min(height, diagonal - 1) + 1)
+        x = diagonal - y
+        left, up, corner = pixels[y, x - 1], pixels[y - 1, x], pixels[y - 1, x - 1]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        pixels[y, x] = (pixels[y, x] + np.choose(rows[y - 1, :1], [0, left, up, (left + up) // 2, paeth])) & 255
+    return pixels[1:, 1:].astype(np.uint8)

@@ -13,7 +13,7 @@ from stopline.schemas import TABLES
 from stopline.settings import CAMERA_DEFAULTS
 from stopline.sources.storage import Location
 
-_FULL_TASK_BYTES = 4 << 20
+_FULL_TASK_BYTES = 128 << 20
 _MAX_BROADCAST_BYTES = 4 << 20
 
 
@@ -63,7 +63,7 @@ def read_pictures(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def for_decoding(table: DataFrame, path: str) -> DataFrame:
-    """A table of pictures that lies at ``path``, dealt out if its scan alone would leave cores idle."""
+    """A table of pictures that lies at ``path``, dealt out unless its scan has a full task for every core."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     return table.repartition(cores) if Location(spark, path).size() < cores * _FULL_TASK_BYTES else table

@@ -59,4 +59,5 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture(scope="session")
 def drawn_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return save_tables(tmp_path_factory.mktemp("drawn"), cameras=CAMERAS, frame_messages=scenes.topic())
+    drawn = {"frame_messages": scenes.topic(), "violation_docs": scenes.photographed_documents()}
+    return save_tables(tmp_path_factory.mktemp("drawn"), cameras=CAMERAS, **drawn)

@@ -7,6 +7,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterable, Sequence
+from random import Random
 
 import numpy as np
 
@@ -111,3 +112,27 @@ def topic() -> list[dict]:
         record(407, None),
     ]
     return sorted(records + records[::9], key=lambda one: (one["msg_offset"], one["msg_partition"]))
+
+
+def rear_view(plate: str, zoom: int = 1) -> np.ndarray:
+    """The back of a car with its plate, in an invented font of random 5 x 7 patterns."""
+    picture = np.full((23, 6 * len(plate) + 15, 3), ROAD, np.uint8)
+    picture[6:17, 6:-6] = 240
+    for place, character in enumerate(plate):
+        picture[8:15, 8 + 6 * place : 13 + 6 * place][noise(5, 7, seed=ord(character))[..., 0] < 120] = 25
+    return picture.repeat(zoom, axis=0).repeat(zoom, axis=1)
+
+
+def photographed_documents() -> list[dict]:
+    """Documents whose id is the plate in their snapshot. Some have a wrong or no label, and some no picture."""
+    random, docs = Random(4), []
+    for number in range(120):
+        plate = "".join(random.choices("ABCDEF0123", k=random.randint(5, 10)))
+        label = {0: plate[::-1], 1: None, 2: plate.lower()}.get(number % 8, plate)
+        snapshot = png(rear_view(plate, zoom=8 if number == 3 else 1) // (1 + number % 3))
+        docs.append({"violation_id": plate, "license_plate": label, "car_snapshot_base64": as_text(snapshot)})
+    plateless = [None, "", "@@@@", as_text(png(rear_view("ABC"))[:-30]), as_text(png(scene(size=(1, 1))))]
+    return docs + [
+        {"violation_id": f"no plate {number}", "license_plate": "ABC2", "car_snapshot_base64": snapshot}
+        for number, snapshot in enumerate(plateless)
+    ]

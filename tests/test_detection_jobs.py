@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stopline.jobs.footage import backfill, record_footage
+from stopline.plans.frames import record_footage_violations
 from stopline.schemas import RECORD_KEY
 from stopline.sources.archive import read_rejects
 from stopline.sources.doc_store import read_documents
@@ -15,7 +16,7 @@ from stopline.sources.tables import read_table
 from stopline.streaming.frames import read_batch_log, start_frame_violations
 from tests.support import plain, scenes
 from tests.support.compare import assert_same_rows, rows
-from tests.support.tables import CAMERAS, Inbox, at, load_rows, table
+from tests.support.tables import CAMERAS, Inbox, at, load_rows, save_tables, table
 
 
 def run(inbox, *batches, **options):
@@ -120,6 +121,8 @@ def test_recorded_footage_enters_the_registry_under_the_logged_signals(spark, tm
     entries = [(*hit[:3], car, f"car_{car}.png", hit[3], False) for car, hit in enumerate(sorted(expected), 42)]
     assert {entry[0] for entry in entries} == {"still", "oneway"}
 
+    data_dir = save_tables(tmp_path / "tables", **inputs)
+    assert rows(record_footage_violations(spark, data_dir).drop("violation_time")) == entries
     for _ in range(2):
         entered = record_footage(*(table(spark, *named) for named in inputs.items()), str(tmp_path))
         assert rows(entered.drop("violation_time")) == entries

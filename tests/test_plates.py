@@ -93,16 +93,23 @@ def test_the_trained_reader_copes_with_plates_as_small_as_in_red_light_evidence(
     assert np.mean([row.read_plate == row.label for row in read]) >= 0.65
 
 
-def test_enhanced_crops(spark, tiny_dir):
-    expected = {}
-    for doc in load_rows(tiny_dir, "violation_docs"):
+def test_the_reader_learns_any_font_despite_wrong_labels(spark, drawn_dir):
+    found = rows(queries.read_plates(spark, drawn_dir), "violation_id", "read_plate")
+    ids = sorted(doc["violation_id"] for doc in load_rows(drawn_dir, "violation_docs"))
+    assert found == [(plate, None if plate.startswith("no plate") else plate) for plate in ids]
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "drawn_dir"])
+def test_enhanced_crops(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), {}
+    for doc in load_rows(data_dir, "violation_docs"):
         if (crop := snapshot(doc)) is not None:
             height, width = (side * (2 if crop.shape[1] < 500 else 1) for side in crop.shape[:2])
             levels = plain.grey(plain.resize(crop, width, height, plain.cubic_weights))
             enhanced = plain.equalise(levels)
             measures = width, height, levels.mean(), enhanced.mean(), enhanced.std()
             expected[doc["violation_id"]] = pytest.approx(measures, abs=0.05)
-    assert {row[0]: row[1:] for row in rows(queries.enhance_plate_crops(spark, tiny_dir))} == expected
+    assert {row[0]: row[1:] for row in rows(queries.enhance_plate_crops(spark, data_dir))} == expected
 
 
 def test_calibration_labels_the_usable_readings(spark, awkward_dir):
