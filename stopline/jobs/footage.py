@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopline.jobs.registry import enter_detections
 from stopline.operators import detection, messages
-from stopline.operators.cameras import from_cameras
+from stopline.operators.cameras import camera_config, from_cameras
 from stopline.operators.edits import allocate_car_ids
 from stopline.operators.frames import ingest_frames
 from stopline.operators.plate_reader import RecognizerLoader
@@ -48,8 +49,13 @@ def record_footage(
     hits = detection.detect_violations(frames.withColumnRenamed("captured_at", "ts"), cameras, signal_changes)
     key = [*FILE_KEY, "hit_no"]
     allocated = allocate_car_ids(materialize(hits.withColumnRenamed("ts", "violation_time")), cars, order=key)
-    car_images = allocated.selectExpr("camera_id", "car_image as file_name", "crop as content")
-    write_tables(target, skipped_files=skipped, car_images=car_images)
+
+    unwatched = files.select(FILE_KEY).join(camera_config(cameras), "camera_id", "left_anti").distinct()
+    write_tables(
+        target,
+        skipped_files=skipped.union(unwatched.withColumn("reason", F.lit("no_detector"))),
+        car_images=allocated.selectExpr("camera_id", "car_image as file_name", "crop as content"),
+    )
     return enter_detections(allocated, cars, violations, target, key).drop("camera")
 
 

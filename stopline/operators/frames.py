@@ -20,11 +20,12 @@ from stopline.schemas import FILE_KEY, IMAGE
 from stopline.session import task_count
 from stopline.settings import CAMERA_DEFAULTS, FRAME_SIZE
 
+BAD_IMAGE = "bad_image"
 _STOP_ROW = (CAMERA_DEFAULTS["stop_top"] + CAMERA_DEFAULTS["stop_bottom"]) // 2
 
 
 class Ingested(NamedTuple):
-    """Numbered frames of one size, and the ``camera_id`` and ``frame_no`` of files that held no picture."""
+    """Numbered frames of one size, and the ``camera_id``, ``frame_no`` and ``reason`` of the other files."""
 
     frames: DataFrame
     skipped: DataFrame
@@ -48,9 +49,10 @@ def ingest_frames(files: DataFrame, size: tuple[int, int] = FRAME_SIZE) -> Inges
             yield (codec.encode(raster.resample(picture, *size, raster.linear)),)
 
     fitted = expand_rows(files, fit, takes=["file_bytes"], gives="picture binary").dropDuplicates(FILE_KEY)
-    marked = fitted.withColumn("usable", F.col("picture").isNotNull() & F.col("frame_no").isNotNull())
-    numbered = number_frames(marked, order=["frame_no"], by=["usable", "camera_id"])
-    return Ingested(numbered.where("usable").drop("usable"), numbered.where("not usable").select(FILE_KEY))
+    reason = F.when(F.col("picture").isNull(), BAD_IMAGE).when(F.col("frame_no").isNull(), "no_number")
+    numbered = number_frames(fitted.withColumn("reason", reason), order=["frame_no"], by=["reason", "camera_id"])
+    skipped = numbered.where("reason is not null").select(*FILE_KEY, "reason")
+    return Ingested(numbered.where("reason is null").drop("reason"), skipped)
 
 
 def measure_frames(frames: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from stopline.functions.text import from_base64, non_empty, or_else, to_base64
 from stopline.functions.times import DAY, SECOND, floor_div, period
 from stopline.imaging.motion import is_full_frame
 from stopline.operators.cameras import camera_config, from_cameras
-from stopline.operators.frames import number_frames
+from stopline.operators.frames import BAD_IMAGE, number_frames
 from stopline.operators.shapes import frame_chunk
 from stopline.scaling.joins import broadcast_if_small
 from stopline.scaling.ordering import label_sessions, running, up_to_here
@@ -21,7 +21,6 @@ from stopline.session import task_count
 from stopline.settings import DETECTORS, GREEN, RED_LIGHT
 
 ARRIVAL_ORDER = ["msg_offset", "msg_partition"]
-BAD_IMAGE = "bad_image"
 FEED_GAP = 5 * SECOND
 
 # The timestamp is read as a variant, so that text in its place does not spoil the rest of the message.

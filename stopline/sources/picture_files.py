@@ -15,7 +15,8 @@ from stopline.sources.storage import Location
 def read_picture_folder(spark: SparkSession, folder: str, light: str | None = None) -> DataFrame:
     """Files at ``<folder>/<camera>/<name>`` as rows of ``frame_files``.
 
-    The last number before a name's extension is the frame's number, and the file's modification time its time.
+    The last number before a name's extension is the frame's number, so a camera's files that share it count
+    as copies. A file's modification time is the frame's time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     without_extension = F.regexp_replace("path", r"\.[^./]*\z", "")

@@ -32,7 +32,8 @@ from stopline.operators.background import cut_bands, foreground_regions
 from stopline.operators.baselines import Baseline
 from stopline.operators.cameras import camera_config, camera_settings
 from stopline.operators.evidence import cut_evidence
-from stopline.operators.messages import ARRIVAL_ORDER, BAD_IMAGE, parse_frame_messages, screen_envelopes
+from stopline.operators.frames import BAD_IMAGE
+from stopline.operators.messages import ARRIVAL_ORDER, parse_frame_messages, screen_envelopes
 from stopline.operators.tracking import Tracker
 from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import RECORD_KEY

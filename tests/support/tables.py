@@ -69,9 +69,10 @@ class Inbox:
     def deliver(self, *batches: Iterable[dict]) -> DataFrame:
         """Add a file for each batch, and give the stream."""
         for rows in batches:
-            file = self.path / f"{self.delivered}.parquet"
-            pq.write_table(_arrow(self.name, rows), file)
-            os.utime(file, (self.opened, self.opened + self.delivered))
+            unfinished = self.path.with_name("unfinished")
+            pq.write_table(_arrow(self.name, rows), unfinished)
+            os.utime(unfinished, (self.opened, self.opened + self.delivered))
+            unfinished.rename(self.path / f"{self.delivered}.parquet")
             self.delivered += 1
         return read_table_stream(self.spark, str(self.path), self.name, files_per_batch=1)
 

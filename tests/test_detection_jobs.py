@@ -97,7 +97,7 @@ def test_a_violation_is_kept_when_the_recogniser_fails(spark, tmp_path):
 
 
 def test_recorded_footage_enters_the_registry_under_the_logged_signals(spark, tmp_path):
-    files, expected = [{"camera_id": "still", "frame_no": 99}], []
+    files, expected = [{"camera_id": "still", "frame_no": 99}, {"camera_id": "idle", "frame_no": 1}], []
     for camera in CAMERAS:
         frames = []
         for no, picture in enumerate(scenes.footage().get(camera["id"], [])):
@@ -127,6 +127,8 @@ def test_recorded_footage_enters_the_registry_under_the_logged_signals(spark, tm
         entered = record_footage(*(table(spark, *named) for named in inputs.items()), str(tmp_path))
         assert rows(entered.drop("violation_time")) == entries
         assert read_table(spark, tmp_path, "violations").count() == 2 + len(entries)
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_files.parquet")
+    assert rows(skipped) == [("idle", 1, "no_detector"), ("still", 99, "bad_image")]
     new_cars = [(car, "", None, "", "", name, 0, "") for *_, car, name, _, _ in entries]
     assert rows(read_table(spark, tmp_path, "cars")) == [(41, "Blue", *[None] * 6), *new_cars]
     pictures = dict(rows(spark.read.parquet(f"{tmp_path}/car_images.parquet"), "file_name", "content"))

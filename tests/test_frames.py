@@ -190,4 +190,5 @@ def test_publishing_keys_orders_and_reports(spark, tmp_path):
         (101, b"a", at(0.25).timestamp(), "Red"),
         (102, b"a", None, "Flashing amber"),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/skipped_files.parquet")) == [("a", 5), ("b", 1)]
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_files.parquet")
+    assert rows(skipped) == [("a", 5, "bad_image"), ("b", 1, "bad_image")]

@@ -1,6 +1,7 @@
 """Each streaming job ends with the batch result, although it is stopped, crashes and gets rows again."""
 
 import re
+import time
 from functools import partial
 from pathlib import Path
 
@@ -64,6 +65,19 @@ def test_live_stats(spark, awkward_dir, on_docs, tmp_path):
         documents.start_live_stats(inbox.deliver(), target, f"{tmp_path}/new checkpoint")
 
 
+def test_a_job_with_an_interval_keeps_running_and_takes_up_new_files(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "violation_docs")
+    query = documents.start_live_stats(inbox.deliver(), inbox.target, inbox.checkpoint, every="200 milliseconds")
+    try:
+        for total in (1, 2):
+            inbox.deliver([{"violation_id": str(total)}])
+            deadline = time.monotonic() + 60
+            while documents.read_live_stats(spark, inbox.target).first().total != total:
+                assert query.isActive and time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
 def test_live_feed(spark, awkward_dir, on_docs):
     feed = documents.read_live_feed(spark, on_docs(documents.start_live_feed))
     assert_matches_sql(feed, documents_sql.RECENT_VIOLATIONS, awkward_dir)
