@@ -86,13 +86,14 @@ def enter_detections(
 ) -> DataFrame:
     """Write the next cars and then the next violations; give each detection's ``key`` with its new rows."""
     next_cars, next_violations = edits.record_detections(cars, violations, allocated)
-    stored_cars = write_table(next_cars, target, "cars").selectExpr("id as car", "car_image")
-    stored_violations = write_table(next_violations, target, "violations")
+    is_new = F.col("car") >= allocated.agg(F.min("car")).first()[0]
+    stored_cars = write_table(next_cars, target, "cars").selectExpr("id as car", "car_image").where(is_new)
+    stored_violations = write_table(next_violations, target, "violations").where(is_new)
 
     # An old orphan may already point to a new car's id, so a violation is identified by all its columns.
     entry = F.struct("camera", "rule_id", "violation_time", "cleared").alias("entry")
     expected = edits.as_violations(allocated).select(*key, "car", entry)
-    confirmed = expected.join(stored_violations.select("car", entry), ["car", "entry"], "left_semi")
+    confirmed = expected.join(stored_violations.select("car", entry).distinct(), ["car", "entry"], "left_semi")
     return confirmed.join(stored_cars, "car").select(
         *key, "entry.camera", "car", "car_image", "entry.rule_id", "entry.violation_time", "entry.cleared"
     )

@@ -24,7 +24,7 @@ from stopline.session import task_count
 from stopline.sources.storage import materialize
 
 EPOCH_FRAMES = 250_000
-MIN_BANDS, MAX_BANDS = 8, 240
+_MIN_BANDS, _MAX_BANDS = 8, 240
 
 
 def cut_bands(frame: np.ndarray, bands: int) -> list[bytes]:
@@ -75,7 +75,7 @@ def _banded_masks(frames: DataFrame, epoch_frames: int) -> DataFrame:
         *FRAME_KEY,
         F.struct(*frames.drop("picture").columns).alias("frame"),
         "picture",
-        F.least(F.greatest(fair_share, F.lit(MIN_BANDS)), F.lit(MAX_BANDS)).alias("bands"),
+        F.least(F.greatest(fair_share, F.lit(_MIN_BANDS)), F.lit(_MAX_BANDS)).alias("bands"),
     )
 
     epochs, learned, models = math.ceil((longest or 1) / epoch_frames), [], []

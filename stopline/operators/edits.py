@@ -135,8 +135,9 @@ def _screen(edits: DataFrame, name: str, table: DataFrame) -> DataFrame:
     keyed = edits.where(F.col("edit_kind") == _ADDITION_KIND[name]).withColumns(dict(zip(parts, key.values())))
     earliest = F.min_by("edit_id", F.struct("submitted_at", "edit_id")).alias("earliest")
     claims = keyed.dropna(subset=parts).groupBy(parts).agg(earliest)
-    claimed = table.select(*key).toDF(*parts).join(claims, parts, "left_semi")
-    taken = claimed.distinct().withColumn("taken", F.lit(True))
+    # If the claims are few, Spark moves the semi-join below ``distinct``, and the table is never shuffled.
+    existing = table.select(*key).toDF(*parts).distinct()
+    taken = existing.join(claims, parts, "left_semi").withColumn("taken", F.lit(True))
     reason = (
         F.when(F.col("earliest").isNull(), "missing_key")
         .when(F.col("taken"), "exists")

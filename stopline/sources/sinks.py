@@ -105,10 +105,15 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_version(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Publish rows as one numbered version of a table; by default the one after its newest."""
     if version is None:
-        version = _newest(rows.sparkSession, path) + 1
+        version = newest_version(rows.sparkSession, path) + 1
     return write_once(rows, _version_path(path, version))
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The highest version of a table, or -1 if it has none."""
+    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=")), default=-1)
+
+
 def has_version(spark: SparkSession, path: str, version: int) -> bool:
     """Whether that version of a table has been published."""
     return Location(spark, _version_path(path, version)).exists()
@@ -116,7 +121,9 @@ def has_version(spark: SparkSession, path: str, version: int) -> bool:
 
 def read_version(spark: SparkSession, path: str, schema: str, version: int | None = None) -> DataFrame:
     """One version of a table, by default its newest. A version that was never written is empty."""
-    return read_appended(spark, _version_path(path, _newest(spark, path) if version is None else version), schema)
+    if version is None:
+        version = newest_version(spark, path)
+    return read_appended(spark, _version_path(path, version), schema)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
@@ -141,9 +148,5 @@ def _version_path(path: str, version: int) -> str:
     return f"{path}/version={version}"
 
 
-def _newest(spark: SparkSession, path: str) -> int:
-    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=")), default=-1)
-
-
 def _day_folder(column: str, value: date | None) -> str:
     return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"

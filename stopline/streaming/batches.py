@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stopline.sources.sinks import has_version, write_version
+from stopline.sources.sinks import has_version, newest_version, write_version
 from stopline.sources.storage import Location
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -39,7 +39,7 @@ def publish_each_batch(
 ) -> StreamingQuery:
     """Start publishing each micro-batch, or what ``make`` turns it into, as a numbered version of ``target``."""
     spark = stream.sparkSession
-    if has_version(spark, target, 0) and not Location(spark, f"{checkpoint}/offsets").exists():
+    if not Location(spark, f"{checkpoint}/offsets").exists() and newest_version(spark, target) >= 0:
         raise FileExistsError(f"{target} holds the batches of another checkpoint than {checkpoint}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
