@@ -97,3 +97,21 @@ SELECT camera_id, make_timestamp(us)::DATE AS event_date, count(*) FILTER (is_do
        count(*) FILTER (NOT is_doc) AS n_registry, count(*) FILTER (is_doc AND alone) AS docs_only,
        count(*) FILTER (NOT is_doc AND alone) AS registry_only
 FROM compared GROUP BY 1, 2"""
+
+DISTINCT_DETECTIONS = """
+SELECT camera_id, frame_time, violation_type, license_plate, coalesce(length(snapshot), 0) AS snapshot_size,
+       coalesce(snapshot, '') AS car_snapshot_base64
+FROM (SELECT DISTINCT camera_id, frame_time, violation_type, license_plate, car_snapshot_base64 AS snapshot
+      FROM violation_docs)"""
+
+# The exact values behind the latency quantiles and the estimates of distinct plates.
+LATENCIES_PER_CAMERA = f"""
+SELECT camera_id, list(us) AS delays FROM (SELECT *, epoch_us({DETECTED_TIME}) - 1000 * ms AS us FROM {TIMED_DOCS})
+WHERE camera_id IS NOT NULL AND us IS NOT NULL GROUP BY camera_id ORDER BY camera_id"""
+
+EXACT_DISTINCT_PLATES = f"""
+SELECT CASE grouping(day, monday) WHEN 1 THEN 'day' WHEN 2 THEN 'week' ELSE 'all' END AS grain,
+       coalesce(day, monday) AS period_start, count(*) AS n_docs, count(DISTINCT plate) AS n_plates
+FROM (SELECT epoch_ms(ms)::DATE AS day, date_trunc('week', day)::DATE AS monday, {cleaned("license_plate")} AS plate
+      FROM {TIMED_DOCS})
+WHERE day IS NOT NULL AND plate IS NOT NULL GROUP BY GROUPING SETS (day, monday, ()) ORDER BY 1, 2"""

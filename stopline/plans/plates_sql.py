@@ -62,3 +62,10 @@ SELECT origin AS plate, max(n_docs) FILTER (plate = origin) AS n_docs,
        first(plate ORDER BY n_docs DESC, plate) AS canonical_plate, count(*) AS cluster_plates,
        sum(n_docs)::BIGINT AS cluster_docs
 FROM reach JOIN plates USING (plate) GROUP BY origin"""
+
+LABELLED_READINGS = f"""
+SELECT crop_id, attempt, pos, CASE WHEN crop_id[-1] IN ('0', '1', '2', '3') THEN 'test' ELSE 'train' END AS split,
+       plate IN (SELECT plate FROM {_REGISTERED}) AS registered
+FROM {_READINGS} WHERE plate IS NOT NULL AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)"""
+
+PLATE_SHARES = f"SELECT *, n_docs / sum(n_docs) OVER () AS share FROM {_STORED}"

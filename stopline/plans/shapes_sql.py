@@ -129,3 +129,18 @@ FROM (SELECT camera_id, seq, blob_idx, ts, x, y, w, h, 'Red Light Crossing' AS v
       FROM ({RED_LIGHT_HITS})
       UNION ALL
       SELECT camera_id, seq, blob_idx, ts, x, y, w, h, 'Wrong Direction', 3 FROM {TRACK_POINTS} WHERE {_DOWN})"""
+
+FRAME_TALLIES = f"""
+SELECT camera_id, count(DISTINCT seq) AS n_frames,
+       (SELECT count(*) FROM ({RED_LIGHT_HITS}) h WHERE h.camera_id = b.camera_id) AS n_violations
+FROM blobs b GROUP BY camera_id"""
+
+# The exact values behind the area quantiles and the lane centres.
+AREAS_PER_CAMERA = """
+SELECT camera_id, detector, list(area) AS areas
+FROM (SELECT DISTINCT * FROM blobs) JOIN cameras ON id = camera_id
+WHERE detector IN ('red_light', 'direction') GROUP BY ALL ORDER BY camera_id"""
+
+VEHICLE_COLUMNS_PER_CAMERA = f"""
+SELECT camera_id, list(cx) AS cx FROM ({RED_LIGHT_VEHICLES} UNION ALL {DIRECTION_VEHICLES})
+GROUP BY camera_id HAVING count(DISTINCT cx) >= 4"""

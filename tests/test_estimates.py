@@ -8,8 +8,8 @@ import pytest
 
 from stopline.operators import watch_list
 from stopline.plans import documents, shapes
-from stopline.plans.documents_sql import TIMED_DOCS
-from stopline.plans.shared_sql import DETECTED_TIME, cleaned
+from stopline.plans.documents_sql import EXACT_DISTINCT_PLATES, LATENCIES_PER_CAMERA
+from stopline.plans.shapes_sql import AREAS_PER_CAMERA
 from stopline.sources.storage import materialize
 from tests.support.compare import run_sql
 from tests.support.tables import START, save_tables, table
@@ -28,10 +28,8 @@ def assert_quantiles(found, shares, values):
 
 
 def test_blob_area_quantiles(spark, data_dir):
-    exact = """SELECT camera_id, detector, list(area) AS areas FROM (SELECT DISTINCT * FROM blobs)
-        JOIN cameras ON id = camera_id WHERE detector IN ('red_light', 'direction') GROUP BY ALL ORDER BY 1"""
     found = sorted(shapes.blob_area_quantiles(spark, data_dir).collect())
-    for row, expected in zip(found, run_sql(exact, data_dir).to_pylist(), strict=True):
+    for row, expected in zip(found, run_sql(AREAS_PER_CAMERA, data_dir).to_pylist(), strict=True):
         areas, red_light = expected["areas"], expected["detector"] == "red_light"
         too_small = sum(area < 500 if red_light else area <= 1536 for area in areas)
         too_large = sum(area >= 20000 and not red_light for area in areas)
@@ -40,23 +38,16 @@ def test_blob_area_quantiles(spark, data_dir):
 
 
 def test_detection_latency_quantiles(spark, data_dir):
-    exact = f"""SELECT camera_id, list(us) AS delays FROM (SELECT *, epoch_us({DETECTED_TIME}) - 1000 * ms AS us
-        FROM {TIMED_DOCS}) WHERE camera_id IS NOT NULL AND us IS NOT NULL GROUP BY 1 ORDER BY 1"""
     found = sorted(documents.detection_latency_quantiles(spark, data_dir).collect())
-    for row, expected in zip(found, run_sql(exact, data_dir).to_pylist(), strict=True):
+    for row, expected in zip(found, run_sql(LATENCIES_PER_CAMERA, data_dir).to_pylist(), strict=True):
         delays = expected["delays"]
         assert row[:4] == (expected["camera_id"], len(delays), sum(us > 2_000_000 for us in delays), max(delays))
         assert_quantiles(row[4:], (0.5, 0.95, 0.99), delays)
 
 
 def assert_distinct_plates_are_close(spark, data_dir):
-    exact = f"""SELECT CASE grouping(d, w) WHEN 1 THEN 'day' WHEN 2 THEN 'week' ELSE 'all' END, coalesce(d, w),
-               count(*), count(DISTINCT plate)
-        FROM (SELECT epoch_ms(ms)::DATE AS d, date_trunc('week', d)::DATE AS w, {cleaned("license_plate")} AS plate
-              FROM {TIMED_DOCS})
-        WHERE d IS NOT NULL AND plate IS NOT NULL GROUP BY GROUPING SETS (d, w, ()) ORDER BY 1, 2"""
     found = sorted(documents.approx_distinct_plates(spark, data_dir).collect())
-    for row, expected in zip(found, run_sql(exact, data_dir).to_pylist(), strict=True):
+    for row, expected in zip(found, run_sql(EXACT_DISTINCT_PLATES, data_dir).to_pylist(), strict=True):
         *period, n_plates = expected.values()
         assert list(row[:3]) == period and row.n_plates == pytest.approx(n_plates, rel=0.05, abs=2)
 

@@ -10,7 +10,7 @@ import pytest
 from stopline.jobs.documents import load_plate_reader, train_plate_reader
 from stopline.operators.plate_reader import read_plates, snapshot_crops
 from stopline.plans import plates as queries
-from stopline.plans.shared_sql import cleaned
+from stopline.plans.plates_sql import LABELLED_READINGS
 from stopline.sources.tables import read_table
 from tests.support import plain, scenes
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows
@@ -113,12 +113,8 @@ def test_enhanced_crops(spark, request, tables):
 
 
 def test_calibration_labels_the_usable_readings(spark, awkward_dir):
-    exact = f"""SELECT DISTINCT crop_id, attempt, pos,
-               if(crop_id[-1] IN ('0', '1', '2', '3'), 'test', 'train') AS split,
-               EXISTS (FROM cars WHERE {cleaned("license_number")} = plate) AS registered
-        FROM (SELECT *, {cleaned("raw_text")} AS plate FROM ocr_candidates)
-        WHERE plate IS NOT NULL AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)"""
-    assert_matches_sql(queries.calibrate_plate_confidence(spark, awkward_dir).drop("probability"), exact, awkward_dir)
+    labelled = queries.calibrate_plate_confidence(spark, awkward_dir).drop("probability")
+    assert_matches_sql(labelled, LABELLED_READINGS, awkward_dir)
 
 
 def test_calibration_beats_the_plain_share_on_held_out_readings(spark, sample_dir):

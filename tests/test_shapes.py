@@ -10,7 +10,7 @@ import pytest
 from stopline.cli.inputs import registry_table
 from stopline.operators import crossings, lanes, shapes, tracking
 from stopline.plans import shapes as queries
-from stopline.plans.shapes_sql import DIRECTION_VEHICLES, RED_LIGHT_VEHICLES
+from stopline.plans.shapes_sql import VEHICLE_COLUMNS_PER_CAMERA
 from tests.support import plain
 from tests.support.compare import rows, run_sql
 from tests.support.tables import CAMERAS, blob, table
@@ -104,9 +104,8 @@ def test_each_lane_holds_the_vehicles_nearest_to_it(spark, request, tables):
     data_dir, learned = request.getfixturevalue(tables), defaultdict(list)
     for lane in sorted(queries.learn_lane_centres(spark, data_dir).collect()):
         learned[lane.camera_id].append(lane)
-    traffic = f"""SELECT camera_id, list(cx) AS cx FROM ({RED_LIGHT_VEHICLES} UNION ALL {DIRECTION_VEHICLES})
-        GROUP BY 1 HAVING count(DISTINCT cx) >= 4"""
-    expected = {row["camera_id"]: np.array(row["cx"]) for row in run_sql(traffic, data_dir).to_pylist()}
+    traffic = run_sql(VEHICLE_COLUMNS_PER_CAMERA, data_dir).to_pylist()
+    expected = {row["camera_id"]: np.array(row["cx"]) for row in traffic}
     assert learned.keys() == expected.keys() and learned
     for camera, columns in expected.items():
         nearest = abs(columns[:, None] - [lane.centre_x for lane in learned[camera]]).argmin(axis=1)

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopline.operators import dashboard
-from stopline.plans import documents_sql, shapes_sql
-from stopline.plans.shared_sql import cleaned
+from stopline.plans import documents_sql, plates_sql, shapes_sql
 from stopline.sources.archive import read_archive, read_rejects
 from stopline.sources.doc_store import read_documents
 from stopline.sources.tables import read_table
@@ -90,8 +89,7 @@ def test_hourly_counts_take_in_late_documents(spark, awkward_dir, cameras, on_do
 
 
 def test_frequent_plates(spark, awkward_dir, on_docs):
-    exact = f"""SELECT {cleaned("license_plate")} AS plate, count(*) AS n_docs FROM violation_docs
-        WHERE plate IS NOT NULL GROUP BY 1 QUALIFY n_docs / sum(n_docs) OVER () >= 0.01"""
+    exact = f"SELECT plate, n_docs FROM ({plates_sql.PLATE_SHARES}) WHERE share >= 0.01"
     listed = documents.read_frequent_plates(spark, on_docs(documents.start_frequent_plates), share=0.01)
     assert_matches_sql(listed, exact, awkward_dir)
 
@@ -99,12 +97,8 @@ def test_frequent_plates(spark, awkward_dir, on_docs):
 def test_replayed_detections_give_one_document(spark, awkward_dir, on_docs):
     first, second, third = thirds(load_rows(awkward_dir, "violation_docs"))
     stored = read_documents(spark, on_docs(documents.start_document_store, batches=[first, second * 2, third + first]))
-    exact = """SELECT camera_id, frame_time, violation_type, license_plate,
-               coalesce(s, '') AS car_snapshot_base64, coalesce(length(s), 0) AS snapshot_size
-        FROM (SELECT DISTINCT camera_id, frame_time, violation_type, license_plate, car_snapshot_base64 AS s
-              FROM violation_docs)"""
-    fields = "camera_id", "frame_time", "violation_type", "license_plate", "car_snapshot_base64", "snapshot_size"
-    assert_matches_sql(stored.select(*fields), exact, awkward_dir)
+    fields = "camera_id", "frame_time", "violation_type", "license_plate", "snapshot_size", "car_snapshot_base64"
+    assert_matches_sql(stored.select(*fields), documents_sql.DISTINCT_DETECTIONS, awkward_dir)
     ids = [doc.violation_id for doc in stored.collect()]
     assert len(set(ids)) == len(ids) and all(re.fullmatch("[0-9a-f]{24}", one) for one in ids)
 
@@ -134,11 +128,8 @@ def test_track_table(spark, awkward_dir, cameras, blob_batches, tmp_path):
 def test_batch_summary(spark, awkward_dir, cameras, blob_batches, tmp_path):
     start = partial(blobs.start_batch_summary, cameras=cameras)
     summary = blobs.read_batch_summary(spark, run_roughly(Inbox(spark, tmp_path, "blobs"), start, blob_batches))
-    exact = f"""SELECT camera_id, count(DISTINCT seq) AS n_frames,
-               (SELECT count(*) FROM ({shapes_sql.RED_LIGHT_HITS}) h WHERE h.camera_id = b.camera_id) AS n_violations,
-               3 AS n_batches
-        FROM blobs b GROUP BY camera_id"""
-    assert_matches_sql(summary, exact, awkward_dir)
+    assert_matches_sql(summary.drop("n_batches"), shapes_sql.FRAME_TALLIES, awkward_dir)
+    assert set(rows(summary, "n_batches")) == {(3,)}
 
 
 def test_the_archive_holds_every_record_once(spark, awkward_dir, on_records):
