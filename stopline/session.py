@@ -17,9 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,15 +26,19 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def build_session(
     app_name: str = "stopline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, and ``settings`` on top of them.
+    """A session with ``settings``, and with the recommended ones wherever nothing else has been set.
 
-    On one machine, shuffles get a partition per core unless that is set. Spark's default of 200 would make
-    a stream commit 200 parts of its state with every batch.
+    On one machine, shuffles get a partition per core. Spark's default of 200 would make a stream
+    commit 200 parts of its state with every batch.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if on_one_machine(spark.sparkContext) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if on_one_machine(spark.sparkContext):
+        recommended[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for key, value in recommended.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

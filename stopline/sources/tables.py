@@ -97,5 +97,9 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 
 
 def _newest_path(spark: SparkSession, folder: str, name: str, later: Sequence[str]) -> str:
-    paths = (table_path(version, name) for version in reversed(later))
-    return next((path for path in paths if Location(spark, path).exists()), table_path(folder, name))
+    for version in reversed(later):
+        if not Location(spark, version).exists():
+            raise FileNotFoundError(f"There is no folder of tables at {version}")
+        if Location(spark, table_path(version, name)).exists():
+            return table_path(version, name)
+    return table_path(folder, name)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from stopline.jobs.registry import load_exports
 from stopline.schemas import REGISTRY_TABLES
+from stopline.session import build_session
 from stopline.sources import sinks, storage, streams
 from stopline.sources.exports import write_export
 from stopline.sources.picture_files import read_picture_folder
 from stopline.sources.tables import conform, read_table
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, configured, rows
 from tests.support.tables import save_tables
 
 
@@ -45,6 +46,8 @@ def test_the_newest_folder_that_has_a_table_wins(spark, tmp_path):
     base = save_tables(tmp_path / "base", cars=[{"id": 1}], cameras=[{"id": "a"}])
     later = [save_tables(tmp_path / f"v{car}", cars=[{"id": car}]) for car in (2, 3)]
     assert [rows(read_table(spark, base, name, later), "id") for name in ("cars", "cameras")] == [[(3,)], [("a",)]]
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, base, "cars", [f"{tmp_path}/mistyped"])
 
 
 def test_a_table_is_published_whole_or_not_at_all_and_only_once(spark, tmp_path):
@@ -75,6 +78,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_recommended_settings_never_override_those_of_the_user(spark):
+    with configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": "16"}):
+        assert build_session().conf.get("spark.sql.parquet.columnarReaderBatchSize") == "16"
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "1024"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage._fallback_folder(Mock(master="yarn", getCheckpointDir=lambda: None))
