@@ -45,18 +45,20 @@ class Baseline:
         return {**self.camera, **region._asdict()}.get
 
 
-def packed_working_picture(picture: bytes | None) -> bytes | None:
-    """What ``Baseline`` compares of an encoded frame; None if that is not a full frame."""
-    frame = motion.full_frame(picture)
-    return None if frame is None else codec.pack(motion.working_picture(frame))
-
-
 def red_light_blobs(frames: DataFrame, cameras: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Replace the ``picture`` of numbered red-light frames by their vehicles, measured in the working picture."""
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, "working", BinaryType(), _packed_working_picture, F.col("picture")).drop("picture")
+
     watched = attach_camera_config(frames, cameras, RED_LIGHT).select(*frames.columns, camera_settings())
-    prepared = with_computed(watched, "working", BinaryType(), packed_working_picture, F.col("picture"))
     scan = _BaselineScan(frames.drop("camera_id", "picture").schema)
-    return relay(prepared.drop("picture"), scan, chunk_frames, lead_in_frames=chunk_frames // 8).drop("chunk")
+    return relay(watched, scan, chunk_frames, lead_in_frames=chunk_frames // 8, prepare=prepare).drop("chunk")
+
+
+def _packed_working_picture(picture: bytes | None) -> bytes | None:
+    frame = motion.full_frame(picture)
+    return None if frame is None else codec.pack(motion.working_picture(frame))
 
 
 class _BaselineScan:

@@ -8,6 +8,7 @@ quickly, so a few passes settle a timeline of any length, with the result of a s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
 import pyarrow as pa
@@ -43,10 +44,17 @@ class Scan(Protocol):
         """The results for the frames from ``start`` to before ``until``, and the state then. None is a fresh start."""
 
 
-def relay(rows: DataFrame, scan: Scan, chunk_frames: int, lead_in_frames: int) -> DataFrame:
+def relay(
+    rows: DataFrame,
+    scan: Scan,
+    chunk_frames: int,
+    lead_in_frames: int,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Run a scan over rows with ``camera_id`` and ``seq``; the results also name their ``chunk``.
 
-    A chunk without rows ends the state: the one after it starts afresh.
+    A chunk without rows ends the state: the one after it starts afresh. Costly work on single rows belongs
+    in ``prepare``, which later passes repeat only for the chunks that run again, and on all cores.
     """
     schema = StructType(StructType.fromDDL(_BOOKKEEPING).fields + scan.gives.fields).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -58,12 +66,14 @@ def relay(rows: DataFrame, scan: Scan, chunk_frames: int, lead_in_frames: int) -
         return _run_chunk(scan, chunk_frames, arrow_schema, chunk, seeds.to_pylist()[0])
 
     own, led_into = (floor_div(F.col("seq") + lead, chunk_frames) for lead in (0, lead_in_frames))
-    with_lead_ins = rows.withColumn("chunk", F.explode(F.sequence(own, led_into)))
+    with_lead_ins = (prepare(rows) if prepare else rows).withColumn("chunk", F.explode(F.sequence(own, led_into)))
     passes = [materialize(_by_chunk(with_lead_ins).applyInArrow(from_guess, schema)).withColumn("pass", F.lit(0))]
     handovers = _handovers(passes[0])
     while not (stale := _stale_chunks(handovers)).isEmpty():
         seeds = materialize(_seeds(stale).join(handovers, CHUNK_KEY, "left_semi"))
         again = rows.withColumn("chunk", own).join(broadcast_if_small(seeds.select(CHUNK_KEY)), CHUNK_KEY)
+        if prepare:
+            again = prepare(deal_out(again))
         repaired = _by_chunk(again).cogroup(_by_chunk(seeds)).applyInArrow(from_seed, schema)
         passes.append(materialize(repaired).withColumn("pass", F.lit(len(passes))))
         handovers = materialize(handovers.join(seeds, CHUNK_KEY, "left_anti").union(_handovers(passes[-1])))

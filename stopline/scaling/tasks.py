@@ -16,7 +16,7 @@ from stopline.sources.storage import ship_package
 
 
 def with_computed(rows: DataFrame, name: str, kind: DataType, step: Callable[[Any], Any], source: Column) -> DataFrame:
-    """Add the column ``name`` with ``step`` of every ``source`` value. Spark can push filters below it."""
+    """Add the column ``name`` with ``step`` of every ``source`` value. Only those values go to Python."""
     ship_package(rows.sparkSession)
     arrow_kind = to_arrow_type(kind)
 

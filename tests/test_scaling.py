@@ -9,10 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopline.scaling import relay
 from stopline.scaling.graphs import connected_components, follow_chains
 from stopline.scaling.joins import broadcast_if_small, lookup
 from stopline.scaling.ordering import before_here, label_sessions, number_rows, running, up_to_here
+from stopline.scaling.relay import relay
 from stopline.scaling.tasks import bundle_rows
 from stopline.session import concurrently
 from tests.support.compare import assert_same_rows, configured, final_plan, rows
@@ -103,7 +103,7 @@ def test_concurrent_actions_give_their_results_in_order_and_their_errors(spark):
 
 
 @pytest.mark.parametrize("guess", [lambda _: None, lambda _: b"wrong", lambda until: b"wrong %d" % until])
-def test_relay_is_exact_and_takes_few_passes_when_every_guess_fails(spark, monkeypatch, guess):
+def test_relay_is_exact_and_takes_few_passes_when_every_guess_fails(spark, guess):
     class LastMark:
         order, gives = ["seq"], StructType.fromDDL("seq bigint, mark binary")
 
@@ -117,10 +117,13 @@ def test_relay_is_exact_and_takes_few_passes_when_every_guess_fails(spark, monke
     marks, seqs = {0: b"first", 801: b"second", 1210: b"third"}, [*range(1000), *range(1200, 1240)]
     marked = [("a", seq, marks.get(seq)) for seq in seqs]
     frames = spark.createDataFrame(marked, "camera_id string, seq bigint, mark binary")
-    repairs, seeds = [], relay._seeds
-    monkeypatch.setattr(relay, "_seeds", lambda stale: repairs.append(stale) or seeds(stale))
+    rows_per_pass = []
 
-    found = relay.relay(frames, LastMark(), chunk_frames=4, lead_in_frames=1)
+    def prepare(due):
+        rows_per_pass.append(due.count())
+        return due
+
+    found = relay(frames, LastMark(), chunk_frames=4, lead_in_frames=1, prepare=prepare)
     expected = [b"first"] * 801 + [b"second"] * 199 + [None] * 10 + [b"third"] * 30
     assert rows(found, "seq", "mark") == list(zip(seqs, expected))
-    assert len(repairs) <= 10
+    assert len(rows_per_pass) <= 11 and sum(rows_per_pass) <= 3 * len(seqs)
