@@ -63,17 +63,12 @@ def archived_documents(
     records: DataFrame, cameras: DataFrame, rejects: str, load_recognizer: RecognizerLoader | None = None
 ) -> DataFrame:
     """The documents that the live stream would give for archived records. Bad records go to ``rejects``."""
-    parsed = messages.parse_frame_messages(records)
-
-    def detect() -> DataFrame:
-        frames = messages.in_arrival_order(messages.camera_pictures(parsed, cameras))
-        return materialize(detection.hit_documents(detection.detect_violations(frames, cameras), load_recognizer))
-
-    def quarantine() -> None:
-        rejected = messages.quarantine_frames(parsed, cameras).where("reason is not null").drop("picture")
-        archive_rejects(materialize(rejected), rejects)
-
-    docs, _ = concurrently(records.sparkSession, detect, quarantine)
+    frames, rejected = messages.frames_and_rejects(messages.parse_frame_messages(records), cameras)
+    docs, _ = concurrently(
+        records.sparkSession,
+        lambda: materialize(detection.hit_documents(detection.detect_violations(frames, cameras), load_recognizer)),
+        lambda: archive_rejects(rejected, rejects),
+    )
     return docs
 
 

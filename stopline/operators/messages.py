@@ -135,6 +135,16 @@ def quarantine_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
     return checked.withColumn("reason", F.coalesce("reason", F.when(~F.col("decodes"), BAD_IMAGE))).drop("decodes")
 
 
+def frames_and_rejects(parsed: DataFrame, cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable frames, numbered as by ``in_arrival_order``, and the rejected records, from one pass over them."""
+    rejected = F.col("reason").isNotNull()
+    needed = {"msg_value": F.when(rejected, F.col("msg_value")), "picture": F.when(~rejected, F.col("picture"))}
+    screened = quarantine_frames(parsed, cameras).withColumns(needed).dropDuplicates(RECORD_KEY)
+    numbered = number_frames(screened, order=ARRIVAL_ORDER, by=["reason", "camera_id"])
+    frames = numbered.where(~rejected).select(*RECORD_KEY, "camera_id", "seq", "frame_time", "light", "picture")
+    return frames, numbered.where(rejected).drop("seq", "picture")
+
+
 def arrivals(parsed: DataFrame) -> DataFrame:
     """When each distinct record that names a camera arrived."""
     return parsed.where("camera_id is not null").select(*RECORD_KEY, "camera_id", "arrived_at").distinct()
