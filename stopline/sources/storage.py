@@ -9,9 +9,11 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from stopline.session import on_one_machine
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_stage_folders: WeakKeyDictionary[DataFrame, _StageFolder] = WeakKeyDictionary()
+_open_scope: ContextVar[StageScope | None] = ContextVar("stage_scope", default=None)
 
 
 class Location:
@@ -72,15 +76,58 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/stopline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+class _StageFolder(Location):
+    """A new folder for one intermediate table. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_path(spark, "stage"))
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
+
+class StageScope:
+    """A ``with`` block at whose end the tables that were materialized inside it are removed."""
+
+    def __enter__(self) -> StageScope:
+        self._folders: list[_StageFolder] = []
+        self._outer = _open_scope.get()
+        self._token = _open_scope.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _open_scope.reset(self._token)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a materialized table outlive this block. It then belongs to the enclosing one, if any."""
+        folder = _stage_folders[table]
+        self._folders.remove(folder)
+        if self._outer:
+            self._outer._folders.append(folder)
+        return table
+
+
+def materialize(table: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once, into the shared folder, and read it back.
 
     This cuts its lineage in a way that survives lost executors. It also tells Spark the table's true
     size, so that a later join broadcasts it only if it is small.
     """
-    path = scratch_path(table.sparkSession, "stage")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    folder = _StageFolder(table.sparkSession)
+    if scope := _open_scope.get():
+        scope._folders.append(folder)
+    table.write.parquet(folder.path, compression=compression)
+    stored = table.sparkSession.read.schema(table.schema).parquet(folder.path)
+    _stage_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _stage_folders.pop(table).remove()
 
 
 @contextmanager
