@@ -7,6 +7,7 @@ then show where a document offends.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,7 +24,10 @@ from stopline.sources.storage import StageScope
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 _STEM_BYTES = (4, 5)
-_MIN_EVIDENCE = 10.0
+# A feature's G-test must reach this many times the logarithm of the sample's size, as chance ties grow with it.
+_EVIDENCE = 3.5
+_START_BIAS, _START_LEAK, _CAUTION = -13.0, -5.0, 8.0
+_STEP_SIZE, _DAMPING = 0.1, 0.3
 _OFFENDING = "array<struct<start: long, end: long, score: double>>"
 
 
@@ -31,14 +35,12 @@ _OFFENDING = "array<struct<start: long, end: long, score: double>>"
 class Training:
     """A model is fitted on a seeded sample of at most ``max_documents`` labelled texts and ``max_bytes`` of them.
 
-    Texts enter whole. The ``max_features`` words and stems that are most tied to the label get a weight, and
-    ``sparsity`` is the L1 penalty on those weights.
+    Texts enter whole. At most ``max_features`` words and stems get a weight: those most clearly tied to the label.
     """
 
     max_documents: int = 30_000
     max_bytes: int = 96 << 20
     max_features: int = 2_000
-    sparsity: float = 0.25
     steps: int = 300
     seed: int = 0
 
@@ -174,13 +176,17 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
         (total - toxic - seen + hits, (total - seen) * (1 - rate)),
     ]
     evidence = 2 * sum(F.when(got > 0, got * F.log(got / expected)).otherwise(0) for got, expected in cells)
-    telling = counts.where((hits > 1) & (hits > seen * rate) & (evidence >= _MIN_EVIDENCE))
+    telling = counts.where((hits > 1) & (hits > seen * rate) & (evidence >= _EVIDENCE * math.log(total)))
     best = telling.orderBy(evidence.desc(), "feature").limit(limit).select("feature").toArrow()
     return np.sort(best["feature"].to_numpy().view(np.uint64))
 
 
 def _fit(features: np.ndarray, bags: pa.Table, training: Training) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the labels with Adam. Weights stay at or above 0: no word excuses another."""
+    """Maximise the noisy-or likelihood of the labels with Adam. Weights stay at or above 0: no word excuses another.
+
+    While training, a *leak* may also make a document toxic. It takes the blame for wrong labels, which would otherwise
+    raise the score of every harmless sentence, and so condemn very long texts.
+    """
     sizes, toxic = bags["n_sentences"].to_numpy(), bags["toxic"].to_numpy() == 1
     holders, places = (bags[name].combine_chunks() for name in ("holders", "places"))
     documents = holders.value_parent_indices().to_numpy()
@@ -191,16 +197,22 @@ def _fit(features: np.ndarray, bags: pa.Table, training: Training) -> ToxicityMo
     owners = np.concatenate([documents[firsts], np.arange(len(sizes))])
     copies = np.concatenate([np.ones(len(firsts)), sizes - np.bincount(documents[firsts], minlength=len(sizes))])
 
-    values = np.append(np.zeros(len(features)), np.log((toxic.sum() + 1e-9) / (sizes.sum() + 1)))
+    # Each feature starts from a cautious estimate of how often it alone makes a document toxic.
+    seen, within = np.divmod(np.unique(places.astype(np.int64) * len(sizes) + documents), max(len(sizes), 1))
+    hits, misses = (np.bincount(seen, label[within], len(features)) for label in (toxic, ~toxic))
+    odds = np.log((hits + 1) / (misses + 1) ** 2 / _CAUTION)
+    values = np.concatenate([np.maximum(odds - _START_BIAS, 0), [_START_BIAS, _START_LEAK]])
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        logits = values[-1] + np.bincount(holders, values[places], len(owners))
+        weights, bias, leak = values[:-2], values[-2], np.exp(values[-1])
+        logits = bias + np.bincount(holders, weights[places], len(owners))
         hazards = np.logaddexp(0, logits)
-        totals = np.clip(np.bincount(owners, copies * hazards, len(sizes)), 1e-12, 50)
-        slopes = np.where(toxic, -1 / np.expm1(totals), 1)[owners] * copies * np.exp(logits - hazards)
-        gradient = np.append(np.bincount(places, slopes[holders], len(features)) + training.sparsity, slopes.sum())
+        totals = np.minimum(leak + np.bincount(owners, copies * hazards, len(sizes)), 50)
+        blame = np.where(toxic, -1 / np.expm1(totals), 1)
+        slopes = blame[owners] * copies * np.exp(logits - hazards)
+        gradient = np.append(np.bincount(places, slopes[holders], len(features)), [slopes.sum(), leak * blame.sum()])
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-        values -= 0.3 * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-3)
-        values[:-1] = np.maximum(values[:-1], 0)
-    used = values[:-1] > 0
-    return ToxicityModel(features[used], values[:-1][used], float(values[-1]))
+        values -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + _DAMPING)
+        values[:-2] = np.maximum(values[:-2], 0)
+    used = values[:-2] > 0
+    return ToxicityModel(features[used], values[:-2][used], float(values[-2]))
