@@ -50,7 +50,7 @@ def collect_grams(texts: pa.Array, order: int) -> Grams:
     tokens, word_keys = spelled.indices.to_numpy(), spelled.dictionary.to_numpy()
     size = len(word_keys)
     levels, ending_here = [0, 1, 1 + size], tokens + 1
-    parents, words, failures = np.zeros(1 + size, np.int32), np.arange(-1, size, dtype=np.int32), np.zeros(1 + size, np.int32)
+    (parents, failures), words = np.zeros((2, 1 + size), np.int32), np.arange(-1, size, dtype=np.int32)
     keys = np.append(np.uint64(ROOT), gram_keys(np.zeros(size, np.uint64), word_keys))
     counts, codes = np.append(0, np.bincount(tokens[1:], minlength=size)).astype(np.int32), np.arange(size)
     for length in range(2, order + 1):

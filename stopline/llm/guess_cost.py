@@ -27,7 +27,9 @@ SEGMENT_COST = log10(5)
 
 _YEARS = 140
 _MAX_UNIT = 12
-_KEYS = {key: (y, x) for rows in (KEYBOARD, SHIFTED_KEYBOARD) for y, row in enumerate(rows) for x, key in enumerate(row)}
+_KEYS = {
+    key: (y, x) for rows in (KEYBOARD, SHIFTED_KEYBOARD) for y, row in enumerate(rows) for x, key in enumerate(row)
+}
 _MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19\d\d|20[0-3]\d)"
 _DATES = [(re.compile(_YEAR), _YEARS)] + [

@@ -68,14 +68,20 @@ def train_ngrams(docs: DataFrame, order: int = 2, discount: float = 0.75, min_co
         raise ValueError("The order must be at least 1, and the discount between 0 and 1")
     texts = docs.select(readable_text().alias("text"))
     shards = _shards(docs.agg(F.sum(F.octet_length("text"))).first()[0], order)
-    packs = map_batches(texts, partial(_count_chunks, order, shards), "shard int, history binary, word binary, n binary")
-    merged = packs.groupBy("shard").applyInArrow(lambda rows: _merge(rows, min_count), "key long, history long, count long")
+    packs = map_batches(
+        texts, partial(_count_chunks, order, shards), "shard int, history binary, word binary, n binary"
+    )
+    merged = packs.groupBy("shard").applyInArrow(
+        lambda rows: _merge(rows, min_count), "key long, history long, count long"
+    )
     counted = stage(merged)
 
     words = counted.where(F.col("history") == ROOT)
     n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_state = F.col("history") == ROOT if order <= 2 else F.lit(True)
-    spent = counted.groupBy(F.col("history").alias("key")).agg((F.sum("count") - discount * F.count("*")).alias("spent"))
+    spent = counted.groupBy(F.col("history").alias("key")).agg(
+        (F.sum("count") - discount * F.count("*")).alias("spent")
+    )
     states = stage(counted.where(is_state).join(spent, "key", "left").drop("history"))
     grams = states.unionByName(counted.where(~is_state).drop("history"), allowMissingColumns=True)
     return NgramModel(grams.fillna({"spent": 0.0}), order, discount, n_tokens, n_words)

@@ -34,7 +34,7 @@ _VARIANT = ["prefix", "lead", "windows", "flanks"]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1000) -> DataFrame:
-    """The documents with ``n_bytes``, the maximal ``removed`` runs of bytes (``start``, ``end``) and the rest, ``kept``.
+    """The documents with ``n_bytes``, the maximal ``removed`` runs (``start``, ``end``) and the rest, ``kept``.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a window of ``min_bytes`` that also starts anywhere else, in the
     same text or another, so no copy of a passage stays. ``kept`` is binary, as a run may end inside a character.
@@ -137,7 +137,9 @@ def _repeated_windows(runs: DataFrame, window: int, max_group: int) -> DataFrame
         if crowded.isEmpty():
             break
         runs = runs.join(crowded, "group", "left_semi")
-        kinds = stage(runs.groupBy(_VARIANT).agg(F.count("*").alias("n"), F.min(F.struct("text_no", "first")).alias("at")))
+        kinds = stage(
+            runs.groupBy(_VARIANT).agg(F.count("*").alias("n"), F.min(F.struct("text_no", "first")).alias("at"))
+        )
         found.append(lookup(runs, kinds.where("n > 1"), _VARIANT, "left_semi").select("text_no", "first", "windows"))
         runs = kinds.select("at.*", *_VARIANT)
     return union_all(found).selectExpr("text_no", "first as start", f"first + windows - 1 + {window} as end")
