@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -23,6 +24,8 @@ _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "sp
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_task_limit: ContextVar[int] = ContextVar("task_limit")
+
 
 def build_session(
     app_name: str = "stopline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,7 +59,22 @@ def task_count(spark: SparkSession) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     wanted = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return min(wanted, 2 * cores) if on_one_machine(spark.sparkContext) else wanted
+    return min(wanted, 2 * cores if on_one_machine(spark.sparkContext) else wanted, _task_limit.get(wanted))
+
+
+@contextmanager
+def task_limit(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Give the stages that are planned inside the block at most so many tasks.
+
+    This is for a stream's own session and a small micro-batch, whose idle tasks would cost more than its work.
+    """
+    before, token = spark.conf.get(SHUFFLE_PARTITIONS), _task_limit.set(tasks)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(before), tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        _task_limit.reset(token)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,32 +1,91 @@
-"""The document store: violation documents in Parquet, laid out by the UTC date of their frame."""
+"""The document store: violation documents in Parquet.
+
+A new store is laid out by the UTC date of its frames. One that came from elsewhere may be a plain folder of files.
+It then stays so, because Spark overlooks such files once folders of days lie beside them. ``compact_store`` turns
+either kind into a store by date in which a document can be found by its id.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopline.functions.times import event_time, utc_date
 from stopline.schemas import TABLES
-from stopline.sources.sinks import append_new, day_folders, read_appended
+from stopline.sources.sinks import Layout, append_new, bloom_filter, fingerprint
+from stopline.sources.storage import Location, draft_of
+
+DAY = "event_date"
 
 # Documents that came from the frame topic also say which hit of which record they are.
-_STORED = f"{TABLES['violation_docs']}, msg_partition int, msg_offset bigint, hit_no int, event_date date"
+_STORED = f"{TABLES['violation_docs']}, msg_partition int, msg_offset bigint, hit_no int"
 
 
-def stored_days(spark: SparkSession, store: str) -> set[str]:
-    """The folders of the days that have documents so far."""
-    return day_folders(spark, store, "event_date")
+def store_layout(spark: SparkSession, store: str) -> Layout:
+    """What the store consists of. Raises an error if documents could not safely be added to it."""
+    return Layout.for_appending(Location(spark, store), DAY)
 
 
-def merge_documents(docs: DataFrame, store: str, look_in: set[str] | None = None) -> int:
+def merge_documents(docs: DataFrame, store: str, look_in: Layout | None = None) -> int:
     """Insert the documents whose id is not stored yet, and count them. Stored ones never change.
 
-    Ids are looked for on all days, or only on the ``stored_days`` given as ``look_in``.
+    Ids are looked for in the whole store, or only in an earlier ``store_layout`` given as ``look_in``.
     """
-    dated = docs.withColumn("event_date", utc_date(event_time(F.col("frame_time"))))
-    return append_new(dated, store, ["violation_id"], "event_date", look_in)
+    return append_new(_dated(docs), store, ["violation_id"], DAY, look_in)
 
 
 def read_documents(spark: SparkSession, store: str) -> DataFrame:
-    """All stored documents. A filter on ``event_date`` reads only those days."""
-    return read_appended(spark, store, _STORED)
+    """All stored documents, in any layout. In a store by date, a filter on ``event_date`` reads only those days."""
+    layout = Layout.of(Location(spark, store), DAY)
+    if layout.days and not layout.files and not layout.others:
+        return spark.read.schema(f"{_STORED}, {DAY} date").parquet(str(store))
+    return _dated(spark.read.schema(_STORED).parquet(*[str(store)] * any(layout), recursiveFileLookup=True))
+
+
+def read_whole_documents(spark: SparkSession, store: str) -> DataFrame:
+    """All stored documents with every column that any of them has, for jobs that write them again."""
+    found = spark.read.parquet(str(store), recursiveFileLookup=True, mergeSchema=True).schema
+    declared = StructType.fromDDL(TABLES["violation_docs"])
+    further = [field for field in found if field.name not in (*declared.names, DAY)]
+    return spark.read.schema(StructType(declared.fields + further)).parquet(str(store), recursiveFileLookup=True)
+
+
+def write_store(docs: DataFrame, target: str) -> DataFrame:
+    """Publish documents as a new store in one step, once they have been read back and found unchanged.
+
+    Each day gets a few files, sorted by id and with Bloom filters, so that fetching an id reads little more than
+    their footers. A target that exists must hold just these documents.
+    """
+    spark, dated, location = docs.sparkSession, _dated(docs), Location(docs.sparkSession, target)
+
+    def matches(folder: Location) -> bool:
+        return fingerprint(spark.read.schema(dated.schema).parquet(folder.path)) == fingerprint(dated)
+
+    if not location.exists():
+        with draft_of(location) as draft:
+            ordered = dated.repartitionByRange(DAY, "violation_id").sortWithinPartitions(DAY, "violation_id")
+            ordered.write.options(**bloom_filter("violation_id")).parquet(draft.path, partitionBy=DAY)
+            if not matches(draft):
+                raise OSError(f"The documents written for {target} differ from their source, and were not published")
+    elif not matches(location):
+        raise FileExistsError(f"{target} holds other documents; give a new target")
+    return spark.read.schema(dated.schema).parquet(location.path)
+
+
+def compact_store(spark: SparkSession, store: str, target: str) -> DataFrame:
+    """Write the store anew as ``target``, which then takes its place. The store itself stays as it is.
+
+    Documents may be added to the store meanwhile. Once its writer has moved on to the target, run this again to
+    bring them over.
+    """
+    docs = read_whole_documents(spark, store)
+    if Location(spark, target).exists():
+        merge_documents(docs.where("violation_id is not null"), target)
+    else:
+        write_store(docs, target)
+    return read_documents(spark, target)
+
+
+def _dated(docs: DataFrame) -> DataFrame:
+    return docs.drop(DAY).withColumn(DAY, utc_date(event_time(F.col("frame_time"))))

@@ -8,43 +8,75 @@ from __future__ import annotations
 
 import logging
 import math
-import posixpath
 import secrets
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopline.session import concurrently
-from stopline.sources.storage import Location
+from stopline.sources.storage import Location, draft_of
+from stopline.sources.summaries import Summarised, read_summarised
 from stopline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 _ROWS_PER_FILE = 10_000
-
-
-def write_once(table: DataFrame, path: str, finish: Callable[[Location], None] | None = None) -> DataFrame:
-    """Publish a table under ``path`` in one step, unless it is there already, and read it back.
-
-    A path names one version of a table. Running a job again finishes the tables that it had not
-    published and leaves the others alone. ``finish`` gets the written folder just before it is published.
+_FEW_KEYS = 100
+
+
+class Layout(NamedTuple):
+    """The names of a table's data ``files``, its folders of ``days``, and whatever ``others`` lie beside them."""
+
+    files: list[str]
+    days: list[str]
+    others: list[str]
+
+    @classmethod
+    def of(cls, table: Location, day: str) -> Layout:
+        names = [name for name in table.names() if not name.startswith(("_", "."))]
+        files = [name for name in names if name.endswith(".parquet")]
+        days = [name for name in names if name.startswith(f"{day}=")]
+        return cls(files, days, sorted(set(names).difference(files, days)))
+
+    @classmethod
+    def for_appending(cls, table: Location, day: str) -> Layout:
+        """The layout of a table to which rows can be added without hiding any; otherwise an error."""
+        layout = cls.of(table, day)
+        if table.is_file():
+            raise ValueError(f"{table.path} is a single file; put it into a folder of its own to add rows to it")
+        nested = [name for name in layout.files if not name.startswith("part-") and not (table / name).is_file()]
+        if strays := [*layout.others, *nested, *table.names("_spark_metadata")]:
+            raise ValueError(f"{table.path} holds {strays[0]}, which is neither a Parquet file nor a folder of {day}")
+        return layout
+
+
+def write_once(
+    table: DataFrame,
+    path: str,
+    finish: Callable[[Location], None] | None = None,
+    volatile: Sequence[str] = (),
+    **options: object,
+) -> DataFrame:
+    """Publish a table under ``path`` in one step, and read it back.
+
+    A path names one version of a table. Running a job again finishes the tables that it had not published, and
+    keeps the others. But a table with other rows, apart from ``volatile`` columns, is the result of another request
+    and raises an error. ``finish`` gets the written folder just before it is published.
     """
     spark, target = table.sparkSession, Location(table.sparkSession, path)
-    if target.exists():
-        if not target.names("part-"):
-            raise FileExistsError(f"{path} exists, but is not a table that an earlier run published")
-        log.warning("%s is already published and is kept as it is", path)
+    if not target.exists():
+        _publish(table, target, finish, **options)
+    elif not target.names("part-"):
+        raise FileExistsError(f"{path} exists, but is not a table that an earlier run published")
+    elif fingerprint(spark.read.parquet(target.path).drop(*volatile)) != fingerprint(table.drop(*volatile)):
+        raise FileExistsError(f"{path} holds the result of another request; give a new target")
     else:
-        parent = posixpath.dirname(target.path.rstrip("/"))
-        draft = Location(spark, posixpath.join(parent, f"_draft-{uuid.uuid4().hex}"))
-        table.write.parquet(draft.path)
-        if finish:
-            finish(draft)
-        draft.move_to(target)
+        log.info("%s is already published", path)
     return spark.read.schema(table.schema).parquet(target.path)
 
 
@@ -54,45 +86,68 @@ def write_table(table: DataFrame, target: str, name: str) -> DataFrame:
 
 
 def write_tables(target: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Publish tables in a folder, all at the same time, and read them back."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, table, target, name) for name, table in tables.items()]
-    return dict(zip(tables, concurrently(spark, *writes)))
-
-
-def day_folders(spark: SparkSession, path: str, day: str) -> set[str]:
-    """The names of the folders that a table laid out by the column ``day`` has so far."""
-    return set(Location(spark, path).names(f"{day}="))
+    """Publish tables in a folder at the same time, and read them back. Those that it has are checked first."""
+    spark, written = next(iter(tables.values())).sparkSession, {}
+    present = [name for name in tables if Location(spark, table_path(target, name)).exists()]
+    for names in present, [name for name in tables if name not in present]:
+        written |= zip(
+            names, concurrently(spark, *(partial(write_table, tables[name], target, name) for name in names))
+        )
+    return written
+
+
+def fingerprint(table: DataFrame) -> tuple:
+    """Stands for a table's column names and rows, whatever the order of the rows."""
+    row = F.xxhash64(*(part for name in table.columns for part in (table[name].isNull(), table[name])))
+    return *table.columns, *table.agg(F.count("*"), F.sum(row.cast("decimal(38)"))).first()
+
+
+def bloom_filter(column: str) -> dict[str, object]:
+    """Parquet options for a Bloom filter on a column, sized to each row group."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 12,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str, look_in: set[str] | None = None) -> int:
-    """Append the rows whose key a table laid out by day does not hold yet, and count them.
+def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str, look_in: Layout | None = None) -> int:
+    """Append the rows whose key a table does not hold yet, and count them.
 
-    Copies of a row must fall on the same day. Only the keys stored for the days and key range at hand
-    are read, so no state has to remember old keys and older days cost nothing. A caller who knows which
-    ``day_folders`` alone can hold copies names them in ``look_in``. ``rows`` is read up to three times;
-    persist it if it is costly.
+    The table is laid out by the column ``day``, unless it already is a plain folder of files. Copies of a row must
+    fall on the same day. Only the keys stored for the days at hand are read, so no state has to remember old keys
+    and older days cost nothing. A caller who knows that only an earlier layout can hold copies gives it as
+    ``look_in``. ``rows`` is read several times; persist it if it is costly.
     """
-    spark, key = rows.sparkSession, list(key)
+    spark, key, table = rows.sparkSession, list(key), Location(rows.sparkSession, path)
+    layout = Layout.for_appending(table, day)
     ranges = [F.struct(F.min(column), F.max(column)) for column in key]
     count, days, *bounds = rows.agg(F.count("*"), F.collect_set(F.struct(day)), *ranges).first()
     if not count:
         return 0
 
-    fresh = rows.dropDuplicates(key)
-    folders = day_folders(spark, path, day) if look_in is None else look_in
-    if touched := folders & {_day_folder(day, value) for (value,) in days}:
-        stored = spark.read.schema(rows.select(key).schema).parquet(*(f"{path}/{folder}" for folder in touched))
+    fresh, keys, known = rows.dropDuplicates(key), rows.select(key), look_in or layout
+    touched = [table / name for name in sorted({day_folder(day, value) for (value,) in days}.intersection(known.days))]
+    if folders := touched + [table] * bool(known.files):
+        stored = _stored_keys(folders, keys.schema, day)
         for column, (low, high) in zip(key, bounds):
             stored = stored.where(F.col(column).between(low, high))
-        fresh = fresh.join(stored.join(rows.select(key).distinct(), key, "left_semi"), key, "left_anti")
+        if count <= _FEW_KEYS and len(key) == 1:
+            stored = stored.where(F.col(*key).isin([value for (value,) in keys.collect()]))
+        fresh = fresh.join(stored.join(keys.distinct(), key, "left_semi"), key, "left_anti")
 
     # Few files per day, and none too large. A stateful stream runs without adaptive execution to size them.
     if spark.conf.get("spark.sql.adaptive.enabled") == "true":
         gathered = fresh.hint("rebalance", day)
     else:
         gathered = fresh.repartition(day, F.pmod(F.hash(*key), F.lit(math.ceil(count / _ROWS_PER_FILE))))
-    return _append(gathered.select(rows.columns), path, day)
+    gathered = gathered.select(rows.columns).sortWithinPartitions(day, *key)
+    return _append(gathered.drop(day), path, None) if layout.files and not layout.days else _append(gathered, path, day)
+
+
+def day_folder(column: str, value: date | None) -> str:
+    """The name under which Spark keeps one day of a table that is laid out by ``column``."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -102,38 +157,85 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_version(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
-    """Publish rows as one numbered version of a table; by default the one after its newest."""
+def write_version(rows: DataFrame, path: str, version: int | None = None) -> None:
+    """Publish rows as one numbered version of a table, by default the next. One that exists is kept as it is."""
     if version is None:
         version = newest_version(rows.sparkSession, path) + 1
-    return write_once(rows, _version_path(path, version))
+    if not has_version(rows.sparkSession, path, version):
+        _publish(rows, Location(rows.sparkSession, version_path(path, version)))
 
 
-def newest_version(spark: SparkSession, path: str) -> int:
-    """The highest version of a table, or -1 if it has none."""
-    return max((int(name.removeprefix("version=")) for name in Location(spark, path).names("version=")), default=-1)
+def newest_version(spark: SparkSession, path: str, below: float = math.inf) -> int:
+    """The highest version of a table, if need be ``below`` a number, or -1 if it has none."""
+    versions = (int(name.removeprefix("version=")) for name in Location(spark, path).names("version="))
+    return max((version for version in versions if version < below), default=-1)
 
 
 def has_version(spark: SparkSession, path: str, version: int) -> bool:
     """Whether that version of a table has been published."""
-    return Location(spark, _version_path(path, version)).exists()
+    return Location(spark, version_path(path, version)).exists()
 
 
 def read_version(spark: SparkSession, path: str, schema: str, version: int | None = None) -> DataFrame:
     """One version of a table, by default its newest. A version that was never written is empty."""
     if version is None:
         version = newest_version(spark, path)
-    return read_appended(spark, _version_path(path, version), schema)
+    return read_appended(spark, version_path(path, version), schema)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
     """A table whose every version holds only the rows that changed: each key's newest row."""
-    changes = read_appended(spark, path, f"{schema}, version bigint")
-    row = F.struct(*changes.drop("version").columns)
+    changes = read_summarised([_upserts(spark, path)], partial(_read_versions, spark, path, schema))
+    return _newest_rows(changes, key).drop("version")
+
+
+def snapshot_upserts(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+    """Let the writer of such a table spare its readers the older versions. Most calls have nothing to do."""
+    _upserts(spark, path).catch_up(partial(_read_versions, spark, path, schema), partial(_newest_rows, key=key))
+
+
+def version_path(path: str, version: int) -> str:
+    """Where a table keeps one of its versions."""
+    return f"{path}/version={version}"
+
+
+def _publish(
+    table: DataFrame, target: Location, finish: Callable[[Location], None] | None = None, **options: object
+) -> None:
+    with draft_of(target) as draft:
+        table.write.options(**options).parquet(draft.path)
+        if finish:
+            finish(draft)
+
+
+def _stored_keys(folders: list[Location], key: StructType, day: str) -> DataFrame:
+    """The keys in the files of some folders. Where files pile up, their keys are gathered into sorted summaries."""
+
+    def read(paths: list[str]) -> DataFrame:
+        return folders[0].spark.read.schema(key).parquet(*paths)
+
+    indexes = [Summarised(folder, "keys", Layout.of(folder, day).files) for folder in folders]
+    for index in indexes:
+        index.catch_up(read, lambda keys: keys.orderBy(key.names), **bloom_filter(key.names[-1]))
+    return read_summarised(indexes, read)
+
+
+def _upserts(spark: SparkSession, path: str) -> Summarised:
+    table = Location(spark, path)
+    return Summarised(table, "snapshots", table.names("version="))
+
+
+def _read_versions(spark: SparkSession, path: str, schema: str, paths: list[str]) -> DataFrame:
+    base = {"basePath": str(path)} if paths else {}
+    return spark.read.schema(f"{schema}, version bigint").options(**base).parquet(*paths)
+
+
+def _newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    row = F.struct(*changes.columns)
     return changes.groupBy(*key).agg(F.max_by(row, "version").alias("newest")).select("newest.*")
 
 
-def _append(rows: DataFrame, path: str, day: str) -> int:
+def _append(rows: DataFrame, path: str, day: str | None) -> int:
     options = {
         # Under an attempt number of its own, a write cannot adopt the unfinished files of one that crashed.
         "mapreduce.job.application.attempt.id": secrets.randbits(31),
@@ -142,11 +244,3 @@ def _append(rows: DataFrame, path: str, day: str) -> int:
     added = Observation()
     rows.observe(added, F.count("*").alias("rows")).write.options(**options).parquet(path, "append", partitionBy=day)
     return added.get["rows"]
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path}/version={version}"
-
-
-def _day_folder(column: str, value: date | None) -> str:
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopline.session import on_one_machine
 
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 _stage_folders: WeakKeyDictionary[DataFrame, _StageFolder] = WeakKeyDictionary()
@@ -31,7 +35,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -47,14 +51,29 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self, prefix: str) -> list[str]:
+    def is_file(self) -> bool:
+        return self._system.isFile(self._handle)
+
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with ``prefix``; none if the folder does not exist."""
-        entries = self._system.listStatus(self._handle) if self.exists() else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+        if not self.exists():
+            return []
+        # The paths come over as one text, since a call for each would make large folders slow.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
+        names = map(posixpath.basename, getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+        return sorted(name for name in names if name and name.startswith(prefix))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
+    def read(self) -> bytes:
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes) -> None:
         stream = self._system.create(self._handle, False)
         try:
@@ -70,6 +89,16 @@ class Location:
         self._system.setTimes(self._handle, epoch_millis, -1)
 
 
+@contextmanager
+def draft_of(target: Location) -> Iterator[Location]:
+    """A new folder beside ``target`` that readers overlook. It becomes the target if the block ends well."""
+    draft = Location(
+        target.spark, posixpath.join(posixpath.dirname(target.path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    )
+    yield draft
+    draft.move_to(target)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, where every executor can read and write."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or _fallback_folder(spark.sparkContext)
@@ -100,6 +129,17 @@ class StageScope:
         for folder in self._folders:
             folder.remove()
 
+    @classmethod
+    def around(cls, job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+        """Give each call of a job its own scope. The job must return nothing but what it has published."""
+
+        @wraps(job)
+        def scoped(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+            with cls():
+                return job(*args, **kwargs)
+
+        return scoped
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a materialized table outlive this block. It then belongs to the enclosing one, if any."""
         folder = _stage_folders[table]

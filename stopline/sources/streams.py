@@ -24,22 +24,25 @@ def kafka_address(address: str) -> tuple[str, str] | None:
 
 
 def read_table_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = DEFAULT_BATCH_LIMIT
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int = 64 << 20
 ) -> DataFrame:
-    """The Parquet files below a folder as a stream of table ``name``, oldest file first."""
-    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(str(folder))
+    """The Parquet files below a folder as a stream of table ``name``, oldest file first.
+
+    A batch has ``files_per_batch`` files if that is given, and else as many as fit ``bytes_per_batch``, one at least.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.schema(TABLES[name]).options(**limit, recursiveFileLookup=True).parquet(str(folder))
 
 
 def read_frame_stream(
     spark: SparkSession, source: str, batch_limit: int = DEFAULT_BATCH_LIMIT, **kafka_options: str
 ) -> DataFrame:
-    """Topic records from a ``kafka://`` address or a folder, at most ``batch_limit`` records or files at a time.
+    """Topic records from a ``kafka://`` address, ``batch_limit`` at a time, or from a folder, so many MiB at a time.
 
     A new query starts at the end of a Kafka topic. Kafka needs Spark's connector on the class path.
     """
     if not (address := kafka_address(str(source))):
-        return read_table_stream(spark, source, "frame_messages", batch_limit)
+        return read_table_stream(spark, source, "frame_messages", bytes_per_batch=batch_limit << 20)
     servers, topic = address
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": batch_limit}
     return from_kafka_columns(spark.readStream.format("kafka").options(**{**options, **kafka_options}).load())

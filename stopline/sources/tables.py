@@ -53,8 +53,10 @@ def read_cameras(spark: SparkSession, folder: str, later: Sequence[str] = (), fo
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, under the declared schema of table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(str(path))
+    """The Parquet file at ``path``, or all below it in any layout, under the declared schema of table ``name``."""
+    schema, names = StructType.fromDDL(TABLES[name]), Location(spark, path).names()
+    in_folder_names = any(entry.partition("=")[0] in schema.names for entry in names)
+    return spark.read.schema(schema).parquet(str(path), recursiveFileLookup=not in_folder_names)
 
 
 def read_pictures(spark: SparkSession, folder: str, name: str) -> DataFrame:
