@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from stopline.functions import rules
 from stopline.imaging import codec, motion
+from stopline.imaging.codec import Decoder
 from stopline.imaging.regions import Region, outer_regions
 from stopline.operators.cameras import attach_camera_config, camera_settings
 from stopline.scaling.relay import relay
@@ -45,20 +46,21 @@ class Baseline:
         return {**self.camera, **region._asdict()}.get
 
 
-def red_light_blobs(frames: DataFrame, cameras: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+def red_light_blobs(
+    frames: DataFrame, cameras: DataFrame, chunk_frames: int = CHUNK_FRAMES, decoder: Decoder | None = None
+) -> DataFrame:
     """Replace the ``picture`` of numbered red-light frames by their vehicles, measured in the working picture."""
 
+    def packed_working_picture(picture: bytes | None) -> bytes | None:
+        frame = motion.full_frame(picture, decoder)
+        return None if frame is None else codec.pack(motion.working_picture(frame))
+
     def prepare(rows: DataFrame) -> DataFrame:
-        return with_computed(rows, "working", BinaryType(), _packed_working_picture, F.col("picture")).drop("picture")
+        return with_computed(rows, "working", BinaryType(), packed_working_picture, F.col("picture")).drop("picture")
 
     watched = attach_camera_config(frames, cameras, RED_LIGHT).select(*frames.columns, camera_settings())
     scan = _BaselineScan(frames.drop("camera_id", "picture").schema)
-    return relay(watched, scan, chunk_frames, lead_in_frames=chunk_frames // 8, prepare=prepare).drop("chunk")
-
-
-def _packed_working_picture(picture: bytes | None) -> bytes | None:
-    frame = motion.full_frame(picture)
-    return None if frame is None else codec.pack(motion.working_picture(frame))
+    return relay(watched, scan, chunk_frames, lead_in_frames=chunk_frames // 8, prepare=prepare).results.drop("chunk")
 
 
 class _BaselineScan:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from stopline.operators.shapes import FRAMES_PER_CHUNK
 from stopline.scaling.joins import broadcast_if_small, lookup
 from stopline.scaling.ordering import before_here
-from stopline.scaling.relay import CHUNK_KEY, relay
+from stopline.scaling.relay import CHUNK_KEY, Relayed, relay
 from stopline.schemas import BLOB_KEY, BOX, FRAME_KEY, TRACK_KEY
 from stopline.settings import MAX_TRACK_AGE
 
@@ -32,10 +33,15 @@ _LEAD_IN_FRAMES = 250
 
 
 class Tracker:
-    """One camera's live tracks as ``TRACK`` tuples, oldest first."""
+    """One camera's live tracks as ``TRACK`` tuples, oldest first.
+
+    Tracks with negative ids are those whose order of age is in doubt. ``contests`` notes each pair of them of which
+    the first won a blob only by being the older.
+    """
 
     def __init__(self, live: Iterable[Sequence] = (), next_id: int = 1):
         self.live, self.next_id = [tuple(track) for track in live], next_id
+        self.contests: set[tuple[int, int]] = set()
 
     def expire(self, seq: int) -> None:
         """Forget the tracks that a blob of frame ``seq`` can no longer join."""
@@ -55,6 +61,8 @@ class Tracker:
                 if -w <= track_x - x <= w and -h <= track_y - y <= h:
                     self.live[slot] = track_id, seq, cx, cy, track_y, y + h / 2
                     placed.append((track_id, track_y, previous_cy, centre_y))
+                    if track_id < -1:
+                        self._note_contests(slot, x, y, w, h)
                     break
             else:
                 self.live.append((self.next_id, seq, cx, cy, None, y + h / 2))
@@ -62,6 +70,11 @@ class Tracker:
                 self.next_id += 1
         return placed
 
+    def _note_contests(self, slot: int, x: int, y: int, w: int, h: int) -> None:
+        for rival, _, track_x, track_y, *_ in self.live[slot + 1 :]:
+            if rival < 0 and abs(track_x - x) <= w and abs(track_y - y) <= h:
+                self.contests.add((self.live[slot][0], rival))
+
 
 def follow_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -> DataFrame:
     """Add to distinct vehicle blobs where their track was before, which is all that line tests need.
@@ -70,24 +83,13 @@ def follow_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -
     its previous box centre. Even a camera that never sees an empty road is followed in parallel,
     ``chunk_frames`` frames to a task. A track's ``local_id`` holds only within its ``chunk``.
     """
-    if chunk_frames <= MAX_TRACK_AGE:
-        raise ValueError(f"A chunk must be longer than the {MAX_TRACK_AGE} frames that a track can go unseen")
-    scan = _TrackScan(vehicles.drop("camera_id").schema)
-    return relay(vehicles, scan, chunk_frames, min(_LEAD_IN_FRAMES, chunk_frames))
+    return _relayed(vehicles, chunk_frames).results
 
 
 def track_vehicles(vehicles: DataFrame, chunk_frames: int = FRAMES_PER_CHUNK) -> DataFrame:
     """``follow_vehicles`` with a ``track_id`` that counts each camera's tracks from 1."""
-    points = follow_vehicles(vehicles, chunk_frames)
-    local_id = F.col("local_id")
-    lives_on = F.col("seq") >= (F.col("chunk") + 1) * chunk_frames - MAX_TRACK_AGE
-    chunks = points.groupBy(CHUNK_KEY).agg(
-        F.greatest(F.max(local_id), F.lit(0)).alias("opened"),
-        F.sort_array(F.collect_set(F.when(lives_on, local_id))).alias("survivors"),
-    )
-    ids = chunks.groupBy("camera_id").applyInArrow(
-        _chain_ids, "camera_id string, chunk bigint, earlier_tracks bigint, inherited array<bigint>"
-    )
+    points, handovers = _relayed(vehicles, chunk_frames)
+    local_id, ids = F.col("local_id"), _walk(handovers).drop("stale", "state")
     inherited_id = F.element_at("inherited", local_id.cast("int"))
     track_id = F.when(local_id > 0, F.col("earlier_tracks") + local_id).otherwise(inherited_id).alias("track_id")
     named = points.join(broadcast_if_small(ids), CHUNK_KEY)
@@ -132,12 +134,39 @@ def track_history(points: DataFrame) -> DataFrame:
     return traced.select(*BLOB_KEY, "track_id", F.size("history").alias("n_earlier"), "history")
 
 
-class _TrackScan:
-    """Tracks one chunk. Tracks it opens get local ids from 1; the n it inherits get -n to -1.
+def _relayed(vehicles: DataFrame, chunk_frames: int) -> Relayed:
+    if chunk_frames <= MAX_TRACK_AGE:
+        raise ValueError(f"A chunk must be longer than the {MAX_TRACK_AGE} frames that a track can go unseen")
+
+    def review(handovers: DataFrame) -> DataFrame:
+        return _walk(handovers).where("stale").select(*CHUNK_KEY, "state")
+
+    scan = _TrackScan(vehicles.drop("camera_id").schema)
+    return relay(vehicles, scan, chunk_frames, min(_LEAD_IN_FRAMES, chunk_frames), review=review)
 
-    The state lists the live tracks without their ids, and with their frames counted from the chunk's edge.
+
+class _Handover(NamedTuple):
+    """The live ``tracks`` at a chunk's edge, without ids and with their frames counted from that edge.
+
+    The chunk that left them adds their local ``ids``, how many tracks it ``opened``, and its tracker's ``contests``.
     """
 
+    tracks: Sequence[list] = ()
+    ids: Sequence[int] = ()
+    opened: int = 0
+    contests: Sequence[Sequence[int]] = ()
+
+    @classmethod
+    def load(cls, state: bytes | None) -> _Handover:
+        return cls(*json.loads(state or "[]"))
+
+    def dump(self) -> bytes:
+        return json.dumps(self).encode()
+
+
+class _TrackScan:
+    """Tracks one chunk. Tracks it opens get local ids from 1; the n it inherits get -n to -1."""
+
     def __init__(self, blob: StructType):
         placement = StructType.fromDDL(_PLACEMENT)
         self.order, self.gives = ["seq", "blob_idx"], StructType(blob.fields + placement.fields)
@@ -147,23 +176,43 @@ class _TrackScan:
         return self.run(lead_in, None, until, until)[1]
 
     def run(self, rows: pa.Table, state: bytes | None, start: int, until: int) -> tuple[pa.Table, bytes | None]:
-        inherited = json.loads(state or "[]")
+        inherited = _Handover.load(state).tracks
         numbered = enumerate(inherited, -len(inherited))
         tracker = Tracker((local_id, start + frame, *rest) for local_id, (frame, *rest) in numbered)
         placed = tracker.follow(zip(*(rows[name].to_numpy().tolist() for name in POINT_FIELDS)))
         for field, values in zip(self.placement, zip(*placed)):
             rows = rows.append_column(field, pa.array(values, field.type))
         tracker.expire(until)
-        left = [(seq - until, *rest) for _, seq, *rest in tracker.live]
-        return rows, json.dumps(left).encode() if left else None
-
-
-def _chain_ids(chunks: pa.Table) -> pa.Table:
-    """Walk a camera's chunks, one row each, to learn the true ids of the tracks that each inherits."""
-    chunks = chunks.sort_by("chunk")
-    earlier, inherited = [0], [[]]
-    for opened, survivors in zip(chunks["opened"].to_pylist(), chunks["survivors"].to_pylist()):
-        inherited.append([earlier[-1] + local if local > 0 else inherited[-1][local] for local in survivors])
-        earlier.append(earlier[-1] + opened)
-    ids = chunks.select(CHUNK_KEY).append_column("earlier_tracks", pa.array(earlier[:-1], pa.int64()))
-    return ids.append_column("inherited", pa.array(inherited[:-1], pa.list_(pa.int64())))
+        tracks, ids = [[seq - until, *rest] for _, seq, *rest in tracker.live], [track[0] for track in tracker.live]
+        return rows, _Handover(tracks, ids, tracker.next_id - 1, sorted(tracker.contests)).dump()
+
+
+def _walk(handovers: DataFrame) -> DataFrame:
+    """Walk each camera's chunks, one small row each, to learn the true ids of the tracks that each inherits.
+
+    Older tracks have lower ids, so they also give the true order. A chunk that took the right tracks in another
+    order is not ``stale`` unless that decided a contest. Cars that stay parked for weeks thus cost no extra pass.
+    """
+    gives = StructType.fromDDL(
+        "camera_id string, chunk bigint, earlier_tracks bigint, inherited array<bigint>, stale boolean, state binary"
+    )
+    schema = to_arrow_schema(gives)
+
+    def walk(chunks: pa.Table) -> pa.Table:
+        found, live, earlier, expected = [], {}, 0, None
+        for row in chunks.sort_by("chunk").to_pylist():
+            taken, left = (_Handover.load(row["handover"][side]) for side in ("taken", "left"))
+            offered = dict(sorted(live.items())) if row["chunk"] == expected else {}
+            state, ids = _Handover(list(offered.values())).dump(), []
+            stale = len(offered) != len(taken.tracks)
+            for track in taken.tracks:
+                ids.append(next((track_id for track_id, true in offered.items() if true == track), earlier + 1))
+                if offered.pop(ids[-1], None) is None:
+                    stale, earlier = True, earlier + 1
+            stale |= any(ids[older] > ids[other] for older, other in left.contests)
+            found.append((row["camera_id"], row["chunk"], earlier, ids, stale, state))
+            live = {earlier + own if own > 0 else ids[own]: track for own, track in zip(left.ids, left.tracks)}
+            earlier, expected = earlier + left.opened, row["chunk"] + 1
+        return pa.table(list(zip(*found)), schema=schema)
+
+    return handovers.groupBy("camera_id").applyInArrow(walk, gives)

@@ -3,13 +3,14 @@
 A camera's timeline is cut into chunks, which all run at once. Each chunk guesses the state it starts
 from by looking at the frames just before it. A join then compares every guess with the state that the
 previous chunk really left, and only chunks that guessed wrong run again. Road scenes forget their past
-quickly, so a few passes settle a timeline of any length, with the result of a sequential scan.
+quickly, so a few passes settle a timeline of any length, with the result of a sequential scan. Should a
+wrong state never heal, later passes run ever longer spans of chunks in a row, so their number stays logarithmic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from stopline.functions.times import floor_div
 from stopline.scaling.joins import broadcast_if_small, union_all
 from stopline.scaling.tasks import deal_out
-from stopline.sources.storage import materialize
+from stopline.sources.storage import materialize, release
 
 CHUNK_KEY = ["camera_id", "chunk"]
 
@@ -29,6 +30,8 @@ CHUNK_KEY = ["camera_id", "chunk"]
 # chunks in a row the latter has passed unchanged.
 _BOOKKEEPING = "camera_id string, chunk bigint, handover struct<taken: binary, left: binary, age: bigint>"
 _REACH_PER_AGE = 3
+_SPAN_GROWTH = 4
+_FEW_CHUNKS = 1000
 
 
 class Scan(Protocol):
@@ -44,48 +47,85 @@ class Scan(Protocol):
         """The results for the frames from ``start`` to before ``until``, and the state then. None is a fresh start."""
 
 
+class Relayed(NamedTuple):
+    """A scan's ``results``, and each chunk's ``handover``: the state that it has ``taken`` and ``left``."""
+
+    results: DataFrame
+    handovers: DataFrame
+
+
 def relay(
     rows: DataFrame,
     scan: Scan,
     chunk_frames: int,
     lead_in_frames: int,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+    review: Callable[[DataFrame], DataFrame] | None = None,
+) -> Relayed:
     """Run a scan over rows with ``camera_id`` and ``seq``; the results also name their ``chunk``.
 
     A chunk without rows ends the state: the one after it starts afresh. Costly work on single rows belongs
-    in ``prepare``, which later passes repeat only for the chunks that run again, and on all cores.
+    in ``prepare``, which later passes repeat only for the chunks that run again, and on all cores. Where unequal
+    states can lead to equal results, a ``review`` of the handovers names the chunks that must run again, each
+    with its ``state``.
     """
     schema = StructType(StructType.fromDDL(_BOOKKEEPING).fields + scan.gives.fields).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def from_guess(chunk: pa.Table) -> pa.Table:
-        return _run_chunk(scan, chunk_frames, arrow_schema, chunk, seed=None)
-
-    def from_seed(chunk: pa.Table, seeds: pa.Table) -> pa.Table:
-        return _run_chunk(scan, chunk_frames, arrow_schema, chunk, seeds.to_pylist()[0])
-
+    runner = _Runner(scan, chunk_frames, to_arrow_schema(schema))
     own, led_into = (floor_div(F.col("seq") + lead, chunk_frames) for lead in (0, lead_in_frames))
     with_lead_ins = (prepare(rows) if prepare else rows).withColumn("chunk", F.explode(F.sequence(own, led_into)))
-    passes = [materialize(_by_chunk(with_lead_ins).applyInArrow(from_guess, schema)).withColumn("pass", F.lit(0))]
+    guessed = materialize(_by_chunk(with_lead_ins, 1).applyInArrow(lambda chunk: runner.run(chunk, None), schema))
+    # Results that carry their input are that input laid out by chunk, so a repair need not compute it again.
+    echoed = prepare is None and set(rows.columns) <= set(schema.names)
+    source = guessed.where("handover is null").select(
+        *rows.columns, "chunk"
+    ) if echoed else rows.withColumn("chunk", own)
+
+    passes, span, settled = [guessed.withColumn("pass", F.lit(0))], 1, []
     handovers = _handovers(passes[0])
-    while not (stale := _stale_chunks(handovers)).isEmpty():
-        seeds = materialize(_seeds(stale).join(handovers, CHUNK_KEY, "left_semi"))
-        again = rows.withColumn("chunk", own).join(broadcast_if_small(seeds.select(CHUNK_KEY)), CHUNK_KEY)
+    while not (stale := (review or _stale_chunks)(handovers)).isEmpty():
+        due = stale.withColumn("age", F.lit(0)) if review else _seeds(stale)
+        seeds = materialize(_to_end_of_span(due, handovers, span))
+        again = _only_chunks(source, seeds.select(CHUNK_KEY))
         if prepare:
             again = prepare(deal_out(again))
-        repaired = _by_chunk(again).cogroup(_by_chunk(seeds)).applyInArrow(from_seed, schema)
+        chunks = _by_chunk(again, span).cogroup(_by_chunk(seeds, span))
+        repaired = chunks.applyInArrow(lambda chunk, seed: runner.run(chunk, seed.to_pylist()[0]), schema)
         passes.append(materialize(repaired).withColumn("pass", F.lit(len(passes))))
         handovers = materialize(handovers.join(seeds, CHUNK_KEY, "left_anti").union(_handovers(passes[-1])))
+        if len(passes) > 2 and not _handovers(passes[-1]).where("handover.age = 0").isEmpty():
+            span *= _SPAN_GROWTH
+        release(seeds, *settled)
+        settled = [handovers]
     results = union_all(passes)
     if len(passes) > 1:
         final = handovers.drop("handover")
         results = results.join(broadcast_if_small(final), final.columns)
-    return results.where("handover is null").drop("handover", "pass")
+    return Relayed(results.where("handover is null").drop("handover", "pass"), handovers.drop("pass"))
+
+
+def _by_chunk(rows: DataFrame, span: int) -> GroupedData:
+    """Groups of one chunk each. Those of a span come to the same task, one after the other."""
+    spanned = rows.withColumn("span", floor_div(F.col("chunk"), span))
+    return deal_out(spanned, "camera_id", "span").groupBy("camera_id", "span", "chunk")
+
+
+def _to_end_of_span(due: DataFrame, handovers: DataFrame, span: int) -> DataFrame:
+    """Seeds for the chunks that are due and for those after them in their span."""
+    if span == 1:
+        return due.join(handovers, CHUNK_KEY, "left_semi")
+    place = floor_div(F.col("chunk"), span).alias("span")
+    firsts = due.groupBy("camera_id", place).agg(F.min("chunk").alias("first"))
+    reached = handovers.select("*", place).join(firsts, ["camera_id", "span"]).where("chunk >= first")
+    seeded = reached.join(due, CHUNK_KEY, "left")
+    return seeded.selectExpr(*CHUNK_KEY, "if(age is null, handover.taken, state) as state", "coalesce(age, 0) as age")
 
 
-def _by_chunk(rows: DataFrame) -> GroupedData:
-    return deal_out(rows, *CHUNK_KEY).groupBy(CHUNK_KEY)
+def _only_chunks(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The rows of some chunks. A short list also goes to the scan as a filter, which then skips all other data."""
+    if 0 < len(listed := chunks.take(_FEW_CHUNKS + 1)) <= _FEW_CHUNKS:
+        for name, values in zip(CHUNK_KEY, zip(*listed)):
+            rows = rows.where(F.col(name).isin(sorted(set(values))))
+    return rows.join(broadcast_if_small(chunks), CHUNK_KEY)
 
 
 def _handovers(results: DataFrame) -> DataFrame:
@@ -113,22 +153,30 @@ def _seeds(stale: DataFrame) -> DataFrame:
     return reached.agg(from_earliest).select(*CHUNK_KEY, "seed.*")
 
 
-def _run_chunk(scan: Scan, chunk_frames: int, schema: pa.Schema, rows: pa.Table, seed: dict | None) -> pa.Table:
-    """The scan's results for one chunk, followed by its handover."""
-    camera, chunk = rows["camera_id"][0], rows["chunk"][0]
-    start = chunk.as_py() * chunk_frames
-    rows = rows.drop_columns(CHUNK_KEY).sort_by([(name, "ascending") for name in scan.order])
-    lead_in = pc.sum(pc.less(rows["seq"], start)).as_py()
-    if lead_in == rows.num_rows:
-        return schema.empty_table()
-    if seed:
-        taken = seed["state"]
-    else:
-        taken = scan.guess(rows[:lead_in], start) if lead_in else None
-    results, left = scan.run(rows[lead_in:], taken, start, start + chunk_frames)
-    age = seed["age"] + 1 if seed and left is not None and left == taken else 0
-
-    size, kind = results.num_rows + 1, schema.field("handover").type
-    handover = pa.concat_arrays([pa.nulls(results.num_rows, kind), pa.array([(taken, left, age)], kind)])
-    padded = [pa.concat_arrays([*column.chunks, pa.nulls(1, column.type)]) for column in results.columns]
-    return pa.Table.from_arrays([pa.repeat(camera, size), pa.repeat(chunk, size), handover, *padded], schema=schema)
+class _Runner:
+    """Runs chunks inside a task. A chunk that directly follows the last one in its span takes over its state."""
+
+    def __init__(self, scan: Scan, chunk_frames: int, schema: pa.Schema):
+        self.scan, self.chunk_frames, self.schema, self.offers = scan, chunk_frames, schema, {}
+
+    def run(self, rows: pa.Table, seed: dict | None) -> pa.Table:
+        """The scan's results for one chunk, followed by its handover."""
+        camera, span, chunk = (rows[name][0].as_py() for name in ("camera_id", "span", "chunk"))
+        start = chunk * self.chunk_frames
+        rows = rows.drop_columns([*CHUNK_KEY, "span"]).sort_by([(name, "ascending") for name in self.scan.order])
+        lead_in = pc.sum(pc.less(rows["seq"], start)).as_py()
+        if lead_in == rows.num_rows:
+            return self.schema.empty_table()
+        if seed:
+            seed = self.offers.get((camera, span, chunk), seed)
+            taken = seed["state"]
+        else:
+            taken = self.scan.guess(rows[:lead_in], start) if lead_in else None
+        results, left = self.scan.run(rows[lead_in:], taken, start, start + self.chunk_frames)
+        age = seed["age"] + 1 if seed and left is not None and left == taken else 0
+        self.offers = {(camera, span, chunk + 1): {"state": left, "age": age}}
+
+        size, kind = results.num_rows + 1, self.schema.field("handover").type
+        handover = pa.concat_arrays([pa.nulls(results.num_rows, kind), pa.array([(taken, left, age)], kind)])
+        padded = [pa.concat_arrays([*column.chunks, pa.nulls(1, column.type)]) for column in results.columns]
+        return pa.table([pa.repeat(camera, size), pa.repeat(chunk, size), handover, *padded], schema=self.schema)

@@ -123,7 +123,25 @@ def test_relay_is_exact_and_takes_few_passes_when_every_guess_fails(spark, guess
         rows_per_pass.append(due.count())
         return due
 
-    found = relay(frames, LastMark(), chunk_frames=4, lead_in_frames=1, prepare=prepare)
+    found = relay(frames, LastMark(), chunk_frames=4, lead_in_frames=1, prepare=prepare).results
     expected = [b"first"] * 801 + [b"second"] * 199 + [None] * 10 + [b"third"] * 30
     assert rows(found, "seq", "mark") == list(zip(seqs, expected))
     assert len(rows_per_pass) <= 11 and sum(rows_per_pass) <= 3 * len(seqs)
+
+
+def test_a_state_that_never_heals_takes_a_logarithmic_number_of_passes(spark):
+    class RowCount:
+        """A scan that never forgets: its state is the number of rows so far, which no lead-in can tell."""
+
+        order, gives = ["seq"], StructType().add("seq", "long").add("mark", "binary")
+
+        def guess(self, lead_in, until):
+            return None
+
+        def run(self, rows, state, start, until):
+            marks = [str(int(state or 0) + number).encode() for number in range(1, len(rows) + 1)]
+            return pa.table({"seq": rows["seq"], "mark": marks}), marks[-1]
+
+    frames, passes = spark.range(400).selectExpr("'a' as camera_id", "id as seq", "binary(null) as mark"), []
+    found = relay(frames, RowCount(), 2, 1, prepare=lambda due: passes.append(1) or due).results
+    assert rows(found, "seq", "mark") == [(seq, str(seq + 1).encode()) for seq in range(400)] and len(passes) <= 8

@@ -11,6 +11,7 @@ from stopline.cli.inputs import registry_table
 from stopline.operators import crossings, lanes, shapes, tracking
 from stopline.plans import shapes as queries
 from stopline.plans.shapes_sql import VEHICLE_COLUMNS_PER_CAMERA
+from stopline.scaling import relay
 from tests.support import plain
 from tests.support.compare import rows, run_sql
 from tests.support.tables import CAMERAS, blob, table
@@ -74,6 +75,29 @@ def test_parked_cars_keep_their_tracks_through_many_chunks(spark):
     assert rows(points.groupBy("cx", "track_id").count()) == [(100, 2, 597), (500, 1, 600)]
 
 
+@pytest.mark.parametrize("contested", [False, True])
+def test_jittering_parked_cars_take_few_passes_and_their_input_is_read_once(spark, monkeypatch, contested):
+    random, blobs = Random(4), []
+    for seq in range(4000):
+        blobs += [blob("oneway", seq, 100 + random.randrange(3), 100, 0)] * (seq >= 3)
+        blobs += [blob("oneway", seq, 190 + random.randrange(3), 100, 1)]
+        blobs += [blob("oneway", seq, 185, 100, 2, x=145, w=60)] * (contested and seq % 140 == 70)
+    placed = plain.track(tuple(one[name] for name in tracking.POINT_FIELDS) for one in blobs)
+    repairs, only_chunks, reads = [], relay._only_chunks, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(relay, "_only_chunks", lambda *wanted: repairs.append(1) or only_chunks(*wanted))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    vehicles = table(spark, "blobs", blobs)
+    points = tracking.track_vehicles(vehicles.mapInArrow(counted, vehicles.schema), chunk_frames=20)
+    expected = [(one["seq"], one["blob_idx"], track) for one, (track, _) in zip(blobs, placed)]
+    assert rows(points, "seq", "blob_idx", "track_id") == expected
+    assert (1 <= len(repairs) <= 6 if contested else not repairs) and reads.value == len(blobs)
+
+
 def test_the_oldest_matching_track_wins_over_the_nearest(spark):
     blobs = table(spark, "blobs", [blob("oneway", 7, 125, 125), blob("oneway", 8, 125, 125), blob("ramp", 7, 125, 125)])
     positions = [("oneway", 7, 1, 151, 100), ("oneway", 7, 2, 150, 50), ("oneway", 7, 3, 100, 100)]
