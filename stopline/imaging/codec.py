@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import hashlib
-import io
 import math
 import struct
 import zlib
+from collections.abc import Callable
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
 
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
+# A caller's own picture format, such as JPEG. A decoder gives None, or raises, for bytes that it cannot read.
+Decoder = Callable[[bytes], np.ndarray | None]
+Encoder = Callable[[np.ndarray], bytes]
+
+# A frame of 8K video fits. A PNG that claims more is refused before it is inflated.
+MAX_PIXELS = 1 << 25
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_JPEG_SIGNATURE = b"\xff\xd8\xff"
 _RGB8 = bytes([8, 2, 0, 0, 0])
 _SUB, _UP, _AVERAGE, _PAETH = range(1, 5)
 
@@ -25,20 +27,27 @@ _PACKED_HEADER = struct.Struct(">cB3I")
 _ZSTD = pa.Codec("zstd")
 
 
-def decode(data: bytes | None) -> np.ndarray | None:
-    """The picture in a complete 8-bit RGB PNG, or in a JPEG where Pillow is installed; else None."""
-    rows = _png_rows(data)
-    if rows is None:
-        return _decode_jpeg(data)
+def decode(data: bytes | None, decoder: Decoder | None = None) -> np.ndarray | None:
+    """The colour picture that ``decoder`` reads, or else that in a complete 8-bit RGB PNG; else None."""
+    if decoder and data and math.prod(stated_size(data) or ()) <= MAX_PIXELS:
+        with suppress(Exception):
+            picture = np.ascontiguousarray(decoder(data))
+            if picture.size and picture.shape[2:] == (3,) and picture.dtype == np.uint8:
+                return picture
+    if (rows := _png_rows(data)) is None:
+        return None
     return _unfilter_by_rows(rows) if rows[:, 0].max() < _AVERAGE else _unfilter_by_diagonals(rows)
 
 
 def measure(data: bytes | None) -> tuple[int, int] | None:
-    """Width and height of a picture that ``decode`` accepts, without building a PNG's pixels."""
-    if (rows := _png_rows(data)) is not None:
-        return rows.shape[1] // 3, rows.shape[0]
-    picture = _decode_jpeg(data)
-    return None if picture is None else size_of(picture)
+    """Width and height of a complete PNG, without building its pixels."""
+    return None if _png_rows(data) is None else stated_size(data)
+
+
+def stated_size(data: bytes | None) -> tuple[int, int] | None:
+    """The width and height that a PNG's header claims; None for any other bytes."""
+    has_header = data and data.startswith(_PNG_SIGNATURE) and data[12:16] == b"IHDR" and len(data) >= 24
+    return struct.unpack_from(">II", data, 16) if has_header else None
 
 
 def size_of(picture: np.ndarray) -> tuple[int, int]:
@@ -77,20 +86,11 @@ def digest(array: np.ndarray) -> str:
     return hashlib.sha256(np.ascontiguousarray(array)).hexdigest()
 
 
-def _decode_jpeg(data: bytes | None) -> np.ndarray | None:
-    if Image is None or not data or not data.startswith(_JPEG_SIGNATURE):
-        return None
-    try:
-        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))
-    except (OSError, ValueError, Image.DecompressionBombError):
-        return None
-
-
 def _png_rows(data: bytes | None) -> np.ndarray | None:
     """A PNG's filtered rows, each led by its filter type; None if anything is cut or damaged."""
-    if not data or not data.startswith(_PNG_SIGNATURE) or data[12:16] != b"IHDR" or data[24:29] != _RGB8:
+    width, height = stated_size(data) or (0, 0)
+    if not 0 < width * height <= MAX_PIXELS or data[24:29] != _RGB8:
         return None
-    width, height = struct.unpack_from(">II", data, 16)
     at, parts, kind = len(_PNG_SIGNATURE), [], b""
     while kind != b"IEND":
         end = at + 8 + int.from_bytes(data[at : at + 4], "big")
@@ -103,9 +103,9 @@ def _png_rows(data: bytes | None) -> np.ndarray | None:
     size, inflater = height * (1 + 3 * width), zlib.decompressobj()
     try:
         raw = inflater.decompress(b"".join(parts), size + 1)
-    except (zlib.error, OverflowError):
+    except zlib.error:
         return None
-    if not (width and height and inflater.eof and len(raw) == size):
+    if not (inflater.eof and len(raw) == size):
         return None
     rows = np.frombuffer(raw, np.uint8).reshape(height, -1)
     return rows if rows[:, 0].max() <= _PAETH else None

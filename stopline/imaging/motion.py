@@ -14,15 +14,17 @@ _MOTION_DILATION, _OPENING, _CLOSING = 5, 3, 11
 _FOREGROUND_ABOVE = 200
 
 
-def full_frame(data: bytes | None) -> np.ndarray | None:
+def full_frame(data: bytes | None, decoder: codec.Decoder | None = None) -> np.ndarray | None:
     """The pixels of a complete picture that has the size of a frame on the topic; else None."""
-    picture = codec.decode(data)
+    picture = codec.decode(data, decoder) if codec.stated_size(data) in (None, FRAME_SIZE) else None
     return picture if picture is not None and codec.size_of(picture) == FRAME_SIZE else None
 
 
-def is_full_frame(data: bytes | None) -> bool:
+def is_full_frame(data: bytes | None, decoder: codec.Decoder | None = None) -> bool:
     """Whether ``full_frame`` would give pixels."""
-    return codec.measure(data) == FRAME_SIZE
+    if decoder:
+        return full_frame(data, decoder) is not None
+    return codec.stated_size(data) == FRAME_SIZE == codec.measure(data)
 
 
 def shrink(picture: np.ndarray, width: int) -> np.ndarray:

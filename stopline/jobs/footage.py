@@ -1,4 +1,4 @@
-"""Jobs on recorded or archived frames."""
+"""Jobs on recorded or archived frames. Each reads PNG, and other formats through the caller's ``decoder``."""
 
 from __future__ import annotations
 
@@ -7,75 +7,124 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopline.functions import rules
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.jobs.registry import enter_detections
 from stopline.operators import detection, messages
 from stopline.operators.cameras import camera_config, from_cameras
 from stopline.operators.edits import allocate_car_ids
 from stopline.operators.frames import ingest_frames
 from stopline.operators.plate_reader import RecognizerLoader
-from stopline.schemas import FILE_KEY
+from stopline.schemas import BOX, FILE_KEY, RECORD_KEY
 from stopline.session import concurrently
 from stopline.sources.archive import archive_rejects
-from stopline.sources.doc_store import merge_documents
+from stopline.sources.doc_store import merge_documents, store_layout
 from stopline.sources.sinks import write_once, write_table, write_tables
-from stopline.sources.storage import materialize
+from stopline.sources.storage import StageScope, materialize
 from stopline.sources.streams import stamp_in_order
 from stopline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# A stream takes whole files, so their size bounds its batches.
+_RECORDS_PER_FILE = 200
 
-def publish_frames(files: DataFrame, target: str, partitions: int = 4, first_offset: int = 0) -> DataFrame:
+
+@StageScope.around
+def publish_frames(
+    files: DataFrame,
+    target: str,
+    partitions: int = 4,
+    first_offset: int = 0,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
     """Publish recorded frames as topic records in ``frame_messages``; other files go to ``skipped_files``.
 
     A stream that reads ``<target>/frame_messages.parquet`` gets each camera's frames in order. To add to
     a topic that has been read before, start at a ``first_offset`` above its last one.
     """
-    frames, skipped = ingest_frames(files)
+    frames, skipped = ingest_frames(files, decoder=decoder, encoder=encoder)
     write_table(skipped, target, "skipped_files")
     records = messages.encode_frame_messages(frames, partitions, first_offset)
-    return write_once(records, table_path(target, "frame_messages"), finish=stamp_in_order)
+    topic = table_path(target, "frame_messages")
+    return write_once(records, topic, stamp_in_order, volatile=["arrived_at"], maxRecordsPerFile=_RECORDS_PER_FILE)
 
 
+@StageScope.around
 def record_footage(
-    files: DataFrame, signal_changes: DataFrame, cameras: DataFrame, cars: DataFrame, violations: DataFrame, target: str
+    files: DataFrame,
+    signal_changes: DataFrame,
+    cameras: DataFrame,
+    cars: DataFrame,
+    violations: DataFrame,
+    target: str,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Detect violations in recorded frames under the logged signals, and enter each into the registry.
 
     Writes ``skipped_files`` and ``car_images``, then ``cars`` and then ``violations``, so nothing ever
     points to something unwritten. Running it again with the same target doubles nothing.
     """
-    frames, skipped = ingest_frames(from_cameras(files.drop("run_light"), cameras))
-    hits = detection.detect_violations(frames.withColumnRenamed("captured_at", "ts"), cameras, signal_changes)
+    frames, skipped = ingest_frames(from_cameras(files.drop("run_light"), cameras), decoder=decoder)
+    timed = frames.withColumnRenamed("captured_at", "ts")
+    hits = detection.detect_violations(timed, cameras, signal_changes, decoder, encoder)
     key = [*FILE_KEY, "hit_no"]
     allocated = allocate_car_ids(materialize(hits.withColumnRenamed("ts", "violation_time")), cars, order=key)
 
-    unwatched = files.select(FILE_KEY).join(camera_config(cameras), "camera_id", "left_anti").distinct()
+    listed = files.select(skipped.drop("reason").columns)
+    unwatched = listed.join(camera_config(cameras), "camera_id", "left_anti").distinct()
     write_tables(
         target,
-        skipped_files=skipped.union(unwatched.withColumn("reason", F.lit("no_detector"))),
+        skipped_files=skipped.unionByName(unwatched.withColumn("reason", F.lit("no_detector"))),
         car_images=allocated.selectExpr("camera_id", "car_image as file_name", "crop as content"),
     )
     return enter_detections(allocated, cars, violations, target, key).drop("camera")
 
 
-def archived_documents(
-    records: DataFrame, cameras: DataFrame, rejects: str, load_recognizer: RecognizerLoader | None = None
+@StageScope.around
+def export_hits(
+    records: DataFrame, cameras: DataFrame, target: str, decoder: Decoder | None = None, encoder: Encoder | None = None
 ) -> DataFrame:
-    """The documents that the live stream would give for archived records. Bad records go to ``rejects``."""
-    frames, rejected = messages.frames_and_rejects(messages.parse_frame_messages(records), cameras)
-    docs, _ = concurrently(
-        records.sparkSession,
-        lambda: materialize(detection.hit_documents(detection.detect_violations(frames, cameras), load_recognizer)),
-        lambda: archive_rejects(rejected, rejects),
-    )
-    return docs
+    """Run both detectors over archived records, and write ``hits`` with their boxes and encoded evidence crops.
+
+    Records that detection cannot use go to ``unusable_records``, and hits in frames without a time to
+    ``untimed_hits``, each with its reason.
+    """
+    frames, rejected = messages.frames_and_rejects(messages.parse_frame_messages(records), cameras, decoder)
+    found = materialize(detection.detect_violations(frames, cameras, decoder=decoder, encoder=encoder))
+    kind = rules.violation_type(F.col("detector")).alias("violation_type")
+    crop = "crop_width", "crop_height", "crop_sha256", "crop"
+    hits = found.select(*RECORD_KEY, "hit_no", "camera_id", kind, "frame_time", *BOX, *crop)
+    untimed = hits.where("frame_time is null").withColumn("reason", F.lit("no_time"))
+    timed = hits.where("frame_time is not null")
+    return write_tables(target, unusable_records=rejected, untimed_hits=untimed, hits=timed)["hits"]
 
 
+@StageScope.around
 def backfill(
-    records: DataFrame, cameras: DataFrame, store: str, rejects: str, load_recognizer: RecognizerLoader | None = None
+    records: DataFrame,
+    cameras: DataFrame,
+    store: str,
+    rejects: str,
+    load_recognizer: RecognizerLoader | None = None,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> int:
-    """Run detection over archived records and add the documents that the store lacks. Gives their number."""
-    added = merge_documents(archived_documents(records, cameras, rejects, load_recognizer), store)
+    """Add the documents that the live stream would give for archived records, if the store lacks them.
+
+    Gives their number. Bad records go to ``rejects``.
+    """
+    spark = records.sparkSession
+    layout = store_layout(spark, store)
+    frames, rejected = messages.frames_and_rejects(messages.parse_frame_messages(records), cameras, decoder)
+
+    def detect() -> DataFrame:
+        hits = detection.detect_violations(frames, cameras, decoder=decoder, encoder=encoder)
+        return materialize(detection.hit_documents(hits, load_recognizer, decoder))
+
+    docs, _ = concurrently(spark, detect, lambda: archive_rejects(rejected, rejects))
+    added = merge_documents(docs, store, layout)
     log.info("Added %d documents to %s", added, store)
     return added

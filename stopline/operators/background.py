@@ -1,8 +1,8 @@
 """Learning each camera's background, with the work of one camera shared among many tasks.
 
-The mixture model must see frames in order, but its pixels are independent. Frames are therefore cut
-into horizontal bands. Each band of each camera is learned by its own task, which streams through the
-frames, and a second shuffle puts the masks together again.
+The mixture model must see frames in order, so a task streams through all of a camera's frames, which reach it
+still encoded. But pixels are independent. A camera with more than one task's share of the frames is therefore
+cut into horizontal bands, each learned by its own task, and a second shuffle puts the small masks together again.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion
+from stopline.imaging.codec import Decoder
 from stopline.imaging.mixture import FOREGROUND, SHADOW, Mixture
 from stopline.imaging.regions import Region, outer_regions
 from stopline.scaling.joins import broadcast_if_small, union_all
@@ -24,7 +25,9 @@ from stopline.session import task_count
 from stopline.sources.storage import materialize
 
 EPOCH_FRAMES = 250_000
-_MIN_BANDS, _MAX_BANDS = 8, 240
+_MAX_BANDS = 240
+# Decoded pixels are several times larger than a camera's picture. Up to so many bands, each gets the whole picture.
+_MAX_ENCODED_BANDS = 8
 
 
 def cut_bands(frame: np.ndarray, bands: int) -> list[bytes]:
@@ -38,7 +41,9 @@ def foreground_regions(mask_bands: Iterable[bytes]) -> list[Region]:
     return outer_regions(cleaned)
 
 
-def subtract_background(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) -> DataFrame:
+def subtract_background(
+    frames: DataFrame, epoch_frames: int = EPOCH_FRAMES, decoder: Decoder | None = None
+) -> DataFrame:
     """Replace the ``picture`` of numbered frames by a packed ``mask``: 0 background, 127 shadow, 255 foreground.
 
     Only full frames give a row, and ``frame_idx`` counts them per camera.
@@ -49,66 +54,71 @@ def subtract_background(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) ->
         yield np.count_nonzero(levels == FOREGROUND), np.count_nonzero(levels == SHADOW), codec.pack(levels)
 
     gives = "foreground_pixels int, shadow_pixels int, mask binary"
-    return expand_rows(_banded_masks(frames, epoch_frames), join, takes=["mask_bands"], gives=gives)
+    return expand_rows(_banded_masks(frames, epoch_frames, decoder), join, takes=["mask_bands"], gives=gives)
 
 
-def foreground_blobs(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES) -> DataFrame:
+def foreground_blobs(frames: DataFrame, epoch_frames: int = EPOCH_FRAMES, decoder: Decoder | None = None) -> DataFrame:
     """What ``subtract_background``, ``clean_masks`` and ``extract_blobs`` give in turn, without the masks between."""
 
     def extract(mask_bands: list[bytes]) -> Iterator[tuple]:
         for index, region in enumerate(foreground_regions(mask_bands)):
             yield index, *region
 
-    return expand_rows(_banded_masks(frames, epoch_frames), extract, takes=["mask_bands"], gives=SHAPE)
+    return expand_rows(_banded_masks(frames, epoch_frames, decoder), extract, takes=["mask_bands"], gives=SHAPE)
 
 
-def _banded_masks(frames: DataFrame, epoch_frames: int) -> DataFrame:
+def _banded_masks(frames: DataFrame, epoch_frames: int, decoder: Decoder | None) -> DataFrame:
     """Each full frame with its ``frame_idx`` and its ``mask_bands`` from top to bottom.
 
     The larger a camera's share of the frames, the more bands it gets. Long footage is learned in epochs
     that hand their models on through the shared folder, which bounds what one task does or can lose.
     """
-    lengths = broadcast_if_small(frames.groupBy("camera_id").agg(F.max("seq").alias("length")))
-    longest, total = lengths.agg(F.max("length"), F.sum("length")).first()
-    fair_share = F.ceil(F.col("length") / (total or 1) * task_count(frames.sparkSession))
-    planned = frames.join(lengths, "camera_id").select(
-        *FRAME_KEY,
-        F.struct(*frames.drop("picture").columns).alias("frame"),
-        "picture",
-        F.least(F.greatest(fair_share, F.lit(_MIN_BANDS)), F.lit(_MAX_BANDS)).alias("bands"),
-    )
+    lengths = frames.groupBy("camera_id").agg(F.max("seq").alias("length"))
+    # Cameras are laid end to end over the tasks, so that each task gets about the same number of frames.
+    per_task = F.sum("length").over(Window.partitionBy()) / task_count(frames.sparkSession)
+    ahead = F.sum("length").over(Window.orderBy("camera_id")) - F.col("length")
+    bands = F.least(F.ceil(F.col("length") / per_task), F.lit(_MAX_BANDS))
+    shares = broadcast_if_small(lengths.withColumns({"bands": bands, "task": F.floor(ahead / per_task)}))
+    longest = shares.agg(F.max("length")).first()[0]
+    frame = F.struct(*frames.drop("picture").columns).alias("frame")
+    planned = frames.join(shares, "camera_id").select(*FRAME_KEY, frame, "picture", "bands", "task")
 
     epochs, learned, models = math.ceil((longest or 1) / epoch_frames), [], []
     for epoch in range(1, epochs + 1):
         last = epoch * epoch_frames
         due = planned.where(F.col("seq").between(last - epoch_frames + 1, last))
         if epoch < epochs:
-            learned.append(materialize(_learn_bands(due, models, save_after=last)))
-            models = [learned[-1].where("model is not null").select(*FRAME_KEY, "band", "model")]
+            learned.append(materialize(_learn_bands(due, models, decoder, save_after=last)))
+            models = [learned[-1].where("model is not null").select(*FRAME_KEY, "task", "band", "model")]
         else:
-            learned.append(_learn_bands(due, models, save_after=None))
+            learned.append(_learn_bands(due, models, decoder, save_after=None))
 
     in_order = F.sort_array(F.collect_list(F.struct("band", "levels")))["levels"].alias("mask_bands")
     masks = deal_out(union_all(learned).where("levels is not null"), *FRAME_KEY)
     return masks.groupBy(*FRAME_KEY, "frame", "frame_idx").agg(in_order).select("frame.*", "frame_idx", "mask_bands")
 
 
-def _learn_bands(frames: DataFrame, models: list[DataFrame], save_after: int | None) -> DataFrame:
+def _learn_bands(
+    frames: DataFrame, models: list[DataFrame], decoder: Decoder | None, save_after: int | None
+) -> DataFrame:
     """The ``levels`` of each band's mask, and with frame ``save_after`` also the band's ``model``."""
 
     def cut(picture: bytes | None, bands: int) -> Iterator[tuple]:
-        frame = motion.full_frame(picture)
-        for band, pixels in enumerate([None] * bands if frame is None else cut_bands(frame, bands)):
-            yield band, pixels, None
+        if bands <= _MAX_ENCODED_BANDS:
+            yield from ((band, picture, None, None) for band in range(bands))
+        else:
+            frame = motion.full_frame(picture, decoder)
+            for band, pixels in enumerate([None] * bands if frame is None else cut_bands(frame, bands)):
+                yield band, None, pixels, None
 
-    bands = expand_rows(frames, cut, takes=["picture", "bands"], gives="band int, pixels binary, model binary")
-    # Unlike hashing, counting on from the camera never puts two of its bands into one task needlessly.
-    task = F.shiftright(F.hash("camera_id"), 1) + F.col("band")
+    gives = "band int, picture binary, pixels binary, model binary"
+    bands = expand_rows(frames, cut, takes=["picture"], reads=["bands"], gives=gives)
+    task = (F.col("task") + F.col("band")).cast("int")
     dealt = union_all([bands, *models]).repartitionById(task_count(frames.sparkSession), task)
     return expand_rows(
         dealt.sortWithinPartitions("camera_id", "band", "seq"),
-        _BandLearner(save_after),
-        takes=["pixels", "model"],
+        _BandLearner(decoder, save_after),
+        takes=["picture", "pixels", "model", "bands"],
         reads=["camera_id", "band", "seq"],
         gives="frame_idx bigint, levels binary, model binary",
     )
@@ -117,13 +127,26 @@ def _learn_bands(frames: DataFrame, models: list[DataFrame], save_after: int | N
 class _BandLearner:
     """Learns bands that arrive sorted by camera, band and frame. A saved model precedes its band's frames."""
 
-    def __init__(self, save_after: int | None):
-        self.save_after, self.owner, self.mixture = save_after, None, Mixture()
-
-    def __call__(self, pixels: bytes | None, model: bytes | None, camera: str, band: int, seq: int) -> Iterator[tuple]:
+    def __init__(self, decoder: Decoder | None, save_after: int | None):
+        self.decoder, self.save_after, self.owner, self.mixture = decoder, save_after, None, Mixture()
+
+    def __call__(
+        self,
+        picture: bytes | None,
+        pixels: bytes | None,
+        model: bytes | None,
+        bands: int,
+        camera: str,
+        band: int,
+        seq: int,
+    ) -> Iterator[tuple]:
         if self.owner != (camera, band):
             self.owner, self.mixture = (camera, band), Mixture(model)
-        levels = None if pixels is None else codec.pack(self.mixture.learn(codec.unpack(pixels)))
+        frame, levels = motion.full_frame(picture, self.decoder), None
+        if pixels or frame is not None:
+            levels = codec.pack(
+                self.mixture.learn(codec.unpack(pixels) if pixels else np.array_split(frame, bands)[band])
+            )
         yield self.mixture.frames, levels, self.mixture.save() if seq == self.save_after else None
 
 

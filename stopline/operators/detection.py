@@ -5,11 +5,14 @@ Frames whose picture is not a full frame are passed over, as if they had never b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopline.functions import rules
 from stopline.functions.text import to_base64
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.operators.background import foreground_blobs
 from stopline.operators.baselines import red_light_blobs
 from stopline.operators.cameras import from_cameras
@@ -26,41 +29,53 @@ from stopline.settings import DIRECTION, RED_LIGHT
 from stopline.sources.storage import materialize
 
 
-def detect_red_light(frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None) -> DataFrame:
+def detect_red_light(
+    frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None, decoder: Decoder | None = None
+) -> DataFrame:
     """Hits at red-light cameras under each frame's own ``light``, or else under the logged signal at its ``ts``."""
-    blobs = red_light_blobs(frames, cameras)
+    blobs = red_light_blobs(frames, cameras, decoder=decoder)
     if signal_changes is None:
         return _numbered(red_light_hits(blobs, cameras), frames, RED_LIGHT)
     on_the_line = with_red_phase(stop_band_blobs(blobs, cameras), red_phases(signal_changes))
     return _numbered(on_the_line.where("red_from is not null"), frames, RED_LIGHT)
 
 
-def detect_wrong_direction(frames: DataFrame, cameras: DataFrame) -> DataFrame:
+def detect_wrong_direction(frames: DataFrame, cameras: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Hits at direction cameras. Tracks age with every full frame, be it empty, and with no other."""
-    blobs = materialize(foreground_blobs(from_cameras(frames, cameras, DIRECTION)))
+    blobs = materialize(foreground_blobs(from_cameras(frames, cameras, DIRECTION), decoder=decoder))
     recounted = blobs.withColumns({"sent_seq": F.col("seq"), "seq": F.col("frame_idx")})
     hits = wrong_direction_hits(follow_vehicles(filter_vehicle_blobs(recounted, cameras, DIRECTION)), cameras)
     return _numbered(hits.withColumn("seq", F.col("sent_seq")), frames, DIRECTION)
 
 
-def detect_violations(frames: DataFrame, cameras: DataFrame, signal_changes: DataFrame | None = None) -> DataFrame:
-    """The hits of both detectors, each with its evidence ``crop``."""
+def detect_violations(
+    frames: DataFrame,
+    cameras: DataFrame,
+    signal_changes: DataFrame | None = None,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """The hits of both detectors, each with its evidence ``crop``, its size and the digest of its pixels."""
     red_light, wrong_direction = concurrently(
         frames.sparkSession,
-        lambda: materialize(detect_red_light(frames, cameras, signal_changes)),
-        lambda: materialize(detect_wrong_direction(frames, cameras)),
+        lambda: materialize(detect_red_light(frames, cameras, signal_changes, decoder)),
+        lambda: materialize(detect_wrong_direction(frames, cameras, decoder)),
     )
-    return crop_evidence(frames, red_light.union(wrong_direction)).select(*red_light.columns, "crop")
+    cropped = crop_evidence(frames, red_light.union(wrong_direction), decoder=decoder, encoder=encoder)
+    return cropped.select(*red_light.columns, "crop_width", "crop_height", "crop_sha256", "crop")
 
 
-def hit_documents(hits: DataFrame, load_recognizer: RecognizerLoader | None = None) -> DataFrame:
+def hit_documents(
+    hits: DataFrame, load_recognizer: RecognizerLoader | None = None, decoder: Decoder | None = None
+) -> DataFrame:
     """Documents for cropped hits in topic records. A hit in a frame without a time gives none.
 
     The id stands for the hit and not for its picture or plate, so a backfill agrees with the live stream.
     """
     identity = [*RECORD_KEY, "hit_no", "camera_id", "frame_time"]
     timed = hits.where("frame_time is not null").select(*identity, "detector", "crop")
-    read = read_plates(timed, load_recognizer) if load_recognizer else timed.withColumn("read_plate", F.lit(None))
+    unread = timed.withColumn("read_plate", F.lit(None))
+    read = read_plates(timed, load_recognizer, decoder=decoder) if load_recognizer else unread
     detections = read.select(
         *identity,
         rules.violation_type(F.col("detector")).alias("violation_type"),
@@ -70,7 +85,12 @@ def hit_documents(hits: DataFrame, load_recognizer: RecognizerLoader | None = No
     return to_violation_docs(detections, identity)
 
 
+def number_hits(hits: DataFrame, frame_key: Sequence[str]) -> DataFrame:
+    """Add ``hit_no``, which counts a frame's hits from 0 and from left to right."""
+    return hits.withColumn("hit_no", F.row_number().over(Window.partitionBy(*frame_key).orderBy(*BOX)) - 1)
+
+
 def _numbered(hits: DataFrame, frames: DataFrame, detector: str) -> DataFrame:
-    """Hits numbered from left to right within their frame, with the frame's columns but for its picture."""
-    hit_no = F.row_number().over(Window.partitionBy(FRAME_KEY).orderBy(*BOX)) - 1
-    return hits.select(*frames.drop("picture").columns, hit_no.alias("hit_no"), F.lit(detector).alias("detector"), *BOX)
+    """Numbered hits with their frame's columns but for its picture."""
+    described = *frames.drop("picture").columns, "hit_no", F.lit(detector).alias("detector"), *BOX
+    return number_hits(hits, FRAME_KEY).select(*described)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion, raster
+from stopline.imaging.codec import Decoder, Encoder
+from stopline.scaling.joins import broadcast_if_small
 from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import BOX, FRAME_KEY
 from stopline.settings import RED_LIGHT, RED_LIGHT_EVIDENCE_ZOOM, WORKING_SIZE
@@ -27,28 +29,36 @@ def cut_evidence(
 
 
 def crop_evidence(
-    frames: DataFrame, hits: DataFrame, on: Sequence[str] = FRAME_KEY, red_light_width: int = WORKING_SIZE[0]
+    frames: DataFrame,
+    hits: DataFrame,
+    on: Sequence[str] = FRAME_KEY,
+    red_light_width: int = WORKING_SIZE[0],
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to each hit, which has a box and a ``detector``, its ``crop`` as a PNG, with size and mean colour.
+    """Add to each hit, which has a box and a ``detector``, its encoded ``crop`` with size, mean colour and digest.
 
-    A frame is decoded once for all its hits. A hit gives no row if its box lies outside the picture, or if
-    that is not a full frame.
+    A frame is decoded once for all its hits, and gives them its ``carried`` columns. A hit gives no row if its box
+    lies outside the picture, or if that is not a full frame.
     """
 
     def crop(picture: bytes | None, frame_hits: list[dict]) -> Iterator[tuple]:
-        if (frame := motion.full_frame(picture)) is None:
+        if (frame := motion.full_frame(picture, decoder)) is None:
             return
         boxes = [[hit[side] for side in BOX] for hit in frame_hits]
         for index, part in enumerate(cut_evidence(frame, boxes, frame_hits[0]["detector"], red_light_width)):
             if part is not None:
                 width, height = codec.size_of(part)
                 red, green, blue = (total / (width * height) for total in raster.channel_sums(part))
-                yield index, codec.encode(part), width, height, blue, green, red
+                digest = codec.digest(raster.reversed_channels(part))
+                yield index, (encoder or codec.encode)(part), width, height, blue, green, red, digest
 
     per_frame = hits.groupBy(*on).agg(F.collect_list(F.struct(*hits.columns)).alias("hits"))
-    wanted = deal_out(frames.join(per_frame, list(on)).select("picture", "hits"))
+    with_hits = frames.join(broadcast_if_small(hits.select(*on).distinct()), list(on), "left_semi")
+    wanted = deal_out(with_hits, *on).join(per_frame, list(on)).select("picture", "hits", *carried)
     gives = """index int, crop binary, crop_width int, crop_height int,
-        mean_blue double, mean_green double, mean_red double"""
+        mean_blue double, mean_green double, mean_red double, crop_sha256 string"""
     crops = expand_rows(wanted, crop, takes=["picture"], reads=["hits"], gives=gives)
     return crops.withColumn("hit", F.get("hits", "index")).select("hit.*", *crops.drop("hits", "index").columns)
 
@@ -61,11 +71,11 @@ def enlarged(crop: np.ndarray) -> np.ndarray:
     return raster.resample(crop, width * _ENLARGEMENT, height * _ENLARGEMENT, raster.cubic)
 
 
-def enhance_plate_crops(crops: DataFrame) -> DataFrame:
+def enhance_plate_crops(crops: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Replace each complete ``crop`` by its ``enhanced`` PNG: enlarged, grey, and with raised local contrast."""
 
     def enhance(data: bytes | None) -> Iterator[tuple]:
-        if (crop := codec.decode(data)) is not None:
+        if (crop := codec.decode(data, decoder)) is not None:
             levels = raster.grey(enlarged(crop))
             result = raster.equalise(levels)
             yield codec.encode(result), *codec.size_of(levels), levels.mean(), result.mean(), result.std()

@@ -7,69 +7,107 @@ operator to the next are packed, which is lossless; ``as_image`` turns them into
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from stopline.imaging import codec, motion, raster
+from stopline.imaging.codec import Decoder, Encoder
+from stopline.scaling.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, union_all
 from stopline.scaling.ordering import number_rows
-from stopline.scaling.tasks import expand_rows
+from stopline.scaling.tasks import expand_rows, with_computed
 from stopline.schemas import FILE_KEY, IMAGE
-from stopline.session import task_count
 from stopline.settings import CAMERA_DEFAULTS, FRAME_SIZE
+from stopline.sources.storage import materialize
 
 BAD_IMAGE = "bad_image"
 _STOP_ROW = (CAMERA_DEFAULTS["stop_top"] + CAMERA_DEFAULTS["stop_bottom"]) // 2
 
 
 class Ingested(NamedTuple):
-    """Numbered frames of one size, and the ``camera_id``, ``frame_no`` and ``reason`` of the other files."""
+    """Numbered frames of one size, and the other files' ``camera_id``, ``frame_no``, ``reason`` and any ``path``."""
 
     frames: DataFrame
     skipped: DataFrame
 
 
-def number_frames(frames: DataFrame, order: Sequence[str], by: Sequence[str] = ("camera_id",)) -> DataFrame:
-    """Add ``seq``, which counts a camera's frames from 1. The result is stored, in parts for all cores."""
-    return number_rows(frames, "seq", by=by, order=order, ranges=task_count(frames.sparkSession))
+def store_frames(frames: DataFrame) -> DataFrame:
+    """Store frames where they are, each with a unique ``row_no``, so that later steps can read their keys alone."""
+    return materialize(frames.withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def ingest_frames(files: DataFrame, size: tuple[int, int] = FRAME_SIZE) -> Ingested:
-    """Bring recorded picture files to one size, whatever their aspect ratio, and number them per camera."""
+def number_frames(stored: DataFrame, order: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
+    """The stored frames, one for each camera and ``order``, with ``seq``, which counts a camera's from 1.
+
+    They are picked among the ``chosen`` rows, by default all. Only keys are sorted; pictures stay where they are,
+    unless there are too many keys to broadcast.
+    """
+    keys = (stored if chosen is None else chosen).groupBy("camera_id", *order).agg(F.min("row_no").alias("row_no"))
+    if stored.count() > MAX_BROADCAST_ROWS:
+        numbers = number_rows(keys, "seq", by=["camera_id"], order=order).select("row_no", "seq")
+        return materialize(stored.join(numbers, "row_no").drop("row_no"))
+    seq = F.row_number().over(Window.partitionBy("camera_id").orderBy(*order)).cast("bigint").alias("seq")
+    return stored.join(broadcast_if_small(keys.select("row_no", seq)), "row_no").drop("row_no")
+
+
+def ingest_frames(
+    files: DataFrame, size: tuple[int, int] = FRAME_SIZE, decoder: Decoder | None = None, encoder: Encoder | None = None
+) -> Ingested:
+    """Bring recorded picture files to one size, whatever their aspect ratio, and number them per camera.
+
+    A file is skipped as ``bad_image`` or ``no_number``. Of a camera's pictures with the same number, the first by
+    ``path`` is taken; exact copies of it count as that file, and the others are skipped as ``number_taken``.
+    """
 
     def fit(data: bytes | None) -> Iterator[tuple]:
-        picture = codec.decode(data)
+        picture = codec.decode(data, decoder)
         if picture is None:
             yield (None,)
         elif codec.size_of(picture) == size:
             yield (data,)
         else:
-            yield (codec.encode(raster.resample(picture, *size, raster.linear)),)
+            yield ((encoder or codec.encode)(raster.resample(picture, *size, raster.linear)),)
 
-    fitted = expand_rows(files, fit, takes=["file_bytes"], gives="picture binary").dropDuplicates(FILE_KEY)
+    path = ["path"] if "path" in files.columns else []
+    digested = files.withColumn("digest", F.sha2("file_bytes", 256))
     reason = F.when(F.col("picture").isNull(), BAD_IMAGE).when(F.col("frame_no").isNull(), "no_number")
-    numbered = number_frames(fitted.withColumn("reason", reason), order=["frame_no"], by=["reason", "camera_id"])
-    skipped = numbered.where("reason is not null").select(*FILE_KEY, "reason")
-    return Ingested(numbered.where("reason is null").drop("reason"), skipped)
+    fitted = expand_rows(digested, fit, takes=["file_bytes"], gives="picture binary")
+    stored = store_frames(fitted.withColumn("reason", reason))
+
+    usable = stored.where("reason is null").withColumn("number", F.struct(*FILE_KEY))
+    firsts = usable.groupBy("number").agg(F.min(F.struct(*path, "digest"))["digest"].alias("first"))
+    rivals = lookup(usable, firsts, "number", "inner")
+    losers = rivals.where("digest != first").withColumn("reason", F.lit("number_taken"))
+    skipped = union_all([stored.where("reason is not null"), losers]).select(*FILE_KEY, "reason", *path, "digest")
+    frames = number_frames(stored.drop("reason", "digest", *path), ["frame_no"], rivals.where("digest = first"))
+    return Ingested(frames, skipped.distinct().drop("digest"))
 
 
-def measure_frames(frames: DataFrame) -> DataFrame:
+def full_frames(frames: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """The rows whose ``picture`` is complete and has the size of a frame."""
+    check = partial(motion.is_full_frame, decoder=decoder)
+    return with_computed(frames, "is_full", BooleanType(), check, F.col("picture")).where("is_full").drop("is_full")
+
+
+def measure_frames(frames: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Replace each complete ``picture`` by its size and the mean of all its levels."""
 
     def measure(data: bytes | None) -> Iterator[tuple]:
-        if (picture := codec.decode(data)) is not None:
+        if (picture := codec.decode(data, decoder)) is not None:
             yield *codec.size_of(picture), sum(raster.channel_sums(picture)) / picture.size
 
     return expand_rows(frames, measure, takes=["picture"], gives="width int, height int, mean_level double")
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Replace each complete ``picture`` by its packed ``pixels`` in blue, green, red order, with sums and digest."""
 
     def decode(data: bytes | None) -> Iterator[tuple]:
-        if (picture := codec.decode(data)) is not None:
+        if (picture := codec.decode(data, decoder)) is not None:
             pixels = raster.reversed_channels(picture)
             yield *pixels.shape, *raster.channel_sums(pixels), codec.digest(pixels), codec.pack(pixels)
 
@@ -78,24 +116,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     return expand_rows(frames, decode, takes=["picture"], gives=gives)
 
 
-def grey_frames(frames: DataFrame) -> DataFrame:
-    """Replace each full frame's ``picture`` by its packed ``grey`` levels. Other pictures give no row."""
-
-    def grey(data: bytes | None) -> Iterator[tuple]:
-        if (frame := motion.full_frame(data)) is not None:
-            yield (codec.pack(raster.grey(frame)),)
-
-    return expand_rows(frames, grey, takes=["picture"], gives="grey binary")
-
-
-def prepare_frames(frames: DataFrame) -> DataFrame:
+def prepare_frames(frames: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Replace each full frame's ``picture`` by the packed ``working`` picture of red-light detection.
 
     Its brightness, contrast and the levels along the stop line come with it, to check a camera's view.
     """
 
     def prepare(data: bytes | None) -> Iterator[tuple]:
-        if (frame := motion.full_frame(data)) is not None:
+        if (frame := motion.full_frame(data, decoder)) is not None:
             working = motion.working_picture(frame)
             stop_row = working[_STOP_ROW].astype(np.int32)
             yield *codec.size_of(working), working.mean(), working.std(), stop_row, codec.pack(working)

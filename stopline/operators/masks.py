@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopline.imaging import codec, motion
+from stopline.functions.times import floor_div
+from stopline.imaging import codec, motion, raster
+from stopline.imaging.codec import Decoder
 from stopline.imaging.regions import outer_regions
 from stopline.operators.cameras import attach_camera_config
+from stopline.scaling.joins import union_all
 from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import SHAPE
 from stopline.settings import RED_LIGHT
 
+_CHUNK_FRAMES = 64
 _MASK = "mask_pixels int, mask_sha256 string, mask binary"
 
 
-def with_baselines(frames: DataFrame, dynamic: Column) -> DataFrame:
-    """Add to numbered ``grey`` frames their ``baseline``: the previous frame where ``dynamic``, else the first."""
-    wanting = frames.withColumn("baseline_seq", F.when(dynamic, F.col("seq") - 1).otherwise(1))
-    offered = frames.selectExpr("camera_id", "seq as baseline_seq", "grey as baseline")
-    return deal_out(wanting.join(offered, ["camera_id", "baseline_seq"]).drop("baseline_seq"))
-
-
-def motion_masks(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """For each numbered ``grey`` red-light frame but the first, the ``mask`` of change from its baseline."""
-
-    def compare(grey: bytes, baseline: bytes, threshold: int) -> Iterator[tuple]:
-        changed, mask = motion.motion_mask(codec.unpack(grey), codec.unpack(baseline), threshold)
+def against_baselines(
+    frames: DataFrame,
+    compare: Callable[..., Iterable[tuple]],
+    gives: str,
+    reads: Sequence[str] = (),
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Replace the ``picture`` of numbered full frames by what ``compare(grey, grey baseline, *reads)`` yields.
+
+    The baseline is the previous frame where ``dynamic_baseline`` holds, and else the camera's first. Frames travel
+    encoded and in chunks, each led by one copy of the baseline that it starts from.
+    """
+    seq, dynamic = F.col("seq"), F.col("dynamic_baseline")
+    own = frames.withColumns({"chunk": floor_div(seq - 1, _CHUNK_FRAMES), "own": F.lit(True)})
+    previous = frames.where(dynamic & (seq % _CHUNK_FRAMES == 0)).withColumn("chunk", floor_div(seq, _CHUNK_FRAMES))
+    later_chunks = own.where((seq % _CHUNK_FRAMES == 1) & (seq > 1)).select("camera_id", "chunk")
+    first = later_chunks.join(frames.where(~dynamic & (seq == 1)), "camera_id")
+    chunks = deal_out(union_all([own, previous, first]), "camera_id", "chunk")
+    return expand_rows(
+        chunks.sortWithinPartitions("camera_id", "chunk", "seq"),
+        _Comparer(compare, decoder),
+        takes=["picture", "chunk", "own"],
+        reads=["camera_id", "dynamic_baseline", *reads],
+        gives=gives,
+    )
+
+
+def motion_masks(frames: DataFrame, cameras: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """For each numbered full red-light frame but the first, the ``mask`` of change from its baseline."""
+
+    def compare(grey: np.ndarray, baseline: np.ndarray, threshold: int) -> Iterator[tuple]:
+        changed, mask = motion.motion_mask(grey, baseline, threshold)
         yield np.count_nonzero(changed), *_mask_values(mask)
 
-    paired = with_baselines(attach_camera_config(frames, cameras, RED_LIGHT), F.col("dynamic_baseline"))
-    later = paired.where("seq > 1").select(*frames.columns, "baseline", "diff_threshold")
-    compared = ["grey", "baseline", "diff_threshold"]
-    return expand_rows(later, compare, takes=compared, gives=f"changed_pixels int, {_MASK}")
+    settings = "diff_threshold", "dynamic_baseline"
+    configured = attach_camera_config(frames, cameras, RED_LIGHT).select(*frames.columns, *settings)
+    compared = against_baselines(configured, compare, f"changed_pixels int, {_MASK}", ["diff_threshold"], decoder)
+    return compared.where("seq > 1").drop(*settings)
 
 
 def clean_masks(masks: DataFrame) -> DataFrame:
@@ -58,6 +82,24 @@ def extract_blobs(masks: DataFrame) -> DataFrame:
     return expand_rows(masks, extract, takes=["mask"], gives=SHAPE)
 
 
+class _Comparer:
+    """Holds the baseline of the chunk whose frames are passing by."""
+
+    def __init__(self, compare: Callable[..., Iterable[tuple]], decoder: Decoder | None):
+        self.compare, self.decoder, self.chunk, self.baseline = compare, decoder, None, None
+
+    def __call__(
+        self, picture: bytes, chunk: int, own: bool | None, camera: str, dynamic: bool, *more: object
+    ) -> Iterator[tuple]:
+        grey = raster.grey(motion.full_frame(picture, self.decoder))
+        if self.chunk != (camera, chunk):
+            self.chunk, self.baseline = (camera, chunk), grey
+        if own:
+            yield from self.compare(grey, self.baseline, *more)
+        if dynamic:
+            self.baseline = grey
+
+
 def _mask_values(marked: np.ndarray) -> tuple[int, str, bytes]:
     levels = motion.mask_levels(marked)
     return np.count_nonzero(levels), codec.digest(levels), codec.pack(levels)

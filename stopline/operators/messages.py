@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from stopline.functions import rules
 from stopline.functions.text import from_base64, non_empty, or_else, to_base64
-from stopline.functions.times import DAY, SECOND, floor_div, period
+from stopline.functions.times import DAY, SECOND, floor_div
+from stopline.imaging.codec import Decoder
 from stopline.imaging.motion import is_full_frame
 from stopline.operators.cameras import camera_config, from_cameras
-from stopline.operators.frames import BAD_IMAGE, number_frames
+from stopline.operators.frames import BAD_IMAGE, number_frames, store_frames
 from stopline.operators.shapes import frame_chunk
 from stopline.scaling.joins import broadcast_if_small
 from stopline.scaling.ordering import label_sessions, running, up_to_here
@@ -23,8 +27,7 @@ from stopline.settings import DETECTORS, GREEN, RED_LIGHT
 ARRIVAL_ORDER = ["msg_offset", "msg_partition"]
 FEED_GAP = 5 * SECOND
 
-# The timestamp is read as a variant, so that text in its place does not spoil the rest of the message.
-_MESSAGE = "struct<camera_id: string, timestamp: variant, frame_data: string, light: string>"
+_TEXT_FIELDS = "camera_id: string, frame_data: string, light: string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -33,6 +36,13 @@ def default_light(light: Column) -> Column:
     return or_else(light, GREEN)
 
 
+def message_value() -> Column:
+    """The JSON of a message with a row's ``camera_id``, ``frame_time``, ``picture`` and ``light``."""
+    timestamp, frame_data = F.col("frame_time").alias("timestamp"), to_base64(F.col("picture")).alias("frame_data")
+    message = F.struct("camera_id", timestamp, frame_data, "light")
+    return F.to_json(message, {"ignoreNullFields": "false"}).cast("binary")
+
+
 def encode_frame_messages(frames: DataFrame, partitions: int = 4, first_offset: int = 0) -> DataFrame:
     """Numbered frames as topic records, with their ``frame_no`` and ``send_no`` beside them.
 
@@ -43,17 +53,13 @@ def encode_frame_messages(frames: DataFrame, partitions: int = 4, first_offset:
     placed = totals.withColumn("msg_partition", F.pmod(F.hash("camera_id"), F.lit(partitions)))
     ahead = F.sum("n").over(up_to_here(Window.partitionBy("msg_partition").orderBy("camera_id"))) - F.col("n")
     slots = broadcast_if_small(placed.withColumn("base", ahead + (first_offset - 1)))
-    payload = F.struct(
-        "camera_id",
-        (F.unix_micros("captured_at") / SECOND).alias("timestamp"),
-        to_base64(F.col("picture")).alias("frame_data"),
-        default_light(F.expr("upper(left(run_light, 1)) || lower(substring(run_light, 2))")).alias("light"),
-    )
+    light = default_light(F.expr("upper(left(run_light, 1)) || lower(substring(run_light, 2))"))
+    fields = {"frame_time": F.unix_micros("captured_at") / SECOND, "light": light}
     addressed = frames.join(slots, "camera_id").withColumn("msg_offset", F.col("base") + F.col("seq"))
     ranged = addressed.repartitionByRange(task_count(frames.sparkSession), *RECORD_KEY)
-    return ranged.sortWithinPartitions(RECORD_KEY).select(
+    return ranged.sortWithinPartitions(RECORD_KEY).withColumns(fields).select(
         F.col("camera_id").cast("binary").alias("msg_key"),
-        F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
+        message_value().alias("msg_value"),
         *RECORD_KEY,
         F.current_timestamp().alias("arrived_at"),
         "frame_no",
@@ -66,19 +72,17 @@ def parse_frame_messages(records: DataFrame) -> DataFrame:
 
     Unless a value is exactly one JSON object, its fields are null and its light is the default.
     """
-    # The parser would overlook text after the object. Inside an envelope, such text breaks the envelope.
-    enveloped = F.expr("""'{"values": [' || try_validate_utf8(string(msg_value)) || '], "sealed": true}'""")
-    envelope = F.from_json(enveloped, f"values array<{_MESSAGE}>, sealed boolean, broken string", _STRICT_JSON)
-    intact = "envelope.sealed and envelope.broken is null and size(envelope.values) = 1"
+    # The timestamp is read as a variant, so that text in its place does not spoil the rest of the message. The rare
+    # JSON that no variant can hold, such as an object with a repeated key, takes a second reading without it.
+    timed = F.transform(_one_object(f"{_TEXT_FIELDS}, timestamp: variant"), lambda it: _fields(it, it["timestamp"]))
+    untimed = F.transform(_one_object(_TEXT_FIELDS), lambda it: _fields(it, F.lit(None).cast("variant")))
     # Filters cannot pass a generator, so each value is parsed once however many of its fields they test.
-    opened = records.withColumn("envelope", envelope).selectExpr(
-        *records.columns, f"explode_outer(if({intact}, envelope.values, null)) as message"
-    )
+    opened = records.withColumn("message", F.explode_outer(F.coalesce(timed, untimed)))
     return opened.select(
         *records.columns,
         F.expr("message is not null as well_formed"),
         "message.camera_id",
-        F.expr("try_cast(to_json(message.timestamp) as double) as frame_time"),
+        "message.frame_time",
         "message.frame_data",
         default_light(F.col("message.light")).alias("light"),
     )
@@ -97,7 +101,7 @@ def camera_pictures(parsed: DataFrame, cameras: DataFrame, *detectors: str) -> D
 
 def in_arrival_order(frames: DataFrame) -> DataFrame:
     """The distinct records with ``seq``, which counts each camera's from 1 in the order of their offsets."""
-    return number_frames(frames.dropDuplicates(RECORD_KEY), order=ARRIVAL_ORDER)
+    return number_frames(store_frames(frames), ARRIVAL_ORDER)
 
 
 def route_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -127,22 +131,24 @@ def screen_envelopes(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
     return opened.withColumn("reason", reason).drop("set_up", "well_formed", "frame_data")
 
 
-def quarantine_frames(parsed: DataFrame, cameras: DataFrame) -> DataFrame:
+def quarantine_frames(parsed: DataFrame, cameras: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Add the ``picture`` bytes, and the ``reason`` why detection cannot use a record, or null if it can."""
     screened = screen_envelopes(parsed, cameras)
     in_question = F.when(F.col("reason").isNull(), F.col("picture"))
-    checked = with_computed(screened, "decodes", BooleanType(), is_full_frame, in_question)
+    checked = with_computed(screened, "decodes", BooleanType(), partial(is_full_frame, decoder=decoder), in_question)
     return checked.withColumn("reason", F.coalesce("reason", F.when(~F.col("decodes"), BAD_IMAGE))).drop("decodes")
 
 
-def frames_and_rejects(parsed: DataFrame, cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
+def frames_and_rejects(
+    parsed: DataFrame, cameras: DataFrame, decoder: Decoder | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The usable frames, numbered as by ``in_arrival_order``, and the rejected records, from one pass over them."""
     rejected = F.col("reason").isNotNull()
     needed = {"msg_value": F.when(rejected, F.col("msg_value")), "picture": F.when(~rejected, F.col("picture"))}
-    screened = quarantine_frames(parsed, cameras).withColumns(needed).dropDuplicates(RECORD_KEY)
-    numbered = number_frames(screened, order=ARRIVAL_ORDER, by=["reason", "camera_id"])
-    frames = numbered.where(~rejected).select(*RECORD_KEY, "camera_id", "seq", "frame_time", "light", "picture")
-    return frames, numbered.where(rejected).drop("seq", "picture")
+    stored = store_frames(quarantine_frames(parsed, cameras, decoder).withColumns(needed))
+    usable = stored.where(~rejected).select("row_no", *RECORD_KEY, "camera_id", "frame_time", "light", "picture")
+    rejects = stored.where(rejected).drop("row_no", "picture").dropDuplicates(RECORD_KEY)
+    return number_frames(usable, ARRIVAL_ORDER), rejects
 
 
 def arrivals(parsed: DataFrame) -> DataFrame:
@@ -168,12 +174,15 @@ def frame_counts(arrived: DataFrame, every: int = 30) -> DataFrame:
 
 def feed_spans(arrived: DataFrame, gap: int = FEED_GAP) -> DataFrame:
     """Condense arrivals to one span per camera and stretch of ``gap``, which no session break can divide."""
-    micros = F.unix_micros("arrived_at")
-    return (
-        arrived.groupBy("camera_id", period("arrived_at", gap).alias("cell"))
-        .agg(F.min(micros).alias("first_us"), F.max(micros).alias("last_us"), F.count("*").alias("n_frames"))
-        .drop("cell")
-    )
+    micros, one = F.unix_micros("arrived_at"), F.lit(1).cast("bigint")
+    moments = arrived.select("camera_id", micros.alias("first_us"), micros.alias("last_us"), one.alias("n_frames"))
+    return merge_feed_spans(moments, gap)
+
+
+def merge_feed_spans(spans: DataFrame, gap: int = FEED_GAP) -> DataFrame:
+    """Unite the spans that several deliveries gave for the same camera and stretch."""
+    extent = F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("n_frames").alias("n_frames")
+    return spans.groupBy("camera_id", floor_div(F.col("first_us"), gap).alias("cell")).agg(*extent).drop("cell")
 
 
 def feed_sessions(spans: DataFrame, gap: int = FEED_GAP) -> DataFrame:
@@ -194,3 +203,26 @@ def feed_sessions(spans: DataFrame, gap: int = FEED_GAP) -> DataFrame:
         "n_frames",
         "session_us - heard_us as silence_us",
     )
+
+
+def _one_object(fields: str) -> Column:
+    """An array with the fields of the record's value if that is exactly one JSON object; else null.
+
+    The parser would overlook text after the object. So the value is put into a list and followed by a seal, both
+    under a name that it cannot know. The seal is the list's second element only if the value is complete.
+    """
+    seal = f"seal{secrets.token_hex(16)}"
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    enveloped = F.concat(F.lit(f'{{"{seal}": ['), text, F.lit(f', {{"{seal}": true}}]}}'))
+    envelope = F.from_json(enveloped, f"{seal} array<struct<{fields}, {seal}: boolean>>, broken string", _STRICT_JSON)
+
+    def opened(parsed: Column) -> Column:
+        first, second = F.get(parsed[seal], 0), F.get(parsed[seal], 1)
+        return F.when(parsed["broken"].isNull() & first.isNotNull() & second[seal], F.array(first))
+
+    return F.transform(F.array(envelope), opened)[0]
+
+
+def _fields(message: Column, timestamp: Column) -> Column:
+    texts = (message[name].alias(name) for name in ("camera_id", "frame_data", "light"))
+    return F.struct(*texts, F.to_json(timestamp).try_cast("double").alias("frame_time"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stopline.functions.text import from_base64, is_plate
 from stopline.imaging import codec, glyphs, raster
+from stopline.imaging.codec import Decoder
 from stopline.operators.evidence import enlarged
 from stopline.operators.plates import MIN_CONFIDENCE, credibility
 from stopline.scaling.tasks import expand_rows
@@ -30,7 +31,9 @@ def snapshot_crops(docs: DataFrame) -> DataFrame:
     return docs.select("violation_id", "license_plate", from_base64(F.col("car_snapshot_base64")).alias("crop"))
 
 
-def read_plates(crops: DataFrame, load: RecognizerLoader, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def read_plates(
+    crops: DataFrame, load: RecognizerLoader, min_confidence: float = MIN_CONFIDENCE, decoder: Decoder | None = None
+) -> DataFrame:
     """Add the most credible ``read_plate`` of each ``crop``, and its ``confidence``.
 
     The crop is enlarged; if no text is found at all, a second ``attempt`` reads it with raised contrast.
@@ -38,14 +41,14 @@ def read_plates(crops: DataFrame, load: RecognizerLoader, min_confidence: float
     the crop is no complete picture.
     """
     gives = "attempt int, readings array<struct<raw_text: string, confidence: double>>, read_error string"
-    read = expand_rows(crops, _Reading(load), reads=["crop"], gives=gives, batch_rows=256)
+    read = expand_rows(crops, _Reading(load, decoder), reads=["crop"], gives=gives, batch_rows=256)
     ranked = F.transform("readings", lambda one, pos: credibility(one.raw_text, one.confidence, pos, min_confidence))
     return read.withColumn("best", F.array_min(ranked)).selectExpr(
         *crops.columns, "best.plate as read_plate", "-best.doubt as confidence", "attempt", "read_error"
     )
 
 
-def fit_plate_reader(crops: DataFrame) -> DataFrame:
+def fit_plate_reader(crops: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Learn a ``template`` per ``glyph`` from crops and their ``license_plate``: the mean of its cells.
 
     Cells are paired with characters only where their numbers agree. The wrong labels that remain are
@@ -53,7 +56,7 @@ def fit_plate_reader(crops: DataFrame) -> DataFrame:
     """
 
     def samples(data: bytes | None, plate: str) -> Iterator[tuple]:
-        if (crop := codec.decode(data)) is not None and len(cells := glyphs.cut_glyphs(crop)) == len(plate):
+        if (crop := codec.decode(data, decoder)) is not None and len(cells := glyphs.cut_glyphs(crop)) == len(plate):
             yield from zip(plate, cells)
 
     labelled = crops.where(is_plate(F.col("license_plate"))).select("crop", "license_plate")
@@ -85,8 +88,8 @@ def template_reader(model: DataFrame) -> RecognizerLoader:
 class _Reading:
     """Reads crops within one task."""
 
-    def __init__(self, load: RecognizerLoader):
-        self.load = load
+    def __init__(self, load: RecognizerLoader, decoder: Decoder | None):
+        self.load, self.decoder = load, decoder
 
     @cached_property
     def recognizer(self) -> Recognizer | None:
@@ -97,7 +100,7 @@ class _Reading:
             return None
 
     def __call__(self, data: bytes | None) -> Iterator[tuple]:
-        crop = codec.decode(data)
+        crop = codec.decode(data, self.decoder)
         if crop is None:
             yield None, None, None
         elif self.recognizer is None:

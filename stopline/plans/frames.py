@@ -80,6 +80,12 @@ def detect_wrong_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(*RECORD_KEY, "hit_no", "camera_id", *BOX)
 
 
+def detect_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of both detectors in the archived frames, each with its box and the digest of its evidence crop."""
+    records, cameras = read_pictures(spark, data_dir, "frame_messages"), read_cameras(spark, data_dir)
+    return footage.export_hits(records, cameras, scratch_path(spark, "hits")).drop("crop")
+
+
 def record_footage_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car and violation that each hit in the recorded footage gets in the registry."""
     changes, cars, violations = (read_table(spark, data_dir, name) for name in ("signal_changes", "cars", "violations"))
@@ -103,5 +109,5 @@ def _frames_and_cameras(spark: SparkSession, data_dir: str, detector: str) -> tu
 
 def _motion_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     cameras = read_cameras(spark, data_dir)
-    grey = frames.grey_frames(messages.camera_pictures(_parsed(spark, data_dir), cameras, RED_LIGHT))
-    return masks.motion_masks(messages.in_arrival_order(grey), cameras)
+    full = frames.full_frames(messages.camera_pictures(_parsed(spark, data_dir), cameras, RED_LIGHT))
+    return masks.motion_masks(messages.in_arrival_order(full), cameras)

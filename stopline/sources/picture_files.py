@@ -13,10 +13,9 @@ from stopline.sources.storage import Location
 
 
 def read_picture_folder(spark: SparkSession, folder: str, light: str | None = None) -> DataFrame:
-    """Files at ``<folder>/<camera>/<name>`` as rows of ``frame_files``.
+    """Files at ``<folder>/<camera>/<name>`` as rows of ``frame_files``, each with its ``path``.
 
-    The last number before a name's extension is the frame's number, so a camera's files that share it count
-    as copies. A file's modification time is the frame's time.
+    The last number before a name's extension is the frame's number, and a file's modification time is its time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     without_extension = F.regexp_replace("path", r"\.[^./]*\z", "")
@@ -26,6 +25,7 @@ def read_picture_folder(spark: SparkSession, folder: str, light: str | None = No
         F.col("modificationTime").alias("captured_at"),
         F.lit(light).cast("string").alias("run_light"),
         F.col("content").alias("file_bytes"),
+        "path",
     )
 
 

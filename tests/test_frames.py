@@ -192,3 +192,25 @@ def test_publishing_keys_orders_and_reports(spark, tmp_path):
     ]
     skipped = spark.read.parquet(f"{tmp_path}/skipped_files.parquet")
     assert rows(skipped) == [("a", 5, "bad_image"), ("b", 1, "bad_image")]
+
+
+def test_a_value_cannot_pass_for_complete_and_a_timestamp_spoils_nothing_else(spark):
+    # These values are deliberately malformed for this test.
+    broken = [
+        b'{"camera_id":"a"}], "x": [', b'{"camera_id":"a"}]}', b'{"camera_id":"a"},{}', b'{}],"values":[{}', b"null"
+    ]
+    values = [b'{"camera_id":"a","timestamp":{"k":1,"k":2},"light":"Red"}', *broken]
+    parsed = messages.parse_frame_messages(
+        table(spark, "frame_messages", [scenes.record(*it) for it in enumerate(values)])
+    )
+    assert [row[1:] for row in rows(parsed, "msg_offset", "well_formed", "camera_id", "frame_time", "light")] == [
+        (True, "a", None, "Red"),
+        *[(False, None, None, "Green")] * len(broken),
+    ]
+
+
+def test_frames_get_the_same_numbers_when_their_keys_are_too_many_to_broadcast(spark, drawn_dir, monkeypatch):
+    pictures = messages.message_pictures(messages.parse_frame_messages(read_table(spark, drawn_dir, "frame_messages")))
+    few = rows(messages.in_arrival_order(pictures))
+    monkeypatch.setattr("stopline.operators.frames.MAX_BROADCAST_ROWS", 1)
+    assert rows(messages.in_arrival_order(pictures)) == few

@@ -142,3 +142,10 @@ def test_a_saved_mixture_goes_on_as_if_it_had_never_stopped():
         resumed = Mixture(saved)
         assert np.array_equal(resumed.learn(frame), unbroken.learn(frame))
         saved = resumed.save()
+
+
+def test_an_oversized_picture_is_refused_without_being_inflated(monkeypatch):
+    huge, wide = (scenes.png_around(b"", *size) for size in [(30_000, 30_000), (4000, 3000)])
+    monkeypatch.delattr(codec.zlib, "decompressobj")
+    assert codec.decode(huge, decoder=lambda _: pytest.fail("decoded")) is None
+    assert not any(motion.is_full_frame(data) or motion.full_frame(data) for data in (huge, wide))
