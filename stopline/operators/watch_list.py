@@ -33,5 +33,11 @@ def add_to_summary(summary: DataFrame, docs: DataFrame, counters: int = COUNTERS
 
 
 def frequent_plates(summary: DataFrame, share: float = SHARE) -> DataFrame:
-    """Every plate that may be on at least ``share`` of the documents with a plate."""
+    """Every plate that may be on at least ``share`` of the documents with a plate.
+
+    Raises an error if the share is so small that the summary may have forgotten such a plate.
+    """
+    seen, error = summary.agg(F.max("n_seen"), F.max("max_error")).first()
+    if error and error / seen >= share:
+        raise ValueError(f"The summary is complete only above a share of {error / seen:.3g}; keep more counters")
     return summary.where((F.col("n_docs") + F.col("max_error")) / F.col("n_seen") >= share).select("plate", "n_docs")

@@ -59,17 +59,18 @@ def expand_rows(
     return rows.mapInArrow(expand, StructType(kept.fields + given.fields))
 
 
-def bundle_rows(rows: DataFrame, key: str) -> DataFrame:
+def bundle_rows(rows: DataFrame, key: str, thin: Callable[[pa.Table], pa.Table] = lambda rows: rows) -> DataFrame:
     """Condense each Arrow batch to one row per key, whose other columns are arrays over its distinct rows.
 
     This is a partial aggregation that needs no state, so a stream can have it ahead of its keyed step.
+    ``thin`` may first drop the rows that this step does not need.
     """
     ship_package(rows.sparkSession)
     others = rows.drop(key).columns
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = pa.table(batch).group_by([key, *others], use_threads=False).aggregate([])
+            distinct = thin(pa.table(batch)).group_by([key, *others], use_threads=False).aggregate([])
             lists = distinct.group_by(key, use_threads=False).aggregate([(name, "list") for name in others])
             yield from lists.rename_columns([key, *others]).to_batches()
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopline.sources.sinks import has_version, newest_version, write_version
-from stopline.sources.storage import Location
+from stopline.sources.storage import Location, cached
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -36,8 +37,13 @@ def publish_each_batch(
     every: str | None,
     mode: str = "append",
     make: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    then: Callable[[], object] = lambda: None,
+    persist: bool = False,
 ) -> StreamingQuery:
-    """Start publishing each micro-batch, or what ``make`` turns it into, as a numbered version of ``target``."""
+    """Start publishing each micro-batch, or what ``make`` turns it into, as a numbered version of ``target``.
+
+    ``then`` is called after each. If ``make`` reads a costly batch several times, ``persist`` it.
+    """
     spark = stream.sparkSession
     if not Location(spark, f"{checkpoint}/offsets").exists() and newest_version(spark, target) >= 0:
         raise FileExistsError(f"{target} holds the batches of another checkpoint than {checkpoint}")
@@ -47,6 +53,8 @@ def publish_each_batch(
             # A repeated batch is not written again, but keyed state only advances if it is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write_version(make(batch, batch_id), target, batch_id)
+            with cached(batch) if persist else nullcontext():
+                write_version(make(batch, batch_id), target, batch_id)
+            then()
 
     return each_batch(stream, publish, checkpoint, every, mode)

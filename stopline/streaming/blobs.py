@@ -1,33 +1,39 @@
 """Live jobs on a stream of shapes, for sites that run their own object detector.
 
 Batches must bring each camera's frames in order and never split a frame; within a batch any order will
-do. The rules are applied and copies are dropped before the shuffle, which then carries a few bundles of
-columns per camera. A task holds one camera's bundles of one batch, and state holds only its live tracks.
+do. Rows that come later are set aside. The rules are applied before the shuffle, which then carries only hits,
+vehicles and each camera's newest frame, in a few bundles of columns. State holds only a camera's live tracks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from stopline.functions import rules
 from stopline.operators.cameras import attach_camera_config
 from stopline.operators.crossings import label_hits
 from stopline.operators.shapes import frame_tallies
 from stopline.operators.tracking import POINT_FIELDS, TRACK, Tracker
+from stopline.scaling.joins import broadcast_if_small, union_all
 from stopline.scaling.tasks import bundle_rows
 from stopline.schemas import BLOB_KEY, BOX, TRACK_KEY
 from stopline.settings import DIRECTION, RED_LIGHT
-from stopline.sources.sinks import read_appended, read_upserted
-from stopline.streaming.batches import publish_each_batch, resumable
+from stopline.sources.sinks import read_appended, read_upserted, snapshot_upserts
+from stopline.streaming.batches import publish_each_batch
 
-_REPORTED = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int, running_count bigint, late boolean"
+_SHAPE = "camera_id string, seq bigint, blob_idx int, x int, y int, w int, h int"
+_LATE = f"late struct<{_SHAPE}, ts timestamp>"
 _VIOLATION_STATE = f"last_seq bigint, violations bigint, tracks array<{TRACK}>"
 _TRACK_ROW = """camera_id string, track_id bigint, first_seq bigint, last_seq bigint, n_points bigint,
     last_x int, last_y int, ended boolean"""
@@ -44,10 +50,10 @@ def start_blob_violations(
     """Append violations of both kinds to ``target`` as they occur.
 
     Rows at or before their camera's last finished frame are repeats or came too late to be tracked. They
-    are set aside in the same table, marked ``late``.
+    are set aside in the same table, for ``read_late_blobs``.
     """
-    detector = F.col("detector")
-    checked = attach_camera_config(blobs, cameras).select(
+    detector, watched = F.col("detector"), attach_camera_config(blobs, cameras)
+    checked = watched.select(
         "camera_id",
         "blob_idx",
         *POINT_FIELDS,
@@ -56,43 +62,41 @@ def start_blob_violations(
         F.coalesce((detector == RED_LIGHT) & rules.runs_red_light(), F.lit(False)).alias("hit"),
         ((detector == DIRECTION) & rules.is_vehicle(DIRECTION)).alias("tracked"),
     )
-    columns = f"{_REPORTED}, micros bigint, tracked boolean"
-    found = _by_camera(checked).applyInPandasWithState(
-        _find_violations, columns, _VIOLATION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    columns = f"{_SHAPE}, running_count bigint, micros bigint, tracked boolean"
+    found = _by_camera(checked, ["hit", "tracked"], _find_violations, columns, _VIOLATION_STATE)
     reported = found.select(
         *found.drop("micros", "tracked").columns,
         F.timestamp_micros(F.nullif("micros", F.lit(_NO_TIME))).alias("ts"),
-        F.when(~F.col("late"), F.when(F.col("tracked"), DIRECTION).otherwise(RED_LIGHT)).alias("detector"),
+        F.when(F.col("tracked"), DIRECTION).otherwise(RED_LIGHT).alias("detector"),
     )
-    return resumable(reported, checkpoint, every).format("parquet").start(str(target))
+    return _publish_with_late_rows(reported, watched, target, checkpoint, every)
 
 
 def read_blob_violations(spark: SparkSession, target: str) -> DataFrame:
     """The violations found so far, labelled and counted per camera."""
-    return label_hits(_read_reported(spark, target).where("not late"))
+    reported = read_appended(spark, target, f"{_SHAPE}, running_count bigint, ts timestamp, detector string")
+    return label_hits(reported.where("detector is not null"))
 
 
 def read_late_blobs(spark: SparkSession, target: str) -> DataFrame:
-    """The rows that were set aside."""
-    return _read_reported(spark, target).where("late").select(*BLOB_KEY, "ts", *BOX)
+    """The rows that the job for violations, or that for tracks, has set aside in its target."""
+    return read_appended(spark, target, _LATE).dropna().select("late.*").select(*BLOB_KEY, "ts", *BOX)
 
 
 def start_track_table(
     blobs: DataFrame, cameras: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the tracks of direction cameras into ``target`` as they grow and when they end."""
+    """Upsert the tracks of direction cameras into ``target`` as they grow and when they end; set late rows aside."""
     watched = attach_camera_config(blobs, cameras, DIRECTION)
     points = watched.select("camera_id", "blob_idx", *POINT_FIELDS, rules.is_vehicle(DIRECTION).alias("tracked"))
-    changes = _by_camera(points).applyInPandasWithState(
-        _follow_tracks, _TRACK_ROW, _TRACK_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return publish_each_batch(changes, target, checkpoint, every, mode="update")
+    changes = _by_camera(points, ["tracked"], _follow_tracks, _TRACK_ROW, _TRACK_STATE)
+    snapshot = partial(snapshot_upserts, blobs.sparkSession, target, _TRACK_ROW, TRACK_KEY)
+    return _publish_with_late_rows(changes, watched, target, checkpoint, every, snapshot)
 
 
 def read_track_table(spark: SparkSession, target: str) -> DataFrame:
     """Every track as it stands, live or ended."""
-    return read_upserted(spark, target, _TRACK_ROW, TRACK_KEY)
+    return read_upserted(spark, target, _TRACK_ROW, TRACK_KEY).where("track_id is not null")
 
 
 def start_batch_summary(
@@ -112,12 +116,44 @@ def read_batch_summary(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _read_reported(spark: SparkSession, target: str) -> DataFrame:
-    return read_appended(spark, target, f"{_REPORTED}, ts timestamp, detector string")
+def _by_camera(shapes: DataFrame, marks: list[str], step: Callable, gives: str, state_schema: str) -> DataFrame:
+    """What ``step`` gives for each camera's marked shapes, and a row with the frame that it had ``finished`` before."""
+    columns = StructType.fromDDL(gives).add("finished", "long")
+
+    def thin(rows: pa.Table) -> pa.Table:
+        cameras, seqs = rows["camera_id"].combine_chunks().dictionary_encode(), rows["seq"].to_numpy()
+        newest = np.full(len(cameras.dictionary), np.iinfo(np.int64).min)
+        np.maximum.at(newest, cameras.indices, seqs)
+        return rows.filter(reduce(pc.or_kleene, rows.select(marks).columns, pa.array(seqs == newest[cameras.indices])))
+
+    def advance(key: tuple, bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            yield pd.DataFrame([dict.fromkeys(columns.names) | {"camera_id": key[0], "finished": state.get[0]}])
+        yield from (results.assign(finished=None) for results in step(key, bundles, state))
+
+    by_camera = bundle_rows(shapes, "camera_id", thin).groupBy("camera_id")
+    return by_camera.applyInPandasWithState(advance, columns, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def _publish_with_late_rows(
+    results: DataFrame,
+    blobs: DataFrame,
+    target: str,
+    checkpoint: str,
+    every: str | None,
+    then: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
+    """All shapes pass by the keyed step without a shuffle, so that the late ones can be picked out behind it."""
 
+    def with_late_rows(batch: DataFrame, _: int) -> DataFrame:
+        passed = broadcast_if_small(batch.select("camera_id", "finished").dropna())
+        shapes = batch.select("late", "late.camera_id").join(passed, "camera_id")
+        late = shapes.where("late.seq <= finished").select("late").distinct()
+        return union_all([batch.where("late is null and finished is null").drop("finished"), late])
 
-def _by_camera(blobs: DataFrame) -> GroupedData:
-    return bundle_rows(blobs, "camera_id").groupBy("camera_id")
+    shape = F.struct(*BLOB_KEY, *BOX, F.col("ts").cast("timestamp").alias("ts")).alias("late")
+    both = union_all([results, blobs.select(shape)])
+    return publish_each_batch(both, target, checkpoint, every, make=with_late_rows, then=then, persist=True)
 
 
 class _CameraBatch:
@@ -150,10 +186,9 @@ def _find_violations(key: tuple, bundles: Iterator[pd.DataFrame], state: GroupSt
         hit[batch.to_track] = rules.crossed_down({"p1": p1, "p2": p2, "down_line": batch.columns["down_line"][0]}.get)
     state.update((batch.last_seq, violations + int(hit.sum()), tracker.live))
 
-    if (reported := hit | batch.late).any():
-        shapes = {name: batch.columns[name][reported] for name in ("seq", "blob_idx", *BOX, "micros", "tracked")}
-        verdicts = {"running_count": violations + hit.cumsum()[reported], "late": batch.late[reported]}
-        yield pd.DataFrame({"camera_id": key[0], **shapes, **verdicts})
+    if hit.any():
+        shapes = {name: batch.columns[name][hit] for name in ("seq", "blob_idx", *BOX, "micros", "tracked")}
+        yield pd.DataFrame({"camera_id": key[0], **shapes, "running_count": violations + hit.cumsum()[hit]})
 
 
 def _follow_tracks(key: tuple, bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -1,177 +1,229 @@
-"""Both detectors on a stream of frames, in three steps that let even one busy camera use many cores.
-
-1. ``cut_parts`` screens and decodes records, on any core. A red-light frame gives its working picture,
-   a direction frame its horizontal bands.
-2. ``mask_parts`` keeps the background of each part of each camera in Spark's state store.
-3. ``find_hits`` searches each camera's masks, which is quick. A query can have only one step with keyed
-   state, so the few live tracks go from one batch to the next as a small table.
-
-A task holds one camera's share of one batch at most, so the batch limit bounds its memory.
+"""Both detectors on a stream of frames. Only the steps that need a camera's past run per camera.
+
+1. ``cut_parts`` screens records on any core. A frame stays one encoded part, unless its camera is named as busy.
+   Then it is decoded here, and a direction frame is cut into bands that separate tasks learn.
+2. ``mask_parts`` keeps the background of each part of each camera in Spark's state store, and gives small masks.
+3. ``find_vehicles`` cleans the masks and finds their shapes, frame by frame on any core.
+4. ``follow_tracks`` streams through each camera's boxes. A query can have only one step with keyed state, so the
+   few live tracks go from one batch to the next as a small table.
+5. ``crop_hits`` cuts out the evidence, again frame by frame.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from stopline.functions import rules
 from stopline.imaging import codec, motion
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.imaging.mixture import Mixture
-from stopline.imaging.regions import Region, outer_regions
+from stopline.imaging.regions import outer_regions
 from stopline.operators.background import cut_bands, foreground_regions
 from stopline.operators.baselines import Baseline
 from stopline.operators.cameras import camera_config, camera_settings
-from stopline.operators.evidence import cut_evidence
+from stopline.operators.detection import number_hits
+from stopline.operators.evidence import crop_evidence
 from stopline.operators.frames import BAD_IMAGE
-from stopline.operators.messages import ARRIVAL_ORDER, parse_frame_messages, screen_envelopes
-from stopline.operators.tracking import Tracker
+from stopline.operators.messages import ARRIVAL_ORDER, message_value, parse_frame_messages, screen_envelopes
+from stopline.operators.tracking import POINT_FIELDS, Tracker
+from stopline.scaling.joins import union_all
 from stopline.scaling.tasks import deal_out, expand_rows
-from stopline.schemas import RECORD_KEY
+from stopline.schemas import BOX, RECORD_KEY, SHAPE
 from stopline.session import task_count
 from stopline.settings import DIRECTION, RED, RED_LIGHT
 
+LATE = "late"
 LIVE_TRACKS = "camera_id string, tracks string"
 
 # The facts are a frame's light and time and its camera's settings. As JSON they pass through pandas unchanged.
 _MASKED_PART = """msg_key binary, msg_value binary, msg_partition int, msg_offset bigint, arrived_us bigint,
-    camera_id string, facts string, reason string, part int, picture binary, frame_idx bigint, mask binary"""
-_PART_STATE = "offsets map<int, bigint>, background binary"
-_FINDING = """camera_id string, msg_partition int, msg_offset bigint, frame_time double, detector string, hit_no int,
-    crop binary, tracks string"""
+    camera_id string, detector string, facts string, reason string, part int, picture binary, used boolean,
+    frame_idx bigint, mask binary"""
+_PART_STATE = "offsets map<int, bigint>, recent binary, background binary"
 
 # Both shape the keys of the state, so changing them takes a new checkpoint.
 _BANDS, _SALTS = 8, 32
+_REMEMBERED_RECORDS = 4096
+_ROWS_AT_ONCE = 64
 
 
-def cut_parts(records: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The packed ``pixels`` of each frame's parts. Part 0 keeps the ``picture``, or a reject's original bytes."""
+def cut_parts(
+    records: DataFrame, cameras: DataFrame, busy_cameras: Sequence[str] = (), decoder: Decoder | None = None
+) -> DataFrame:
+    """Each record's parts. Part 0 has the ``picture``, or a reject's bytes; those of busy cameras have ``pixels``."""
 
-    def cut(value: bytes | None, picture: bytes | None, reason: str | None, detector: str | None) -> Iterator[tuple]:
-        frame = None if reason else motion.full_frame(picture)
-        if frame is None:
-            yield value, reason or BAD_IMAGE, 0, None, None
-        elif detector == RED_LIGHT:
-            yield None, None, 0, picture, codec.pack(motion.working_picture(frame))
+    def cut(picture: bytes | None, reason: str | None, detector: str | None, busy: bool) -> Iterator[tuple]:
+        if reason or not motion.is_full_frame(picture, decoder):
+            yield reason or BAD_IMAGE, 0, None, None
+        elif not busy:
+            yield None, 0, picture, None
         else:
-            for part, pixels in enumerate(cut_bands(frame, _BANDS)):
-                yield None, None, part, None if part else picture, pixels
+            for part, pixels in enumerate(_packed_parts(motion.full_frame(picture, decoder), detector)):
+                yield None, part, None if part else picture, pixels
 
-    screened = screen_envelopes(parse_frame_messages(deal_out(records)), cameras)
+    screened = screen_envelopes(parse_frame_messages(deal_out(records) if busy_cameras else records), cameras)
     configured = screened.join(camera_config(cameras), "camera_id", "left").select(
         *screened.drop("arrived_at", "light", "frame_time").columns,
         F.unix_micros("arrived_at").alias("arrived_us"),
         F.to_json(camera_settings("light", "frame_time"), {"ignoreNullFields": "false"}).alias("facts"),
         "detector",
+        F.xxhash64(*RECORD_KEY, "msg_value").alias("digest"),
+        F.col("camera_id").isin(list(busy_cameras)).alias("busy"),
     )
-    gives = "msg_value binary, reason string, part int, picture binary, pixels binary"
-    return expand_rows(configured, cut, takes=["msg_value", "picture", "reason"], reads=["detector"], gives=gives)
+    gives = "reason string, part int, picture binary, pixels binary"
+    parts = expand_rows(configured, cut, takes=["picture", "reason"], reads=["detector", "busy"], gives=gives)
+    return parts.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).drop("busy")
+
 
+def mask_parts(parts: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """Mark the parts that were ``used``, and give those in which something may have happened their packed ``mask``.
 
-def mask_parts(parts: DataFrame) -> DataFrame:
-    """Replace ``pixels`` by their packed ``mask``. Rejected and redelivered records get none."""
+    A record at or below an offset that its camera has passed is not used. Unless it is one of the camera's recent
+    records over again, its ``reason`` is ``late``.
+    """
     # Rejected records need no state, so any key will do that spreads them over the tasks.
     spare_key = F.pmod(F.hash(*RECORD_KEY), F.lit(task_count(parts.sparkSession))).cast("string")
     owner = F.when(F.col("reason").isNull(), _part_key()).otherwise(spare_key)
     by_owner = parts.withColumn("owner", owner).groupBy("owner")
-    return by_owner.applyInPandasWithState(_mask_part, _MASKED_PART, _PART_STATE, "append", GroupStateTimeout.NoTimeout)
+    return by_owner.applyInPandasWithState(
+        lambda _, rows, state: _mask_part(rows, state, decoder),
+        _MASKED_PART,
+        _PART_STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
 def records_of(masked: DataFrame) -> DataFrame:
-    """One row per record of a batch of masked parts."""
-    return masked.where("part = 0").withColumn("arrived_at", F.timestamp_micros("arrived_us"))
+    """One row per record of a batch of masked parts. A late record's message is written anew from its fields."""
+    facts = F.from_json("facts", "light string, frame_time double")
+    records = masked.where("part = 0").withColumns({name: facts[name] for name in ("light", "frame_time")})
+    value = F.when(F.col("reason") == LATE, message_value()).otherwise(F.col("msg_value"))
+    return records.withColumns({"msg_value": value, "arrived_at": F.timestamp_micros("arrived_us")})
+
+
+def find_vehicles(masked: DataFrame) -> DataFrame:
+    """The vehicles in a batch's direction frames, and those that run the light in its red-light frames."""
+
+    def search(mask_bands: list[bytes], text: str) -> Iterator[tuple]:
+        facts = json.loads(text)
+        if facts["detector"] == RED_LIGHT:
+            regions, counts = outer_regions(codec.unpack(*mask_bands)), rules.runs_red_light
+        else:
+            regions, counts = foreground_regions(mask_bands), partial(rules.is_vehicle, DIRECTION)
+        for index, region in enumerate(regions):
+            if counts({**facts, **region._asdict()}.get):
+                yield index, *region, facts["down_line"]
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "mask")))["mask"].alias("mask_bands")
+    by_frame = deal_out(masked.where("mask is not null"), *RECORD_KEY)
+    frames = by_frame.groupBy(*RECORD_KEY, "camera_id", "detector", F.col("frame_idx").alias("seq"), "facts")
+    return expand_rows(frames.agg(in_order), search, takes=["mask_bands", "facts"], gives=f"{SHAPE}, down_line double")
+
+
+def follow_tracks(vehicles: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The vehicles that are hits, and for each direction camera one more row with its live ``tracks``."""
+    tracked = union_all([tracks, vehicles.where(F.col("detector") == DIRECTION)])
+    closing = tracked.select("camera_id", F.lit(True).alias("closing"))
+    in_order = deal_out(union_all([tracked, closing]), "camera_id").sortWithinPartitions(
+        "camera_id", "closing", "seq", "blob_idx"
+    )
+    reads = ["camera_id", "down_line", *POINT_FIELDS]
+    crossing = expand_rows(in_order, _Crossings(), takes=["tracks", "closing"], reads=reads, gives="tracks string")
+    return union_all([crossing, vehicles.where(F.col("detector") == RED_LIGHT)])
 
 
-def find_hits(masked: DataFrame, tracks: DataFrame) -> DataFrame:
-    """A row with its ``crop`` for each hit in a batch's timed frames, and one with each camera's live ``tracks``."""
-    schema = StructType.fromDDL(_FINDING)
-    arrow_schema = to_arrow_schema(schema)
+def crop_hits(masked: DataFrame, hits: DataFrame, decoder: Decoder | None, encoder: Encoder | None) -> DataFrame:
+    """Each hit with its ``hit_no``, its frame's time and its evidence ``crop``."""
+    numbered = number_hits(hits.select(*RECORD_KEY, "camera_id", "detector", *BOX), RECORD_KEY)
+    frames = records_of(masked).where("used")
+    return crop_evidence(frames, numbered, RECORD_KEY, decoder=decoder, encoder=encoder, carried=["frame_time"])
 
-    def search(key: tuple, parts: pa.Table, handed_on: pa.Table) -> pa.Table:
-        tracker, found = Tracker(json.loads(handed_on["tracks"][0].as_py()) if handed_on.num_rows else ()), []
-        in_order = sorted(parts.to_pylist(), key=itemgetter(*ARRIVAL_ORDER, "part"))
-        for _, frame_parts in groupby(in_order, key=itemgetter(*RECORD_KEY)):
-            found += _frame_findings(list(frame_parts), tracker)
-        if tracker.live:
-            found.append({"camera_id": key[0].as_py(), "tracks": json.dumps(tracker.live)})
-        return pa.Table.from_pylist(found, arrow_schema)
 
-    masks = masked.where("mask is not null").drop("msg_key", "msg_value", "arrived_us", "reason")
-    camera_masks, camera_tracks = (deal_out(table, "camera_id").groupBy("camera_id") for table in (masks, tracks))
-    return camera_masks.cogroup(camera_tracks).applyInArrow(search, schema)
+def _packed_parts(frame: np.ndarray, detector: str) -> list[bytes]:
+    return [codec.pack(motion.working_picture(frame))] if detector == RED_LIGHT else cut_bands(frame, _BANDS)
 
 
 def _part_key() -> Column:
     """Names a camera's part, with a salt that keeps its bands from being hashed into the same task."""
-    name = F.concat_ws("/", "detector", "part", "camera_id")
+    band = F.when((F.col("detector") == DIRECTION) & F.col("pixels").isNotNull(), F.col("part"))
+    name = F.concat_ws("/", "detector", F.coalesce(band, F.lit(-1)), "camera_id")
     salted = F.transform(F.sequence(F.lit(1), F.lit(_SALTS)), lambda salt: F.concat_ws("/", salt, name))
-    own_remainder = (F.pmod(F.hash("camera_id"), F.lit(_BANDS)) + F.col("part")) % _BANDS
+    own_remainder = (F.pmod(F.hash("camera_id"), F.lit(_BANDS)) + band) % _BANDS
     apart = F.filter(salted, lambda key: F.pmod(F.hash(key), F.lit(_BANDS)) == own_remainder)
-    return F.coalesce(F.get(apart, 0), name)
-
-
-def _mask_part(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(batches).sort_values(ARRIVAL_ORDER)
-    masks, numbers = [None] * len(rows), [0] * len(rows)
-    if rows.reason.iloc[0] is None:
-        passed, saved = state.get if state.exists else ({}, None)
-        background = _Background(json.loads(rows.facts.iloc[0]), saved)
-        for position, (partition, offset, pixels) in enumerate(zip(rows.msg_partition, rows.msg_offset, rows.pixels)):
-            if partition not in passed or offset > passed[partition]:
-                passed[partition] = offset
-                masks[position], numbers[position] = background.separate(pixels)
-        state.update((passed, background.save()))
-    yield rows.drop(columns=["owner", "detector", "pixels"]).assign(frame_idx=numbers, mask=masks)
-
-
-class _Background:
-    """A red-light camera's baseline, or the mixture for one band of a direction camera."""
-
-    def __init__(self, camera: dict, saved: bytes | None):
-        self.model = Baseline(camera, saved) if camera["detector"] == RED_LIGHT else Mixture(saved)
-
-    def separate(self, pixels: bytes) -> tuple[bytes, int]:
-        """The packed mask for the next frame, and the frame's number where tracks need it."""
-        if isinstance(self.model, Baseline):
-            return codec.pack(self.model.compare(pixels)[0]), 0
-        return codec.pack(self.model.learn(codec.unpack(pixels))), self.model.frames
-
-    def save(self) -> bytes | None:
-        return self.model.packed if isinstance(self.model, Baseline) else self.model.save()
-
-
-def _frame_findings(parts: list[dict], tracker: Tracker) -> list[dict]:
-    lead, facts = parts[0], json.loads(parts[0]["facts"])
-    detector = facts["detector"]
-    hits = _red_light_hits(lead["mask"], facts) if detector == RED_LIGHT else _direction_hits(parts, facts, tracker)
-    if not hits or facts["frame_time"] is None:
-        return []
-    frame = {**lead, "detector": detector, "frame_time": float(facts["frame_time"])}
-    crops = cut_evidence(codec.decode(lead["picture"]), sorted(hit.box for hit in hits), detector)
-    return [{**frame, "hit_no": hit_no, "crop": codec.encode(crop)} for hit_no, crop in enumerate(crops)]
-
-
-def _red_light_hits(mask: bytes, facts: dict) -> list[Region]:
-    regions = outer_regions(codec.unpack(mask)) if facts["light"] == RED else []
-    return [region for region in regions if rules.runs_red_light({**facts, **region._asdict()}.get)]
-
-
-def _direction_hits(bands: list[dict], facts: dict, tracker: Tracker) -> list[Region]:
-    regions, seq = foreground_regions(band["mask"] for band in bands), bands[0]["frame_idx"]
-    vehicles = [region for region in regions if rules.is_vehicle(DIRECTION, {**facts, "area": region.area}.get)]
-    tracker.expire(seq)
-    placed = tracker.follow((seq, *vehicle.box, vehicle.cx, vehicle.cy) for vehicle in vehicles)
-    return [
-        vehicle
-        for vehicle, (_, p1, p2, _) in zip(vehicles, placed)
-        if p2 is not None and rules.crossed_down({**facts, "p1": p1, "p2": p2}.get)
-    ]
+    return F.coalesce(F.when(band.isNotNull(), F.get(apart, 0)), name)
+
+
+def _mask_part(batches: Iterator[pd.DataFrame], state: GroupState, decoder: Decoder | None) -> Iterator[pd.DataFrame]:
+    """Rejects pass straight through. A camera's frames must be sorted first; the batch limit bounds them."""
+    waiting = []
+    for rows in batches:
+        if rows.reason.iloc[0] is None:
+            waiting.append(rows)
+        else:
+            yield _with_outcomes(rows, [(reason, False, 0, None) for reason in rows.reason])
+    if waiting:
+        rows = pd.concat(waiting).sort_values([*ARRIVAL_ORDER, "digest"])
+        camera = _Camera(json.loads(rows.facts.iloc[0]), decoder, *(state.get if state.exists else ({}, b"", None)))
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows.iloc[start : start + _ROWS_AT_ONCE]
+            yield _with_outcomes(some, [camera.take(part) for part in some.itertuples()])
+        state.update(camera.save())
+
+
+def _with_outcomes(rows: pd.DataFrame, outcomes: list[tuple]) -> pd.DataFrame:
+    columns = dict(zip(("reason", "used", "frame_idx", "mask"), map(list, zip(*outcomes))))
+    return rows.drop(columns=["owner", "digest", "pixels"]).assign(**columns)
+
+
+class _Camera:
+    """The records that a camera has passed, and its baseline or the mixture for one of its bands."""
+
+    def __init__(self, settings: dict, decoder: Decoder | None, offsets: dict, recent: bytes, saved: bytes | None):
+        self.decoder, self.offsets = decoder, offsets
+        self.recent = dict.fromkeys(np.frombuffer(recent, np.int64).tolist())
+        self.model = Baseline(settings, saved) if settings["detector"] == RED_LIGHT else Mixture(saved)
+
+    def take(self, part: tuple) -> tuple[str | None, bool, int, bytes | None]:
+        """The next part's reason, whether it was used, its frame's number where tracks need it, and its mask."""
+        if part.msg_partition in self.offsets and part.msg_offset <= self.offsets[part.msg_partition]:
+            return None if part.digest in self.recent else LATE, False, 0, None
+        self.offsets[part.msg_partition], self.recent[part.digest] = part.msg_offset, None
+        frame = None if part.pixels else motion.full_frame(part.picture, self.decoder)
+        if isinstance(self.model, Mixture):
+            mask = self.model.learn(codec.unpack(part.pixels) if part.pixels else frame)
+            return None, True, self.model.frames, codec.pack(mask) if part.pixels or mask.any() else None
+        mask, vehicles = self.model.compare(part.pixels or _packed_parts(frame, RED_LIGHT)[0])
+        return None, True, 0, codec.pack(mask) if vehicles and json.loads(part.facts)["light"] == RED else None
+
+    def save(self) -> tuple[dict, bytes, bytes | None]:
+        recent = np.array(list(self.recent)[-_REMEMBERED_RECORDS:], np.int64).tobytes()
+        return self.offsets, recent, self.model.packed if isinstance(self.model, Baseline) else self.model.save()
+
+
+class _Crossings:
+    """Takes each camera's rows in order: its live tracks if it has any, its vehicles, and then closing rows."""
+
+    def __init__(self):
+        self.camera, self.tracker = None, None
+
+    def __call__(
+        self, live: str | None, closing: bool | None, camera: str, line: float, *point: int
+    ) -> Iterator[tuple]:
+        if camera != self.camera:
+            self.camera, self.tracker = camera, Tracker(json.loads(live or "[]"))
+        if closing and self.tracker:
+            yield (json.dumps(self.tracker.live),)
+            self.tracker = None
+        elif not closing and live is None:
+            [(_, p1, p2, _)] = self.tracker.follow([point])
+            if p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get):
+                yield (None,)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +17,7 @@ from stopline.operators.dashboard import (
 )
 from stopline.operators.documents import DETECTION_FIELDS, to_violation_docs
 from stopline.sources.doc_store import merge_documents
-from stopline.sources.sinks import read_upserted, read_version
+from stopline.sources.sinks import read_upserted, read_version, snapshot_upserts
 from stopline.sources.storage import cached
 from stopline.streaming.batches import each_batch, publish_each_batch
 
@@ -23,6 +25,7 @@ DASHBOARD_REFRESH = "5 seconds"
 
 _TYPE_COUNTS = "total bigint, red_light bigint, wrong_direction bigint"
 _HOURLY_COUNTS = f"hour_start timestamp, cam_group string, {_TYPE_COUNTS}"
+_HOUR_KEY = ["hour_start", "cam_group"]
 _FEED = """violation_id string, feed_rank int, camera_id string, violation_type string, frame_time double,
     detected_at string, snapshot_size bigint, license_plate string"""
 
@@ -78,12 +81,13 @@ def start_hourly_violations(
     There is no watermark, so that a document counts however late it is. State grows by one small row
     per camera group and hour, whatever the traffic.
     """
-    return publish_each_batch(hourly_violations(docs, cameras), target, checkpoint, every, mode="update")
+    snapshot = partial(snapshot_upserts, docs.sparkSession, target, _HOURLY_COUNTS, _HOUR_KEY)
+    return publish_each_batch(hourly_violations(docs, cameras), target, checkpoint, every, mode="update", then=snapshot)
 
 
 def read_hourly_violations(spark: SparkSession, target: str) -> DataFrame:
     """The counts per camera group and hour as they stand."""
-    return read_upserted(spark, target, _HOURLY_COUNTS, ["hour_start", "cam_group"])
+    return read_upserted(spark, target, _HOURLY_COUNTS, _HOUR_KEY)
 
 
 def start_frequent_plates(

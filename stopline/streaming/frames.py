@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.operators.detection import hit_documents
 from stopline.operators.plate_reader import RecognizerLoader
-from stopline.scaling.tasks import deal_out
-from stopline.session import concurrently
+from stopline.session import concurrently, task_limit
+from stopline.settings import DIRECTION
 from stopline.sources.archive import archive_rejects
-from stopline.sources.doc_store import merge_documents, stored_days
-from stopline.sources.sinks import read_appended, read_version, write_version
+from stopline.sources.doc_store import merge_documents, store_layout
+from stopline.sources.sinks import newest_version, read_appended, read_version, write_version
 from stopline.sources.storage import cached
+from stopline.streaming import detectors
 from stopline.streaming.batches import each_batch
-from stopline.streaming.detectors import LIVE_TRACKS, cut_parts, find_hits, mask_parts, records_of
 
 log = logging.getLogger(__name__)
 
 _BATCH_LOG = "n_frames bigint, n_rejected bigint, n_redelivered bigint, n_violations bigint, version bigint"
+_MASKS_PER_TASK = 32
 
 
 def start_frame_violations(
@@ -34,36 +37,61 @@ def start_frame_violations(
     checkpoint: str,
     load_recognizer: RecognizerLoader | None = None,
     every: str | None = None,
+    busy_cameras: Sequence[str] = (),
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> StreamingQuery:
     """Store a document for every violation, set bad records aside, and log what each batch did.
 
-    Batches must bring each partition's records in the order of their offsets, as Kafka does. A record at
-    or below an offset that its camera has passed counts as redelivered. A long backlog is better given to
-    the backfill job, which gives the same documents.
+    Batches should bring each partition's records in the order of their offsets, as Kafka does. A record that comes
+    after its camera has passed its offset is set aside as ``late``, unless it is a recent one delivered again. A long
+    backlog is better given to the backfill job, which gives the same documents.
+
+    Name as ``busy_cameras`` those that one core cannot keep up with. This changes no result, but a direction camera
+    that joins or leaves the list learns its background anew.
     """
     live_tracks = f"{checkpoint}/live_tracks"
     # One run never finds a hit twice, so only what was stored before it can hold one of its documents.
-    earlier_days = stored_days(records.sparkSession, store)
+    stored_earlier = store_layout(records.sparkSession, store)
+
+    def store_hits(parts: DataFrame, hits: DataFrame) -> int:
+        if not hits.count():
+            return 0
+        cropped = detectors.crop_hits(parts, hits, decoder, encoder)
+        with cached(hit_documents(cropped, load_recognizer, decoder)) as docs:
+            merge_documents(docs, store, look_in=stored_earlier)
+            return docs.count()
 
-    def store_hits(hits: DataFrame) -> None:
-        with cached(hit_documents(deal_out(hits) if load_recognizer else hits, load_recognizer)) as docs:
-            merge_documents(docs, store, look_in=earlier_days)
+    def detect(parts: DataFrame, batch_id: int, tracking: bool) -> int:
+        spark = parts.sparkSession
+        with cached(detectors.find_vehicles(parts)) as vehicles:
+            if not tracking:
+                return store_hits(parts, vehicles)
+            handed_on = newest_version(spark, live_tracks, below=batch_id)
+            tracks = read_version(spark, live_tracks, detectors.LIVE_TRACKS, handed_on)
+            with cached(detectors.follow_tracks(vehicles, tracks)) as findings:
+                next_tracks = findings.select(tracks.columns).dropna().repartition(1)
+                return concurrently(
+                    spark,
+                    lambda: store_hits(parts, findings.where("tracks is null")),
+                    lambda: write_version(next_tracks, live_tracks, batch_id),
+                )[0]
 
     def deliver(parts: DataFrame, batch_id: int) -> None:
         spark = parts.sparkSession
-        tracks = read_version(spark, live_tracks, LIVE_TRACKS, batch_id - 1)
-        with cached(parts), cached(find_hits(parts, tracks)) as findings:
-            hits, next_tracks = findings.where("crop is not null"), findings.select(tracks.columns).dropna()
-            n_violations = hits.count()
-            counts, _, _ = concurrently(
-                spark,
-                lambda: _set_rejects_aside(records_of(parts), rejects),
-                lambda: store_hits(hits) if n_violations else None,
-                lambda: write_version(next_tracks.repartition(1), live_tracks, batch_id),
-            )
-        _log_batch(spark, batch_log, batch_id, **counts.asDict(), n_violations=n_violations)
+        with cached(parts):
+            counts = _count_records(parts)
+            with task_limit(spark, 1 + (counts.n_masks + counts.n_rejected) // _MASKS_PER_TASK):
+                n_violations, _ = concurrently(
+                    spark,
+                    lambda: counts.n_masks and detect(parts, batch_id, counts.tracking),
+                    lambda: counts.n_rejected and archive_rejects(detectors.records_of(parts), rejects),
+                )
+        fates = {name: counts[name] for name in ("n_frames", "n_rejected", "n_redelivered")}
+        _log_batch(spark, batch_log, batch_id, **fates, n_violations=n_violations)
 
-    return each_batch(mask_parts(cut_parts(records, cameras)), deliver, checkpoint, every)
+    parts = detectors.cut_parts(records, cameras, busy_cameras, decoder)
+    return each_batch(detectors.mask_parts(parts, decoder), deliver, checkpoint, every)
 
 
 def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
@@ -71,16 +99,15 @@ def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
     return read_appended(spark, batch_log, _BATCH_LOG).withColumnRenamed("version", "batch_id")
 
 
-def _set_rejects_aside(records: DataFrame, rejects: str) -> Row:
-    """Archive a batch's rejected records, and count all its records by what became of them."""
-    counts = records.agg(
-        F.count("mask").alias("n_frames"),
-        F.count("reason").alias("n_rejected"),
-        F.count_if(F.col("mask").isNull() & F.col("reason").isNull()).alias("n_redelivered"),
+def _count_records(parts: DataFrame) -> Row:
+    """What became of a batch's records, and how much is left to do with their masks."""
+    return parts.selectExpr(
+        "count_if(part = 0 and used) as n_frames",
+        "count_if(part = 0 and reason is not null) as n_rejected",
+        "count_if(part = 0 and reason is null and not used) as n_redelivered",
+        "count(mask) as n_masks",
+        f"bool_or(mask is not null and detector = '{DIRECTION}') as tracking",
     ).first()
-    if counts.n_rejected:
-        archive_rejects(records, rejects)
-    return counts
 
 
 def _log_batch(spark: SparkSession, batch_log: str, batch_id: int, **figures: int) -> None:

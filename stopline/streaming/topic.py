@@ -6,21 +6,33 @@ part of their own table, however late it comes, and need no ever-growing state t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopline.functions.times import utc_date
-from stopline.operators.messages import feed_sessions, feed_spans, parse_frame_messages, quarantine_frames
+from stopline.imaging.codec import Decoder
+from stopline.operators.messages import (
+    feed_sessions,
+    feed_spans,
+    merge_feed_spans,
+    parse_frame_messages,
+    quarantine_frames,
+)
 from stopline.scaling.tasks import deal_out
 from stopline.schemas import RECORD_KEY
 from stopline.session import concurrently
 from stopline.sources.archive import archive_records, archive_rejects
-from stopline.sources.sinks import append_new, read_appended
-from stopline.sources.storage import cached
+from stopline.sources.sinks import Layout, append_new, day_folder
+from stopline.sources.storage import Location, cached
 from stopline.sources.streams import kafka_address
+from stopline.sources.summaries import Summarised, read_summarised
 from stopline.streaming.batches import each_batch
 
+_DAY = "arrival_date"
+
 
 def start_archive(records: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Archive every record exactly once and unchanged, so that footage can be replayed later."""
@@ -28,7 +40,13 @@ def start_archive(records: DataFrame, target: str, checkpoint: str, every: str |
 
 
 def start_quarantine(
-    records: DataFrame, cameras: DataFrame, accepted: str, rejects: str, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    cameras: DataFrame,
+    accepted: str,
+    rejects: str,
+    checkpoint: str,
+    every: str | None = None,
+    decoder: Decoder | None = None,
 ) -> StreamingQuery:
     """Split the topic into an archive of usable records and a table of the others with their reasons."""
 
@@ -41,26 +59,31 @@ def start_quarantine(
                 lambda: archive_records(screened.where("reason is null"), accepted),
             )
 
-    checked = quarantine_frames(parse_frame_messages(deal_out(records)), cameras)
+    checked = quarantine_frames(parse_frame_messages(deal_out(records)), cameras, decoder)
     return each_batch(checked.select(*records.columns, "camera_id", "reason"), split, checkpoint, every)
 
 
 def start_feed_watch(records: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep a narrow ledger of which camera was heard when, for ``read_feed_sessions``."""
+    """Keep a narrow ledger of which camera was heard when, and condense it to spans for ``read_feed_sessions``."""
 
     def note(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            append_new(batch, target, RECORD_KEY, "arrival_date")
+            append_new(batch, target, RECORD_KEY, _DAY)
+            for (day,) in batch.select(_DAY).distinct().collect():
+                ledger = _ledger(Location(batch.sparkSession, target) / day_folder(_DAY, day))
+                ledger.catch_up(partial(_read_spans, batch.sparkSession), merge_feed_spans)
 
     heard = parse_frame_messages(records).where("camera_id is not null")
-    dated = heard.select(*RECORD_KEY, "camera_id", "arrived_at", utc_date("arrived_at").alias("arrival_date"))
+    dated = heard.select(*RECORD_KEY, "camera_id", "arrived_at", utc_date("arrived_at").alias(_DAY))
     return each_batch(dated, note, checkpoint, every)
 
 
 def read_feed_sessions(spark: SparkSession, target: str, since: str | None = None) -> DataFrame:
-    """The feeds' sessions as they stand, from the date ``since`` on. A late record mends the gap it falls in."""
-    heard = read_appended(spark, target, "camera_id string, arrived_at timestamp, arrival_date date")
-    return feed_sessions(feed_spans(heard if since is None else heard.where(F.col("arrival_date") >= since)))
+    """The feeds' whole sessions, or those that reach into the date ``since``. A late record mends its gap."""
+    table = Location(spark, target)
+    ledgers = [_ledger(table / day) for day in Layout.of(table, _DAY).days]
+    sessions = feed_sessions(read_summarised(ledgers, partial(_read_spans, spark)))
+    return sessions if since is None else sessions.where(utc_date("last_at") >= since)
 
 
 def start_kafka_forwarding(
@@ -76,3 +99,11 @@ def start_kafka_forwarding(
         ordered.selectExpr("msg_key as key", "msg_value as value").write.format("kafka").options(**options).save()
 
     return each_batch(records, send, checkpoint, every)
+
+
+def _ledger(day: Location) -> Summarised:
+    return Summarised(day, "spans", Layout.of(day, _DAY).files)
+
+
+def _read_spans(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return feed_spans(spark.read.schema("camera_id string, arrived_at timestamp").parquet(*paths))

@@ -1,18 +1,23 @@
 """From frames to stored documents and registry entries: live, as a backfill, and from recorded footage."""
 
 import base64
+import hashlib
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from stopline.jobs.footage import backfill, record_footage
+from stopline.jobs.footage import backfill, export_hits, publish_frames, record_footage
 from stopline.plans.frames import record_footage_violations
 from stopline.schemas import RECORD_KEY
 from stopline.sources.archive import read_rejects
 from stopline.sources.doc_store import read_documents
+from stopline.sources.picture_files import read_picture_folder
 from stopline.sources.tables import read_table
+from stopline.streaming import detectors
 from stopline.streaming.frames import read_batch_log, start_frame_violations
 from tests.support import plain, scenes
 from tests.support.compare import assert_same_rows, rows
@@ -134,3 +139,99 @@ def test_recorded_footage_enters_the_registry_under_the_logged_signals(spark, tm
     pictures = dict(rows(spark.read.parquet(f"{tmp_path}/car_images.parquet"), "file_name", "content"))
     assert pictures.keys() == {car[5] for car in new_cars}
     assert all(plain.decode(picture) is not None for picture in pictures.values())
+
+
+def test_sharing_a_camera_among_cores_changes_nothing(spark, drawn_dir, streamed, tmp_path):
+    records = load_rows(drawn_dir, "frame_messages")
+    batches = [[r for r in records if low <= r["msg_offset"] < high] for low, high in scenes.CUTS]
+    stored = run(Inbox(spark, tmp_path, "frame_messages"), *batches, busy_cameras=["still", "oneway"])
+    assert_same_rows(stored.drop("detected_at"), read_documents(spark, f"{streamed[0]}/store").drop("detected_at"))
+
+
+def test_a_frame_that_comes_too_late_is_set_aside_and_can_be_backfilled(spark, tmp_path):
+    empty, hit = scenes.scene(), scenes.drive(300, [188])[0]
+    inbox, first = Inbox(spark, tmp_path, "frame_messages"), [scenes.message("still", n, empty) for n in (0, 9)]
+    assert run(inbox, first, [first[0], scenes.message("still", 5, hit), scenes.message("still", 9, hit)]).isEmpty()
+    late = read_rejects(spark, f"{inbox.target}/rejects")
+    assert rows(late, "msg_offset", "reason") == [(5, "late"), (9, "late")]
+    on_time = table(spark, "frame_messages", first[:1])
+    records, cameras = on_time.union(late.select(on_time.columns)), table(spark, "cameras", CAMERAS)
+    assert backfill(records, cameras, f"{inbox.target}/store", f"{tmp_path}/rejects") == 2
+
+
+def test_shapes_and_crops_are_computed_per_frame_and_only_boxes_per_camera(spark):
+    masked = spark.createDataFrame([], detectors._MASKED_PART)
+    vehicles = detectors.find_vehicles(masked)
+    findings = detectors.follow_tracks(vehicles, spark.createDataFrame([], detectors.LIVE_TRACKS))
+    assert not {"mask", "picture"} & set(findings.columns)
+    hit = spark.range(1).select([F.lit(1).cast(kind).alias(name) for name, kind in vehicles.dtypes]).union(vehicles)
+    for step in vehicles, detectors.crop_hits(masked, hit, None, None):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plan)) == {tuple(RECORD_KEY)}
+
+
+def test_hits_are_exported_with_exact_crops(spark, drawn_dir, streamed, tmp_path):
+    records, cameras = read_table(spark, drawn_dir, "frame_messages"), read_table(spark, drawn_dir, "cameras")
+    hits, live = export_hits(records, cameras, str(tmp_path)), read_documents(spark, f"{streamed[0]}/store")
+    shared = *RECORD_KEY, "hit_no", "camera_id", "violation_type", "frame_time"
+    assert rows(hits, *shared, "crop") == rows(live.selectExpr(*shared, "unbase64(car_snapshot_base64)"))
+    for hit in hits.collect():
+        pixels = plain.decode(bytes(hit.crop))
+        assert (hit.crop_height, hit.crop_width, 3) == pixels.shape
+        assert hit.crop_sha256 == hashlib.sha256(pixels[..., ::-1].astype(np.uint8).tobytes()).hexdigest()
+    assert set(rows(spark.read.parquet(f"{tmp_path}/untimed_hits.parquet"), "reason")) == {("no_time",)}
+    unusable, rejects = spark.read.parquet(f"{tmp_path}/unusable_records.parquet"), f"{streamed[0]}/rejects"
+    assert rows(unusable, *RECORD_KEY, "reason") == rows(read_rejects(spark, rejects), *RECORD_KEY, "reason")
+
+
+def test_a_callers_picture_format_passes_through_stream_backfill_and_footage(spark, tmp_path):
+    # A made-up format: the width, and then the compressed pixels.
+    def encoder(picture):
+        return picture.shape[1].to_bytes(2) + zlib.compress(picture.tobytes())
+
+    def decoder(data):
+        return np.frombuffer(zlib.decompress(data[2:]), np.uint8).reshape(-1, int.from_bytes(data[:2]), 3)
+
+    pictures = [encoder(scenes.scene()), b"broken", encoder(scenes.drive(300, [188])[0])]
+    messages, cameras = [
+        scenes.message("still", *frame) for frame in enumerate(pictures)
+    ], table(spark, "cameras", CAMERAS)
+    codecs = {"decoder": decoder, "encoder": encoder}
+    reader = {"load_recognizer": lambda: lambda _: [("KA01", 0.9)]}
+    [doc] = run(Inbox(spark, tmp_path, "frame_messages"), messages, **reader, **codecs).collect()
+    evidence = base64.b64decode(doc.car_snapshot_base64)
+    assert decoder(evidence).size and doc.license_plate == "KA01"
+
+    records, store = table(spark, "frame_messages", messages), f"{tmp_path}/store"
+    assert backfill(records, cameras, store, f"{tmp_path}/unread") == 0
+    assert rows(read_rejects(spark, f"{tmp_path}/unread"), "reason") == [("bad_image",)] * 3
+    assert backfill(records, cameras, store, f"{tmp_path}/rejects", **codecs) == 1
+    assert read_documents(spark, store).first().car_snapshot_base64 == doc.car_snapshot_base64
+
+    files = [
+        {"camera_id": "still", "frame_no": n, "captured_at": at(n), "file_bytes": it} for n, it in enumerate(pictures)
+    ]
+    red = {"change_id": 1, "camera_id": "still", "changed_at": at(0), "signal_action": "red"}
+    inputs = {"frame_files": files, "signal_changes": [red], "cameras": CAMERAS, "cars": [], "violations": []}
+    record_footage(*(table(spark, *named) for named in inputs.items()), f"{tmp_path}/registry", **codecs)
+    assert rows(spark.read.parquet(f"{tmp_path}/registry/car_images.parquet"), "content") == [(evidence,)]
+
+
+def test_every_different_picture_file_is_published_or_reported_by_path(spark, tmp_path):
+    names = ["take1_0001.png", "take2_0001.png", "take1_0002.png", "first.png", "second.png", "take3_0001.png"]
+    folder = tmp_path / "pictures" / "still"
+    folder.mkdir(parents=True)
+    for number, name in enumerate(names):
+        (folder / name).write_bytes(scenes.png(scenes.noise(8, 6, seed=number % 5)))
+    (folder / "notes_0002.txt").write_text("no picture")
+    published = publish_frames(read_picture_folder(spark, str(folder.parent)), str(tmp_path))
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_files.parquet").selectExpr(
+        "substring_index(path, '/', -1)", "reason"
+    )
+    assert rows(published, "frame_no") == [(1,), (2,)]
+    assert dict(rows(skipped)) == {
+        "take2_0001.png": "number_taken",
+        "first.png": "no_number",
+        "second.png": "no_number",
+        "notes_0002.txt": "bad_image",
+    }
