@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopline.imaging.codec import Decoder
 from stopline.operators import documents, plates
 from stopline.operators.plate_reader import RecognizerLoader, fit_plate_reader, template_reader
 from stopline.operators.tickets import penalty_notices
 from stopline.schemas import TABLES
+from stopline.sources.doc_store import read_documents, write_store
 from stopline.sources.exports import read_export
 from stopline.sources.picture_files import write_picture_folder
 from stopline.sources.sinks import write_once, write_table, write_tables
+from stopline.sources.storage import StageScope, materialize
+from stopline.sources.tables import table_path
 
 
+@StageScope.around
 def import_documents(spark: SparkSession, export: str, target: str) -> DataFrame:
     """Load a JSON-lines export of a document store as ``typed_docs``. Broken lines go to ``unfit_rows``.
 
@@ -36,6 +41,7 @@ def issue_notices(docs: DataFrame, target: str, ids: Sequence[str] | DataFrame |
     return write_table(penalty_notices(chosen), target, "notices")
 
 
+@StageScope.around
 def export_snapshots(docs: DataFrame, target: str, loose_files: bool = False) -> DataFrame:
     """Write the decoded ``snapshots`` by camera and file name, and if asked also as files under ``pictures``.
 
@@ -51,17 +57,32 @@ def export_snapshots(docs: DataFrame, target: str, loose_files: bool = False) ->
     return written["snapshots"]
 
 
-def fill_plates(docs: DataFrame, readings: DataFrame, target: str) -> DataFrame:
-    """Write ``violation_docs`` with missing plates filled in. Crops without a document go to ``unmatched_crops``."""
+@StageScope.around
+def fill_plates(docs: DataFrame, readings: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the store ``violation_docs`` with missing plates filled in and nothing else changed.
+
+    Gives it and the table ``plate_outcomes``, which says of each document whether its plate was kept, filled or
+    unread. Crops without a document go to ``unmatched_crops``.
+    """
     stored = docs.selectExpr("violation_id as crop_id")
     strays = readings.select("crop_id").distinct().join(stored, "crop_id", "left_anti")
-    merged = plates.merge_plate_readings(docs, plates.best_plate(readings))
-    return write_tables(target, unmatched_crops=strays, violation_docs=merged)["violation_docs"]
+    best = materialize(plates.best_plate(readings))
+    outcomes = plates.merge_plate_readings(docs, best).select("violation_id", "outcome")
+    reports = write_tables(target, unmatched_crops=strays, plate_outcomes=outcomes)
+    whole = plates.merge_plate_readings(docs.select("violation_id", "license_plate", F.struct("*").alias("doc")), best)
+    filled = whole.select(F.col("doc").withField("license_plate", F.col("license_plate")).alias("doc")).select("doc.*")
+    return write_store(filled, table_path(target, "violation_docs")), reports["plate_outcomes"]
+
+
+def fetch_picture(spark: SparkSession, store: str, violation_id: str) -> bytes | None:
+    """The evidence picture of one document; None if there is no such document or it has no readable snapshot."""
+    found = documents.get_snapshots(documents.lookup_violations(read_documents(spark, store), [violation_id]))
+    return next((bytes(row.content) for row in found.take(1)), None)
 
 
-def train_plate_reader(crops: DataFrame, model: str) -> RecognizerLoader:
+def train_plate_reader(crops: DataFrame, model: str, decoder: Decoder | None = None) -> RecognizerLoader:
     """Learn a plate reader from labelled crops and save it under ``model``."""
-    return template_reader(write_once(fit_plate_reader(crops), model))
+    return template_reader(write_once(fit_plate_reader(crops, decoder), model))
 
 
 def load_plate_reader(spark: SparkSession, model: str) -> RecognizerLoader:

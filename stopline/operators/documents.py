@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopline.functions.text import is_base64, snapshot_name
+from stopline.functions.text import from_base64, is_base64, non_empty, snapshot_name
 from stopline.functions.times import clock_text, event_time, iso_text, parse_iso
 from stopline.scaling.ordering import number_rows
 
@@ -50,6 +50,14 @@ def get_snapshots(docs: DataFrame) -> DataFrame:
     return decodable.select("violation_id", "camera_id", F.unbase64(text).alias("content"))
 
 
+def with_pictures(docs: DataFrame) -> DataFrame:
+    """Replace each snapshot by its bytes as ``picture``, and a ``picture_status``: ok, no_image or bad_base64."""
+    text = non_empty(F.col("car_snapshot_base64"))
+    status = F.when(text.isNull(), "no_image").when(F.col("picture").isNull(), "bad_base64").otherwise("ok")
+    decoded = docs.withColumn("picture", from_base64(text))
+    return decoded.withColumn("picture_status", status).drop("car_snapshot_base64")
+
+
 def undecodable_snapshots(docs: DataFrame) -> DataFrame:
     """The documents whose snapshot is present but not base64."""
     return docs.where(~is_base64(F.col("car_snapshot_base64"))).select("violation_id", "camera_id")

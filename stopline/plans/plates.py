@@ -24,8 +24,9 @@ def best_plate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_plate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' plates after a later reading run has filled in the missing ones."""
-    merged = jobs.fill_plates(_docs(spark, data_dir), _readings(spark, data_dir), scratch_path(spark, "documents"))
-    return merged.select("violation_id", "license_plate", "outcome")
+    target = scratch_path(spark, "documents")
+    stored, outcomes = jobs.fill_plates(_docs(spark, data_dir), _readings(spark, data_dir), target)
+    return stored.select("violation_id", "license_plate").join(outcomes, "violation_id")
 
 
 def plate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def test_snapshots_as_loose_files_stay_inside_their_folder(spark, tmp_path):
 
 def test_filling_plates_changes_nothing_else_and_nothing_the_second_time(spark, awkward_dir, tmp_path):
     docs, readings = (read_table(spark, awkward_dir, name) for name in ("violation_docs", "ocr_candidates"))
-    once = jobs.fill_plates(docs, readings, f"{tmp_path}/once").drop("outcome")
-    assert_same_rows(once.drop("license_plate"), docs.drop("license_plate"))
-    assert_same_rows(jobs.fill_plates(once, readings, f"{tmp_path}/twice").drop("outcome"), once)
+    once, _ = jobs.fill_plates(docs, readings, f"{tmp_path}/once")
+    assert_same_rows(once.drop("license_plate", "event_date"), docs.drop("license_plate"))
+    assert_same_rows(jobs.fill_plates(once, readings, f"{tmp_path}/twice")[0], once)
     assert spark.read.parquet(f"{tmp_path}/once/unmatched_crops.parquet").count() == 50
 
 

@@ -54,7 +54,9 @@ def test_a_table_is_published_whole_or_not_at_all_and_only_once(spark, tmp_path)
     with pytest.raises(PySparkException):
         sinks.write_once(spark.range(99).where(F.assert_true(F.col("id") < 98).isNull()), f"{tmp_path}/table")
     assert not Path(tmp_path, "table").exists()
-    assert [sinks.write_once(spark.range(n), f"{tmp_path}/table").count() for n in (3, 5)] == [3, 3]
+    assert [sinks.write_once(spark.range(n), f"{tmp_path}/table").count() for n in (3, 3)] == [3, 3]
+    with pytest.raises(FileExistsError, match="another request"):
+        sinks.write_once(spark.range(1, 4), f"{tmp_path}/table")
 
 
 def test_a_folder_that_is_no_published_table_is_neither_kept_nor_replaced(spark, tmp_path):
