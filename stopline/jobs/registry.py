@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from stopline.functions.times import event_time
 from stopline.operators import cascade, edits
+from stopline.operators.offences import judge_incidents, violation_incidents
 from stopline.operators.registry import PARENTS, max_car_id
 from stopline.operators.tickets import latest_tickets
 from stopline.scaling.joins import union_all
-from stopline.schemas import REGISTRY_TABLES, TABLES
+from stopline.schemas import REGISTRY_TABLES, TABLES, VIOLATION_KEY
 from stopline.session import concurrently
 from stopline.sources.exports import read_export
-from stopline.sources.sinks import read_upserted, write_table, write_tables, write_version
-from stopline.sources.storage import materialize
+from stopline.sources.sinks import read_upserted, snapshot_upserts, write_table, write_tables, write_version
+from stopline.sources.storage import StageScope, materialize
 from stopline.sources.tables import Registry
 
 log = logging.getLogger(__name__)
 
+_TICKET = "car bigint, file_name string, ticket_text string"
 
+
+@StageScope.around
 def load_exports(
     spark: SparkSession, exports: str, target: str, names: Sequence[str] = REGISTRY_TABLES, dialect: str = "json"
 ) -> dict[str, DataFrame]:
@@ -38,6 +42,7 @@ def load_exports(
     return write_tables(target, **{name: load.rows for name, load in loaded.items()})
 
 
+@StageScope.around
 def add_rows(table: DataFrame, name: str, submitted: DataFrame, target: str) -> DataFrame:
     """Append the submitted additions to the table ``name``. Those that break its key go to ``rejected_edits``."""
     screened = materialize(edits.screen_additions(submitted, {name: table}))
@@ -53,6 +58,7 @@ def clear_violations(violations: DataFrame, submitted: DataFrame, target: str) -
     return cleared, matched
 
 
+@StageScope.around
 def apply_edits(registry: Registry, submitted: DataFrame, target: str) -> Registry:
     """Apply all edits: first the additions, then the clearings, then the deletions and re-keys.
 
@@ -84,7 +90,7 @@ def purge(registry: Registry, target: str) -> DataFrame:
 def enter_detections(
     allocated: DataFrame, cars: DataFrame, violations: DataFrame, target: str, key: Sequence[str]
 ) -> DataFrame:
-    """Write the next cars and then the next violations; give each detection's ``key`` with its new rows."""
+    """Write the next cars, the next violations, and as ``entries`` each detection's ``key`` with its new rows."""
     next_cars, next_violations = edits.record_detections(cars, violations, allocated)
     is_new = F.col("car") >= allocated.agg(F.min("car")).first()[0]
     stored_cars = write_table(next_cars, target, "cars").selectExpr("id as car", "car_image").where(is_new)
@@ -94,11 +100,13 @@ def enter_detections(
     entry = F.struct("camera", "rule_id", "violation_time", "cleared").alias("entry")
     expected = edits.as_violations(allocated).select(*key, "car", entry)
     confirmed = expected.join(stored_violations.select("car", entry).distinct(), ["car", "entry"], "left_semi")
-    return confirmed.join(stored_cars, "car").select(
+    entries = confirmed.join(stored_cars, "car").select(
         *key, "entry.camera", "car", "car_image", "entry.rule_id", "entry.violation_time", "entry.cleared"
     )
+    return write_table(entries, target, "entries")
 
 
+@StageScope.around
 def record_documents(
     docs: DataFrame, cameras: DataFrame, cars: DataFrame, violations: DataFrame, target: str
 ) -> DataFrame:
@@ -110,15 +118,32 @@ def record_documents(
     return enter_detections(allocated, cars, violations, target, key=["violation_id"])
 
 
+@StageScope.around
+def register_incidents(
+    docs: DataFrame, cameras: DataFrame, cars: DataFrame, violations: DataFrame, target: str
+) -> DataFrame:
+    """Enter each incident once against its registered car, and give every incident's outcome.
+
+    Writes ``entered_incidents`` and ``incidents_to_review``, and then the next ``violations``.
+    """
+    judged = materialize(judge_incidents(violation_incidents(docs), cars, cameras, violations))
+    accepted = F.col("outcome") == "entered"
+    parts = write_tables(target, entered_incidents=judged.where(accepted), incidents_to_review=judged.where(~accepted))
+    entries = edits.as_violations(parts["entered_incidents"]).select("camera", *VIOLATION_KEY, "cleared")
+    write_table(union_all([violations, entries]), target, "violations")
+    return union_all(parts.values())
+
+
 def export_tickets(registry: Registry, tickets: str) -> DataFrame:
     """Issue each car's ticket into a table keyed by file name, where it replaces the car's earlier one."""
     write_version(latest_tickets(registry), tickets)
+    snapshot_upserts(registry.cars.sparkSession, tickets, _TICKET, ["file_name"])
     return read_tickets(registry.cars.sparkSession, tickets)
 
 
 def read_tickets(spark: SparkSession, tickets: str) -> DataFrame:
     """Each car's newest ticket."""
-    return read_upserted(spark, tickets, "car bigint, file_name string, ticket_text string", ["file_name"])
+    return read_upserted(spark, tickets, _TICKET, ["file_name"])
 
 
 def _sizes(registry: Registry, moment: str) -> DataFrame:

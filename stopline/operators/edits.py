@@ -78,6 +78,29 @@ def clear_violations(violations: DataFrame, edits: DataFrame) -> DataFrame:
     return marked.select(*violations.columns, "matched")
 
 
+def edit_log(violations: DataFrame, screened: DataFrame, edits: DataFrame) -> DataFrame:
+    """A log with ``added_by`` and ``cleared_by`` after edits in their order; ``changed`` marks the rows they touched.
+
+    A clearing reaches only the rows that are there at its moment, so not one that a later edit adds.
+    """
+    turn = F.struct("submitted_at", "edit_id")
+    accepted = _accepted(screened, "violations").withColumns(_submitted_key("violations"))
+    added = accepted.select("camera", *VIOLATION_KEY, F.lit(False).alias("cleared"), turn.alias("added"))
+    clearings = edits.where("edit_kind = 'clear_violation'").select(*VIOLATION_KEY, turn.alias("turn")).dropna()
+    in_time = clearings.join(added, VIOLATION_KEY, "left").where("added is null or turn > added")
+    first = in_time.groupBy(VIOLATION_KEY).agg(F.min("turn")["edit_id"].alias("clearer"))
+
+    clears = F.col("clearer").isNotNull() & ~F.col("cleared").eqNullSafe(True)
+    effects = {
+        "cleared": F.when(clears, True).otherwise(F.col("cleared")),
+        "cleared_by": F.when(clears, F.col("clearer")).otherwise(F.col("cleared_by")),
+        "added_by": F.coalesce("added.edit_id", "added_by"),
+        "changed": clears | F.col("added").isNotNull(),
+    }
+    joined = lookup(union_all([violations, added]), first, VIOLATION_KEY)
+    return joined.withColumns(effects).select(*violations.columns, "changed")
+
+
 def clear_all_violations(violations: DataFrame) -> DataFrame:
     """Archive every violation of every camera."""
     return violations.withColumn("cleared", F.lit(True))

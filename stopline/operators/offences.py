@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopline.functions import rules
 from stopline.functions.text import clean_plate, non_empty
 from stopline.functions.times import DAY, HOUR, MINUTE, SECOND, event_millis, floor_div, utc_date
+from stopline.operators.plate_matching import match_plates_to_owners
 from stopline.scaling.joins import lookup, union_all
 from stopline.scaling.ordering import label_sessions, up_to_here
+from stopline.schemas import VIOLATION_KEY
+from stopline.settings import DETECTORS
+from stopline.sources.storage import materialize
 
 _WEEK = 7 * DAY
 _SKETCH_BITS = 14
@@ -47,6 +52,41 @@ def violation_incidents(docs: DataFrame, gap: int = SECOND) -> DataFrame:
     )
 
 
+def judge_incidents(
+    incidents: DataFrame, cars: DataFrame, cameras: DataFrame, violations: DataFrame, within: int = 2 * SECOND
+) -> DataFrame:
+    """For each incident, its rule, plate, car and owner, and the ``outcome`` of entering it in the registry.
+
+    It is ``entered`` unless its camera or type is unknown, its plate names no single car, the log has that car and
+    rule ``within`` some microseconds (``already_logged``), or an incident with a lower id would make the same entry
+    (``repeated``).
+    """
+    owned = match_plates_to_owners(incidents, cars, ["incident_id", "camera_id", "violation_type", "first_time"])
+    detector = F.filter(F.lit(list(DETECTORS)), lambda one: rules.violation_type(one) == F.col("violation_type"))
+    known = cameras.selectExpr("id as camera_id", "true as known_camera")
+    entry = {"violation_time": F.col("first_time"), "rule_id": F.get(F.transform(detector, rules.rule_id), 0)}
+    described = owned.join(known, "camera_id", "left").withColumns(entry)
+    obstacle = (
+        F.when(F.col("known_camera").isNull(), "unknown_camera")
+        .when(F.col("rule_id").isNull(), "unknown_type")
+        .when(F.col("status") != "matched", F.col("status"))
+    )
+    named = "incident_id", "camera_id", "violation_time", "rule_id", "plate", "car", "car_owner"
+    described = materialize(described.select(*named, obstacle.alias("obstacle")))
+    enterable = described.where("obstacle is null").select("incident_id", *VIOLATION_KEY)
+
+    # A cell is as long as the tolerance, so its earliest and latest entries answer for all of them.
+    at = F.unix_micros("violation_time")
+    cells = violations.dropna(subset=VIOLATION_KEY).groupBy("car", "rule_id", floor_div(at, within).alias("cell"))
+    logged = cells.agg((F.min(at) - within).alias("opens"), (F.max(at) + within).alias("closes"))
+    probes = enterable.withColumn("cell", F.explode(F.sequence(floor_div(at, within) - 1, floor_div(at, within) + 1)))
+    entries = lookup(probes, logged, ["car", "rule_id", "cell"]).groupBy(VIOLATION_KEY)
+    verdicts = entries.agg(F.bool_or(at.between(F.col("opens"), F.col("closes"))), F.min("incident_id"))
+    outcome = F.when(F.col("logged"), "already_logged").when(F.col("incident_id") != F.col("first"), "repeated")
+    judged = lookup(described, verdicts.toDF(*VIOLATION_KEY, "logged", "first"), VIOLATION_KEY)
+    return judged.select(*named, F.coalesce("obstacle", outcome.otherwise("entered")).alias("outcome"))
+
+
 def offences(docs: DataFrame, gap: int = SECOND) -> DataFrame:
     """``(plate, camera_id, at)`` of sightings that don't follow another at that camera within ``gap``."""
     seen = docs.select(clean_plate(F.col("license_plate")).alias("plate"), "camera_id", _frame_micros().alias("at"))

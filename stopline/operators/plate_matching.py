@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ def plate_counts(docs: DataFrame) -> DataFrame:
     return counted.where("plate is not null")
 
 
-def match_plates_to_owners(docs: DataFrame, cars: DataFrame) -> DataFrame:
+def match_plates_to_owners(docs: DataFrame, cars: DataFrame, carried: Sequence[str] = ("violation_id",)) -> DataFrame:
     """For each document, the car and owner that its plate names, unless there is none or more than one."""
-    plates = docs.select("violation_id", clean_plate(F.col("license_plate")).alias("plate"))
+    plates = docs.select(*carried, clean_plate(F.col("license_plate")).alias("plate"))
     return lookup(plates, registered_plates(cars), "plate").selectExpr(
-        "violation_id",
+        *carried,
         "plate",
         "coalesce(n_cars, 0) as n_cars",
         """case when plate is null then 'no_plate' when n_cars is null then 'unregistered'

@@ -165,6 +165,12 @@ def record_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.record_documents(docs, read_cameras(spark, data_dir), cars, violations, _target(spark))
 
 
+def register_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each incident in the documents when it is entered against its registered car."""
+    docs, cars, violations = (read_table(spark, data_dir, name) for name in ("violation_docs", "cars", "violations"))
+    return jobs.register_incidents(docs, read_cameras(spark, data_dir), cars, violations, _target(spark))
+
+
 def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_edits")
 

@@ -36,6 +36,12 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, table.select(*(columns or table.columns)).collect()))
 
 
+def timed_rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """Like ``rows``, but with timestamps that know their zone."""
+    chosen = table.select(*columns or table.columns).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in chosen.columns)))
+
+
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls first."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
