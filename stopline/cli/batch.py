@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopline.cli.inputs import (
     cameras_in,
@@ -12,14 +13,18 @@ from stopline.cli.inputs import (
     registry_tables,
     rejects_beside,
 )
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.jobs import documents as document_jobs
 from stopline.jobs import footage as footage_jobs
 from stopline.jobs import registry as registry_jobs
 from stopline.operators import plate_reader
 from stopline.operators.edits import clear_all_violations, refresh_car_counters
-from stopline.schemas import REGISTRY_TABLES
+from stopline.schemas import REGISTRY_TABLES, TABLES
+from stopline.sources import doc_store
 from stopline.sources.sinks import write_table, write_tables
+from stopline.sources.storage import Location
 from stopline.sources.tables import for_decoding, read_database_table, read_path
+from stopline.streaming.registry import LiveRegistry
 
 
 def publish_frames(
@@ -30,9 +35,12 @@ def publish_frames(
     pictures: bool = False,
     light: str | None = None,
     first_offset: int = 0,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> None:
     """Resize recorded frames and publish them as keyed messages in <target>/frame_messages.parquet."""
-    footage_jobs.publish_frames(frame_files(spark, footage, pictures, light), target, first_offset=first_offset)
+    files = frame_files(spark, footage, pictures, light)
+    footage_jobs.publish_frames(files, target, first_offset=first_offset, decoder=decoder, encoder=encoder)
 
 
 def backfill(
@@ -44,6 +52,8 @@ def backfill(
     rejects: str | None = None,
     model: str | None = None,
     recognizer: str | None = None,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> None:
     """Run detection over archived frames and add the documents that the store lacks."""
     footage_jobs.backfill(
@@ -52,16 +62,40 @@ def backfill(
         store,
         rejects or rejects_beside(store),
         recognizer_loader(spark, model, recognizer),
+        decoder,
+        encoder,
     )
 
 
+def export_hits(
+    spark: SparkSession,
+    *,
+    archive: str,
+    registry: list[str],
+    target: str,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
+) -> None:
+    """Run detection over archived frames and write every hit with its box and crop to <target>/hits.parquet."""
+    records = for_decoding(read_path(spark, archive, "frame_messages"), archive)
+    footage_jobs.export_hits(records, cameras_in(spark, registry), target, decoder, encoder)
+
+
 def record_footage(
-    spark: SparkSession, *, footage: str, signals: str, registry: list[str], target: str, pictures: bool = False
+    spark: SparkSession,
+    *,
+    footage: str,
+    signals: str,
+    registry: list[str],
+    target: str,
+    pictures: bool = False,
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> None:
     """Detect violations in recorded footage and enter a car, a violation and a picture for each."""
     cameras, tables = cameras_in(spark, registry), registry_tables(spark, registry)
     files, changes = frame_files(spark, footage, pictures), read_path(spark, signals, "signal_changes")
-    footage_jobs.record_footage(files, changes, cameras, tables.cars, tables.violations, target)
+    footage_jobs.record_footage(files, changes, cameras, tables.cars, tables.violations, target, decoder, encoder)
 
 
 def record_documents(spark: SparkSession, *, store: str, registry: list[str], target: str) -> None:
@@ -71,6 +105,20 @@ def record_documents(spark: SparkSession, *, store: str, registry: list[str], ta
     registry_jobs.record_documents(docs, cameras, tables.cars, tables.violations, target)
 
 
+def register_incidents(spark: SparkSession, *, store: str, registry: list[str], target: str) -> None:
+    """Enter each stored incident once against its registered car, and list the others for review."""
+    cameras, tables = cameras_in(spark, registry), registry_tables(spark, registry)
+    docs = read_path(spark, store, "violation_docs")
+    registry_jobs.register_incidents(docs, cameras, tables.cars, tables.violations, target)
+
+
+def edit(spark: SparkSession, *, registry: list[str], target: str, fields: str) -> None:
+    """Apply one edit to the live registry in <target>, which starts as a copy of the registry."""
+    parsed = F.from_json(F.lit(fields), TABLES["registry_edits"], {"mode": "FAILFAST", "timeZone": "UTC"})
+    tables = registry_tables(spark, registry)
+    LiveRegistry.create(target, tables.cars, tables.violations).apply(spark.range(1).select(F.inline(F.array(parsed))))
+
+
 def load_registry(spark: SparkSession, *, exports: str, target: str, dialect: str = "json") -> None:
     """Load the five registry tables from <exports>/<table>.<dialect> or from a database."""
     if exports.startswith("jdbc:"):
@@ -121,23 +169,42 @@ def export_snapshots(spark: SparkSession, *, store: str, target: str, loose_file
 
 
 def fill_plates(spark: SparkSession, *, store: str, readings: str, target: str) -> None:
-    """Write a copy of the documents with missing plates filled in from later readings."""
-    docs = read_path(spark, store, "violation_docs")
+    """Write the store anew as <target>/violation_docs.parquet, with missing plates filled in from later readings."""
+    docs = doc_store.read_whole_documents(spark, store)
     document_jobs.fill_plates(docs, read_path(spark, readings, "ocr_candidates"), target)
 
 
-def train_plate_reader(spark: SparkSession, *, store: str, model: str) -> None:
+def compact_store(spark: SparkSession, *, store: str, target: str) -> None:
+    """Write the store anew as <target>: by date, in few files, and quick to search by id."""
+    doc_store.compact_store(spark, store, target)
+
+
+def picture(spark: SparkSession, *, store: str, violation_id: str, file: str) -> None:
+    """Save one document's evidence picture."""
+    if (content := document_jobs.fetch_picture(spark, store, violation_id)) is None:
+        raise SystemExit(f"There is no picture for {violation_id}")
+    Location(spark, file).write(content)
+
+
+def train_plate_reader(spark: SparkSession, *, store: str, model: str, decoder: Decoder | None = None) -> None:
     """Learn a plate reader from the stored snapshots and their plates."""
-    document_jobs.train_plate_reader(_stored_crops(spark, store), model)
+    document_jobs.train_plate_reader(_stored_crops(spark, store), model, decoder)
 
 
 def read_plates(
-    spark: SparkSession, *, store: str, target: str, model: str | None = None, recognizer: str | None = None
+    spark: SparkSession,
+    *,
+    store: str,
+    target: str,
+    model: str | None = None,
+    recognizer: str | None = None,
+    decoder: Decoder | None = None,
 ) -> None:
     """Read the plate on every stored snapshot into <target>/plates.parquet."""
     if not (load := recognizer_loader(spark, model, recognizer)):
         raise SystemExit("read-plates needs --model or --recognizer")
-    write_table(plate_reader.read_plates(_stored_crops(spark, store), load).drop("crop"), target, "plates")
+    plates = plate_reader.read_plates(_stored_crops(spark, store), load, decoder=decoder)
+    write_table(plates.drop("crop"), target, "plates")
 
 
 def _stored_crops(spark: SparkSession, store: str) -> DataFrame:
@@ -147,10 +214,13 @@ def _stored_crops(spark: SparkSession, store: str) -> DataFrame:
 COMMANDS = [
     publish_frames,
     backfill,
+    export_hits,
     record_footage,
     record_documents,
+    register_incidents,
     load_registry,
     apply_edits,
+    edit,
     clear_all,
     refresh_counters,
     purge,
@@ -159,6 +229,8 @@ COMMANDS = [
     issue_notices,
     export_snapshots,
     fill_plates,
+    compact_store,
+    picture,
     train_plate_reader,
     read_plates,
 ]

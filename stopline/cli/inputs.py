@@ -4,23 +4,32 @@ from __future__ import annotations
 
 import pkgutil
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopline.jobs.documents import load_plate_reader
 from stopline.operators.plate_reader import RecognizerLoader
 from stopline.sources.picture_files import read_picture_folder
-from stopline.sources.tables import Registry, for_decoding, read_cameras, read_path, read_table
+from stopline.sources.storage import Location
+from stopline.sources.tables import Registry, conform, for_decoding, read_cameras, read_path, read_table, table_path
+from stopline.streaming.registry import LiveRegistry
 
 
-def registry_tables(spark: SparkSession, versions: Sequence[str]) -> Registry:
+def registry_tables(spark: SparkSession, versions: Sequence[str], days: Sequence[date] = ()) -> Registry:
     """The newest version of each registry table."""
-    return Registry(*(registry_table(spark, versions, name) for name in Registry._fields))
+    return Registry(*(registry_table(spark, versions, name, days) for name in Registry._fields))
 
 
-def registry_table(spark: SparkSession, versions: Sequence[str], name: str) -> DataFrame:
-    """A table from the last of the folders that has it."""
+def registry_table(spark: SparkSession, versions: Sequence[str], name: str, days: Sequence[date] = ()) -> DataFrame:
+    """A table from the last of the folders that has it. A live registry reads its log only between two ``days``."""
     first, *later = versions
+    if name in ("cars", "violations"):
+        for folder in reversed(versions):
+            if (live := LiveRegistry(spark, folder)).exists:
+                return conform(live.cars() if name == "cars" else live.violations(*days), name)
+            if Location(spark, table_path(folder, name)).exists() or not Location(spark, folder).exists():
+                break
     if name == "cameras":
         return read_cameras(spark, first, later, for_joins=False)
     return read_table(spark, first, name, later)

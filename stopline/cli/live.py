@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stopline.cli.inputs import cameras_in, recognizer_loader, rejects_beside
+from stopline.cli.inputs import cameras_in, recognizer_loader, registry_tables, rejects_beside
+from stopline.imaging.codec import Decoder, Encoder
 from stopline.sources.streams import DEFAULT_BATCH_LIMIT, read_frame_stream, read_table_stream
 from stopline.streaming import blobs, documents, frames, topic
 from stopline.streaming.documents import DASHBOARD_REFRESH
+from stopline.streaming.registry import start_registry_edits
 
 # The store gains several small files with every batch of detection, and its readers keep little state.
 _STORE_FILES_PER_BATCH = 10_000
@@ -26,6 +30,9 @@ def detect_frames(
     rejects: str | None = None,
     model: str | None = None,
     recognizer: str | None = None,
+    busy_cameras: Sequence[str] = (),
+    decoder: Decoder | None = None,
+    encoder: Encoder | None = None,
 ) -> StreamingQuery:
     """Turn the frame stream into stored violation documents, and log each batch in <checkpoint>/batch_log."""
     return frames.start_frame_violations(
@@ -37,6 +44,9 @@ def detect_frames(
         checkpoint=checkpoint,
         load_recognizer=recognizer_loader(spark, model, recognizer),
         every=every,
+        busy_cameras=busy_cameras,
+        decoder=decoder,
+        encoder=encoder,
     )
 
 
@@ -62,10 +72,12 @@ def quarantine_frames(
     checkpoint: str,
     batch_limit: int = DEFAULT_BATCH_LIMIT,
     every: str | None = None,
+    decoder: Decoder | None = None,
 ) -> StreamingQuery:
     """Split the frame stream into <target>/accepted and <target>/rejects."""
     records, cameras = read_frame_stream(spark, source, batch_limit), cameras_in(spark, registry)
-    return topic.start_quarantine(records, cameras, f"{target}/accepted", f"{target}/rejects", checkpoint, every)
+    accepted, rejects = f"{target}/accepted", f"{target}/rejects"
+    return topic.start_quarantine(records, cameras, accepted, rejects, checkpoint, every, decoder)
 
 
 def watch_feeds(
@@ -116,6 +128,14 @@ def store_detections(
     return documents.start_document_store(read_table_stream(spark, source, "violation_docs"), store, checkpoint, every)
 
 
+def stream_edits(
+    spark: SparkSession, *, source: str, registry: list[str], target: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Apply a stream of edits to the live registry in <target>, which starts as a copy of the registry."""
+    submitted, tables = read_table_stream(spark, source, "registry_edits"), registry_tables(spark, registry)
+    return start_registry_edits(submitted, tables.cars, tables.violations, target, checkpoint, every)
+
+
 def live_stats(
     spark: SparkSession, *, store: str, target: str, checkpoint: str, every: str | None = DASHBOARD_REFRESH
 ) -> StreamingQuery:
@@ -163,6 +183,7 @@ COMMANDS = [
     track_shapes,
     log_shapes,
     store_detections,
+    stream_edits,
     live_stats,
     live_feed,
     count_hours,

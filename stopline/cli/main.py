@@ -6,12 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stopline.cli import batch, live, reports
 from stopline.session import build_session
+from stopline.sources.storage import StageScope
 
 # What each option means. A command's signature tells whether it has the option, and its default.
 OPTIONS = {
@@ -23,7 +25,7 @@ OPTIONS = {
     "target": {"help": "the folder to write to"},
     "checkpoint": {"help": "the folder in which the stream keeps its progress and state"},
     "every": {"help": "keep running, with a batch this often, such as '2 seconds'; 'once' works off the backlog"},
-    "batch_limit": {"type": int, "help": "the most Kafka records or files in one batch"},
+    "batch_limit": {"type": int, "help": "the most Kafka records, or MiB of files, in one batch"},
     "to": {"help": "kafka://servers/topic"},
     "footage": {"help": "a Parquet table of frame files, or with --pictures a folder of <camera>/<number> pictures"},
     "pictures": {"action": "store_true", "help": "the footage is a folder of picture files"},
@@ -37,6 +39,12 @@ OPTIONS = {
     "dialect": {"choices": ["json", "csv"], "help": "the format of the exports"},
     "model": {"help": "the folder of a trained plate reader"},
     "recognizer": {"help": "module:function that loads your own plate recogniser on an executor"},
+    "decoder": {"type": resolve_name, "help": "module:function that turns bytes other than PNG into RGB pixels"},
+    "encoder": {"type": resolve_name, "help": "module:function that turns RGB pixels into bytes, instead of PNG"},
+    "busy_cameras": {"nargs": "+", "help": "cameras whose frames are shared among several cores"},
+    "fields": {"help": "the edit as JSON, with the columns of registry_edits"},
+    "violation_id": {"help": "the document's id"},
+    "file": {"help": "the file to write"},
     "ids": {"nargs": "+", "help": "only these documents"},
     "loose_files": {"action": "store_true", "help": "also write every picture as a file"},
     "camera": {"help": "only this camera"},
@@ -69,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@StageScope.around
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that the arguments name, in the given session or a new one."""
     arguments = vars(build_parser().parse_args(argv))

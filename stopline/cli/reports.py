@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopline.cli.inputs import registry_table, registry_tables
+from stopline.functions.times import DAY
 from stopline.jobs.registry import read_tickets
 from stopline.operators import dashboard
 from stopline.operators import registry as details
@@ -18,6 +21,7 @@ from stopline.sources.tables import read_path
 from stopline.streaming.blobs import read_batch_summary, read_blob_violations, read_late_blobs, read_track_table
 from stopline.streaming.documents import read_frequent_plates, read_hourly_violations, read_live_feed, read_live_stats
 from stopline.streaming.frames import read_batch_log
+from stopline.streaming.registry import LiveRegistry, read_audit_log
 from stopline.streaming.topic import read_feed_sessions
 
 QUERIES = {
@@ -30,12 +34,14 @@ QUERIES = {
 # The tables that jobs keep up, each with the way to read it as it stands.
 VIEWS = {
     "archive": archive_contents,
+    "audit-log": read_audit_log,
     "batches": read_batch_log,
     "feed": read_live_feed,
     "feed-sessions": read_feed_sessions,
     "hours": read_hourly_violations,
     "late-shapes": read_late_blobs,
     "plates": read_frequent_plates,
+    "rejected-edits": lambda spark, table: LiveRegistry(spark, table).rejected_edits(),
     "rejects": read_rejects,
     "shape-totals": read_batch_summary,
     "shape-violations": read_blob_violations,
@@ -81,7 +87,7 @@ def search(
 ) -> DataFrame:
     """Search the registry's violations, cleared or not. Without a filter, all are found."""
     wanted = details.Search(camera, color, license_part, tuple(between) if between else None)
-    return details.search_violations(_details(spark, registry), wanted)
+    return details.search_violations(_details(spark, registry, [_day_of(millis) for millis in between or ()]), wanted)
 
 
 def cameras(spark: SparkSession, *, registry: list[str], group: str | None = None) -> DataFrame:
@@ -100,8 +106,14 @@ def query(spark: SparkSession, *, name: str, tables: str) -> DataFrame:
     return QUERIES[name](spark, tables)
 
 
-def _details(spark: SparkSession, registry: list[str]) -> DataFrame:
-    return details.violation_details(registry_tables(spark, registry))
+def _details(spark: SparkSession, registry: list[str], days: Sequence[date] = ()) -> DataFrame:
+    return details.violation_details(registry_tables(spark, registry, days))
+
+
+def _day_of(epoch_millis: int) -> date:
+    return date.fromordinal(
+        min(max(date(1970, 1, 1).toordinal() + epoch_millis * 1000 // DAY, 1), date.max.toordinal())
+    )
 
 
 COMMANDS = [stats, feed, lookup, open_violations, archived_violations, search, cameras, show, query]
