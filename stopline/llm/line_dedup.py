@@ -122,12 +122,36 @@ def _wordings(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(wordings: DataFrame, similarity: float, pairs: DataFrame) -> DataFrame:
-    """The pairs within the edit distance. Narrow bands go first, as they settle most pairs in linear time."""
     both = pairs.join(wordings, "node").join(wordings.toDF("peer", "other"), "peer")
     allowed = F.floor(F.greatest(F.length("wording"), F.length("other")) * (1 - similarity) + 1e-9).cast("int")
-    bands = F.array_distinct(F.array(*(F.least(allowed, F.lit(band)) for band in (16, 128, 1024)), allowed))
-    within = F.exists(bands, lambda band: F.call_function("levenshtein", F.col("wording"), F.col("other"), band) >= 0)
-    return both.where(within).select("node", "peer")
+    words = F.array(F.split("wording", " "), F.split("other", " "))
+    return both.where(let(words, lambda pair: _within_edits(pair[0], pair[1], allowed))).select("node", "peer")
+
+
+def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether two lines of words are at most ``allowed`` character edits apart.
+
+    Rewriting each word that differs is one way to edit, and settles most pairs in linear time. The others take the
+    quadratic edit distance, but only between the words that they start and end with.
+    """
+
+    def rewriting(word: Column, partner: Column) -> Column:
+        return F.when(word == partner, 0).otherwise(F.greatest(F.length(word), F.length(partner)) + 1)
+
+    def shared_start(words: Column, partners: Column) -> Column:
+        equal = F.array_append(F.zip_with(words, partners, lambda word, partner: word.eqNullSafe(partner)), False)
+        return F.array_position(equal, False).cast("int") - 1
+
+    def between(skips: Column) -> Column:
+        spare = F.least(F.size(one), F.size(other)) - 1
+        head = F.least(skips[0], spare)
+        cut = head + F.least(skips[1], spare - head)
+        middles = (F.array_join(F.slice(words, head + 1, F.size(words) - cut), " ") for words in (one, other))
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    word_by_word = F.aggregate(F.zip_with(one, other, rewriting), F.lit(0), lambda total, cost: total + cost)
+    skips = F.array(shared_start(one, other), shared_start(F.reverse(one), F.reverse(other)))
+    return F.when(word_by_word <= allowed, True).otherwise(let(skips, between))
 
 
 def _part_bits(voters: Column, part: Column) -> Column:
