@@ -27,7 +27,7 @@ MAX_CHANGED_BITS = 8
 
 _SIGN_BIT = -(1 << 63)
 _BYTE_COUNTER_LIMIT = 254
-_LONG_PART = 32
+_LONG_LINE = 256
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -64,16 +64,16 @@ def normal_words(line: Column) -> Column:
 
 def simhash(words: Column) -> Column:
     """The fingerprint of one or more words: bit ``i`` is the majority vote of part ``i % 8`` of them."""
-    size = F.size(words)
-
-    def add_part(fingerprint: Column, part: Column) -> Column:
-        start, end = (F.floor(size / PARTS * edge).cast("int") for edge in (part, part + 1))
-        voters = F.slice(words, start + 1, F.greatest(end - start, F.lit(1)))
+    size, short, long = F.size(words), [], []
+    for part in range(PARTS):
+        start, end = (F.floor(size * (edge / PARTS)).cast("int") for edge in (part, part + 1))
+        count = F.greatest(end - start, F.lit(1))
+        voters = F.slice(words, start + 1, count)
+        short.append(_majority(voters, count, words[start], F.lit(part), PARTS))
         # Counted with their repeats, the commonest words would give all long lines the same bits.
-        voters = F.when(size > PARTS * _LONG_PART, F.array_distinct(voters)).otherwise(voters)
-        return fingerprint.bitwiseOR(let(voters, lambda held: _part_bits(held, part)))
-
-    return F.aggregate(F.lit(list(range(PARTS))), _long(0), add_part)
+        long.append(F.array_distinct(voters))
+    from_long = F.aggregate(F.transform(F.array(long), _part_bits), _long(0), lambda bits, more: bits + more)
+    return F.when(size <= _LONG_LINE, sum(short)).otherwise(from_long)
 
 
 def block_keys(fingerprint: Column) -> Column:
@@ -91,7 +91,7 @@ def close_fingerprints(one: Column, other: Column) -> Column:
 
 def _removals(docs: DataFrame, similarity: float) -> DataFrame:
     """``(doc, line_nos)`` for each document that loses lines. A distinct normalised line is a ``node``."""
-    occurrences = stage(_fingerprinted_lines(docs))
+    occurrences = stage(_fingerprinted_lines(docs)).where("sketch is not null")
     lines = stage(occurrences.groupBy("node", "sketch").agg(F.count("*").alias("copies")))
     members = stage(in_shared_buckets(lines.withColumn("bucket", F.explode(block_keys(F.col("sketch"))))))
     wordings = stage(_wordings(docs, occurrences.join(members, "node", "left_semi")))
@@ -107,9 +107,11 @@ def _removals(docs: DataFrame, similarity: float) -> DataFrame:
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    split = F.posexplode(F.transform(_lines(), lambda line: normal_words(line))).alias("line_no", "words")
-    lines = docs.select(document_key().alias("doc"), "text").select("doc", split).where(F.size("words") > 0)
-    return lines.select("doc", "line_no", F.xxhash64("words").alias("node"), simhash(F.col("words")).alias("sketch"))
+    """Each line's place, ``node`` and ``sketch``. The latter is null for a line without words."""
+    lines = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(_lines()).alias("line_no", "line"))
+    sketch = F.when(F.size("words") > 0, simhash(F.col("words"))).alias("sketch")
+    worded = lines.select("doc", "line_no", normal_words(F.col("line")).alias("words"))
+    return worded.select("doc", "line_no", F.xxhash64("words").alias("node"), sketch)
 
 
 def _wordings(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -156,25 +158,26 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
 
 def _part_bits(voters: Column, part: Column) -> Column:
     """One part's eight bits. Its eight counters share a long, unless the part is too long for that."""
-    wide = sum(_majority(voters, part + skip, 32) for skip in range(0, 32, PARTS))
-    return F.when(F.size(voters) <= _BYTE_COUNTER_LIMIT, _majority(voters, part, PARTS)).otherwise(wide)
+    vote = partial(_majority, voters, F.size(voters), voters[0])
+    wide = sum(vote(part + skip, 32) for skip in range(0, 32, PARTS))
+    return F.when(F.size(voters) <= _BYTE_COUNTER_LIMIT, vote(part, PARTS)).otherwise(wide)
 
 
-def _majority(voters: Column, lowest: Column, width: int) -> Column:
-    """The majority of the voters' hashes in every ``width``-th bit from ``lowest`` on; the first voter breaks ties.
+def _majority(voters: Column, count: Column, first: Column, lowest: Column, width: int) -> Column:
+    """The majority of ``count`` voters' hashes in every ``width``-th bit from ``lowest`` on; the first breaks ties.
 
-    The counters are ``width`` bits wide and start so high that a majority sets their top bit. The sign bit is
+    The counters are ``width`` bits wide and are raised so far that a majority sets their top bit. The sign bit is
     flipped meanwhile, so that the sum never overflows.
     """
-    ones, size = _long(_ones(width)), F.size(voters)
+    ones = _long(_ones(width))
 
     def votes(word: Column) -> Column:
         return F.call_function("shiftrightunsigned", F.xxhash64(word), lowest).bitwiseAND(ones)
 
-    start = _long(_SIGN_BIT) + ones * (_long((1 << width - 1) - 1) - F.shiftright(size, 1))
-    casting = F.when(size % 2 == 0, votes(voters[0])).otherwise(_long(0))
-    counters = F.aggregate(voters, start + casting, lambda total, word: total + votes(word))
-    carried = F.shiftrightunsigned(counters.bitwiseXOR(_long(_SIGN_BIT)), width - 1).bitwiseAND(ones)
+    counters = F.aggregate(voters, _long(_SIGN_BIT), lambda total, word: total + votes(word))
+    casting = F.when(count % 2 == 0, votes(first)).otherwise(_long(0))
+    raised = counters + casting + ones * (_long((1 << width - 1) - 1) - F.shiftright(count, 1))
+    carried = F.shiftrightunsigned(raised.bitwiseXOR(_long(_SIGN_BIT)), width - 1).bitwiseAND(ones)
     return F.call_function("shiftleft", carried, lowest)
 
 
