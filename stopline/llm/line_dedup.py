@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def normal_words(line: Column) -> Column:
     """A line's runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(line), r"[^\p{LD}\p{M}]+"), "")
 
 
 def simhash(words: Column) -> Column:
@@ -92,9 +92,11 @@ def close_fingerprints(one: Column, other: Column) -> Column:
 def _removals(docs: DataFrame, similarity: float) -> DataFrame:
     """``(doc, line_nos)`` for each document that loses lines. A distinct normalised line is a ``node``."""
     occurrences = stage(_fingerprinted_lines(docs)).where("sketch is not null")
-    lines = stage(occurrences.groupBy("node", "sketch").agg(F.count("*").alias("copies")))
-    members = stage(in_shared_buckets(lines.withColumn("bucket", F.explode(block_keys(F.col("sketch"))))))
-    wordings = stage(_wordings(docs, occurrences.join(members, "node", "left_semi")))
+    somewhere = F.first(F.xxhash64("doc")).alias("home"), F.first("line_no").alias("line_no")
+    lines = stage(occurrences.groupBy("node", "sketch").agg(F.count("*").alias("copies"), *somewhere))
+    blocked = lines.select("node", "copies", "sketch", F.explode(block_keys(F.col("sketch"))).alias("bucket"))
+    members = stage(in_shared_buckets(blocked))
+    wordings = stage(_wordings(docs, lines.join(members, "node", "left_semi")))
     groups = linked_groups(members, close_fingerprints, partial(_similar_pairs, wordings, similarity))
 
     exact = lines.where("copies > 1").select("node", F.col("node").alias("root"))
@@ -108,18 +110,18 @@ def _removals(docs: DataFrame, similarity: float) -> DataFrame:
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """Each line's place, ``node`` and ``sketch``. The latter is null for a line without words."""
-    lines = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(_lines()).alias("line_no", "line"))
+    texts = docs.select(document_key().alias("doc"), "text")
+    lines = texts.select("doc", F.posexplode(_lines()).alias("line_no", "line"))
     sketch = F.when(F.size("words") > 0, simhash(F.col("words"))).alias("sketch")
     worded = lines.select("doc", "line_no", normal_words(F.col("line")).alias("words"))
     return worded.select("doc", "line_no", F.xxhash64("words").alias("node"), sketch)
 
 
-def _wordings(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``(node, wording)``, read from one occurrence of each line. Only candidates ever move as text of their own."""
-    samples = occurrences.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("at"))
-    wanted = samples.groupBy("at.doc").agg(F.collect_list(F.struct("node", "at.line_no")).alias("wanted"))
-    found = docs.select(document_key().alias("doc"), "text").join(wanted, "doc").withColumn("lines", _lines())
-    picked = found.select("lines", F.inline("wanted"))
+    wanted = lines.groupBy("home").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+    found = docs.select(F.xxhash64(document_key()).alias("home"), "text").dropDuplicates(["home"]).join(wanted, "home")
+    picked = found.withColumn("lines", _lines()).select("lines", F.inline("wanted"))
     return picked.select("node", F.array_join(normal_words(F.col("lines")[F.col("line_no")]), " ").alias("wording"))
 
 

@@ -44,7 +44,7 @@ def linked_groups(members: DataFrame, alike: Alike, verify: Verify) -> DataFrame
         found = verify(_candidates(led.where("root != other.root"), alike))
         groups = connected_components(found if links is None else links.unionByName(found))
         links = groups.withColumnRenamed("root", "peer")
-        open_members = stage(_still_open(led.where("node != other.node").select(*members.columns), groups))
+        open_members = stage(_still_open(led.where("node != other.node and size > 2").select(*members.columns), groups))
         before, (size, remaining) = remaining, _work_left(open_members)
         if not remaining:
             return groups
@@ -55,7 +55,8 @@ def linked_groups(members: DataFrame, alike: Alike, verify: Verify) -> DataFrame
 def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
     """Each member with its bucket's leader as ``other``. Near copies gather around the text with most copies."""
     claim = F.struct("copies", F.xxhash64("bucket", "node", F.lit(turn)).alias("lot"), "node", "root", "sketch")
-    return lookup(members, members.groupBy("bucket").agg(F.max(claim).alias("other")), "bucket", "inner")
+    leaders = members.groupBy("bucket").agg(F.max(claim).alias("other"), F.count("*").alias("size"))
+    return members.drop("size").join(stage(leaders), "bucket")
 
 
 def _candidates(met: DataFrame, alike: Alike) -> DataFrame:
