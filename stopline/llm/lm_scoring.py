@@ -26,8 +26,8 @@ from stopline.llm.tables import stage, unused_name
 from stopline.llm.words import find, places_within, run_starts
 from stopline.sources.storage import ship_package
 
-CHUNK_BYTES = 8 << 20
-SHARD_GRAMS = 1 << 20
+CHUNK_BYTES = 4 << 20
+SHARD_GRAMS = 1 << 19
 CORE_GRAMS = 1 << 21
 
 _SCORES = "n_tokens: long, n_known: long, unigram_score: double, score: double"
@@ -108,7 +108,7 @@ def score_texts(
     ask = partial(_ask, model.order, core, shards)
     requests = map_batches(chunks.select(chunk, "text"), ask, "shard int, chunk long, wanted binary")
     sharded = model.grams.withColumn("shard", (F.shiftrightunsigned("key", 32) % shards).cast("int"))
-    replies = (
+    replies = stage(
         requests.groupBy("shard")
         .cogroup(sharded.groupBy("shard"))
         .applyInArrow(_answer, "chunk long, keys binary, counts binary, spent binary")

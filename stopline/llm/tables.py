@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 
 from stopline.sources.storage import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 
 
 def stage(table: DataFrame) -> DataFrame:
-    """Materialize a table compactly, and have Spark drop the shuffle files behind it at once.
+    """Materialize a table compactly and in small batches, and have Spark drop the shuffle files behind it at once.
 
     A job of several corpus-sized steps then needs the disk of its largest step, not of all together.
     """
     settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
+        for name, value in _STAGE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(table, "zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def whole_text() -> Column:
