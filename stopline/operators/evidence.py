@@ -52,13 +52,13 @@ def crop_evidence(
                 width, height = codec.size_of(part)
                 red, green, blue = (total / (width * height) for total in raster.channel_sums(part))
                 digest = codec.digest(raster.reversed_channels(part))
-                yield index, (encoder or codec.encode)(part), width, height, blue, green, red, digest
+                yield index, digest, (encoder or codec.encode)(part), width, height, blue, green, red
 
     per_frame = hits.groupBy(*on).agg(F.collect_list(F.struct(*hits.columns)).alias("hits"))
     with_hits = frames.join(broadcast_if_small(hits.select(*on).distinct()), list(on), "left_semi")
-    wanted = deal_out(with_hits, *on).join(per_frame, list(on)).select("picture", "hits", *carried)
-    gives = """index int, crop binary, crop_width int, crop_height int,
-        mean_blue double, mean_green double, mean_red double, crop_sha256 string"""
+    wanted = deal_out(with_hits.join(per_frame, list(on)).select("picture", "hits", *carried))
+    gives = """index int, crop_sha256 string, crop binary, crop_width int, crop_height int,
+        mean_blue double, mean_green double, mean_red double"""
     crops = expand_rows(wanted, crop, takes=["picture"], reads=["hits"], gives=gives)
     return crops.withColumn("hit", F.get("hits", "index")).select("hit.*", *crops.drop("hits", "index").columns)
 

@@ -149,8 +149,8 @@ class StageScope:
         return table
 
 
-def materialize(table: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute a table once, into the shared folder, and read it back.
+def materialize(table: DataFrame, **options: object) -> DataFrame:
+    """Compute a table once, into the shared folder and with these Parquet ``options``, and read it back.
 
     This cuts its lineage in a way that survives lost executors. It also tells Spark the table's true
     size, so that a later join broadcasts it only if it is small.
@@ -158,7 +158,7 @@ def materialize(table: DataFrame, compression: str | None = None) -> DataFrame:
     folder = _StageFolder(table.sparkSession)
     if scope := _open_scope.get():
         scope._folders.append(folder)
-    table.write.parquet(folder.path, compression=compression)
+    table.write.options(**options).parquet(folder.path)
     stored = table.sparkSession.read.schema(table.schema).parquet(folder.path)
     _stage_folders[stored] = folder
     return stored
