@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,5 +62,6 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 def stamp_in_order(folder: Location) -> None:
     """Give the files of a sorted table rising modification times, the order in which a stream reads them."""
-    for millis, name in enumerate(folder.names("part-"), time.time_ns() // 1_000_000):
+    in_order = sorted(folder.names("part-"), key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
+    for millis, name in enumerate(in_order, time.time_ns() // 1_000_000):
         (folder / name).set_modified(millis)
