@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopline.imaging import codec, motion, raster
 from stopline.imaging.codec import Decoder, Encoder
-from stopline.scaling.joins import broadcast_if_small
+from stopline.scaling.joins import MAX_BROADCAST_ROWS
 from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import BOX, FRAME_KEY
 from stopline.settings import RED_LIGHT, RED_LIGHT_EVIDENCE_ZOOM, WORKING_SIZE
@@ -55,8 +55,9 @@ def crop_evidence(
                 yield index, digest, (encoder or codec.encode)(part), width, height, blue, green, red
 
     per_frame = hits.groupBy(*on).agg(F.collect_list(F.struct(*hits.columns)).alias("hits"))
-    with_hits = frames.join(broadcast_if_small(hits.select(*on).distinct()), list(on), "left_semi")
-    wanted = deal_out(with_hits.join(per_frame, list(on)).select("picture", "hits", *carried))
+    if hits.count() <= MAX_BROADCAST_ROWS:
+        per_frame = F.broadcast(per_frame)
+    wanted = deal_out(frames.join(per_frame, list(on)).select("picture", "hits", *carried))
     gives = """index int, crop_sha256 string, crop binary, crop_width int, crop_height int,
         mean_blue double, mean_green double, mean_red double"""
     crops = expand_rows(wanted, crop, takes=["picture"], reads=["hits"], gives=gives)

@@ -1,7 +1,7 @@
 """Both detectors on a stream of frames. Only the steps that need a camera's past run per camera.
 
-1. ``cut_parts`` screens records on any core. A frame stays one encoded part, unless its camera is named as busy.
-   Then it is decoded here, and a direction frame is cut into bands that separate tasks learn.
+1. ``cut_parts`` screens records on any core. A red-light frame gains its small working picture. A direction frame
+   stays encoded, unless its camera is named as busy; then it is cut into bands that separate tasks learn.
 2. ``mask_parts`` keeps the background of each part of each camera in Spark's state store, and gives small masks.
 3. ``find_vehicles`` cleans the masks and finds their shapes, frame by frame on any core.
 4. ``follow_tracks`` streams through each camera's boxes. A query can have only one step with keyed state, so the
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -58,18 +58,20 @@ _ROWS_AT_ONCE = 64
 def cut_parts(
     records: DataFrame, cameras: DataFrame, busy_cameras: Sequence[str] = (), decoder: Decoder | None = None
 ) -> DataFrame:
-    """Each record's parts. Part 0 has the ``picture``, or a reject's bytes; those of busy cameras have ``pixels``."""
+    """Each record's parts. Part 0 has the ``picture``, or a reject's bytes; a prepared part has ``pixels``."""
 
     def cut(picture: bytes | None, reason: str | None, detector: str | None, busy: bool) -> Iterator[tuple]:
-        if reason or not motion.is_full_frame(picture, decoder):
-            yield reason or BAD_IMAGE, 0, None, None
-        elif not busy:
-            yield None, 0, picture, None
+        frame = motion.full_frame(picture, decoder) if not reason and (busy or detector == RED_LIGHT) else None
+        if frame is None:
+            usable = not reason and motion.is_full_frame(picture, decoder)
+            yield (None, 0, picture, None) if usable else (reason or BAD_IMAGE, 0, None, None)
+        elif detector == RED_LIGHT:
+            yield None, 0, picture, codec.pack(motion.working_picture(frame))
         else:
-            for part, pixels in enumerate(_packed_parts(motion.full_frame(picture, decoder), detector)):
+            for part, pixels in enumerate(cut_bands(frame, _BANDS)):
                 yield None, part, None if part else picture, pixels
 
-    screened = screen_envelopes(parse_frame_messages(deal_out(records) if busy_cameras else records), cameras)
+    screened = screen_envelopes(parse_frame_messages(deal_out(records)), cameras)
     configured = screened.join(camera_config(cameras), "camera_id", "left").select(
         *screened.drop("arrived_at", "light", "frame_time").columns,
         F.unix_micros("arrived_at").alias("arrived_us"),
@@ -130,15 +132,12 @@ def find_vehicles(masked: DataFrame) -> DataFrame:
 
 
 def follow_tracks(vehicles: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The vehicles that are hits, and for each direction camera one more row with its live ``tracks``."""
-    tracked = union_all([tracks, vehicles.where(F.col("detector") == DIRECTION)])
-    closing = tracked.select("camera_id", F.lit(True).alias("closing"))
-    in_order = deal_out(union_all([tracked, closing]), "camera_id").sortWithinPartitions(
-        "camera_id", "closing", "seq", "blob_idx"
-    )
-    reads = ["camera_id", "down_line", *POINT_FIELDS]
-    crossing = expand_rows(in_order, _Crossings(), takes=["tracks", "closing"], reads=reads, gives="tracks string")
-    return union_all([crossing, vehicles.where(F.col("detector") == RED_LIGHT)])
+    """The vehicles that are hits, and for each camera that has any, one more row with its live ``tracks``."""
+    in_order = Window.partitionBy("camera_id").orderBy("seq", "blob_idx")
+    last = F.lead(F.lit(False), default=True).over(in_order)
+    rows = deal_out(union_all([tracks, vehicles]), "camera_id").withColumn("last", last)
+    reads = ["camera_id", "detector", "down_line", *POINT_FIELDS]
+    return expand_rows(rows, _Crossings(), takes=["tracks", "last"], reads=reads, gives="tracks string")
 
 
 def crop_hits(masked: DataFrame, hits: DataFrame, decoder: Decoder | None, encoder: Encoder | None) -> DataFrame:
@@ -148,10 +147,6 @@ def crop_hits(masked: DataFrame, hits: DataFrame, decoder: Decoder | None, encod
     return crop_evidence(frames, numbered, RECORD_KEY, decoder=decoder, encoder=encoder, carried=["frame_time"])
 
 
-def _packed_parts(frame: np.ndarray, detector: str) -> list[bytes]:
-    return [codec.pack(motion.working_picture(frame))] if detector == RED_LIGHT else cut_bands(frame, _BANDS)
-
-
 def _part_key() -> Column:
     """Names a camera's part, with a salt that keeps its bands from being hashed into the same task."""
     band = F.when((F.col("detector") == DIRECTION) & F.col("pixels").isNotNull(), F.col("part"))
@@ -197,11 +192,11 @@ class _Camera:
         if part.msg_partition in self.offsets and part.msg_offset <= self.offsets[part.msg_partition]:
             return None if part.digest in self.recent else LATE, False, 0, None
         self.offsets[part.msg_partition], self.recent[part.digest] = part.msg_offset, None
-        frame = None if part.pixels else motion.full_frame(part.picture, self.decoder)
         if isinstance(self.model, Mixture):
-            mask = self.model.learn(codec.unpack(part.pixels) if part.pixels else frame)
+            pixels = codec.unpack(part.pixels) if part.pixels else motion.full_frame(part.picture, self.decoder)
+            mask = self.model.learn(pixels)
             return None, True, self.model.frames, codec.pack(mask) if part.pixels or mask.any() else None
-        mask, vehicles = self.model.compare(part.pixels or _packed_parts(frame, RED_LIGHT)[0])
+        mask, vehicles = self.model.compare(part.pixels)
         return None, True, 0, codec.pack(mask) if vehicles and json.loads(part.facts)["light"] == RED else None
 
     def save(self) -> tuple[dict, bytes, bytes | None]:
@@ -210,20 +205,21 @@ class _Camera:
 
 
 class _Crossings:
-    """Takes each camera's rows in order: its live tracks if it has any, its vehicles, and then closing rows."""
+    """Takes each camera's rows in order: its live tracks if it has any, and then its vehicles."""
 
     def __init__(self):
-        self.camera, self.tracker = None, None
+        self.camera, self.tracker = None, Tracker()
 
     def __call__(
-        self, live: str | None, closing: bool | None, camera: str, line: float, *point: int
+        self, live: str | None, last: bool, camera: str, detector: str | None, line: float, *point: int
     ) -> Iterator[tuple]:
         if camera != self.camera:
             self.camera, self.tracker = camera, Tracker(json.loads(live or "[]"))
-        if closing and self.tracker:
+        if detector == RED_LIGHT or (detector == DIRECTION and self._crosses(point, line)):
+            yield (None,)
+        if last and self.tracker.live:
             yield (json.dumps(self.tracker.live),)
-            self.tracker = None
-        elif not closing and live is None:
-            [(_, p1, p2, _)] = self.tracker.follow([point])
-            if p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get):
-                yield (None,)
+
+    def _crosses(self, point: Sequence[int], line: float) -> bool:
+        [(_, p1, p2, _)] = self.tracker.follow([point])
+        return p2 is not None and rules.crossed_down({"p1": p1, "p2": p2, "down_line": line}.get)

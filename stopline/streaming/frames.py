@@ -63,19 +63,20 @@ def start_frame_violations(
             return docs.count()
 
     def detect(parts: DataFrame, batch_id: int, tracking: bool) -> int:
-        spark = parts.sparkSession
-        with cached(detectors.find_vehicles(parts)) as vehicles:
-            if not tracking:
+        spark, vehicles = parts.sparkSession, detectors.find_vehicles(parts)
+        if not tracking:
+            with cached(vehicles):
                 return store_hits(parts, vehicles)
-            handed_on = newest_version(spark, live_tracks, below=batch_id)
-            tracks = read_version(spark, live_tracks, detectors.LIVE_TRACKS, handed_on)
-            with cached(detectors.follow_tracks(vehicles, tracks)) as findings:
-                next_tracks = findings.select(tracks.columns).dropna().repartition(1)
-                return concurrently(
-                    spark,
-                    lambda: store_hits(parts, findings.where("tracks is null")),
-                    lambda: write_version(next_tracks, live_tracks, batch_id),
-                )[0]
+        handed_on = newest_version(spark, live_tracks, below=batch_id)
+        tracks = read_version(spark, live_tracks, detectors.LIVE_TRACKS, handed_on)
+        with cached(detectors.follow_tracks(vehicles, tracks)) as findings:
+            next_tracks = findings.select(tracks.columns).dropna().repartition(1)
+            n_violations, _ = concurrently(
+                spark,
+                lambda: store_hits(parts, findings.where("tracks is null")),
+                lambda: write_version(next_tracks, live_tracks, batch_id),
+            )
+            return n_violations
 
     def deliver(parts: DataFrame, batch_id: int) -> None:
         spark = parts.sparkSession
