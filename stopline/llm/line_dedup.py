@@ -94,8 +94,8 @@ def _removals(docs: DataFrame, similarity: float) -> DataFrame:
     occurrences = stage(_fingerprinted_lines(docs)).where("sketch is not null")
     somewhere = F.first(F.xxhash64("doc")).alias("home"), F.first("line_no").alias("line_no")
     lines = stage(occurrences.groupBy("node", "sketch").agg(F.count("*").alias("copies"), *somewhere))
-    blocked = lines.select("node", "copies", "sketch", F.explode(block_keys(F.col("sketch"))).alias("bucket"))
-    members = stage(in_shared_buckets(blocked))
+    bucket = F.explode(block_keys(F.col("sketch"))).alias("bucket")
+    members = stage(in_shared_buckets(lines.select("node", F.col("copies").alias("centrality"), "sketch", bucket)))
     wordings = stage(_wordings(docs, lines.join(members, "node", "left_semi")))
     groups = linked_groups(members, close_fingerprints, partial(_similar_pairs, wordings, similarity))
 
@@ -129,7 +129,7 @@ def _similar_pairs(wordings: DataFrame, similarity: float, pairs: DataFrame) ->
     both = pairs.join(wordings, "node").join(wordings.toDF("peer", "other"), "peer")
     allowed = F.floor(F.greatest(F.length("wording"), F.length("other")) * (1 - similarity) + 1e-9).cast("int")
     words = F.array(F.split("wording", " "), F.split("other", " "))
-    return both.where(let(words, lambda pair: _within_edits(pair[0], pair[1], allowed))).select("node", "peer")
+    return both.where(let(words, lambda pair: _within_edits(pair[0], pair[1], allowed))).select(pairs.columns)
 
 
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:

@@ -26,42 +26,52 @@ Verify = Callable[[DataFrame], DataFrame]
 def in_shared_buckets(members: DataFrame) -> DataFrame:
     """The rows whose ``bucket`` has another row."""
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return members.join(stage(shared), "bucket", "left_semi")
+    return members.join(stage(shared).hint("shuffle_hash"), "bucket", "left_semi")
 
 
 def linked_groups(members: DataFrame, alike: Alike, verify: Verify) -> DataFrame:
     """``(node, root)`` for each node that is connected to a lower one; ``root`` is the lowest of its group.
 
-    ``members`` has ``bucket``, ``node``, the node's number of ``copies`` and a small ``sketch`` of it. Two nodes
-    are linked if they share a bucket, their sketches are ``alike``, and ``verify`` keeps their ``(node, peer)`` row.
+    ``members`` has ``bucket``, ``node``, a guess at the node's ``centrality``, and a small ``sketch``. Two nodes
+    are linked if they share a bucket, their sketches are ``alike``, and ``verify`` keeps their row in a table of
+    pairs, which names them as ``node`` and ``peer``.
 
     In each turn, one member of each bucket is compared with the others and retires. A bucket closes once its
     members are connected. When few comparisons remain, or turns no longer halve them, all of those are made at once.
     """
-    open_members, links, remaining = members.withColumn("root", F.col("node")), None, None
+    open_members, groups, remaining = members.withColumn("root", F.col("node")), None, None
     for turn in count():
         led = _with_leaders(open_members, turn)
-        found = verify(_candidates(led.where("root != other.root"), alike))
-        groups = connected_components(found if links is None else links.unionByName(found))
-        links = groups.withColumnRenamed("root", "peer")
-        open_members = stage(_still_open(led.where("node != other.node and size > 2").select(*members.columns), groups))
+        groups = _merged(groups, verify(_candidates(led.where("root != other.root"), alike)))
+        staying = led.where("node != other.node and size > 2").select(*members.columns)
+        open_members = stage(_still_open(staying, groups))
         before, (size, remaining) = remaining, _work_left(open_members)
         if not remaining:
             return groups
         if remaining <= _FEW_PARTNERS * size or (before and 2 * remaining > before):
-            return connected_components(links.unionByName(verify(_candidates(_across_groups(open_members), alike))))
+            return _merged(groups, verify(_candidates(_across_groups(open_members), alike)))
+
+
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups after more links. Each group takes part as its root alone."""
+    moves = connected_components(links.selectExpr("root as node", "peer_root as peer"))
+    if groups is None:
+        return moves
+    moved = groups.join(moves.toDF("root", "new"), "root", "left")
+    return stage(moved.select("node", F.coalesce("new", "root").alias("root")).unionByName(moves))
 
 
 def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with its bucket's leader as ``other``. Near copies gather around the text with most copies."""
-    claim = F.struct("copies", F.xxhash64("bucket", "node", F.lit(turn)).alias("lot"), "node", "root", "sketch")
+    """Each member with its bucket's leader as ``other``. The most central member is likeliest to link the rest."""
+    claim = F.struct("centrality", F.xxhash64("bucket", "node", F.lit(turn)).alias("lot"), "node", "root", "sketch")
     leaders = members.groupBy("bucket").agg(F.max(claim).alias("other"), F.count("*").alias("size"))
     return members.drop("size").join(stage(leaders), "bucket")
 
 
 def _candidates(met: DataFrame, alike: Alike) -> DataFrame:
-    ends = F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("peer")
-    return met.where(alike(F.col("sketch"), F.col("other.sketch"))).select(*ends).distinct()
+    ends = F.struct("node", "root"), F.struct("other.node", "other.root")
+    pairs = met.where(alike(F.col("sketch"), F.col("other.sketch"))).select(F.greatest(*ends), F.least(*ends))
+    return pairs.toDF("a", "b").selectExpr("a.node", "b.node as peer", "a.root", "b.root as peer_root").distinct()
 
 
 def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:

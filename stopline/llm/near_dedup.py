@@ -28,6 +28,7 @@ from stopline.sources.storage import StageScope
 
 REGISTERS = 256
 _SKETCH_LONGS = REGISTERS // 32
+_SLACK = 1e-9
 _EVEN_BITS = 0x5555555555555555
 
 
@@ -155,10 +156,11 @@ def _memberships(docs: DataFrame, likeness: Likeness) -> DataFrame:
         signed = stage(map_texts(texts, partial(_sign, likeness), gives).drop("text"))
         summary = F.count("*").alias("copies"), F.min(F.struct("doc", "bands", "sketch")).alias("first")
         nodes = stage(signed.groupBy("node").agg(*summary).select("node", "copies", "first.*"))
-        banded = in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
-        members = stage(banded.join(nodes.select("node", "copies", "sketch"), "node"))
-        wanted = nodes.join(members, "node", "left_semi").select("doc", "node")
-        wordings = stage(texts.join(wanted, "doc").select("node", readable_text().alias("text")).distinct())
+        banded = stage(in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket"))))
+        candidates = texts.dropDuplicates(["doc"]).join(nodes.join(banded, "node", "left_semi"), "doc")
+        numbered = F.monotonically_increasing_id().alias("number")
+        wordings = stage(candidates.select("node", "sketch", numbered, readable_text().alias("text")))
+        members = stage(banded.join(_plausible(wordings, likeness), "node"))
         groups = linked_groups(members, partial(_alike, likeness), partial(_similar_pairs, wordings, likeness))
 
         rooted = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -178,17 +180,42 @@ def _sign(likeness: Likeness, texts: pa.Array) -> Columns:
     return digests, bands.view(np.int64).tolist(), sketch.view(np.int64).tolist()
 
 
+def _plausible(wordings: DataFrame, likeness: Likeness) -> DataFrame:
+    """The candidates that have not too much of their own, with that ``excess`` in their ``sketch``.
+
+    The excess is the weight of the shingles that no other candidate has, over the weight of the rest. Two texts are
+    at most ``1 / (1 + their excesses)`` alike. So the many texts that only share a passage are never compared.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        shingles = weighted_shingles(batch["text"], likeness.shingle_words)
+        owners = np.repeat(np.arange(len(batch)), np.diff(shingles.bounds))
+        shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
+        return batch["number"].take(owners), shingles.keys.view(np.int64), shares
+
+    listed = map_pieces(wordings.select("number", "text"), list_shingles, "number long, key long, share double")
+    holder = F.min("number").alias("number"), F.min("share").alias("share")
+    counted = listed.groupBy("key").agg(F.count("*").alias("n"), *holder)
+    own = counted.where("n = 1").groupBy("number").agg(F.sum("share").alias("own"))
+    weighed = wordings.join(own, "number", "left").fillna({"own": 0.0})
+    linkable = weighed.where(1 - F.col("own") >= likeness.threshold - _SLACK)
+    excess = (F.col("own") / (1 - F.col("own"))).alias("excess")
+    return linkable.select("node", (-excess).alias("centrality"), F.struct("sketch", excess).alias("sketch"))
+
+
 def _alike(likeness: Likeness, one: Column, other: Column) -> Column:
-    changes = (one[place].bitwiseXOR(other[place]) for place in range(_SKETCH_LONGS))
+    changes = (one["sketch"][place].bitwiseXOR(other["sketch"][place]) for place in range(_SKETCH_LONGS))
     mismatches = (F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(_EVEN_BITS)) for bits in changes)
-    return sum(mismatches) <= likeness.max_mismatches()
+    reachable = 1 / (1 + one["excess"] + other["excess"]) >= likeness.threshold - _SLACK
+    return reachable & (sum(mismatches) <= likeness.max_mismatches())
 
 
 def _similar_pairs(wordings: DataFrame, likeness: Likeness, pairs: DataFrame) -> DataFrame:
     def keep_similar(batch: pa.RecordBatch) -> Columns:
         ones, others = (weighted_shingles(batch[name], likeness.shingle_words) for name in ("text", "other"))
         scores = np.array([probability_jaccard(ones.of(pair), others.of(pair)) for pair in range(len(batch))])
-        return batch.select(["node", "peer"]).filter(scores >= likeness.threshold - 1e-9).columns
+        return batch.select(columns).filter(scores >= likeness.threshold - _SLACK).columns
 
-    both = pairs.join(wordings, "node").join(wordings.toDF("peer", "other"), "peer")
-    return map_pieces(both, keep_similar, "node binary, peer binary")
+    texts, columns = wordings.select("node", "text"), pairs.columns
+    both = pairs.join(texts, "node").join(texts.toDF("peer", "other"), "peer")
+    return map_pieces(both, keep_similar, pairs.schema.toNullable().toDDL())

@@ -39,6 +39,15 @@ def test_two_replaced_words_always_leave_a_shared_block(spark):
     assert {row[0] for row in met.collect()} == {True}
 
 
+def test_the_shortcuts_agree_with_the_edit_distance(spark):
+    rng = random.Random(1)
+    lines = [" ".join(rng.choices(["a", "ab", "bbb"], k=rng.randint(1, 7))) for _ in range(40)]
+    pairs = spark.createDataFrame(list(combinations(lines, 2)), "a string, b string").where("a != b")
+    for spare, expected in (0, True), (-1, False):
+        within = line_dedup._within_edits(F.split("a", " "), F.split("b", " "), F.levenshtein("a", "b") + spare)
+        assert {row[0] for row in pairs.select(within).collect()} == {expected}
+
+
 def test_equals_comparing_all_pairs_of_lines(spark):
     rng = random.Random(3)
     bases = [prose(seed, rng.randint(8, 40)).encode("ascii", "ignore").decode() for seed in range(40)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stopline.llm.linking import linked_groups
 from tests.llm.plain import lowest_connected
 
-MEMBERS = "bucket long, node long, copies long, sketch long"
+MEMBERS = "bucket long, node long, centrality long, sketch long"
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -25,7 +25,7 @@ def test_groups_equal_those_of_all_pairs_in_each_bucket(spark, seed):
 
 
 def test_a_large_group_costs_one_comparison_a_member(spark):
-    members = spark.range(20_000).selectExpr("0L as bucket", "id as node", "1L as copies", "id as sketch")
+    members = spark.range(20_000).selectExpr("0L as bucket", "id as node", "1L as centrality", "id as sketch")
     compared = []
 
     def verify(pairs):

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stopline.llm import near_dedup
 from stopline.llm.near_dedup import (
     REGISTERS,
     drop_near_duplicates,
@@ -72,3 +73,12 @@ def test_one_row_of_each_class_stays(spark):
     rows = [*crowd, (None, prose("crowd", 200)), (1, "again"), (1, "again"), (2, "one"), (2, "two"), (None, "alone")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([crowd[0], *rows[-4:]])
+
+
+def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
+    compared, similar_pairs = [], near_dedup._similar_pairs
+    monkeypatch.setattr(
+        near_dedup, "_similar_pairs", lambda *its: compared.append(its[-1].count()) or similar_pairs(*its)
+    )
+    docs = documents(spark, [f"{prose(seed, 14 + seed % 30)} {prose('passage', 100)}" for seed in range(1000)])
+    assert near_duplicate_classes(docs).where("class_size = 1").count() == 1000 and not any(compared)

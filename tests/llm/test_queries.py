@@ -79,7 +79,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     docs = [(doc_id, text, "xx", "web", len(text)) for doc_id, text in enumerate(texts)]
     folder = save(spark, tmp_path, docs, [(n, int(n >= 40)) for n in range(50)], [(0, prose("test", 20))])
-    mixed = {row.doc_id: row.text for row in corpus_pipeline.run(spark, folder).collect()}
+    mixed = {row.doc_id: row.text for row in corpus_pipeline.run(spark, folder).where("repeat = 0").collect()}
     assert mixed == {0: texts[0]} | {n: f"{prose(n, 60)}." for n in range(1, 40)}
 
 
