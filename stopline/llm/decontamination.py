@@ -59,6 +59,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     seeds span. Positions beyond either text count as substitutions. An item too short for that must occur whole,
     and one shorter than every mask is too common a phrase to count. Null and empty texts overlap nothing. Repeated
     items count once, an item without an id still contaminates, and repeated documents each get the result.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     with StageScope() as scope:
         found = scope.keep(stage(_overlaps(docs, benchmark, rule)))

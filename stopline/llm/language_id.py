@@ -113,6 +113,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Ties go to the first language. A text without letters, and any text if no language was learned, is ``und`` with
     a score of 0. Only the text is read, so repeated rows get equal results.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -41,6 +41,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     A group's line stays where ``doc_id`` (nulls last) and then the line number are lowest. Lines without letters
     or digits always stay, and so does a null text. A text that loses all lines becomes empty. Rows equal in id
     and text count as one document and get the same result; rows that only share an id are different documents.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     with StageScope() as scope:
         removals = scope.keep(stage(_removals(docs, similarity)))

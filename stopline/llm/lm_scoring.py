@@ -95,6 +95,7 @@ def score_texts(
     ``score`` is the model's, and ``unigram_score`` that of single words with add-one smoothing. A null or empty text
     is one end token. A model of no texts gives every token a probability of 1. Only the text is read, so repeated
     rows get equal results. The two sizes bound a task's memory and never change the result.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
     chunk, scores, measured = unused_name(docs, "chunk"), unused_name(docs, "scores"), Observation()

@@ -62,6 +62,7 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     ``weights`` maps sources to weights (0 if absent), or gives the weights of all sources in code point order, null
     last. Null and empty texts have size 0. Every row is a document of its own, whatever its id, and no other column
     is read. The result depends on the seed, but not on row order or partitioning.
+    An empty table gives an empty mix.
     """
     with StageScope() as scope:
         sized = stage(_sized(docs, recipe.seed))

@@ -80,6 +80,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, effort: Eff
 
     Queries take part under the same conditions as entries, and never find their own id. An id that several rows
     share counts once, at the smallest of their distances.
+    An empty index, or no queries, give an empty table.
     """
     asked = stage(_with_nearest(_usable(queries), index.pivots, max(index.shape.depth, effort.probes)))
     postings, entry_blocks = _filed(index.entries, index.shape.files, effort.block_rows)

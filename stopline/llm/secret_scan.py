@@ -59,6 +59,7 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] = ()) -> DataFrame:
     a mask such as ``xxxxxx``, or just a word. Spans of different kinds may overlap.
 
     Null and empty texts have no secrets. Only the text is read, so repeated rows get equal results.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     words = dict.fromkeys([*COMMON_PASSWORDS, *dictionary])
     ranks = docs.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(words, 1)})

@@ -97,6 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Those have a ``start`` and ``end`` in code points and a ``score``: every sentence that reaches the threshold,
     and always the worst of a document that does. A null or empty text has no sentences and scores 0. Only the text
     is read, so repeated rows get equal results.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
 
     def score(texts: pa.Array) -> Columns:
