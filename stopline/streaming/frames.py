@@ -47,8 +47,8 @@ def start_frame_violations(
     after its camera has passed its offset is set aside as ``late``, unless it is a recent one delivered again. A long
     backlog is better given to the backfill job, which gives the same documents.
 
-    Name as ``busy_cameras`` those that one core cannot keep up with. This changes no result, but a direction camera
-    that joins or leaves the list learns its background anew.
+    Name as ``busy_cameras`` the direction cameras that one core cannot keep up with. This changes no result, but a
+    camera that joins or leaves the list learns its background anew.
     """
     live_tracks = f"{checkpoint}/live_tracks"
     # One run never finds a hit twice, so only what was stored before it can hold one of its documents.
