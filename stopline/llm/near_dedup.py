@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,6 +29,7 @@ from stopline.sources.storage import StageScope
 
 REGISTERS = 256
 _SKETCH_LONGS = REGISTERS // 32
+_PARITY_LONGS = 16
 _SLACK = 1e-9
 _EVEN_BITS = 0x5555555555555555
 
@@ -69,6 +71,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Words stand between white space and are compared in lower case. A text shorter than a shingle is one shingle,
     so all null, empty and blank texts form one class. A repeated row is a copy like any other. ``class_id`` is null
     only if no member has an id.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
     return annotate(
         docs,
@@ -197,17 +200,43 @@ def _plausible(wordings: DataFrame, likeness: Likeness) -> DataFrame:
     holder = F.min("number").alias("number"), F.min("share").alias("share")
     counted = listed.groupBy("key").agg(F.count("*").alias("n"), *holder)
     own = counted.where("n = 1").groupBy("number").agg(F.sum("share").alias("own"))
-    weighed = wordings.join(own, "number", "left").fillna({"own": 0.0})
+    tallied = map_texts(wordings, partial(_tally, likeness), "parities array<long>, n_keys long, weight long")
+    weighed = tallied.drop("text").join(own, "number", "left").fillna({"own": 0.0})
     linkable = weighed.where(1 - F.col("own") >= likeness.threshold - _SLACK)
     excess = (F.col("own") / (1 - F.col("own"))).alias("excess")
-    return linkable.select("node", (-excess).alias("centrality"), F.struct("sketch", excess).alias("sketch"))
+    sketch = F.struct(F.col("sketch").alias("registers"), excess, "parities", "n_keys", "weight")
+    return linkable.select("node", (-excess).alias("centrality"), sketch.alias("sketch"))
+
+
+def _tally(likeness: Likeness, texts: pa.Array) -> Columns:
+    """Each text's number of shingles, their weight, and ``parities`` in which each of them flips one bit."""
+    shingles = weighted_shingles(texts, likeness.shingle_words)
+    owners = np.repeat(np.arange(len(texts)), np.diff(shingles.bounds))
+    parities = np.zeros((len(texts), _PARITY_LONGS), np.uint64)
+    np.bitwise_xor.at(parities, (owners, (shingles.keys >> 6) % _PARITY_LONGS), np.uint64(1) << (shingles.keys & 63))
+    weights = np.add.reduceat(shingles.weights, shingles.bounds[:-1])
+    return parities.view(np.int64).tolist(), np.diff(shingles.bounds), weights
 
 
 def _alike(likeness: Likeness, one: Column, other: Column) -> Column:
-    changes = (one["sketch"][place].bitwiseXOR(other["sketch"][place]) for place in range(_SKETCH_LONGS))
-    mismatches = (F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(_EVEN_BITS)) for bits in changes)
-    reachable = 1 / (1 + one["excess"] + other["excess"]) >= likeness.threshold - _SLACK
-    return reachable & (sum(mismatches) <= likeness.max_mismatches())
+    """Whether the registers agree well enough, and the threshold is within reach of the texts' excesses.
+
+    Each parity that differs proves a shingle that only one of the two has (Sandes et al. 2020). For short texts, that
+    tells their excesses over each other almost exactly.
+    """
+
+    def changes(field: str, longs: int) -> Iterator[Column]:
+        return (one[field][place].bitwiseXOR(other[field][place]) for place in range(longs))
+
+    def excess(text: Column, partner: Column) -> Column:
+        own = (unshared + text["n_keys"] - partner["n_keys"]) / 2
+        return F.greatest(text["excess"], F.try_divide(own, text["weight"] - own))
+
+    folded = (bits.bitwiseOR(F.shiftrightunsigned(bits, 1)) for bits in changes("registers", _SKETCH_LONGS))
+    mismatches = sum(F.bit_count(bits.bitwiseAND(_EVEN_BITS)) for bits in folded)
+    unshared = sum(map(F.bit_count, changes("parities", _PARITY_LONGS)))
+    reachable = 1 / (1 + excess(one, other) + excess(other, one)) >= likeness.threshold - _SLACK
+    return (mismatches <= likeness.max_mismatches()) & reachable
 
 
 def _similar_pairs(wordings: DataFrame, likeness: Likeness, pairs: DataFrame) -> DataFrame:

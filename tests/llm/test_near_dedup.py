@@ -82,3 +82,15 @@ def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
     )
     docs = documents(spark, [f"{prose(seed, 14 + seed % 30)} {prose('passage', 100)}" for seed in range(1000)])
     assert near_duplicate_classes(docs).where("class_size = 1").count() == 1000 and not any(compared)
+
+
+def test_near_copies_just_below_the_threshold_are_told_apart_without_their_texts(spark, monkeypatch):
+    compared, similar_pairs = [], near_dedup._similar_pairs
+    monkeypatch.setattr(
+        near_dedup, "_similar_pairs", lambda *its: compared.append(its[-1].count()) or similar_pairs(*its)
+    )
+    # Texts with one edit in common are 0.77 alike, so they pass only if their parities collide twice.
+    texts = [replaced(prose("base", 80), places) for places in combinations(range(5, 75, 5), 2)]
+    similar = sum(len(set(a) & set(b)) for a, b in combinations(combinations(range(14), 2), 2))
+    assert near_duplicate_classes(documents(spark, texts)).where("class_size = 1").count() == len(texts)
+    assert sum(compared) < similar / 5
