@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stopline.llm.anchors import anchor_range, find_anchors
@@ -30,6 +30,9 @@ from stopline.scaling.tasks import deal_out
 from stopline.sources.storage import StageScope, release
 
 _SPANS = "array<struct<start: int, end: int>>"
+_PREFIX = "struct<doubled: int, rank: long>"
+# Texts meet their tied suffixes on shelves of 128.
+_SHELF_BITS = 7
 _VARIANT = ["prefix", "lead", "windows", "flanks"]
 
 
@@ -77,13 +80,15 @@ def _tied_suffixes(texts: DataFrame, window: int) -> DataFrame:
     ranked, settled = _rerank(map_pieces(texts.select("text_no", "text"), partial(_phrases, window), gives)), []
     for doubled in count():
         done = ranked.where((F.col("doublings") == doubled) & (F.col("windows") > 0))
-        settled.append(done.withColumn("prefix", F.struct(F.lit(doubled).alias("doubled"), "rank")))
+        settled.append(done.withColumn("prefix", F.struct(F.lit(doubled), "rank").cast(_PREFIX)))
         growing = ranked.where(F.col("doublings") > doubled)
         if growing.isEmpty():
             return union_all(settled)
         ahead = ranked.select("text_no", F.col("start").alias("end"), F.struct("rank", "end").alias("ahead"))
         longer = {"key": F.struct("rank", F.col("ahead.rank").alias("next_rank")), "end": F.col("ahead.end")}
-        pairs = stage(growing.join(ahead, ["text_no", "end"]).withColumns(longer).drop("rank", "ahead"))
+        pairs = stage(
+            growing.join(ahead.hint("shuffle_hash"), ["text_no", "end"]).withColumns(longer).drop("rank", "ahead")
+        )
         ranked = _rerank(pairs)
         release(pairs)
 
@@ -107,18 +112,20 @@ def _phrases(window: int, batch: pa.RecordBatch) -> Columns:
 def _with_flanks(suffixes: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Each suffix's ``windows`` from ``first`` on, as ``flanks``: all their bytes but those of the ranked prefix."""
 
-    def cut_out(batch: pa.RecordBatch) -> Columns:
-        owners, contents = batch["tied"].value_parent_indices().to_numpy(), batch["text"].to_pylist()
-        prefixes, *numbers = batch["tied"].flatten().flatten()
-        starts, ends, leads, windows = (column.to_numpy() for column in numbers)
+    def cut_out(tied: pa.Table, own: pa.Table) -> pa.Table:
+        contents = dict(zip(own["text_no"].to_pylist(), own["text"].to_pylist()))
+        owners, starts, ends, leads, windows = (tied[name].to_numpy() for name in described[:-1])
         edges = np.column_stack([owners, starts - leads, starts, ends, starts - leads + windows - 1 + window]).tolist()
         flanks = [contents[text][first:start] + contents[text][end:last] for text, first, start, end, last in edges]
-        return batch["text_no"].take(owners), starts - leads, prefixes, leads, windows, flanks
+        kept = tied.select(["text_no", "prefix", "lead", "windows"]).append_column("first", pa.array(starts - leads))
+        return kept.append_column("flanks", pa.array(flanks, pa.binary()))
+
+    def by_shelf(table: DataFrame, *columns: str) -> GroupedData:
+        return table.select(*columns, F.shiftright("text_no", _SHELF_BITS).alias("shelf")).groupBy("shelf")
 
-    tied = F.collect_list(F.struct("prefix", "start", "end", "lead", "windows")).alias("tied")
-    both = texts.select("text_no", "text").join(suffixes.groupBy("text_no").agg(tied), "text_no")
-    gives = "text_no long, first int, prefix struct<doubled: int, rank: long>, lead int, windows int, flanks binary"
-    return map_pieces(both, cut_out, gives)
+    described = "text_no", "start", "end", "lead", "windows", "prefix"
+    gives = f"text_no long, prefix {_PREFIX}, lead int, windows int, first int, flanks binary"
+    return by_shelf(suffixes, *described).cogroup(by_shelf(texts, "text_no", "text")).applyInArrow(cut_out, gives)
 
 
 def _repeated_windows(runs: DataFrame, window: int, max_group: int) -> DataFrame:

@@ -14,6 +14,8 @@ _STAGE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
+# Intermediate tables are mostly hashes and positions, on which a dictionary is wasted work.
+_STAGE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": False}
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def stage(table: DataFrame) -> DataFrame:
     try:
         for name, value in _STAGE_SETTINGS.items():
             settings.set(name, value)
-        return materialize(table, "zstd")
+        return materialize(table, **_STAGE_FORMAT)
     finally:
         for name, value in before.items():
             settings.set(name, value)
