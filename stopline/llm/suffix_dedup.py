@@ -1,6 +1,6 @@
 """Removing every passage that occurs twice in a corpus (Lee et al. 2022), by distributed prefix doubling.
 
-Suffixes are ranked by their first phrase. Each round pairs a suffix's rank with the rank at the end of its ranked
+Suffixes are ranked by their first phrase. Each pass pairs a suffix's rank with the rank at the end of its ranked
 prefix, and sorts the pairs into ranks for prefixes of twice as many phrases (Manber and Myers 1993). A suffix
 leaves when its rank is unique (Dementiev et al. 2008), or when another doubling would pass the threshold.
 
@@ -25,15 +25,14 @@ from stopline.llm.anchors import anchor_range, find_anchors
 from stopline.llm.batches import Columns, map_batches, map_pieces
 from stopline.llm.tables import annotate, let, stage, text_digest, whole_text
 from stopline.llm.words import raw_bytes
-from stopline.scaling.joins import lookup, union_all
-from stopline.scaling.tasks import deal_out
+from stopline.scaling.joins import union_all
 from stopline.sources.storage import StageScope, release
 
 _SPANS = "array<struct<start: int, end: int>>"
 _PREFIX = "struct<doubled: int, rank: long>"
+_RUNS = f"text_no long, prefix {_PREFIX}, lead int, windows int, first int, flanks binary"
 # Texts meet their tied suffixes on shelves of 128.
 _SHELF_BITS = 7
-_VARIANT = ["prefix", "lead", "windows", "flanks"]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1000) -> DataFrame:
@@ -43,10 +42,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1000)
     same text or another, so no copy of a passage stays. ``kept`` is binary, as a run may end inside a character.
     A null text has no bytes. Every row is a document, whatever its id, so repeated rows are copies of each other.
 
-    No task holds more than ``max_group`` tied suffixes at once; this never changes the result.
+    A task holds about ``max_group`` tied suffixes at most; this never changes the result.
+    Other columns are carried along unless a result has their name, and an empty table gives an empty one.
     """
-    if min_bytes < 4:
-        raise ValueError("A repeated window has at least 4 bytes")
+    if min_bytes < 4 or max_group < 2:
+        raise ValueError("A repeated window has at least 4 bytes, and a group at least 2 suffixes")
     with StageScope() as scope:
         runs = scope.keep(stage(_removed_runs(docs, min_bytes, max_group)))
 
@@ -124,32 +124,28 @@ def _with_flanks(suffixes: DataFrame, texts: DataFrame, window: int) -> DataFram
         return table.select(*columns, F.shiftright("text_no", _SHELF_BITS).alias("shelf")).groupBy("shelf")
 
     described = "text_no", "start", "end", "lead", "windows", "prefix"
-    gives = f"text_no long, prefix {_PREFIX}, lead int, windows int, first int, flanks binary"
-    return by_shelf(suffixes, *described).cogroup(by_shelf(texts, "text_no", "text")).applyInArrow(cut_out, gives)
+    return by_shelf(suffixes, *described).cogroup(by_shelf(texts, "text_no", "text")).applyInArrow(cut_out, _RUNS)
 
 
 def _repeated_windows(runs: DataFrame, window: int, max_group: int) -> DataFrame:
     """``(text_no, start, end)`` for the bytes of repeated windows.
 
-    Small groups are compared inside tasks. In a crowded one, identical runs of windows repeat as a whole, and one
-    of each kind is cut into shorter runs. Those share more bytes, so they fall into smaller groups.
+    Groups are compared inside tasks, and a crowded one in parts. Each part then hands on one run of each kind, to be
+    cut into shorter runs. Those share more bytes, so they fall into smaller groups.
     """
-    found = []
-    for size in sorted({anchor_range(window), min(anchor_range(window), 8), 1}, reverse=True):
+    found, size = [], anchor_range(window)
+    while True:
         runs = stage(_grouped(runs, size))
-        crowded = stage(runs.groupBy("group").count().where(F.col("count") > max_group).select("group"))
-        small = deal_out(runs.join(crowded, "group", "left_anti"), "group").sortWithinPartitions("group")
-        rows = small.select("group", "text_no", "first", "prefix.*", "lead", "windows", "flanks")
-        found.append(stage(map_batches(rows, _compare_groups, "text_no long, first int, windows int")))
+        crowded = stage(runs.groupBy("group").agg(F.ceil(F.count("*") / max_group).alias("parts")).where("parts > 1"))
+        part = F.coalesce(1 + F.pmod(F.xxhash64("text_no", "first"), "parts"), F.lit(0))
+        parted = runs.join(crowded, "group", "left").withColumn("part", part)
+        in_order = parted.repartition("group", "part").sortWithinPartitions("group", "part")
+        rows = in_order.select("group", "part", "text_no", "first", "prefix.*", "lead", "windows", "flanks")
+        compared = stage(map_batches(rows, _compare_groups, _RUNS))
+        found.append(compared.where("flanks is null"))
         if crowded.isEmpty():
-            break
-        runs = runs.join(crowded, "group", "left_semi")
-        kinds = stage(
-            runs.groupBy(_VARIANT).agg(F.count("*").alias("n"), F.min(F.struct("text_no", "first")).alias("at"))
-        )
-        found.append(lookup(runs, kinds.where("n > 1"), _VARIANT, "left_semi").select("text_no", "first", "windows"))
-        runs = kinds.select("at.*", *_VARIANT)
-    return union_all(found).selectExpr("text_no", "first as start", f"first + windows - 1 + {window} as end")
+            return union_all(found).selectExpr("text_no", "first as start", f"first + windows - 1 + {window} as end")
+        runs, size = compared.where("flanks is not null"), max(size // 10, 1)
 
 
 def _grouped(runs: DataFrame, size: int) -> DataFrame:
@@ -175,17 +171,25 @@ def _grouped(runs: DataFrame, size: int) -> DataFrame:
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The repeated runs, without flanks, and from each part of a crowded group one whole run of each kind."""
+
+    def compare(part: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+        places = defaultdict(list)
+        for row in rows:
+            places[row[4:]].append(row[2:4])
+        yield from ((text_no, None, None, windows, first, None) for text_no, first, windows in _repeats_within(places))
+        if part:
+            for (*prefix, lead, windows, flanks), [(text_no, first), *_] in places.items():
+                yield text_no, tuple(prefix), lead, windows, first, flanks
+
     rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch.columns)))
-    repeats = (run for _, group in groupby(rows, itemgetter(0)) for run in _repeats_within(group))
-    while part := list(islice(repeats, 10_000)):
-        yield list(zip(*part))
+    results = (run for (_, part), group in groupby(rows, itemgetter(0, 1)) for run in compare(part, group))
+    while some := list(islice(results, 10_000)):
+        yield list(zip(*some))
 
 
-def _repeats_within(group: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
-    """``(text_no, first, windows)`` for each run of windows that occur more than once in a group."""
-    places = defaultdict(list)
-    for row in group:
-        places[row[3:]].append(row[1:3])
+def _repeats_within(places: dict[tuple, list[tuple]]) -> Iterator[tuple[int, int, int]]:
+    """``(text_no, first, windows)`` for each run of windows that occur twice, given the places of each kind of run."""
     if all(len(found) > 1 for found in places.values()):
         yield from ((*place, variant[3]) for variant, found in places.items() for place in found)
     elif len(places) > 1:
