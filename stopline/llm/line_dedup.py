@@ -4,7 +4,10 @@ Lines are normalised and given a 64-bit SimHash (Charikar 2002). Lines that agre
 meet in a join, edit similarity decides on a link, and each connected group keeps its first occurrence.
 
 In a plain SimHash of a dozen words, one changed word flips about eight bits anywhere, and no block survives.
-Here each eighth of a line votes on its own eight bits, so a changed word can only disturb one block.
+Here each eighth of a line votes on its own eight bits, so a replaced word can only disturb one block.
+
+An inserted or deleted word moves the borders of all eighths. Lines therefore also meet by keys that know no
+positions: their longest words, the pieces of a line of few words, and what deletions leave of a very short one.
 """
 
 from __future__ import annotations
@@ -17,26 +20,40 @@ from pyspark.sql import functions as F
 
 from stopline.llm.linking import in_shared_buckets, linked_groups
 from stopline.llm.tables import annotate, document_key, let, stage
-from stopline.scaling.joins import lookup
+from stopline.scaling.joins import lookup, union_all
+from stopline.session import task_count
 from stopline.sources.storage import StageScope
 
 PARTS = 8
 BLOCKS = 4
 MAX_CHANGED_PARTS = 2
 MAX_CHANGED_BITS = 8
+WORD_ANCHORS = 7
+PIECE_ANCHORS = 10
 
 _SIGN_BIT = -(1 << 63)
 _BYTE_COUNTER_LIMIT = 254
 _LONG_LINE = 256
+_FEW_WORDS = 6
+_PIECE_CHARS = 4
+_SHORT_CHARS = 19
+_SHORT_EDITS = 3
+_TELLING_CHARS = 16
+_HASH_BITS = 32
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents without repeated lines in ``text``, with ``n_lines`` (before) and ``removed_lines`` (from 0).
 
     Lines end at line feeds and are compared as their lower-case letters and digits. Two lines are linked if they
-    are equal in that form, or if their fingerprints are close and one minus their edit distance over the longer
-    length is at least ``similarity``. Fingerprints are always close when lines of eight or more words differ by
-    two replaced words, or lines of four or more by one; after other small edits they often are.
+    are equal in that form, or if they meet as candidates and one minus their edit distance over the longer length
+    is at least ``similarity``. Such lines always meet if
+
+    - they share three different words, and neither has more than four that the other lacks, wherever they stand;
+    - they have eight or more words and differ by two replaced ones, or four or more and differ by one; or
+    - they have up to 19 characters and are up to three edits apart.
+
+    After more changes they meet unless nearly all of their longest words differ, as with typos in most words.
 
     A group's line stays where ``doc_id`` (nulls last) and then the line number are lowest. Lines without letters
     or digits always stay, and so does a null text. A text that loses all lines becomes empty. Rows equal in id
@@ -90,15 +107,58 @@ def close_fingerprints(one: Column, other: Column) -> Column:
     return (F.bit_count(changed) <= MAX_CHANGED_BITS) | (F.bit_count(folded.bitwiseAND(255)) <= MAX_CHANGED_PARTS)
 
 
+def anchors(terms: Column, count: int) -> Column:
+    """The ``count`` longest different terms, as long ones are rare. Each is its length with a hash in the low bits."""
+
+    def anchor(term: Column) -> Column:
+        length = F.shiftleft(F.length(term).cast("long"), _HASH_BITS)
+        return length + F.shiftrightunsigned(F.xxhash64(term), 64 - _HASH_BITS)
+
+    return F.slice(F.sort_array(F.array_distinct(F.transform(terms, anchor)), asc=False), 1, count)
+
+
+def anchor_keys(ranked: Column, count: int) -> Column:
+    """A key for each three of ``count`` anchors. Two that are long enough to be telling need no third.
+
+    All lines rank terms alike, so their first three shared terms give a key, even behind ``count - 3`` others.
+    """
+
+    def after(place: Column, end: int) -> Column:
+        return F.slice(ranked, place + 2, F.greatest(end - 1 - place, F.lit(0)))
+
+    def from_first(first: Column, place: Column) -> Column:
+        def from_second(second: Column, gap: Column) -> Column:
+            telling = F.shiftright(first, _HASH_BITS) + F.shiftright(second, _HASH_BITS) >= _TELLING_CHARS
+            triples = F.transform(after(place + gap + 1, count), lambda third: F.xxhash64(first, second, third))
+            return F.when(telling, F.array(F.xxhash64(first, second))).otherwise(triples)
+
+        return F.flatten(F.transform(after(place, count - 1), from_second))
+
+    return F.flatten(F.transform(ranked, from_first))
+
+
+def deletion_keys(wording: Column, edits: Column) -> Column:
+    """A key for each way to delete up to ``edits`` characters. Two texts that many edits apart share one."""
+
+    def shortened(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    def once_more(texts: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+    remains = F.aggregate(F.array_repeat(F.lit(0), edits), F.array(wording), once_more)
+    return F.transform(remains, lambda text: F.xxhash64(text))
+
+
 def _removals(docs: DataFrame, similarity: float) -> DataFrame:
     """``(doc, line_nos)`` for each document that loses lines. A distinct normalised line is a ``node``."""
-    occurrences = stage(_fingerprinted_lines(docs)).where("sketch is not null")
+    occurrences = stage(_fingerprinted_lines(docs)).where("fingerprint is not null")
     somewhere = F.first(F.xxhash64("doc")).alias("home"), F.first("line_no").alias("line_no")
-    lines = stage(occurrences.groupBy("node", "sketch").agg(F.count("*").alias("copies"), *somewhere))
-    bucket = F.explode(block_keys(F.col("sketch"))).alias("bucket")
-    members = stage(in_shared_buckets(lines.select("node", F.col("copies").alias("centrality"), "sketch", bucket)))
+    distinct = occurrences.groupBy("node", "fingerprint", "length", "anchors", "brief")
+    lines = stage(distinct.agg(F.count("*").alias("copies"), *somewhere))
+    members = stage(_members(lines, similarity))
     wordings = stage(_wordings(docs, lines.join(members, "node", "left_semi")))
-    groups = linked_groups(members, close_fingerprints, partial(_similar_pairs, wordings, similarity))
+    groups = linked_groups(members, partial(_alike, similarity), partial(_similar_pairs, wordings, similarity))
 
     exact = lines.where("copies > 1").select("node", F.col("node").alias("root"))
     fuzzy = groups.select(F.explode(F.array("node", "root")).alias("node"), "root")
@@ -110,16 +170,55 @@ def _removals(docs: DataFrame, similarity: float) -> DataFrame:
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Each line's place, ``node`` and ``sketch``. The latter is null for a line without words."""
+    """Each line's place, ``node``, and what its keys are made of. A line without words has no ``fingerprint``."""
     texts = docs.select(document_key().alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(_lines()).alias("line_no", "line"))
-    sketch = F.when(F.size("words") > 0, simhash(F.col("words"))).alias("sketch")
     worded = lines.select("doc", "line_no", normal_words(F.col("line")).alias("words"))
-    return worded.select("doc", "line_no", F.xxhash64("words").alias("node"), sketch)
+    words, wording = F.col("words"), F.array_join("words", " ")
+    return worded.withColumn("length", F.length(wording)).select(
+        "doc",
+        "line_no",
+        F.xxhash64(words).alias("node"),
+        F.when(F.size(words) > 0, simhash(words)).alias("fingerprint"),
+        "length",
+        anchors(words, WORD_ANCHORS).alias("anchors"),
+        F.when((F.size(words) <= _FEW_WORDS) | (F.col("length") <= _SHORT_CHARS), wording).alias("brief"),
+    )
+
+
+def _members(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each line in each bucket that it shares. Its sketch has a fingerprint only where it came by its blocks."""
+    length, brief = F.col("length"), F.col("brief")
+    pieces = anchors(F.regexp_extract_all(brief, F.lit(f"(?=(.{{{_PIECE_CHARS}}})).")), PIECE_ANCHORS)
+    edits = F.least(_allowed_edits(length, similarity), F.lit(_SHORT_EDITS))
+
+    def keyed(rows: DataFrame, keys: Column, by_blocks: bool = False) -> DataFrame:
+        return rows.select("node", F.lit(by_blocks).alias("by_blocks"), F.explode(keys).alias("bucket"))
+
+    kinds = [
+        keyed(lines, block_keys(F.col("fingerprint")), by_blocks=True),
+        keyed(lines, anchor_keys(F.col("anchors"), WORD_ANCHORS)),
+        keyed(lines.where(brief.isNotNull()), let(pieces, lambda ranked: anchor_keys(ranked, PIECE_ANCHORS))),
+        keyed(lines.where(length <= _SHORT_CHARS), deletion_keys(brief, edits)),
+    ]
+    shared = in_shared_buckets(union_all(kinds)).join(lines, "node")
+    sketch = F.struct(length, F.when(F.col("by_blocks"), F.col("fingerprint")).alias("fingerprint"))
+    return shared.select("bucket", "node", F.col("copies").alias("centrality"), sketch.alias("sketch"))
+
+
+def _alike(similarity: float, one: Column, other: Column) -> Column:
+    """Whether two members of a bucket are worth comparing. Each character of difference in length takes an edit."""
+    allowed = _allowed_edits(F.greatest(one["length"], other["length"]), similarity)
+    close = one["fingerprint"].isNull() | close_fingerprints(one["fingerprint"], other["fingerprint"])
+    return (F.abs(one["length"] - other["length"]) <= allowed) & close
+
+
+def _allowed_edits(length: Column, similarity: float) -> Column:
+    return F.floor(length * (1 - similarity) + 1e-9).cast("int")
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(node, wording)``, read from one occurrence of each line. Only candidates ever move as text of their own."""
+    """``(node, wording)``, read from one occurrence of each line. Only candidates and brief lines move as text."""
     wanted = lines.groupBy("home").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     found = docs.select(F.xxhash64(document_key()).alias("home"), "text").dropDuplicates(["home"]).join(wanted, "home")
     picked = found.withColumn("lines", _lines()).select("lines", F.inline("wanted"))
@@ -127,8 +226,10 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(wordings: DataFrame, similarity: float, pairs: DataFrame) -> DataFrame:
-    both = pairs.join(wordings, "node").join(wordings.toDF("peer", "other"), "peer")
-    allowed = F.floor(F.greatest(F.length("wording"), F.length("other")) * (1 - similarity) + 1e-9).cast("int")
+    # Spark sizes tasks by bytes, but a megabyte of pairs is a minute of edit distances.
+    spread = pairs.repartition(task_count(pairs.sparkSession))
+    both = spread.join(wordings, "node").join(wordings.toDF("peer", "other"), "peer")
+    allowed = _allowed_edits(F.greatest(F.length("wording"), F.length("other")), similarity)
     words = F.array(F.split("wording", " "), F.split("other", " "))
     return both.where(let(words, lambda pair: _within_edits(pair[0], pair[1], allowed))).select(pairs.columns)
 

@@ -67,6 +67,39 @@ def test_equals_comparing_all_pairs_of_lines(spark):
         assert row.text == "\n".join(lines[at] for at in range(4 * doc_id, 4 * doc_id + 4) if at not in removed)
 
 
+def test_inserted_and_deleted_words_give_what_all_pairs_give(spark):
+    rng, lines = random.Random(4), []
+    for seed in range(60):
+        base = [word.encode("ascii", "ignore").decode() or "e" for word in words(seed, rng.randint(7, 50))]
+        edited = list(base)
+        for step in range(1 + seed % 4):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice([[], [f"new{step}", edited[at]], [f"averylongword{step}", edited[at]]])
+        lines += [" ".join(base), " ".join(edited)]
+    pairs = list(combinations(range(len(lines)), 2))
+    ends = [[lines[pair[end]] for pair in pairs] for end in (0, 1)]
+    distances = duckdb.execute("select levenshtein(unnest(?), unnest(?))", ends).fetchall()
+    links = [pair for pair, (edits,), *both in zip(pairs, distances, *ends) if 5 * edits <= max(map(len, both))]
+    removed = {place for place, first in lowest_connected(links).items() if place != first}
+
+    assert 40 < len(removed) < 60
+    assert {doc_id for doc_id, row in results(documents(spark, lines)).items() if row.removed_lines} == removed
+
+
+def test_short_and_unspaced_lines_meet_without_a_shared_word(spark):
+    # The misspellings and the run of ideographs are made up for the test.
+    unspaced = "".join(chr(0x4E00 + 7 * step) for step in range(60))
+    pairs = [
+        ("abcd", "abxcd"),
+        ("read more", "readmore"),
+        ("kontakt oss idag", "contakt os idaag"),
+        ("datenschutzerklärung lesen", "datenschutzerklarung lesn"),
+        (unspaced, f"{unspaced[:9]}x{unspaced[9:]}"),
+    ]
+    found = results(documents(spark, [*map("\n".join, pairs), "wxyz\nwxyq"]))
+    assert [found[doc_id].removed_lines for doc_id in range(6)] == [[1]] * 5 + [[]]
+
+
 def test_chains_blank_lines_long_lines_and_lookalikes(spark):
     chain = [replaced(prose("chain", 16), range(step)) for step in range(17)]
     long = prose("long", 5000)
