@@ -58,8 +58,8 @@ class _Entries(NamedTuple):
         return _Entries(*(column[places] for column in self))
 
 
-def train_ngrams(docs: DataFrame, order: int = 2, discount: float = 0.75, min_count: int = 2) -> NgramModel:
-    """Count the n-grams of all texts. Every word is kept, and longer n-grams if seen ``min_count`` times.
+def train_ngrams(docs: DataFrame, order: int = 2, discount: float = 0.75, min_count: int = 1) -> NgramModel:
+    """Count the n-grams of all texts. All are kept, unless ``min_count`` is raised; single words always are.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each row, also for a
     null text. Repeated rows count again. The probability of n-grams that are not kept goes to the failure arcs.

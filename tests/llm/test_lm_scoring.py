@@ -5,6 +5,7 @@ from math import log10
 import pytest
 
 from stopline.llm.lm_scoring import score_texts, train_ngrams
+from stopline.llm.queries import language_model_scores
 from tests.llm.corpus import documents
 from tests.llm.plain import spaced
 
@@ -63,6 +64,14 @@ def test_the_automaton_gives_the_probabilities_of_the_formula(spark, order, min_
         assert sum(plain.chance((*gram[:-1], word)) for word in [*plain.words, "unknown"]) == pytest.approx(1)
 
 
+def test_corpus_scores_know_word_pairs_that_were_seen_once(spark, tmp_path):
+    texts = [f"{babble(seed, 4)} only{seed} once{seed}" for seed in range(30)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = language_model_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    plain = PlainModel([texts[row.doc_id] for row in found if not row.held_out], order=2, min_count=1)
+    assert [row.score for row in found] == pytest.approx([plain.scores(text)[3] for text in texts])
+
+
 def test_a_model_of_nothing_is_never_surprised(spark):
     found = score_texts(documents(spark, ["some words"]), train_ngrams(documents(spark, []))).first()
     assert (found.n_tokens, found.n_known, found.unigram_score, found.score) == (3, 0, 0, 0)
