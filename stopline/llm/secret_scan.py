@@ -30,7 +30,7 @@ _SHAPE_RULES = (
 _NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|secret|private)[_-]?key|credentials?"
 _CONTEXT = re.compile(
     rf"""(?:(?:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*|--(?:{_NAMES})[ ]+)
-         (?:"(?P<double>[^"\n]{{4,256}})"|'(?P<single>[^'\n]{{4,256}})'|["']?(?P<bare>[^\s"'`,;]{{4,}}))
+         (?:"(?P<double>[^"\n]{{4,}})"|'(?P<single>[^'\n]{{4,}})'|["']?(?P<bare>[^\s"'`,;]{{4,}}))
        |://[^\s:/@]+:(?P<url>[^\s/@]{{4,}})@
        |(?:bearer|(?:{_NAMES})[ ]+(?:is|was))[ ]+["']?(?P<said>[^\s"'`,;]{{6,}})""",
     _FLAGS | re.VERBOSE,
@@ -56,7 +56,8 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] = ()) -> DataFrame:
     ``start`` and ``end`` count code points. Three kinds go by shape: the value of a plain assignment, a cloud access
     key, and a long hexadecimal string. Besides, every value in the place of a credential is given its guess ``cost``
     and the ``patterns`` behind it. It is ``strong`` from 10^8 guesses on and else ``weak``, unless it is a placeholder,
-    a mask such as ``xxxxxx``, or just a word. Spans of different kinds may overlap.
+    a mask such as ``xxxxxx``, or just a word. Spans of different kinds may overlap. A value that is quoted within one
+    line is taken whole, however long it is.
 
     Null and empty texts have no secrets. Only the text is read, so repeated rows get equal results.
     Other columns are carried along unless a result has their name, and an empty table gives an empty one.
@@ -96,15 +97,19 @@ def _by_shape(text: str) -> Iterator[tuple]:
         yield from ((kind, start, end, None, None) for start, end in spans if end - start >= least)
 
 
-def _by_cost(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
+def _by_cost(text: str, ranks: Mapping[str, int], offset: int = 0) -> Iterator[tuple]:
     for match in _CONTEXT.finditer(text):
         place = match.lastgroup
         value = match[place].rstrip(".") if place in ("bare", "said") else match[place]
+        start = offset + match.start(place)
         if not value or _PLACEHOLDER.fullmatch(value):
+            # Quoted JSON or XML has the brackets of a placeholder, but may hold credentials of its own.
+            if '"' in value or "'" in value:
+                yield from _by_cost(value, ranks, start)
             continue
         segments = cheapest_segments(value, ranks)
         if value.lower() in COMMON_PASSWORDS or not _harmless(value, segments, in_prose=place == "said"):
-            cost, start = total_cost(segments), match.start(place)
+            cost = total_cost(segments)
             patterns = [segment.pattern for segment in segments]
             yield "strong" if cost >= STRONG_COST else "weak", start, start + len(value), cost, patterns
 

@@ -67,6 +67,23 @@ def test_redaction_covers_overlapping_secrets_once(spark):
     assert [row[0] for row in found.select(redacted_text("*")).collect()] == ["é token=* and *.", "nothing", None]
 
 
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_long_quoted_values_are_taken_whole(spark, quote):
+    # A made-up key, with its line feeds escaped as in JSON.
+    body = [f"k7Vq2mZp{row}, Xw;Rt/9" for row in range(90)]
+    key = "\\n".join(["-----BEGIN MADE UP KEY-----", *body, "-----END-----"])
+    texts = [f'{{"private_key": {quote}{value}{quote}, "id": 7}}' for value in (key, "*")]
+    found = find_secrets(documents(spark, texts[:1])).withColumn("clean", redacted_text("*")).first()
+    assert [(it.kind, found.text[it.start : it.end]) for it in found.secrets] == [("strong", key)]
+    assert found.clean == texts[1]
+
+
+def test_a_long_quoted_object_does_not_hide_its_secrets(spark):
+    text = f"""credentials='{{"note": "{prose("note", 60)}", "pwd": "k7#Vq2!mZp"}}'"""
+    found = find_secrets(documents(spark, [text])).first()
+    assert [(it.kind, text[it.start : it.end]) for it in found.secrets] == [("strong", "k7#Vq2!mZp")]
+
+
 def test_the_dictionary_counts_all_texts(spark):
     docs = documents(spark, ["Horse, staple of a horse", None, "battery HORSE staple", "correct"])
     assert frequent_words(docs, 3) == ["horse", "staple", "battery"]
