@@ -100,5 +100,14 @@ def test_models_hold_up_on_held_out_samples(spark, sample_dir):
 def test_spans_are_listed_and_digested(spark, tmp_path):
     # A made-up token.
     folder = save(spark, tmp_path, [(1, "é token=9f3a61c07be24d58a1c6e0b7", None, None, None)])
-    digest = hashlib.sha256(b"assign:8:32,hex:8:32").hexdigest()
-    assert queries.secret_spans(spark, folder).first() == (1, 1, 0, 1, digest, "assign:8:32,hex:8:32,strong:8:32")
+    digest = hashlib.sha256(b"assign:2:32,hex:8:32").hexdigest()
+    assert queries.secret_spans(spark, folder).first() == (1, 1, 0, 1, digest, "assign:2:32,hex:8:32,strong:8:32")
+
+
+def test_an_assignment_spans_its_whole_match(spark, tmp_path):
+    # Made-up credentials. The hexadecimal run ends inside the name after it, and the last value is too short.
+    text = f"😀 {'0' * 23}api_KEY' : 'abcdef' secret=AKIA{'X' * 16} token=abcde"
+    found = queries.secret_spans(spark, save(spark, tmp_path, [(1, text, None, None, None)])).first()
+    base = ["hex:2:26", "assign:25:43", "assign:45:72", "access:52:72"]
+    assert found[1:5] == (2, 1, 1, hashlib.sha256(",".join(base).encode()).hexdigest())
+    assert [span for span in found.spans.split(",") if span in base] == base
