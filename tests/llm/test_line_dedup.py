@@ -131,3 +131,25 @@ def test_no_step_runs_python(spark, monkeypatch):
         monkeypatch.setattr(module, "stage", recorded)
     recorded(dedup_lines(tables.stage(documents(spark, [prose(1, 20), replaced(prose(1, 20), [3])]))))
     assert len(plans) > 5 and not any(re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan) for plan in plans)
+
+
+def test_a_chain_stays_whole_across_bands_of_length(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BAND_LINES", 15)
+    bands, link = [], line_dedup._linked_band
+    monkeypatch.setattr(line_dedup, "_linked_band", lambda *given: bands.append(given[2]) or link(*given))
+    growing = [prose("growing", size) for size in range(20, 60, 2)]
+    others = [prose(size, size) for size in range(20, 60, 4)]
+    found = results(documents(spark, ["\n".join(reversed(growing)), "\n".join(others)]))
+    assert len(bands) == 2
+    assert [found[0].text, found[1].text] == [growing[-1], "\n".join(others)]
+
+
+def test_pairs_that_outnumber_their_lines_are_verified_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BATCH_PAIRS", 1)
+    lines = [replaced(prose(node % 3, 20), [node]) for node in range(9)]
+    rows = [(node, len(line), line) for node, line in enumerate(lines)]
+    wordings = spark.createDataFrame(rows, "node long, length int, wording string")
+    pairs = list(combinations(range(9), 2))
+    links = line_dedup._similar_pairs(wordings, 0.8, spark.createDataFrame(pairs, "node long, peer long"))
+    assert sorted(links.collect()) == [(node, peer) for node, peer in pairs if node % 3 == peer % 3]
+    assert len({file.rpartition("/")[0] for file in links.inputFiles()}) > len(pairs) / len(lines)

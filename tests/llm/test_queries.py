@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stopline.llm import queries
+from stopline.llm.tables import stage
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, replaced
 
 PER_DOCUMENT = {
@@ -77,10 +78,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts += [
         texts[0], replaced(prose(1, 60), [30]).replace(" ", "\n", 9) + ".", f"{prose(99, 30)} {prose('test', 20)}"
     ]
+    # Text 56 loses its long line, which is much like text 1's. Neither half of this one is like a line of text 2.
+    texts.append(replaced(prose(2, 60), [30]).replace(" x30y", "\nx30y") + ".")
+    short_lines = "\n".join(prose(1, 60).split(" ")[:9])
     docs = [(doc_id, text, "xx", "web", len(text)) for doc_id, text in enumerate(texts)]
     folder = save(spark, tmp_path, docs, [(n, int(n >= 40)) for n in range(50)], [(0, prose("test", 20))])
     mixed = {row.doc_id: row.text for row in corpus_pipeline.run(spark, folder).where("repeat = 0").collect()}
-    assert mixed == {0: texts[0]} | {n: f"{prose(n, 60)}." for n in range(1, 40)}
+    assert mixed == {0: texts[0], 56: short_lines} | {n: f"{prose(n, 60)}." for n in range(1, 40)}
 
 
 def test_models_hold_up_on_held_out_samples(spark, sample_dir):
@@ -111,3 +115,11 @@ def test_an_assignment_spans_its_whole_match(spark, tmp_path):
     base = ["hex:2:26", "assign:25:43", "assign:45:72", "access:52:72"]
     assert found[1:5] == (2, 1, 1, hashlib.sha256(",".join(base).encode()).hexdigest())
     assert [span for span in found.spans.split(",") if span in base] == base
+
+
+def test_texts_are_scored_in_small_batches_unless_the_session_says_otherwise(spark, empty_corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
+    corpus_pipeline.remove_toxic(session, stage(queries.read(session, empty_corpus)), empty_corpus)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
