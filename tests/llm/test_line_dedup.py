@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, permutations
 
 import duckdb
 from pyspark.sql import functions as F
@@ -153,3 +153,19 @@ def test_pairs_that_outnumber_their_lines_are_verified_in_batches(spark, monkeyp
     links = line_dedup._similar_pairs(wordings, 0.8, spark.createDataFrame(pairs, "node long, peer long"))
     assert sorted(links.collect()) == [(node, peer) for node, peer in pairs if node % 3 == peer % 3]
     assert len({file.rpartition("/")[0] for file in links.inputFiles()}) > len(pairs) / len(lines)
+
+
+def test_the_screen_rules_out_unrelated_lines_and_no_similar_ones(spark):
+    def ruled_out(lines, allowed):
+        pairs = spark.createDataFrame(list(permutations(lines, 2)), "a string, b string")
+        apart = line_dedup._beyond_edits(F.col("a"), F.col("b"), F.length("b") - F.length("a"), F.col("allowed"))
+        return {row[0] for row in pairs.withColumn("allowed", allowed).select(apart).collect()}
+
+    # The typos are made up for the test.
+    rng, variants = random.Random(5), [prose("typos", 20)]
+    for _ in range(60):
+        line = rng.choice(variants)
+        at = rng.choice([0, len(line), rng.randrange(len(line))])
+        variants.append(line[:at] + rng.choice(["", "x", "😀", "q" * 11]) + line[at + rng.choice([0, 1, 9]) :])
+    assert ruled_out([*variants, "a", "ab"], F.levenshtein("a", "b")) == {False}
+    assert ruled_out([prose(seed, 40)[:150] for seed in range(12)], F.lit(30)) == {True}
