@@ -28,7 +28,7 @@ from stopline.imaging.mixture import Mixture
 from stopline.imaging.regions import outer_regions
 from stopline.operators.background import cut_bands, foreground_regions
 from stopline.operators.baselines import Baseline
-from stopline.operators.cameras import camera_config, camera_settings
+from stopline.operators.cameras import camera_config, camera_settings, from_cameras
 from stopline.operators.detection import number_hits
 from stopline.operators.evidence import crop_evidence
 from stopline.operators.frames import BAD_IMAGE
@@ -39,6 +39,7 @@ from stopline.scaling.tasks import deal_out, expand_rows
 from stopline.schemas import BOX, RECORD_KEY, SHAPE
 from stopline.session import task_count
 from stopline.settings import DIRECTION, RED, RED_LIGHT
+from stopline.sources.storage import cached
 
 LATE = "late"
 LIVE_TRACKS = "camera_id string, tracks string"
@@ -55,6 +56,18 @@ _REMEMBERED_RECORDS = 4096
 _ROWS_AT_ONCE = 64
 
 
+def find_busy_cameras(records: DataFrame, cameras: DataFrame, cores: int | None = None) -> list[str]:
+    """The direction cameras that would hold up the others, judged from a table of recorded traffic.
+
+    Each sends more than half of one core's share of the direction frames, so they are fewer than twice the ``cores``.
+    """
+    cores = cores or records.sparkSession.sparkContext.defaultParallelism
+    sent = parse_frame_messages(records).groupBy("camera_id").agg(F.count("*").alias("n_frames"))
+    with cached(from_cameras(sent, cameras, DIRECTION)) as counts:
+        total = counts.agg(F.sum("n_frames")).first()[0]
+        return sorted(row.camera_id for row in counts.where(F.col("n_frames") * 2 * cores > F.lit(total)).collect())
+
+
 def cut_parts(
     records: DataFrame, cameras: DataFrame, busy_cameras: Sequence[str] = (), decoder: Decoder | None = None
 ) -> DataFrame:

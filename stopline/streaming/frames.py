@@ -48,7 +48,7 @@ def start_frame_violations(
     backlog is better given to the backfill job, which gives the same documents.
 
     Name as ``busy_cameras`` the direction cameras that one core cannot keep up with. This changes no result, but a
-    camera that joins or leaves the list learns its background anew.
+    camera that joins or leaves the list learns its background anew. ``detectors.find_busy_cameras`` suggests them.
     """
     live_tracks = f"{checkpoint}/live_tracks"
     # One run never finds a hit twice, so only what was stored before it can hold one of its documents.

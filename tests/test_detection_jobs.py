@@ -148,6 +148,16 @@ def test_sharing_a_camera_among_cores_changes_nothing(spark, drawn_dir, streamed
     assert_same_rows(stored.drop("detected_at"), read_documents(spark, f"{streamed[0]}/store").drop("detected_at"))
 
 
+def test_direction_cameras_with_a_large_share_of_the_traffic_are_found_busy(spark):
+    senders = ["oneway"] * 9 + ["ramp"] + ["still", "stranger"] * 20
+    messages = [scenes.record(offset, {"camera_id": camera}) for offset, camera in enumerate(senders)]
+    records = table(spark, "frame_messages", [*messages, scenes.record(99, None)])
+    cameras = table(spark, "cameras", CAMERAS)
+    assert detectors.find_busy_cameras(records, cameras, cores=4) == ["oneway"]
+    assert detectors.find_busy_cameras(records, cameras, cores=12) == ["oneway", "ramp"]
+    assert detectors.find_busy_cameras(records.limit(0), cameras) == []
+
+
 def test_a_frame_that_comes_too_late_is_set_aside_and_can_be_backfilled(spark, tmp_path):
     empty, hit = scenes.scene(), scenes.drive(300, [188])[0]
     inbox, first = Inbox(spark, tmp_path, "frame_messages"), [scenes.message("still", n, empty) for n in (0, 9)]
