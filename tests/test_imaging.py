@@ -1,5 +1,6 @@
 """The steps on single pictures against their slow and obvious versions."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -144,6 +145,28 @@ def test_a_saved_mixture_goes_on_as_if_it_had_never_stopped():
         saved = resumed.save()
 
 
+def peak_bytes(step, picture):
+    tracemalloc.start()
+    try:
+        step(picture)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_tiles_do_not_change_what_a_mixture_learns(monkeypatch):
+    whole, tiled = Mixture(), Mixture()
+    expected = [whole.learn(frame) for frame in restless_frames(40)]
+    monkeypatch.setattr("stopline.imaging.mixture._TILE_PIXELS", 32)
+    assert np.array_equal([tiled.learn(frame) for frame in restless_frames(40)], expected)
+    assert tiled.save() == whole.save()
+
+
+def test_a_first_frame_is_not_compared_with_empty_components():
+    mixture = Mixture()
+    assert peak_bytes(mixture.learn, scenes.noise(640, 480)) < 1.5 * mixture.table.nbytes
+
+
 def test_an_oversized_picture_is_refused_without_being_inflated(monkeypatch):
     huge, wide = (scenes.png_around(b"", *size) for size in [(30_000, 30_000), (4000, 3000)])
     monkeypatch.delattr(codec.zlib, "decompressobj")
