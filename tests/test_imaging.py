@@ -167,6 +167,12 @@ def test_a_first_frame_is_not_compared_with_empty_components():
     assert peak_bytes(mixture.learn, scenes.noise(640, 480)) < 1.5 * mixture.table.nbytes
 
 
+def test_grey_is_exact_without_a_wide_copy_of_all_channels():
+    picture = scenes.noise(500, 375)
+    assert np.array_equal(raster.grey(picture), (picture @ np.array([299, 587, 114]) + 500) // 1000)
+    assert peak_bytes(raster.grey, picture) < 4 * picture.nbytes
+
+
 def test_an_oversized_picture_is_refused_without_being_inflated(monkeypatch):
     huge, wide = (scenes.png_around(b"", *size) for size in [(30_000, 30_000), (4000, 3000)])
     monkeypatch.delattr(codec.zlib, "decompressobj")
