@@ -4,9 +4,11 @@ from math import log10
 
 import pytest
 
+from stopline.llm import lm_scoring, tables
 from stopline.llm.lm_scoring import score_texts, train_ngrams
 from stopline.llm.queries import language_model_scores
-from tests.llm.corpus import documents
+from stopline.sources.storage import Location
+from tests.llm.corpus import documents, words
 from tests.llm.plain import spaced
 
 END = " "
@@ -75,3 +77,29 @@ def test_corpus_scores_know_word_pairs_that_were_seen_once(spark, tmp_path):
 def test_a_model_of_nothing_is_never_surprised(spark):
     found = score_texts(documents(spark, ["some words"]), train_ngrams(documents(spark, []))).first()
     assert (found.n_tokens, found.n_known, found.unigram_score, found.score) == (3, 0, 0, 0)
+
+
+def test_the_model_and_its_replies_take_few_bytes_an_ngram(spark, monkeypatch):
+    sizes = []
+
+    def measured(table, **options):
+        stored = tables.stage(table, **options)
+        if "text" not in stored.columns:
+            sizes.extend(Location(spark, file).size() for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(lm_scoring, "stage", measured)
+    rng, vocabulary = random.Random(1), words("vocabulary", 2000)
+    docs = documents(spark, [" ".join(rng.choices(vocabulary, k=1000)) for _ in range(200)])
+    model = train_ngrams(docs)
+    assert score_texts(docs, model, core_grams=0).where("n_known = 1001").count() == 200
+    assert sum(sizes) < 9 * model.grams.count()
+
+
+def test_a_chunk_may_be_read_by_several_tasks_and_in_any_order(spark, monkeypatch):
+    texts = [babble(seed, seed % 9) for seed in range(60)]
+    model, plain = train_ngrams(documents(spark, texts[:40])), PlainModel(texts[:40], order=2, min_count=1)
+    monkeypatch.setattr(lm_scoring, "stage", lambda table: tables.stage(tables.stage(table).repartition(3)))
+    for core_grams in 5, 10**6:
+        found = score_texts(documents(spark, texts), model, core_grams=core_grams).orderBy("doc_id").collect()
+        assert [row.score for row in found] == pytest.approx([plain.scores(text)[3] for text in texts])
