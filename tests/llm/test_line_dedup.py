@@ -169,3 +169,25 @@ def test_the_screen_rules_out_unrelated_lines_and_no_similar_ones(spark):
         variants.append(line[:at] + rng.choice(["", "x", "😀", "q" * 11]) + line[at + rng.choice([0, 1, 9]) :])
     assert ruled_out([*variants, "a", "ab"], F.levenshtein("a", "b")) == {False}
     assert ruled_out([prose(seed, 40)[:150] for seed in range(12)], F.lit(30)) == {True}
+
+
+def test_lines_that_share_a_passage_are_not_stored_as_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(table):
+        stored = tables.stage(table)
+        sizes.append(stored.count())
+        return stored
+
+    for module in (line_dedup, linking):
+        monkeypatch.setattr(module, "stage", counted)
+    lines = [f"internationalisation responsibilities {prose(seed, 20)[:70]}" for seed in range(300)]
+    lines += [replaced(line, [3, 6]) for line in lines[:20]]
+    pairs = list(combinations(range(len(lines)), 2))
+    ends = spark.createDataFrame([(*pair, *(lines[at].strip() for at in pair)) for pair in pairs], ["i", "j", "a", "b"])
+    links = ends.where("5 * levenshtein(a, b) <= greatest(length(a), length(b))").select("i", "j").collect()
+    removed = {place for place, first in lowest_connected(links).items() if place != first}
+
+    assert len(removed) > 10
+    assert {doc_id for doc_id, row in results(documents(spark, lines)).items() if row.removed_lines} == removed
+    assert max(sizes) < 20 * len(lines)

@@ -4,7 +4,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from stopline.llm.linking import linked_groups
+from stopline.llm import linking
+from stopline.llm.linking import Contents, linked_groups
 from tests.llm.plain import lowest_connected
 
 MEMBERS = "bucket long, node long, centrality long, sketch long"
@@ -34,3 +35,21 @@ def test_a_large_group_costs_one_comparison_a_member(spark):
 
     assert linked_groups(members, lambda one, other: F.lit(True), verify).where("root = 0").count() == 19_999
     assert sum(compared) == 19_999
+
+
+def test_contents_compared_in_cells_give_the_groups_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_BATCH_CONTENTS", 1)
+    rng = random.Random(3)
+    # Buckets overlap and hold some nodes twice, and a node's sketch is not the same in all of them.
+    buckets = [rng.choices(range(1500), k=size) for size in (900, 600, 500, 300, 40, 2)]
+    rows = [(bucket, node, 1, node * (2 - bucket % 2)) for bucket, nodes in enumerate(buckets) for node in nodes]
+    table = spark.range(1500).selectExpr("id as node", "id as content")
+    groups = linked_groups(
+        spark.createDataFrame(rows, MEMBERS),
+        lambda one, other: F.abs(one - other) <= 6,
+        lambda pairs: pairs.where("(node + peer) % 7 = 0"),
+        contents=Contents(table, lambda one, other: (one + other) % 7 == 0),
+    )
+    met = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and abs(a[3] - b[3]) <= 6]
+    links = [(a, b) for a, b in met if (a + b) % 7 == 0]
+    assert dict(groups.collect()) == {node: root for node, root in lowest_connected(links).items() if node != root}
