@@ -191,3 +191,14 @@ def test_lines_that_share_a_passage_are_not_stored_as_pairs(spark, monkeypatch):
     assert len(removed) > 10
     assert {doc_id for doc_id, row in results(documents(spark, lines)).items() if row.removed_lines} == removed
     assert max(sizes) < 20 * len(lines)
+
+
+def test_lines_with_a_shared_start_or_end_are_judged_without_the_screen(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_beyond_edits", lambda one, *_: F.raise_error(one).cast("boolean"))
+    shared = prose("shared", 30)
+    lines = [f"{prose(seed, size)} {shared}" for seed, size in enumerate([2, 2, 30, 30])]
+    lines += [f"{shared} {prose(seed, size)}" for seed, size in enumerate([2, 2, 30, 30])]
+    rows = [(node, len(line), line) for node, line in enumerate(lines)]
+    wordings = spark.createDataFrame(rows, "node long, length int, wording string")
+    pairs = spark.createDataFrame([(0, 1), (2, 3), (4, 5), (6, 7)], "node long, peer long")
+    assert sorted(line_dedup._similar_pairs(wordings, 0.8, pairs).collect()) == [(0, 1), (4, 5)]
