@@ -123,3 +123,14 @@ def test_texts_are_scored_in_small_batches_unless_the_session_says_otherwise(spa
     corpus_pipeline.remove_toxic(session, stage(queries.read(session, empty_corpus)), empty_corpus)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
     assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+
+
+def test_a_repeated_passage_shows_in_what_is_removed_and_not_in_the_size(spark, tmp_path):
+    long, short = prose("passage", 60), " ".join(f"w{n}" for n in range(60))
+    texts = [f"a{long}b", f"c{long}d", f"e{short}f", f"g{short}h", prose("clean", 90)]
+    folder = save(spark, tmp_path, [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)])
+    found = queries.repeated_passages(spark, folder).orderBy("doc_id").collect()
+    assert len(short) < 400 <= len(long.encode())
+    assert [row.n_bytes for row in found] == [len(text.encode()) for text in texts]
+    assert [(row.n_removed, row.n_spans) for row in found] == [(len(long.encode()), 1)] * 2 + [(0, 0)] * 3
+    assert found[0].kept_sha256 == hashlib.sha256(b"ab").hexdigest()
