@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from stopline.llm import linking
+from stopline.llm import linking, tables
 from stopline.llm.linking import Contents, linked_groups
 from tests.llm.plain import lowest_connected
 
@@ -53,3 +53,31 @@ def test_contents_compared_in_cells_give_the_groups_of_all_pairs(spark, monkeypa
     met = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and abs(a[3] - b[3]) <= 6]
     links = [(a, b) for a, b in met if (a + b) % 7 == 0]
     assert dict(groups.collect()) == {node: root for node, root in lowest_connected(links).items() if node != root}
+
+
+def test_earlier_groups_are_extended_without_a_pass_over_all_members(spark, monkeypatch):
+    sizes, compared = [], []
+
+    def counted(table):
+        stored = tables.stage(table)
+        sizes.append(stored.count())
+        return stored
+
+    def verify(pairs):
+        compared.extend(pairs.select("node", "peer").collect())
+        return pairs
+
+    monkeypatch.setattr(linking, "stage", counted)
+    rows = [(100 * key + node // 2, node, 1, node) for key in range(10) for node in range(100)]
+    earlier = [(1, 0), (3, 0), (6, 5)]
+    groups = linked_groups(
+        spark.createDataFrame(rows, MEMBERS),
+        lambda one, other: F.lit(True),
+        verify,
+        spark.createDataFrame(earlier, "node long, root long"),
+    )
+    links = [(node + 1, node) for node in range(2, 100, 2)]
+    roots = lowest_connected(earlier + links)
+    assert dict(groups.collect()) == {node: root for node, root in roots.items() if node != root}
+    assert sorted(compared) == links
+    assert max(sizes) <= len({bucket for bucket, *_ in rows})
