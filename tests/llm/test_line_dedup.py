@@ -1,5 +1,6 @@
 import random
 import re
+from functools import partial
 from itertools import combinations, permutations
 
 import duckdb
@@ -202,3 +203,55 @@ def test_lines_with_a_shared_start_or_end_are_judged_without_the_screen(spark, m
     wordings = spark.createDataFrame(rows, "node long, length int, wording string")
     pairs = spark.createDataFrame([(0, 1), (2, 3), (4, 5), (6, 7)], "node long, peer long")
     assert sorted(line_dedup._similar_pairs(wordings, 0.8, pairs).collect()) == [(0, 1), (4, 5)]
+
+
+def judged(spark, pairs, judge):
+    one, other = (F.struct(F.length(name).alias("length"), F.col(name).alias("wording")) for name in "ab")
+    return {row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(judge(one, other)).collect()}
+
+
+def test_long_near_copies_are_linked_without_the_edit_distance(spark, monkeypatch):
+    call = F.call_function
+
+    def without_distance(name, *given):
+        return F.raise_error(F.left(given[0], F.lit(9))).cast("int") if name == "levenshtein" else call(name, *given)
+
+    monkeypatch.setattr(F, "call_function", without_distance)
+    rng, base = random.Random(6), words("long", 3000)
+    edited = base[:1500] + words("inserted", 40) + base[1500:]
+    for step in range(100):
+        at = rng.randrange(len(edited))
+        edited[at : at + 1] = rng.choice([[], [f"new{step}"], [f"new{step}", edited[at]]])
+    pairs = list(permutations([" ".join(base), " ".join(edited)]))
+    assert judged(spark, pairs, partial(line_dedup._similar, 0.8)) == {True}
+
+
+def test_lines_that_only_share_a_passage_are_ruled_out_by_their_openings(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_beyond_edits", lambda one, *_: F.raise_error(one).cast("boolean"))
+    lines = [f"{prose(seed, 30)} {prose('passage', 6)} {prose(-seed, 30)}" for seed in range(1, 13)]
+    assert judged(spark, list(combinations(lines, 2)), partial(line_dedup._similar, 0.8)) == {False}
+
+
+def test_openings_and_lined_up_words_never_contradict_the_edit_distance(spark):
+    rng, variants = random.Random(7), [words("variants", 30), ["a"], ["a", "ab", "a"]]
+    for _ in range(80):
+        line = rng.choice(variants)
+        at = rng.choice([0, len(line), rng.randrange(len(line))])
+        added = rng.choices(["a", "ab", "😀", *line], k=rng.choice([0, 1, 2, 12]))
+        variants.append(line[:at] + added + line[at + rng.choice([0, 1, 3]) :] or line)
+
+    def contradicted(one, other):
+        edits = F.levenshtein("a", "b")
+        closer = line_dedup._lined_up_within(F.split("a", " "), F.split("b", " "), edits - 1)
+        return closer | line_dedup._openings_apart(one, other, edits)
+
+    assert judged(spark, list(permutations(map(" ".join, variants), 2)), contradicted) == {False}
+
+
+def test_anchors_give_a_bucket_for_each_three_or_each_telling_two(spark):
+    short, long = list("abcdefghi"), [letter * 8 for letter in "abcdefghi"]
+    rows = list(enumerate([short[:2], short[:4], short, long[:1], long[:2], long]))
+    lines = spark.createDataFrame(rows, "node long, words array<string>")
+    found = line_dedup.anchor_buckets(lines, line_dedup.anchors(F.col("words"), 7), 7).collect()
+    assert len(set(found)) == len(found)
+    assert [sum(row.node == node for row in found) for node in range(6)] == [0, 4, 35, 0, 1, 15]
