@@ -248,6 +248,37 @@ def test_openings_and_lined_up_words_never_contradict_the_edit_distance(spark):
     assert judged(spark, list(permutations(map(" ".join, variants), 2)), contradicted) == {False}
 
 
+def test_lines_that_share_a_passage_near_their_start_are_ruled_out_by_their_endings(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_beyond_edits", lambda one, *_: F.raise_error(one).cast("boolean"))
+    lines = [f"{prose(seed, 2)} {prose('passage', 25)} {prose(-seed, 45)}" for seed in range(1, 13)]
+    assert judged(spark, list(combinations(lines, 2)), partial(line_dedup._similar, 0.8)) == {False}
+
+
+def test_unrelated_lines_that_are_long_or_framed_alike_need_no_whole_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "call_function", lambda _, text, *more: F.raise_error(F.left(text, F.lit(9))).cast("int"))
+    long = [prose(seed, 500) for seed in range(4)]
+    framed = [f"{prose('header', 5)} {prose(seed, 60)} {prose('footer', 5)}" for seed in range(4)]
+    pairs = [*combinations(long, 2), *combinations(framed, 2)]
+    assert judged(spark, pairs, partial(line_dedup._similar, 0.8)) == {False}
+
+
+def test_all_shortcuts_together_judge_as_the_edit_distance_does(spark):
+    rng, variants = random.Random(8), [words("together", 40), words("apart", 12), ["a"]]
+    for _ in range(70):
+        line = rng.choice(variants)
+        at = rng.choice([0, len(line), rng.randrange(len(line))])
+        added = rng.choices(["a", "😀", *words(at, 9)], k=rng.choice([0, 1, 3, 9]))
+        variants.append(line[:at] + added + line[at + rng.choice([0, 1, 3, 9]) :] or line)
+    pairs = list(permutations(map(" ".join, variants), 2))
+
+    def agrees(tenths, one, other):
+        similar = 10 * F.levenshtein("a", "b") <= (10 - tenths) * F.greatest(one["length"], other["length"])
+        return line_dedup._similar(tenths / 10, one, other) == similar
+
+    for tenths in (5, 8, 10):
+        assert judged(spark, pairs, partial(agrees, tenths)) == {True}
+
+
 def test_anchors_give_a_bucket_for_each_three_or_each_telling_two(spark):
     short, long = list("abcdefghi"), [letter * 8 for letter in "abcdefghi"]
     rows = list(enumerate([short[:2], short[:4], short, long[:1], long[:2], long]))
